@@ -31,17 +31,16 @@ def feed_quality(archives: DataFrame) -> DataFrame:
         "prix", F.array_prepend(F.coalesce("prix", F.array()), F.lit(None))
     )
     is_record, complete = F.col("entry_no") == 1, entries.is_complete()
-    stale = entries.is_stale(F.col("feed_date"))
     counted = {
         "n_usable": is_record & F.col("opens_archive"),
         "n_stations": is_record & F.col("n_entries").isNotNull(),
         "n_entries": ~is_record,
         "n_incomplete": ~is_record & ~complete,
-        "n_stale": complete & stale,
-        "n_kept": complete & ~stale,
+        "n_stale": complete & entries.is_stale(),
+        "n_kept": entries.is_fresh(),
     }
     contents = (
-        entries.require_readable_times(entries.explode_prices(records))
+        entries.explode_prices(records)
         .groupBy(*feed)
         .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
     )

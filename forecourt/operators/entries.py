@@ -5,6 +5,8 @@ differ only in what they do with a bad entry: fail, quarantine it or ignore it.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +24,14 @@ from forecourt.schemas import PRICES
 
 INCOMPLETE, BAD_TIME, STALE, BAD_NUMBER, KEPT = "incomplete", "bad_time", "stale", "bad_number", "kept"
 
-_OPTIONAL_NUMBERS = {"id": "p_carburant_id", "latitude": "s_latitude", "longitude": "s_longitude"}
+# The feed's numbers, each with its column in the price table.
+_NUMBERS = {
+    "pdv_id": "s_id",
+    "latitude": "s_latitude",
+    "longitude": "s_longitude",
+    "id": "p_carburant_id",
+    "valeur": "p_prix",
+}
 
 
 def explode_prices(records: DataFrame) -> DataFrame:
@@ -61,67 +70,49 @@ def is_complete() -> Column:
     return is_filled(F.col("nom")) & is_filled(F.col("valeur")) & is_filled(F.col("maj"))
 
 
-def is_stale(min_date: Column) -> Column:
-    """Feeds repeat each fuel's standing price, which an earlier feed has already delivered."""
-    return F.col("p_maj_date") < min_date
+def is_stale() -> Column:
+    """Dated before its own feed. Feeds repeat each standing price, which an earlier feed has delivered."""
+    return F.col("p_maj_date") < F.col("feed_date")
 
 
-def _has_bad_number() -> Column:
-    bad = F.col("s_id").isNull() | F.col("p_prix").isNull()
-    for raw, typed in _OPTIONAL_NUMBERS.items():
-        bad |= is_filled(F.col(raw)) & F.col(typed).isNull()
-    return bad
+def _has_unreadable_number() -> Column:
+    return reduce(or_, (is_filled(F.col(raw)) & F.col(typed).isNull() for raw, typed in _NUMBERS.items()))
 
 
-def outcome(min_date: Column) -> Column:
+def outcome() -> Column:
     """The first load rule that an entry breaks, or `kept`."""
     return (
         F.when(~is_complete(), INCOMPLETE)
         .when(F.col("p_maj").isNull(), BAD_TIME)
-        .when(is_stale(min_date), STALE)
-        .when(_has_bad_number(), BAD_NUMBER)
+        .when(is_stale(), STALE)
+        .when(F.col("s_id").isNull() | _has_unreadable_number(), BAD_NUMBER)
         .otherwise(KEPT)
     )
 
 
-def _fail_where(entries: DataFrame, broken: Column, problem: str) -> DataFrame:
-    """A filter rather than a column, so that it holds whichever columns a later step reads."""
+def _failure(problem: str) -> Column:
     text = F.to_json(F.struct("pdv_id", "latitude", "longitude", "nom", "id", "maj", "valeur"))
-    return entries.where(F.assert_true(~broken, F.concat(F.lit(f"{problem} in feed entry "), text)).isNull())
+    return F.raise_error(F.concat(F.lit(f"{problem} in feed entry "), text))
 
 
-def require_readable_times(entries: DataFrame) -> DataFrame:
-    """Fail the job on a complete entry whose time is unreadable."""
-    return _fail_where(entries, is_complete() & F.col("p_maj").isNull(), "Unreadable time")
-
-
-def filter_complete_prices(entries: DataFrame) -> DataFrame:
-    return entries.where(is_complete())
-
-
-def filter_from_date(entries: DataFrame, min_date: Column) -> DataFrame:
-    """Drop stale entries. There is no upper bound: an entry dated ahead stays."""
-    return entries.where(~is_stale(min_date))
-
-
-def cast_prices(entries: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
-    """Entries as rows of the price table. An unreadable number fails the job; an absent one is null."""
-    numbers = {"pdv_id": "s_id", "valeur": "p_prix", **_OPTIONAL_NUMBERS}
-    unreadable = F.lit(False)
-    for raw, typed in numbers.items():
-        unreadable |= is_filled(F.col(raw)) & F.col(typed).isNull()
-    return _fail_where(entries, unreadable, "Unreadable number").select(*carried, *PRICES.names)
+def is_fresh() -> Column:
+    """Complete and not stale, however far ahead it is dated. An unreadable time fails the job."""
+    return F.when(~is_complete(), False).when(F.col("p_maj").isNull(), _failure("Unreadable time")).otherwise(~is_stale())
 
 
 def strict_prices(records: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
-    """The price rows of records that carry their feed_date. Stale entries go before their numbers are judged."""
-    complete = filter_complete_prices(require_readable_times(explode_prices(records)))
-    return cast_prices(filter_from_date(complete, F.col("feed_date")), carried)
+    """The fresh entries of records as price rows. An unreadable number fails the job; an absent one is null.
+
+    The rules form one condition because Spark may reorder separate filters, which could drop a bad entry unseen
+    or fail on a stale one. Being a filter, the check holds whichever columns a later step reads.
+    """
+    keep = F.when(~is_fresh(), False).when(_has_unreadable_number(), _failure("Unreadable number")).otherwise(True)
+    return explode_prices(records).where(keep).select(*carried, *PRICES.names)
 
 
 def valid_updates(records: DataFrame) -> DataFrame:
     """The entries whose station, fuel, time and price are readable, however old; the others are ignored."""
-    return filter_complete_prices(explode_prices(records)).dropna(subset=["s_id", "p_prix", "p_maj"])
+    return explode_prices(records).where(is_complete()).dropna(subset=["s_id", "p_prix", "p_maj"])
 
 
 def posted_updates(records: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.calendar import month_start
+from forecourt.functions.calendar import date_parts, month_start
 from forecourt.sources.listing import DAY, list_partitions
 from forecourt.storage.files import Folder
 from forecourt.storage.lake import Lake
@@ -65,7 +65,7 @@ def migrate_mixed_tree(tree_root: str, lake: Lake) -> None:
     """Copy a tree that keeps month files beside their day folders into the lake's two price tables.
 
     Spark rejects such a tree as a whole, and a recursive scan doubles its rows, so each depth is read by its
-    own pattern. The tree is left as it is.
+    own pattern. Date parts are derived again, as older files name them differently. The tree is left as it is.
     """
     tree = Folder(lake.spark, tree_root)
     for table in (lake.daily_prices, lake.monthly_prices):
@@ -73,7 +73,8 @@ def migrate_mixed_tree(tree_root: str, lake: Lake) -> None:
             raise ValueError("The lake must not lie on the tree that it is copied from.")
         pattern = "".join(f"{level}=*/" for level in table.levels) + "*.parquet"
         if tree.has_match(pattern):
-            table.replace(lake.spark.read.schema(table.schema).parquet(tree / pattern, recursiveFileLookup=True))
+            rows = lake.spark.read.schema(table.schema).parquet(tree / pattern, recursiveFileLookup=True)
+            table.replace(rows.withColumns(date_parts("p_maj")))
 
 
 def monthly_totals(lake: Lake) -> DataFrame:

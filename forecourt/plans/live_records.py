@@ -37,7 +37,7 @@ class RecordStore:
     def ingest(self, records: DataFrame) -> DataFrame:
         """Store the entries not stored yet, and return every entry's outcome, with the values of the kept ones."""
         outcome = F.col("outcome")
-        judged = materialize(entries.explode_prices(records).withColumn("outcome", entries.outcome(F.col("feed_date"))))
+        judged = materialize(entries.explode_prices(records).withColumn("outcome", entries.outcome()))
         is_kept, is_bad = outcome == entries.KEPT, outcome.isin(entries.BAD_TIME, entries.BAD_NUMBER)
         self.prices.append_missing(judged.where(is_kept), _ENTRY_KEY.names)
         self.quarantine.append_missing(judged.where(is_bad), _ENTRY_KEY.names)

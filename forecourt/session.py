@@ -1,6 +1,7 @@
 """The Spark session, its shared scratch folder, and small helpers for running jobs on it."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -58,18 +59,28 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+_overrides_lock = threading.Lock()
+_overrides: dict[tuple[SparkSession, str], list[str]] = {}
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a SQL setting for the actions inside the block."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+    """Change a SQL setting for the actions inside the block.
+
+    Blocks in several threads may overlap; the original value returns when the last one ends.
+    """
+    with _overrides_lock:
+        values = _overrides.setdefault((spark, key), [spark.conf.get(key)])
+        values.insert(0, value)
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        with _overrides_lock:
+            values.remove(value)
+            spark.conf.set(key, values[0])
+            if len(values) == 1:
+                del _overrides[spark, key]
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -14,8 +14,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from forecourt.schemas import BYTES, INT, TEXT, TIME, struct_of
-from forecourt.storage.dated import empty_table
 from forecourt.storage.files import Folder
+from forecourt.storage.parquet import empty_table
 
 # Takes a URL and gives the status and the body; raises if no answer comes.
 Fetch = Callable[[str], tuple[int, bytes]]

@@ -30,6 +30,9 @@ ARCHIVE_RECORDS = T.StructType(
     ]
 )
 
+_ATTRIBUTES = ("latitude", "longitude", "cp", "pop")
+_TEXT_CHILDREN = ("adresse", "ville")
+
 # Spark's XML source marks attributes with an underscore.
 _XML_SCHEMA = """
     _id string, _latitude string, _longitude string, _cp string, _pop string,
@@ -41,9 +44,12 @@ _XML_SCHEMA = """
 def scan_station_xml(spark: SparkSession, path: str) -> DataFrame:
     """One record per station of the XML files at `path`, with the file_name that it came from."""
     reader = spark.read.schema(_XML_SCHEMA).options(rowTag="pdv", ignoreSurroundingSpaces=False, mode="FAILFAST")
-    stations = reader.format("xml").load(path)
-    fields = (F.col(raw).cast(field.dataType).alias(field.name) for raw, field in zip(stations.columns, STATION_RECORD))
-    return stations.select("_metadata.file_name", *fields)
+    attributes = (F.col(f"_{name}").alias(name) for name in _ATTRIBUTES)
+    children = (
+        F.coalesce(F.col(name).cast(STATION_RECORD[name].dataType), F.array()).alias(name)
+        for name in (*_TEXT_CHILDREN, "prix")
+    )
+    return reader.xml(path).select("_metadata.file_name", F.col("_id").alias("pdv_id"), *attributes, *children)
 
 
 def scan_archives(archives: DataFrame) -> DataFrame:
@@ -107,7 +113,7 @@ class _StationParser:
     def _start(self, tag: str, attributes: dict[str, str]) -> None:
         if self._station is None:
             if tag == "pdv":
-                self._station = {name: attributes.get(name) for name in ("latitude", "longitude", "cp", "pop")}
+                self._station = {name: attributes.get(name) for name in _ATTRIBUTES}
                 self._station.update(pdv_id=attributes.get("id"), adresse=(), ville=())
             return
         self._depth += 1
@@ -115,14 +121,14 @@ class _StationParser:
             self._parser.CharacterDataHandler = None
         elif tag == "prix":
             self._entries.append(attributes)
-        elif tag in ("adresse", "ville"):
+        elif tag in _TEXT_CHILDREN:
             self._text = []
             self._parser.CharacterDataHandler = self._text.append
 
     def _end(self, tag: str) -> None:
         if self._depth:
             self._depth -= 1
-            if tag in ("adresse", "ville") and not self._depth:
+            if tag in _TEXT_CHILDREN and not self._depth:
                 self._parser.CharacterDataHandler = None
                 self._station[tag] += ("".join(self._text),)
         elif self._station:

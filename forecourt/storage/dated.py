@@ -2,16 +2,18 @@
 
 import re
 from collections.abc import Collection, Iterator, Sequence
+from contextlib import suppress
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forecourt.functions.calendar import partition_labels
 from forecourt.schemas import INT, PRICES
-from forecourt.session import cached, setting
+from forecourt.session import cached
 from forecourt.storage.files import Folder
+from forecourt.storage.parquet import empty_table, partitioned_writer
 
 
 class DatedTable:
@@ -19,6 +21,7 @@ class DatedTable:
 
     levels: tuple[str, ...]
     compression: str
+    bytes_per_task: str
 
     def __init__(
         self, spark: SparkSession, root: str, schema: T.StructType = PRICES, dated_by: str = "p_maj_date"
@@ -66,18 +69,12 @@ class DatedTable:
             self._write(offered.join(stored, list(key), "left_anti"), "append")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
         labels = partition_labels(self.dated_by)
-        (
-            rows.select(*self.schema.names, *(labels[level].alias(level) for level in self.levels))
-            .hint("rebalance", *self.levels)
-            .write.mode(mode)
-            .options(partitionOverwriteMode="dynamic", compression=self.compression)
-            .partitionBy(*self.levels)
-            .parquet(self.folder.path)
-        )
-
-    def _scan(self, paths: list[str], partition_filter=None) -> DataFrame:
+        labelled = rows.select(*self.schema.names, *(labels[level].alias(level) for level in self.levels))
+        with partitioned_writer(labelled, self.levels, self.bytes_per_task) as writer:
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path, mode, compression=self.compression)
+
+    def _scan(self, paths: list[str], partition_filter: Column | None = None) -> DataFrame:
         if not paths:
             return empty_table(self.spark, self.schema)
         schema = T.StructType([*self.schema, *(T.StructField(level, INT) for level in self.levels)])
@@ -85,26 +82,30 @@ class DatedTable:
         rows = reader.parquet(*(self.folder / path for path in paths), pathGlobFilter="*.parquet")
         return (rows if partition_filter is None else rows.where(partition_filter)).drop(*self.levels)
 
-    def _partition_date(self):
+    def _partition_date(self) -> Column:
         return F.make_date("year", "month", "day" if "day" in self.levels else F.lit(1))
 
     def _period_of(self, day: date) -> date:
         return day if "day" in self.levels else day.replace(day=1)
 
     def _month_folders(self) -> Iterator[tuple[date, str]]:
-        for year, year_path in self._subfolders("", "year"):
-            for month, path in self._subfolders(year_path, "month"):
-                yield date(year, month, 1), path
+        for year, path in self._subfolders(date.min, "", "year"):
+            yield from self._subfolders(year, path, "month")
 
-    def _periods(self, month: date, month_path: str) -> Iterator[date]:
+    def _periods(self, month: date, path: str) -> Iterator[date]:
         """The partitions of a month that hold a data file, newest first."""
-        for day, path in self._subfolders(month_path, "day") if "day" in self.levels else [(1, month_path)]:
-            if any(re.fullmatch(r"[^_.].*\.parquet", name) for name in self.folder.names(path)):
-                yield month.replace(day=day)
+        for period, leaf in self._subfolders(month, path, "day") if "day" in self.levels else [(month, path)]:
+            if any(re.fullmatch(r"[^_.].*\.parquet", name) for name in self.folder.names(leaf)):
+                yield period
 
-    def _subfolders(self, parent: str, level: str) -> list[tuple[int, str]]:
-        matches = (re.fullmatch(f"{level}=([0-9]+)", name) for name in self.folder.names(parent))
-        return sorted(((int(match[1]), f"{parent}{match[0]}/") for match in matches if match), reverse=True)
+    def _subfolders(self, start: date, path: str, level: str) -> list[tuple[date, str]]:
+        """The folders one level down that name a real date, newest first, each with its first day."""
+        found = []
+        for name in self.folder.names(path):
+            if name.startswith(f"{level}="):
+                with suppress(ValueError):
+                    found.append((start.replace(**{level: int(name.partition("=")[2])}), f"{path}{name}/"))
+        return sorted(found, reverse=True)
 
 
 class DailyTable(DatedTable):
@@ -112,6 +113,7 @@ class DailyTable(DatedTable):
 
     levels = ("year", "month", "day")
     compression = "snappy"
+    bytes_per_task = "128m"
 
 
 class MonthlyTable(DatedTable):
@@ -119,12 +121,4 @@ class MonthlyTable(DatedTable):
 
     levels = ("year", "month")
     compression = "zstd"
-
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        with setting(rows.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "512m"):
-            super()._write(rows, mode)
-
-
-def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    """No rows, in a form that the optimizer knows to be empty, so that joins with it fall away."""
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+    bytes_per_task = "512m"

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from forecourt.session import cached
-from forecourt.storage.dated import empty_table
 from forecourt.storage.files import Folder
+from forecourt.storage.parquet import empty_table, partitioned_writer
 
 _WHOLE = "all"
 
@@ -87,8 +87,8 @@ class VersionedTable:
         if self._part is None:
             rows.write.parquet(self.folder / name)
             return {_WHOLE: name}
-        labelled = rows.withColumn("part", self._part).hint("rebalance", "part")
-        labelled.write.partitionBy("part").parquet(self.folder / name)
+        with partitioned_writer(rows.withColumn("part", self._part), ["part"]) as writer:
+            writer.parquet(self.folder / name)
         written = (child for child in self.folder.names(name) if child.startswith("part="))
         return {child.removeprefix("part="): f"{name}/{child}" for child in written}
 
