@@ -116,7 +116,10 @@ def follower_counts(prices: DataFrame, km: float = 2, delay: timedelta = timedel
         changes.withColumn("slots_later", F.explode(F.lit([0, 1])))
         .withColumns({"rival_id": F.col("s_id"), "slot": slot + slots_later})
         .groupBy(*key)
-        .agg(F.min(F.when(slots_later == 0, time)).alias("first"), F.max(F.when(slots_later == 1, time)).alias("before"))
+        .agg(
+            F.min(F.when(slots_later == 0, time)).alias("first"),
+            F.max(F.when(slots_later == 1, time)).alias("before"),
+        )
     )
     follows = (F.col("first") < time) | (time - F.col("before") <= F.lit(delay))
     counts = (

@@ -3,13 +3,18 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.geo import AXES, chord_to_other, great_circle_km, point_in_space
+from forecourt.functions.parsing import COORDINATE_SCALE
 from forecourt.operators.prices import current_prices, station_points, station_positions
 from forecourt.operators.proximity import nearest_place, places_within
 
+# A station farther than this from every commune of its postal code is misplaced.
+FAR_KM = 30
+
+_LOCATION = ("s_id", "s_cp", "s_latitude", "s_longitude")
 _CENTRE = ("latitude_centre", "longitude_centre")
 
 
@@ -17,11 +22,18 @@ def _commune_points(communes: DataFrame, key: str, prefix: str = "") -> DataFram
     return communes.dropna(subset=list(_CENTRE)).select(key, *point_in_space(*_CENTRE, prefix))
 
 
-def location_audit(prices: DataFrame, communes: DataFrame, far_km: float = 30) -> DataFrame:
+def _postal_centres(communes: DataFrame) -> DataFrame:
+    return _commune_points(communes, "code_postal", "other_").withColumnRenamed("code_postal", "s_cp")
+
+
+def _is_valid(latitude: Column, longitude: Column) -> Column:
+    return latitude.between(-90, 90) & longitude.between(-180, 180) & ((latitude != 0) | (longitude != 0))
+
+
+def location_audit(prices: DataFrame, communes: DataFrame, far_km: float = FAR_KM) -> DataFrame:
     """A verdict on each position that a station has posted, by its distance to its postal code's communes."""
-    location = ["s_id", "s_cp", "s_latitude", "s_longitude"]
     latitude, longitude, distance = F.col("s_latitude"), F.col("s_longitude"), F.col("distance_km")
-    valid = latitude.between(-90, 90) & longitude.between(-180, 180) & ((latitude != 0) | (longitude != 0))
+    valid = _is_valid(latitude, longitude)
     verdict = (
         F.when(latitude.isNull() | longitude.isNull(), "missing")
         .when(~valid, "invalid")
@@ -29,15 +41,43 @@ def location_audit(prices: DataFrame, communes: DataFrame, far_km: float = 30) -
         .when(distance > far_km, "far")
         .otherwise("ok")
     )
-    centres = _commune_points(communes, "code_postal", "other_").withColumnRenamed("code_postal", "s_cp")
     return (
-        prices.select(*location)
+        prices.select(*_LOCATION)
         .distinct()
         .select("*", *point_in_space("s_latitude", "s_longitude"))
-        .join(centres, "s_cp", "left")
-        .groupBy(*location)
+        .join(_postal_centres(communes), "s_cp", "left")
+        .groupBy(*_LOCATION)
         .agg(great_circle_km(F.min(F.when(valid, chord_to_other()))).alias("distance_km"))
-        .select(*location, verdict.alias("verdict"), distance)
+        .select(*_LOCATION, verdict.alias("verdict"), distance)
+    )
+
+
+def position_repairs(prices: DataFrame, communes: DataFrame, far_km: float = FAR_KM) -> DataFrame:
+    """Corrected coordinates for the misplaced positions that a common slip explains.
+
+    A slip is believed if undoing it brings the station within `far_km` of a commune of its postal code.
+    """
+    latitude, longitude = F.col("s_latitude"), F.col("s_longitude")
+    undone = {"swapped": (longitude, latitude), "wrong_sign": (latitude, -longitude)}
+    for factor in (10, 100, COORDINATE_SCALE):
+        undone[f"times_{factor}"] = (latitude / factor, longitude / factor)
+        undone[f"over_{factor}"] = (latitude * factor, longitude * factor)
+    guesses = (
+        F.struct(F.lit(slip).alias("slip"), north.alias("latitude"), east.alias("longitude"))
+        for slip, (north, east) in undone.items()
+    )
+    best = F.min(F.struct("distance_km", "slip", "latitude", "longitude"))
+    return (
+        location_audit(prices, communes, far_km)
+        .where(F.col("verdict").isin("invalid", "far"))
+        .select(*_LOCATION, F.inline(F.array(*guesses)))
+        .where(_is_valid(F.col("latitude"), F.col("longitude")))
+        .select("*", *point_in_space("latitude", "longitude"))
+        .join(_postal_centres(communes), "s_cp")
+        .withColumn("distance_km", great_circle_km(chord_to_other()))
+        .where(F.col("distance_km") <= far_km)
+        .groupBy(*_LOCATION)
+        .agg(*(best[column].alias(column) for column in ("slip", "latitude", "longitude", "distance_km")))
     )
 
 

@@ -18,13 +18,13 @@ from forecourt.operators.prices import (
     price_steps,
     weekly_steps,
 )
-from forecourt.operators.series import join_as_of, runs
+from forecourt.operators.series import Series, join_as_of
 from forecourt.schemas import SERIES_KEY
 
 
 def validity_intervals(prices: DataFrame) -> DataFrame:
     """The intervals during which each price was in force. Posting the same price again extends an interval."""
-    intervals = runs(distinct_updates(prices), SERIES_KEY, "p_maj", ["p_prix"])
+    intervals = Series(prices, SERIES_KEY, ["p_prix"]).runs()
     return intervals.select(*SERIES_KEY, "valid_from", "valid_to", "p_prix", "n_updates")
 
 
@@ -153,7 +153,7 @@ def fuel_spreads(
     fuel = F.col("p_carburant")
     base = distinct_updates(prices.where(fuel == base_fuel)).select("s_id", "p_maj", mills("p_prix").alias("base"))
     return (
-        join_as_of(distinct_updates(prices.where(fuel.isin(*fuels))), base, ["s_id"], "p_maj", tolerance)
+        join_as_of(distinct_updates(prices.where(fuel.isin(*fuels))), base, ["s_id"], tolerance)
         .withColumn("spread", mills("p_prix") - F.col("base"))
         .groupBy(*SERIES_KEY, month_start("p_maj").alias("month_start"))
         .agg(

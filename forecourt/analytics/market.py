@@ -3,7 +3,7 @@
 from datetime import date
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.calendar import month_start
@@ -108,7 +108,7 @@ def motorway_premium(prices: DataFrame) -> DataFrame:
     weekly = weekly_prices(prices.where(F.col("s_pop").isin(MOTORWAY, ROAD)), "s_pop")
     sides = order_statistics(weekly.withColumn("mills", mills("p_prix")), [*week, "s_pop"], "mills", median=MEDIAN)
 
-    def of(side: str, column: str):
+    def of(side: str, column: str) -> Column:
         return F.max(F.when(F.col("s_pop") == side, F.col(column)))
 
     return sides.groupBy(*week).agg(

@@ -1,12 +1,13 @@
 """Audits of the feeds and of the stored prices."""
 
 from datetime import date
+from fractions import Fraction
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.calendar import date_series, month_start
+from forecourt.functions.calendar import date_series, month_start, seconds_between
 from forecourt.functions.prices import mills
 from forecourt.operators import entries
 from forecourt.operators.grouping import MEDIAN, greatest_row, order_statistics
@@ -141,6 +142,34 @@ def outlier_prices(prices: DataFrame) -> DataFrame:
     return flagged.where("is_outlier").select(*UPDATES.names, "median_mills", direction.alias("direction"))
 
 
+def clean_daily_average(prices: DataFrame) -> DataFrame:
+    """The daily mean per fuel with and without outliers. One price typed a thousand times too high bends a trend."""
+    flagged = flag_outliers(prices.select("p_maj_date", "p_carburant", "p_prix"))
+    return flagged.groupBy("p_maj_date", "p_carburant").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if("is_outlier").alias("n_outliers"),
+        F.avg("p_prix").alias("plain_mean"),
+        F.avg(F.when(~F.col("is_outlier"), F.col("p_prix"))).alias("clean_mean"),
+    )
+
+
+def delivery_lag(records: DataFrame) -> DataFrame:
+    """By day of posting, how many whole minutes updates took to first show in a poll of the live feed.
+
+    Updates from before the first poll say nothing about the feed's speed and are left out.
+    """
+    polling_since = records.select(F.min("received_at")).scalar()
+    minutes = F.floor(seconds_between(F.col("p_maj"), F.min("received_at")) / 60)
+    lags = (
+        entries.posted_updates(records)
+        .where(F.col("p_maj") >= polling_since)
+        .groupBy(*UPDATE_KEY, "p_maj_date")
+        .agg(minutes.alias("minutes"))
+    )
+    shares = {"median_minutes": MEDIAN, "p95_minutes": Fraction(95, 100), "max_minutes": Fraction(1)}
+    return order_statistics(lags, ["p_maj_date"], "minutes", **shares).withColumnRenamed("n", "n_updates")
+
+
 def stale_prices(prices: DataFrame, today: date, silent_days: int = SILENT_DAYS) -> DataFrame:
     """Series silent for longer than `silent_days`. If station_active, the station has only dropped that fuel."""
     newest = greatest_row(prices.where(F.col("p_maj_date") <= today), SERIES_KEY, [*NEWEST_PRICE, "p_maj_date"])

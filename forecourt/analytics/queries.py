@@ -80,6 +80,16 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.outlier_prices(read_table(spark, data_dir, "daily_prices"))
 
 
+def daily_average_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean price per day and fuel once typing errors are left out, beside the plain mean."""
+    return quality.clean_daily_average(read_table(spark, data_dir, "daily_prices"))
+
+
+def live_feed_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each day's updates took to show in the polled live feed."""
+    return quality.delivery_lag(read_table(spark, data_dir, "feed_records"))
+
+
 def stale_station_prices(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Prices not updated for over 30 days, telling dropped fuels from silent stations."""
     return quality.stale_prices(read_table(spark, data_dir, "daily_prices"), today)
@@ -209,6 +219,12 @@ def station_location_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.location_audit(prices, communes)
 
 
+def repair_station_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrections for coordinates that were swapped, mirrored or wrongly scaled."""
+    prices, communes = read_tables(spark, data_dir, "daily_prices", "communes")
+    return geography.position_repairs(prices, communes)
+
+
 def nearest_commune(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest commune centre to every station."""
     prices, communes = read_tables(spark, data_dir, "daily_prices", "communes")

@@ -5,23 +5,30 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.calendar import date_series, month_start
+from forecourt.functions.calendar import date_series, month_start, time_slot
 from forecourt.functions.prices import department
 from forecourt.functions.text import address_key, brand_key
 from forecourt.operators.components import group_stations
 from forecourt.operators.grouping import greatest_row
 from forecourt.operators.lookup import attach
 from forecourt.operators.prices import attach_station_infos, has_believable_position, recent_months_start
-from forecourt.operators.series import numbered, runs
+from forecourt.operators.series import SLICE, Series
 from forecourt.schemas import STATION_ATTRIBUTES
 from forecourt.session import materialize
 from forecourt.sources.pages import NO_BRAND
 
 
 def attribute_history(prices: DataFrame) -> DataFrame:
-    """Dated, numbered versions of each station's position and address, with neither gaps nor overlaps."""
-    states = greatest_row(prices, ["s_id", "p_maj"], STATION_ATTRIBUTES)
-    versions = numbered(runs(states, ["s_id"], "p_maj", STATION_ATTRIBUTES), ["s_id"], "valid_from", "version_no")
+    """Dated, numbered versions of each station's position and address, with neither gaps nor overlaps.
+
+    Stations rarely change, so most rows need not be put in order: while a station shows one state throughout a
+    slice of time, its first row there stands for all.
+    """
+    rows = prices.select("s_id", time_slot("p_maj", SLICE).alias("slice"), *STATION_ATTRIBUTES, "p_maj")
+    first_rows = materialize(rows.groupBy("s_id", "slice", *STATION_ATTRIBUTES).agg(F.min("p_maj").alias("p_maj")))
+    unsteady = first_rows.groupBy("s_id", "slice").count().where(F.col("count") > 1)
+    needed = materialize(first_rows.unionByName(attach(rows, unsteady, ["s_id", "slice"], "left_semi")))
+    versions = Series(needed, ["s_id"], STATION_ATTRIBUTES).runs(number="version_no")
     return versions.select("s_id", F.col("version_no").cast("int"), *STATION_ATTRIBUTES, "valid_from", "valid_to")
 
 

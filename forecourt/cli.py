@@ -10,7 +10,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame
 
 from forecourt import defaults
-from forecourt.plans.compaction import compact_prices, migrate_mixed_tree
+from forecourt.plans.compaction import compact_prices, migrate_mixed_tree, outdated_months
 from forecourt.plans.inputs import StoredDownloads, WebDownloads
 from forecourt.plans.publishing import publish_extracts
 from forecourt.plans.update import update_lake
@@ -64,7 +64,8 @@ def _update(arguments: argparse.Namespace) -> DataFrame:
 
 def _compact(arguments: argparse.Namespace) -> None:
     """Compact a lake's recent and missing months."""
-    for month in compact_prices(Lake(build_session(), arguments.lake), forced=arguments.force):
+    lake = Lake(build_session(), arguments.lake)
+    for month in compact_prices(lake, forced=[*arguments.force, *(outdated_months(lake) if arguments.verify else ())]):
         print(f"{month:%Y-%m}")
 
 
@@ -123,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     update.add_argument("--communes-csv", help="read the municipality list from CSV files, keeping every column")
     compact = add("compact", _compact, lake)
     compact.add_argument("--force", type=_month, nargs="+", default=(), metavar="YYYY-MM", help="more months")
+    compact.add_argument("--verify", action="store_true", help="scan both tables and rebuild the months that differ")
     add("publish", _publish, lake, today)
     add("migrate", _migrate, lake).add_argument("--tree", required=True, help="the root of the mixed tree")
     add("list", _list)

@@ -14,7 +14,7 @@ def is_plausible_price() -> Column:
 def mills(price: str) -> Column:
     """A price in whole thousandths of a euro, halves going away from zero, so that differences are exact.
 
-    Spark's own `round` would build a BigDecimal for every row.
+    Plain arithmetic avoids the BigDecimal that Spark's own rounding builds for every row.
     """
     scaled = F.col(price) * 1000
     return F.when(scaled < 0, F.ceil(scaled - 0.5)).otherwise(F.floor(scaled + 0.5))

@@ -5,7 +5,7 @@ medians keep the odd days themselves from shifting it. A station with little his
 deviation from its brand.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.analytics.crude import LITRES_PER_BARREL, with_crude_close
@@ -47,7 +47,7 @@ def anomaly_scores(prices: DataFrame, infos: DataFrame, quotes: DataFrame) -> Da
         "p_maj_date",
         "marque",
         "n_updates",
-        F.round(F.sqrt(sum(z * z for z in surprises.values())), 2).alias("anomaly_score"),
+        (F.rint(100 * F.sqrt(sum(z * z for z in surprises.values()))) / 100).alias("anomaly_score"),
         strongest["name"].alias("reason"),
     )
     return _with_rank(materialize(scored))
@@ -72,6 +72,7 @@ def daily_signals(prices: DataFrame, quotes: DataFrame) -> DataFrame:
     expected = F.col("market") + F.median(F.col("closing") - F.col("market")).over(series)
     pump_move = F.col("closing") - F.lag("closing").over(by_day)
     crude_move = F.zeroifnull(F.col("crude_close") - F.lag("crude_close").over(by_day)) / LITRES_PER_BARREL
+    worst_gap = F.greatest(F.col("highest") - F.col("expected"), F.col("expected") - F.col("lowest"))
     return (
         attach(fuel_days, context, MARKET_DAY)
         .repartition("s_id")
@@ -79,7 +80,7 @@ def daily_signals(prices: DataFrame, quotes: DataFrame) -> DataFrame:
         .groupBy("s_id", "p_maj_date")
         .agg(
             F.sum("n_updates").alias("n_updates"),
-            F.max(F.greatest(F.col("highest") - F.col("expected"), F.col("expected") - F.col("lowest"))).alias("price_level"),
+            F.max(worst_gap).alias("price_level"),
             F.zeroifnull(F.max("move")).alias("price_move"),
             F.log(F.sum("n_updates")).alias("activity"),
             (F.sum("n_at_night") / F.sum("n_updates")).alias("night_posting"),
@@ -96,10 +97,11 @@ def _usual_deviations(deviations: DataFrame, infos: DataFrame) -> DataFrame:
         *(F.percentile_approx(signal, 0.5).alias(f"brand_{signal}") for signal in SIGNAL_FLOORS)
     )
     trust = F.col("n_days") / (F.col("n_days") + BRAND_PRIOR_DAYS)
-    usual = (
-        F.greatest(trust * F.col(signal) + (1 - trust) * F.col(f"brand_{signal}"), F.lit(floor)).alias(f"usual_{signal}")
-        for signal, floor in SIGNAL_FLOORS.items()
-    )
+
+    def blended(signal: str) -> Column:
+        return trust * F.col(signal) + (1 - trust) * F.col(f"brand_{signal}")
+
+    usual = (F.greatest(blended(name), F.lit(floor)).alias(f"usual_{name}") for name, floor in SIGNAL_FLOORS.items())
     return attach(stations, brands, ["brand"]).select("s_id", "marque", *usual)
 
 

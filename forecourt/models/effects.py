@@ -46,7 +46,8 @@ def station_and_day_levels(prices: DataFrame) -> DataFrame:
     day_levels = days.table.select(
         "p_carburant", F.lit("day"), F.date_from_unix_date("day").cast("string"), "n", F.col("mean") + F.col("effect")
     )
-    return station_levels.union(day_levels).toDF("p_carburant", "effect_kind", "member", "n_observations", "price_level")
+    levels = station_levels.union(day_levels)
+    return levels.toDF("p_carburant", "effect_kind", "member", "n_observations", "price_level")
 
 
 def _day_effects(series: DataFrame, observations: DataFrame) -> DataFrame:
@@ -76,7 +77,8 @@ def _day_overlaps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         posted[np.repeat(np.arange(len(series)), series["day"].map(len)), places] = 1
         overlaps = np.triu(posted.T @ (posted * series[["weight"]].to_numpy()))
         rows, columns = overlaps.nonzero()
-        yield pd.DataFrame({"fuel": fuel, "row": days[rows], "column": days[columns], "overlap": overlaps[rows, columns]})
+        cells = {"row": days[rows], "column": days[columns], "overlap": overlaps[rows, columns]}
+        yield pd.DataFrame({"fuel": fuel, **cells})
 
 
 def _solve_days(days: pd.DataFrame, overlaps: pd.DataFrame) -> pd.DataFrame:

@@ -32,7 +32,8 @@ def price_examples(prices: DataFrame, quotes: DataFrame) -> DataFrame:
     closings = materialize(plausible_closings(prices))
     by_day = Window.partitionBy(*SERIES_KEY).orderBy("p_maj_date")
     previous = F.lag("p_prix").over(by_day)
-    usual_premium = F.avg(F.col("p_prix") - F.col("market_price")).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    usual_premium = F.avg(F.col("p_prix") - F.col("market_price")).over(earlier_days)
     crude_moves = [(F.col(str(lag)) - F.lag(str(lag)).over(by_day)) * previous for lag in CRUDE_LAG_DAYS]
     values = [F.col("market_before") + usual_premium - previous, *crude_moves]
     examples = attach(closings, _market_context(closings, quotes), MARKET_DAY).select(
@@ -77,4 +78,5 @@ def forecast_prices(prices: DataFrame, quotes: DataFrame, score_from: date) -> D
     scored = model.transform(later) if model else later.withColumn("prediction", F.lit(0.0))
     lowest, highest = map(F.lit, PLAUSIBLE_PRICES)
     predicted = F.least(F.greatest(F.col("previous_price") + F.col("prediction"), lowest), highest)
-    return scored.select(*SERIES_KEY, "p_maj_date", "actual_price", "previous_price", predicted.alias("predicted_price"))
+    known = (*SERIES_KEY, "p_maj_date", "actual_price", "previous_price")
+    return scored.select(*known, predicted.alias("predicted_price"))

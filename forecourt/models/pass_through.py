@@ -1,6 +1,6 @@
 """How strongly crude rises and falls pass into pump prices: the "rockets and feathers" regression."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.calendar import week_start
@@ -24,15 +24,16 @@ def pass_through(prices: DataFrame, quotes: DataFrame) -> DataFrame:
     n, move, change = F.col("n"), F.col("move"), F.col("change")
     rise, fall = F.greatest(move, F.lit(0.0)), F.least(move, F.lit(0.0))
 
-    def mean(value):
+    def mean(value: Column) -> Column:
         return F.sum(n * value) / F.sum(n)
 
-    def covariance(one, other):
+    def covariance(one: Column, other: Column) -> Column:
         return mean(one * other) - mean(one) * mean(other)
 
-    def slope(own, other):
-        determinant = covariance(own, own) * covariance(other, other) - covariance(own, other) ** 2
-        explained = covariance(own, change) * covariance(other, other) - covariance(other, change) * covariance(own, other)
+    def slope(own: Column, other: Column) -> Column:
+        shared = covariance(own, other)
+        determinant = covariance(own, own) * covariance(other, other) - shared**2
+        explained = covariance(own, change) * covariance(other, other) - covariance(other, change) * shared
         return F.try_divide(explained, determinant)
 
     fit = {
@@ -41,7 +42,7 @@ def pass_through(prices: DataFrame, quotes: DataFrame) -> DataFrame:
         "fall_slope": slope(fall, rise),
     }
     # Three coefficients need a rise, a fall and a third move that differs from both by more than float noise.
-    is_unique = (F.max(move) > 0) & (F.min(move) < 0) & (F.count_distinct(F.round(move, 9)) >= 3)
+    is_unique = (F.max(move) > 0) & (F.min(move) < 0) & (F.count_distinct(F.rint(move * 1e9)) >= 3)
     return weeks.groupBy("p_carburant").agg(
         F.sum(n).alias("n_observations"), *(F.when(is_unique, value).alias(name) for name, value in fit.items())
     )

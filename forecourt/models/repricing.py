@@ -63,12 +63,17 @@ def _log_odds(rate: Column) -> Column:
 
 
 def train(examples: DataFrame) -> PipelineModel | None:
-    """Fit a logistic regression; None unless the examples show both outcomes."""
-    if examples.select("posted").distinct().count() < 2:
+    """Fit a logistic regression; None unless the examples show both outcomes.
+
+    The fit passes over its input many times, so examples that agree to a tenth in every feature are merged first.
+    """
+    tenths = ((F.rint(10 * F.col(feature)) / 10).alias(feature) for feature in FEATURES)
+    merged = materialize(examples.groupBy(*tenths, F.col("posted").cast("double").alias("label")).count())
+    if merged.select("label").distinct().count() < 2:
         return None
     assemble = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    classify = LogisticRegression(regParam=1e-4, maxIter=20, tol=1e-3)
-    return Pipeline(stages=[assemble, classify]).fit(examples.withColumn("label", F.col("posted").cast("double")))
+    classify = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=20, tol=1e-3)
+    return Pipeline(stages=[assemble, classify]).fit(merged)
 
 
 def posting_chances(prices: DataFrame, score_from: date) -> DataFrame:

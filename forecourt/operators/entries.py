@@ -20,6 +20,7 @@ from forecourt.functions.parsing import (
     parse_update_time,
     scale_coordinate,
 )
+from forecourt.functions.structs import unpack_once
 from forecourt.schemas import PRICES
 
 INCOMPLETE, BAD_TIME, STALE, BAD_NUMBER, KEPT = "incomplete", "bad_time", "stale", "bad_number", "kept"
@@ -39,32 +40,34 @@ def explode_prices(records: DataFrame) -> DataFrame:
 
     A typed column is null where its text is unreadable. A station without entries gives no row.
     """
-    stations = records.withColumns(
-        {
-            "s_id": parse_integer(F.col("pdv_id")),
-            "s_latitude": scale_coordinate(F.col("latitude")),
-            "s_longitude": scale_coordinate(F.col("longitude")),
-            "s_cp": F.col("cp"),
-            "s_pop": F.col("pop"),
-            "s_adresse": first_child_text(F.col("adresse")),
-            "s_ville": first_child_text(F.col("ville")),
-        }
+    station_values = _computed_once(
+        s_id=parse_integer(F.col("pdv_id")),
+        s_latitude=scale_coordinate(F.col("latitude")),
+        s_longitude=scale_coordinate(F.col("longitude")),
+        s_cp=F.col("cp"),
+        s_pop=F.col("pop"),
+        s_adresse=first_child_text(F.col("adresse")),
+        s_ville=first_child_text(F.col("ville")),
     )
-    typed = F.struct(
-        parse_integer(F.col("entry.id")).alias("p_carburant_id"),
-        F.col("entry.nom").alias("p_carburant"),
-        parse_decimal(F.col("entry.valeur")).alias("p_prix"),
-        parse_update_time(F.col("entry.maj")).alias("p_maj"),
+    entry_values = _computed_once(
+        p_carburant_id=parse_integer(F.col("entry.id")),
+        p_carburant=F.col("entry.nom"),
+        p_prix=parse_decimal(F.col("entry.valeur")),
+        p_maj=parse_update_time(F.col("entry.maj")),
     )
-    # Coming out of a generator, the values are parsed once; a projection would be copied into every filter.
     return (
-        stations.select("*", F.posexplode("prix").alias("entry_no", "entry"))
-        .select("*", "entry.*", F.inline(F.array(typed)))
+        records.select("*", station_values)
+        .select("*", F.posexplode("prix").alias("entry_no", "entry"))
+        .select("*", "entry.*", entry_values)
         .withColumns({"entry_no": F.col("entry_no") + 1, **date_parts("p_maj")})
         .drop("prix", "entry")
     )
 
 
+def _computed_once(**columns: Column) -> Column:
+    return unpack_once(F.struct(*(column.alias(name) for name, column in columns.items())))
+
+
 def is_complete() -> Column:
     """An entry needs a fuel name, a price and a time; the fuel id is optional."""
     return is_filled(F.col("nom")) & is_filled(F.col("valeur")) & is_filled(F.col("maj"))
@@ -97,7 +100,8 @@ def _failure(problem: str) -> Column:
 
 def is_fresh() -> Column:
     """Complete and not stale, however far ahead it is dated. An unreadable time fails the job."""
-    return F.when(~is_complete(), False).when(F.col("p_maj").isNull(), _failure("Unreadable time")).otherwise(~is_stale())
+    unreadable = F.col("p_maj").isNull()
+    return F.when(~is_complete(), False).when(unreadable, _failure("Unreadable time")).otherwise(~is_stale())
 
 
 def strict_prices(records: DataFrame, carried: Sequence[str] = ()) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 MEDIAN = Fraction(1, 2)
 
+# A key that is not among this many largest holds less than a ten-thousandth of the rows, and needs no help.
+HOT_KEYS = 10_000
+
 
 def greatest_row(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[str]) -> DataFrame:
     """The greatest row of each group, comparing the `order` columns in turn with nulls lowest.
@@ -41,6 +44,11 @@ def order_statistics(rows: DataFrame, keys: Sequence[str], value: str, **shares:
     return histogram.groupBy(*keys, "n").agg(*(value_at(share).alias(name) for name, share in shares.items()))
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
+    """The largest groups above `min_rows`, with their count. There are few enough to broadcast or collect."""
+    return rows.groupBy(*keys).count().where(F.col("count") > min_rows).orderBy(F.desc("count")).limit(HOT_KEYS)
+
+
 def table_max(rows: DataFrame, column: Column | str) -> Column:
     """The greatest value of a column over a whole table, as a lazy scalar subquery."""
     return rows.select(F.max(column)).scalar()

@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from forecourt.operators.grouping import hot_keys
 from forecourt.session import materialize
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 ROWS_PER_SALT = 500_000
 
-# Any key that is not among this many largest holds less than a ten-thousandth of the rows.
-HOT_KEYS = 10_000
-
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampNTZType)
 
 
@@ -37,24 +35,16 @@ class Lookup:
         return self._salted_join(rows, how)
 
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
-        hot_keys = materialize(
-            rows.groupBy(*self.keys)
-            .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-            .where(F.col("_salts") > 1)
-            .orderBy(F.desc("_salts"))
-            .limit(HOT_KEYS)
-        )
-        salts = F.coalesce("_salts", F.lit(1))
+        hot = F.broadcast(materialize(hot_keys(rows, self.keys, ROWS_PER_SALT).withColumnRenamed("count", "_rows")))
+        salts = F.coalesce(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(1))
         # The partition number tells exact copies apart and, unlike a random number, survives a retry.
-        salted = rows.join(F.broadcast(hot_keys), self.keys, "left").withColumn(
-            "_salt", F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), salts)
-        )
-        replicated = self.table.join(F.broadcast(hot_keys), self.keys, "left").withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-        )
+        salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), salts)
+        salted = rows.join(hot, self.keys, "left").withColumn("_salt", salt)
+        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+        replicated = self.table.join(hot, self.keys, "left").withColumn("_salt", every_salt)
         return (
-            salted.drop("_salts")
-            .join(replicated.drop("_salts").hint("merge"), [*self.keys, "_salt"], how)
+            salted.drop("_rows")
+            .join(replicated.drop("_rows").hint("merge"), [*self.keys, "_salt"], how)
             .drop("_salt")
         )
 

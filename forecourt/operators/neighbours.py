@@ -1,10 +1,10 @@
 """Exact neighbour search among stations, without ever listing all the pairs of a crowded area.
 
 Points (x, y, z; see `functions.geo`) are gathered in grid cells, and cells within reach of each other are
-paired. Only where a pair of cells is small are its points compared one by one. A crowded pair is dropped if
-it cannot matter, kept whole as a *block* if all its points are within reach of each other, and otherwise split
-into finer cells. This is a dual-tree search (Gray and Moore, "N-body problems in statistical learning", 2000)
-run level by level; where nothing is crowded, it ends after the first level.
+paired. If no pair is crowded, their points are simply compared one by one. Otherwise a pair is dropped if it
+cannot matter, kept whole as a *block* if all its points are within reach of each other, compared point by point
+if it is small, and else split into finer cells. This is a dual-tree search (Gray and Moore, "N-body problems in
+statistical learning", 2000), run level by level.
 """
 
 import math
@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.geo import AXES, EARTH_RADIUS_KM, chord_of, chord_to_other, length
 from forecourt.operators.lookup import attach
-from forecourt.operators.proximity import GRID, as_other, in_grid, nearest_first, over_grid
-from forecourt.session import materialize
+from forecourt.operators.proximity import GRID, TIE_KM, as_other, in_grid, nearest_first, over_grid
+from forecourt.session import materialize, spread
 
 # Two cells are compared point by point only if that takes at most this many comparisons.
-DIRECT_COMPARISONS = 4096
+DIRECT_COMPARISONS = 1024
 
 _LOW = tuple(f"low_{axis}" for axis in AXES)
 _HIGH = tuple(f"high_{axis}" for axis in AXES)
@@ -44,7 +44,7 @@ class Neighbourhoods:
 def neighbourhoods(points: DataFrame, km: float, keys: Sequence[str] = ()) -> Neighbourhoods:
     """Find the points with equal `keys` that are at most `km` apart. `points` is read several times."""
     reach = chord_of(km)
-    return _search(points, reach, keys, lambda crowded: crowded.where(F.col("farthest") > reach))
+    return _search(points, reach, keys, lambda cell_pairs: cell_pairs.where(F.col("farthest") > reach))
 
 
 def nearest_neighbours(points: DataFrame, km: float, point_id: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -53,9 +53,10 @@ def nearest_neighbours(points: DataFrame, km: float, point_id: str, keys: Sequen
     Ties go to the smallest id, and points without a neighbour are left out.
     """
 
-    def may_hold_nearest(crowded: DataFrame) -> DataFrame:
-        assured = F.min("farthest").over(Window.partitionBy("cell"))
-        return crowded.withColumn("assured", assured).where(F.col("closest") <= F.col("assured") + 1e-9)
+    def may_hold_nearest(cell_pairs: DataFrame) -> DataFrame:
+        has_another = (F.col("cell") != F.col("other_cell")) | (F.col("size") > 1)
+        assured = F.min(F.when(has_another, F.col("farthest"))).over(Window.partitionBy("cell"))
+        return cell_pairs.withColumn("assured", assured).where(F.col("closest") <= F.col("assured") + TIE_KM)
 
     other_id = f"other_{point_id}"
     return (
@@ -80,8 +81,9 @@ def linked_patches(points: DataFrame, km: float) -> DataFrame:
     reach = chord_of(km)
     ends = ["patch", "other_patch"]
 
-    def still_unlinked(crowded: DataFrame) -> DataFrame:
-        return crowded.join(crowded.where(F.col("farthest") <= reach).select(*ends).distinct(), ends, "left_anti")
+    def still_unlinked(cell_pairs: DataFrame) -> DataFrame:
+        linked = cell_pairs.where(F.col("farthest") <= reach).select(*ends).distinct()
+        return cell_pairs.join(linked, ends, "left_anti")
 
     found = _search(points.withColumn("patch", patch(km)), reach, (), still_unlinked, labels=["patch"])
     edges = found.pairs.select(*ends)
@@ -94,47 +96,43 @@ def _search(
     points: DataFrame,
     reach: float,
     keys: Sequence[str],
-    worth_splitting: Callable[[DataFrame], DataFrame],
+    unsettled: Callable[[DataFrame], DataFrame],
     labels: Sequence[str] = (),
 ) -> Neighbourhoods:
     """Descend through finer and finer cells.
 
-    `worth_splitting` picks the crowded pairs to look into, by the `closest` and `farthest` that their points can
-    be. `labels` are columns, constant within a first-level cell, that it may also use.
+    `unsettled` picks the pairs of cells that need a closer look, by the `closest` and `farthest` that their points
+    can be. `labels` are columns, constant within a first-level cell, that it may also use.
     """
-    is_small = F.col("size") <= DIRECT_COMPARISONS / F.col("other_size")
+    is_crowded = F.col("size") > DIRECT_COMPARISONS / F.col("other_size")
     side = _first_side(reach)
     members = points.withColumn("cell", _cell(side, keys))
-    candidates = _adjacent_cells(_boxes(members, [*keys, *labels]), reach, keys)
-    pairs, blocks, levels = [], [], []
+    cell_pairs = _within_reach(_adjacent_cells(_boxes(members, [*keys, *labels]), reach, keys), reach)
+    if cell_pairs.where(is_crowded).isEmpty():
+        return Neighbourhoods(_compare_points(members, cell_pairs, reach), None, None)
+
+    levels, small, blocks = [], [], []
     while True:
-        cell_pairs = materialize(_with_distances(candidates).where(F.col("closest") <= reach))
-        pairs.append(_compare_points(members, cell_pairs.where(is_small), reach))
-        crowded = cell_pairs.where(~is_small)
-        if crowded.isEmpty():
-            break
-        blocks.append(crowded.where(F.col("farthest") <= reach))
+        remaining = materialize(unsettled(cell_pairs))
         levels.append(members)
-
-        to_split = materialize(worth_splitting(crowded))
-        widest = to_split.select(F.max("width")).first()[0]
+        small.append(remaining.where(~is_crowded))
+        blocks.append(cell_pairs.where(F.col("farthest") <= reach))
+        crowded = remaining.where(is_crowded)
+        widest = crowded.select(F.max("width")).first()[0]
         if widest is None:
             break
         # Halving keeps the cells nested. Going by the widest box skips levels at which nothing would split.
         side /= 2 ** math.ceil(math.log2(2 * side / widest))
-        parents = to_split.select(F.explode(F.array("cell", "other_cell")).alias("cell")).distinct()
-        members = materialize(
+        parents = crowded.select(F.explode(F.array("cell", "other_cell")).alias("cell")).distinct()
+        children = materialize(
             attach(members, parents, ["cell"], "left_semi")
             .withColumnRenamed("cell", "parent")
             .withColumn("cell", _cell(side, keys))
         )
-        candidates = _child_cells(to_split, _boxes(members, ["parent", *labels]))
-        members = members.drop("parent")
-    return Neighbourhoods(_union(pairs), _union(blocks), _union(levels))
-
-
-def _union(parts: list[DataFrame]) -> DataFrame | None:
-    return reduce(DataFrame.unionByName, parts) if parts else None
+        cell_pairs = _within_reach(_child_cells(crowded, _boxes(children, ["parent", *labels])), reach)
+        members = children.drop("parent")
+    members, small, blocks = (reduce(DataFrame.unionByName, parts) for parts in (levels, small, blocks))
+    return Neighbourhoods(_compare_points(members, small, reach), blocks, members)
 
 
 def _first_side(reach: float) -> float:
@@ -165,12 +163,12 @@ def _adjacent_cells(boxes: DataFrame, reach: float, keys: Sequence[str]) -> Data
 
 def _child_cells(cell_pairs: DataFrame, children: DataFrame) -> DataFrame:
     parents = cell_pairs.select(F.col("cell").alias("parent"), F.col("other_cell").alias("other_parent"))
-    paired = parents.join(children, "parent").join(as_other(children), "other_parent")
+    paired = spread(parents, *parents.columns).join(children, "parent").join(as_other(children), "other_parent")
     return paired.drop("parent", "other_parent")
 
 
-def _with_distances(cell_pairs: DataFrame) -> DataFrame:
-    """Replace two boxes by the least and greatest chord between them and the length of their longest edge."""
+def _within_reach(cell_pairs: DataFrame, reach: float) -> DataFrame:
+    """The pairs that may hold neighbours, with the least and greatest chord between their boxes and their width."""
     gaps, spans, edges = [], [], []
     for low, high in zip(_LOW, _HIGH):
         start, end, other_start, other_end = map(F.col, (low, high, f"other_{low}", f"other_{high}"))
@@ -179,10 +177,12 @@ def _with_distances(cell_pairs: DataFrame) -> DataFrame:
         edges += [end - start, other_end - other_start]
     corners = [prefix + corner for prefix in ("", "other_") for corner in (*_LOW, *_HIGH)]
     distances = {"closest": length(gaps), "farthest": length(spans), "width": F.greatest(*edges)}
-    return cell_pairs.withColumns(distances).drop(*corners)
+    return materialize(cell_pairs.withColumns(distances).drop(*corners).where(F.col("closest") <= reach))
 
 
 def _compare_points(members: DataFrame, cell_pairs: DataFrame, reach: float) -> DataFrame:
     """Each cell receives the points around it. Pairs exist only inside the last join and are never shuffled."""
     around = cell_pairs.select("cell", "other_cell").join(as_other(members), "other_cell")
-    return members.join(around, "cell").where(chord_to_other() <= reach).drop("cell", "other_cell")
+    asking = members.join(cell_pairs.select("cell").distinct(), "cell", "left_semi")
+    pairs = spread(asking, "cell").join(spread(around, "cell"), "cell")
+    return pairs.where(chord_to_other() <= reach).drop("cell", "other_cell")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.calendar import week_start
 from forecourt.functions.geo import point_in_space
 from forecourt.operators.grouping import greatest_row
-from forecourt.operators.series import with_previous
+from forecourt.operators.series import Series
 from forecourt.schemas import SERIES_KEY, UPDATE_KEY
 
 NEWEST_PRICE = ("p_maj", "p_prix")
@@ -44,9 +44,7 @@ def distinct_updates(prices: DataFrame) -> DataFrame:
 
 def price_steps(prices: DataFrame) -> DataFrame:
     """Distinct updates with previous_maj and previous_prix, which are null for the first of a series."""
-    return with_previous(
-        distinct_updates(prices), SERIES_KEY, "p_maj", previous_maj="p_maj", previous_prix="p_prix"
-    )
+    return Series(prices, SERIES_KEY, ["p_prix"]).with_previous(previous_maj="p_maj", previous_prix="p_prix")
 
 
 def price_changes(prices: DataFrame) -> DataFrame:

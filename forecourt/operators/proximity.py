@@ -18,6 +18,9 @@ GRID = tuple(f"grid_{axis}" for axis in AXES)
 FIRST_SEARCH_KM = 25.0
 SEARCH_GROWTH = 4
 
+# Distances are compared to the micrometre, so that float noise breaks no tie.
+TIE_KM = 1e-9
+
 
 def as_other(rows: DataFrame, *kept: str) -> DataFrame:
     """Prefix all but the `kept` columns with `other_`, for the far side of a pairing."""
@@ -74,5 +77,5 @@ def nearest_place(points: DataFrame, places: DataFrame, place_id: str) -> DataFr
 
 
 def nearest_first(distance_km: Column, tie_breaker: str) -> Column:
-    """A sort key for candidates. Distances are compared to the micrometre, so float noise breaks no tie."""
-    return F.struct(F.rint(distance_km * 1e9).alias("micrometres"), tie_breaker, distance_km.alias("distance_km"))
+    """A sort key for candidates, which also carries their distance_km."""
+    return F.struct(F.rint(distance_km / TIE_KM).alias("order"), tie_breaker, distance_km.alias("distance_km"))

@@ -1,9 +1,9 @@
-"""Ordered work on time series of any length.
+"""Ordered work on the time series of stations, however long one of them is.
 
-A window over a whole series would hand a station that posts without pause to a single task. These operators
-cut every series into slices of time, work inside the slices, and join the slices up through one or two rows
-each. Their input must hold one row per key and time. Updates are timed to the second, so a slice then has at
-most 1.2 million rows, and the calendar bounds the number of slices.
+An ordinary station's series fits in one window, which costs a single shuffle. A station that floods the feed
+would stall that window's task, so such stations are found first and take another way: their rows are reduced
+to one per time, cut into slices of time, and joined up through one or two rows per slice. Updates are timed to
+the second, so a slice has at most 1.2 million rows, and the calendar bounds the number of slices.
 """
 
 from collections.abc import Sequence
@@ -13,130 +13,141 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.calendar import time_slot
+from forecourt.operators.grouping import greatest_row, hot_keys
 from forecourt.session import materialize
 
+# A station with more rows than this counts as flooding.
+FLOOD_ROWS = 100_000
 SLICE = timedelta(days=14)
 
 
-def _last_of_slices(sliced: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
-    return sliced.groupBy(*keys, "_slice").agg(
-        F.max(time).alias(time), *(F.max_by(value, time).alias(value) for value in values if value != time)
-    )
+class Series:
+    """The series of `keys`, which include s_id, along p_maj. Of rows that share a time, the greatest `values` count."""
 
+    def __init__(self, rows: DataFrame, keys: Sequence[str], values: Sequence[str]):
+        self._keys, self._values = list(keys), list(values)
+        self._slice_keys = [*keys, "_slice"]
+        rows = rows.select(*keys, "p_maj", *values)
+        flooding = [row.s_id for row in hot_keys(rows, ["s_id"], FLOOD_ROWS).collect()]
+        floods = F.col("s_id").isin(flooding).eqNullSafe(True)
 
-def with_previous(series: DataFrame, keys: Sequence[str], time: str, **previous: str) -> DataFrame:
-    """Add values of each row's predecessor, however old it is: `new_column="source_column"`."""
-    sliced = series.withColumn("_slice", time_slot(time, SLICE))
-    next_slice = F.lead("_slice").over(Window.partitionBy(*keys).orderBy("_slice"))
-    carried_over = (
-        _last_of_slices(sliced, keys, time, list(previous.values()))
-        .withColumns({"_slice": next_slice, "_carried": F.lit(True)})
-        .where(F.col("_slice").isNotNull())
-    )
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(time)
-    return (
-        sliced.unionByName(carried_over, allowMissingColumns=True)
-        .withColumns({name: F.lag(source).over(in_slice) for name, source in previous.items()})
-        .where(F.col("_carried").isNull())
-        .drop("_slice", "_carried")
-    )
+        next_time = F.lead("p_maj").over(Window.partitionBy(*keys).orderBy("p_maj", *values))
+        self._whole = (
+            rows.where(~floods).withColumn("_wins", ~next_time.eqNullSafe(F.col("p_maj"))).where("_wins").drop("_wins")
+        )
+        self._sliced = None
+        if flooding:
+            distinct = greatest_row(rows.where(floods), [*keys, "p_maj"], values)
+            self._sliced = distinct.withColumn("_slice", time_slot("p_maj", SLICE))
+
+    def with_previous(self, **previous: str) -> DataFrame:
+        """The rows with values of their predecessor, however old it is: `new_column="source_column"`."""
+
+        def lagged(rows: DataFrame, partition: list[str]) -> DataFrame:
+            in_order = Window.partitionBy(*partition).orderBy("p_maj")
+            return rows.withColumns({name: F.lag(source).over(in_order) for name, source in previous.items()})
+
+        whole = lagged(self._whole, self._keys)
+        if self._sliced is None:
+            return whole
+        next_slice = F.lead("_slice").over(Window.partitionBy(*self._keys).orderBy("_slice"))
+        carried_over = (
+            _last_of_slices(self._sliced, self._keys, self._values)
+            .withColumns({"_slice": next_slice, "_carried": F.lit(True)})
+            .where(F.col("_slice").isNotNull())
+        )
+        sliced = lagged(self._sliced.unionByName(carried_over, allowMissingColumns=True), self._slice_keys)
+        return whole.union(sliced.where(F.col("_carried").isNull()).select(*whole.columns))
+
+    def runs(self, number: str | None = None) -> DataFrame:
+        """One row per longest run of equal values, nulls being equal, with valid_from, valid_to and n_updates.
+
+        A run is valid until the next one starts, so valid_to is null for the last. `number` names a further
+        column that counts the runs of each series from 1.
+        """
+        whole = self._runs_within(self._whole, self._keys)
+        if number:
+            whole = whole.withColumn(number, F.row_number().over(Window.partitionBy(*self._keys).orderBy("p_maj")))
+        columns = [*self._keys, "_state.*", F.col("p_maj").alias("valid_from"), "valid_to", "n_updates"]
+        columns += [number] if number else []
+        if self._sliced is None:
+            return whole.select(*columns)
+        sliced = self._join_up(self._runs_within(self._sliced, self._slice_keys))
+        return whole.select(*columns).union((self._numbered(sliced, number) if number else sliced).select(*columns))
+
+    def _runs_within(self, rows: DataFrame, partition: list[str]) -> DataFrame:
+        """The first row of each run in a partition; the partition's last run has no valid_to."""
+        in_order = Window.partitionBy(*partition).orderBy("p_maj")
+        state = F.struct(*self._values)
+        marked = rows.withColumns(
+            {
+                "_position": F.row_number().over(in_order),
+                "_size": F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+                "_repeats": F.lag(state).over(in_order).eqNullSafe(state),
+            }
+        )
+        next_position = F.coalesce(F.lead("_position").over(in_order), F.col("_size") + 1)
+        return marked.where(~F.col("_repeats")).select(
+            *self._keys,
+            state.alias("_state"),
+            "p_maj",
+            F.lead("p_maj").over(in_order).alias("valid_to"),
+            (next_position - F.col("_position")).alias("n_updates"),
+            (F.col("_position") == 1).alias("_is_first"),
+        )
+
+    def _join_up(self, pieces: DataFrame) -> DataFrame:
+        """Merge the runs that slices cut apart. Only the first and last piece of each slice take part."""
+        at_edge = F.col("_is_first") | F.col("valid_to").isNull()
+        in_series = Window.partitionBy(*self._keys).orderBy("p_maj")
+        continues = F.col("_is_first") & F.lag("_state").over(in_series).eqNullSafe(F.col("_state"))
+        merged = (
+            pieces.where(at_edge)
+            .withColumns({"_starts": ~continues, "valid_to": F.coalesce("valid_to", F.lead("p_maj").over(in_series))})
+            .withColumn("_run", F.count_if("_starts").over(in_series))
+            .groupBy(*self._keys, "_run", "_state")
+            .agg(
+                F.min("p_maj").alias("p_maj"),
+                F.max_by("valid_to", "p_maj").alias("valid_to"),
+                F.sum("n_updates").alias("n_updates"),
+            )
+        )
+        return pieces.where(~at_edge).drop("_is_first").unionByName(merged.drop("_run"))
+
+    def _numbered(self, runs: DataFrame, name: str) -> DataFrame:
+        sliced = materialize(runs.withColumn("_slice", time_slot("p_maj", SLICE)))
+        so_far = F.sum("count").over(Window.partitionBy(*self._keys).orderBy("_slice"))
+        offsets = sliced.groupBy(*self._slice_keys).count().withColumn("_offset", so_far - F.col("count"))
+        position = F.row_number().over(Window.partitionBy(*self._slice_keys).orderBy("p_maj"))
+        return sliced.join(offsets, self._slice_keys).withColumn(name, F.col("_offset") + position)
 
 
-def join_as_of(
-    rows: DataFrame, series: DataFrame, keys: Sequence[str], time: str, tolerance: timedelta
-) -> DataFrame:
-    """Give each row the other columns of the newest `series` row at or before its time.
+def _last_of_slices(sliced: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    last_values = (F.max_by(value, "p_maj").alias(value) for value in values)
+    return sliced.groupBy(*keys, "_slice").agg(F.max("p_maj").alias("p_maj"), *last_values)
 
-    Rows whose match would be older than `tolerance` are left out. Both sides are merged in time order, so no
-    row ever meets more than one partner.
+
+def join_as_of(rows: DataFrame, series: DataFrame, keys: Sequence[str], tolerance: timedelta) -> DataFrame:
+    """Give each row the other columns of the newest `series` row at or before its p_maj.
+
+    Rows whose match would be older than `tolerance` are left out. Neither side may hold repeats. They are merged
+    in time order, slice by slice, so no row ever meets more than one partner.
     """
-    values = [column for column in series.columns if column not in (*keys, time)]
-    slot = time_slot(time, max(SLICE, tolerance))
+    values = [column for column in series.columns if column not in (*keys, "p_maj")]
+    slot = time_slot("p_maj", max(SLICE, tolerance))
     sliced = series.withColumn("_slice", slot)
-    carried_over = _last_of_slices(sliced, keys, time, values).withColumn("_slice", F.col("_slice") + 1)
-    offered = sliced.unionByName(carried_over).select(
-        *keys, "_slice", time, F.struct(time, *values).alias("_match")
-    )
+    carried_over = _last_of_slices(sliced, keys, values).withColumn("_slice", F.col("_slice") + 1)
+    match = F.struct("p_maj", *values).alias("_match")
+    offered = sliced.unionByName(carried_over).select(*keys, "_slice", "p_maj", match)
     so_far = (
         Window.partitionBy(*keys, "_slice")
-        .orderBy(time, "_asks")
+        .orderBy("p_maj", F.asc_nulls_first("_asks"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
         rows.withColumns({"_slice": slot, "_asks": F.lit(True)})
         .unionByName(offered, allowMissingColumns=True)
         .withColumn("_match", F.last("_match", ignorenulls=True).over(so_far))
-        .where(F.col("_asks") & (F.col(time) - F.col("_match")[time] <= F.lit(tolerance)))
+        .where(F.col("_asks") & (F.col("p_maj") - F.col("_match.p_maj") <= F.lit(tolerance)))
         .select(*rows.columns, *(F.col("_match")[value].alias(value) for value in values))
     )
-
-
-def runs(series: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
-    """One row per longest run of equal `values`, nulls being equal, with valid_from, valid_to and n_updates.
-
-    A run is valid until the next one starts; valid_to is null for the last run of a series.
-    """
-    pieces = _runs_inside_slices(series, keys, time, values)
-    at_edge = F.col("_opens_slice") | F.col("valid_to").isNull()
-
-    in_series = Window.partitionBy(*keys).orderBy("valid_from")
-    continues = F.col("_opens_slice") & F.lag("_state").over(in_series).eqNullSafe(F.col("_state"))
-    joined_up = (
-        pieces.where(at_edge)
-        .withColumns(
-            {"_starts": ~continues, "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_series))}
-        )
-        .withColumn("_run", F.sum(F.col("_starts").cast("int")).over(in_series))
-        .groupBy(*keys, "_run", "_state")
-        .agg(
-            F.min("valid_from").alias("valid_from"),
-            F.max_by("valid_to", "valid_from").alias("valid_to"),
-            F.sum("n_updates").alias("n_updates"),
-        )
-    )
-    columns = (*keys, "_state.*", "valid_from", "valid_to", "n_updates")
-    return pieces.where(~at_edge).select(*columns).unionByName(joined_up.select(*columns))
-
-
-def _runs_inside_slices(series: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
-    """Runs cut off at the ends of slices; the last one of each slice has no valid_to yet."""
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy("valid_from")
-    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    marked = series.select(
-        *keys,
-        time_slot(time, SLICE).alias("_slice"),
-        F.col(time).alias("valid_from"),
-        F.struct(*values).alias("_state"),
-    ).withColumns(
-        {
-            "_position": F.row_number().over(in_slice),
-            "_size": F.count("*").over(whole_slice),
-            "_repeats": F.lag("_state").over(in_slice).eqNullSafe(F.col("_state")),
-        }
-    )
-    next_position = F.coalesce(F.lead("_position").over(in_slice), F.col("_size") + 1)
-    return marked.where(~F.col("_repeats")).select(
-        *keys,
-        "_state",
-        "valid_from",
-        F.lead("valid_from").over(in_slice).alias("valid_to"),
-        (next_position - F.col("_position")).alias("n_updates"),
-        (F.col("_position") == 1).alias("_opens_slice"),
-    )
-
-
-def numbered(series: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
-    """Number the rows of each series from 1, in time order."""
-    sliced = materialize(series.withColumn("_slice", time_slot(time, SLICE)))
-    so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy("_slice"))
-    offsets = (
-        sliced.groupBy(*keys, "_slice")
-        .count()
-        .select(*keys, "_slice", (so_far - F.col("count")).alias("_offset"))
-    )
-    position = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(time))
-    return (
-        sliced.join(offsets, [*keys, "_slice"])
-        .withColumn(name, F.col("_offset") + position)
-        .drop("_slice", "_offset")
-    )

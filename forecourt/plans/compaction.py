@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.calendar import date_parts, month_start
 from forecourt.sources.listing import DAY, list_partitions
+from forecourt.storage.dated import DatedTable
 from forecourt.storage.files import Folder
 from forecourt.storage.lake import Lake
 
 # A refresh can still change the newest month and, just after a month's end, the one before.
 RECENT_MONTHS = 2
 
+DIFFERENT = "different"
+
 
 def months_to_compact(
     stored: Collection[date], compacted: Collection[date], forced: Collection[date] = ()
@@ -32,8 +35,7 @@ def compact_prices(
     """
     done = lake.monthly_prices.months() if compacted is None else compacted
     months = months_to_compact(lake.daily_prices.months(), done, forced)
-    if months:
-        lake.monthly_prices.replace(lake.daily_prices.read(months))
+    lake.monthly_prices.copy_months(lake.daily_prices, months)
     return months
 
 
@@ -61,6 +63,38 @@ def compaction_plan(files: DataFrame) -> DataFrame:
     return months.select("month_start", "n_day_files", "day_bytes", reason.alias("reason"))
 
 
+def compaction_audit(lake: Lake) -> DataFrame:
+    """Whether each month's compacted copy is `identical` to its days, `different`, `missing` or `orphaned`.
+
+    File times miss a reload that kept them, and row counts miss a changed price. A sum of row hashes sees both,
+    whatever the order of the rows, and needs no join of the two tables.
+    """
+
+    def digest(table: DatedTable, side: str) -> DataFrame:
+        # The hash function skips nulls, so which columns are null is hashed too.
+        row_hash = F.xxhash64(*table.schema.names, *map(F.isnull, table.schema.names))
+        by_month = table.read().groupBy(month_start("p_maj_date").alias("month_start"))
+        return by_month.agg(F.count("*").alias(f"n_{side}"), F.sum(row_hash.cast("decimal(28, 0)")).alias(side))
+
+    verdict = (
+        F.when(F.col("monthly").isNull(), "missing")
+        .when(F.col("daily").isNull(), "orphaned")
+        .when(F.col("daily") != F.col("monthly"), DIFFERENT)
+        .otherwise("identical")
+    )
+    return (
+        digest(lake.daily_prices, "daily")
+        .join(digest(lake.monthly_prices, "monthly"), "month_start", "full")
+        .select("month_start", "n_daily", "n_monthly", verdict.alias("verdict"))
+        .fillna(0)
+    )
+
+
+def outdated_months(lake: Lake) -> list[date]:
+    """The compacted months whose days have changed since."""
+    return [row.month_start for row in compaction_audit(lake).where(F.col("verdict") == DIFFERENT).collect()]
+
+
 def migrate_mixed_tree(tree_root: str, lake: Lake) -> None:
     """Copy a tree that keeps month files beside their day folders into the lake's two price tables.
 
@@ -74,12 +108,14 @@ def migrate_mixed_tree(tree_root: str, lake: Lake) -> None:
         pattern = "".join(f"{level}=*/" for level in table.levels) + "*.parquet"
         if tree.has_match(pattern):
             rows = lake.spark.read.schema(table.schema).parquet(tree / pattern, recursiveFileLookup=True)
-            table.replace(rows.withColumns(date_parts("p_maj")))
+            table.replace(rows.withColumns(date_parts("p_maj")), rebalance=False)
 
 
 def monthly_totals(lake: Lake) -> DataFrame:
     """For each month of the daily table, its rows there and in the monthly table, and its mean price."""
     month = ["p_year", "p_month"]
-    daily = lake.daily_prices.read().groupBy(*month).agg(F.count("*").alias("n_daily"), F.avg("p_prix").alias("mean_price"))
+    totals = (F.count("*").alias("n_daily"), F.avg("p_prix").alias("mean_price"))
+    daily = lake.daily_prices.read().groupBy(*month).agg(*totals)
     monthly = lake.monthly_prices.read().groupBy(*month).count()
-    return daily.join(monthly, month, "left").select(*month, "n_daily", F.zeroifnull("count").alias("n_monthly"), "mean_price")
+    both = daily.join(monthly, month, "left")
+    return both.select(*month, "n_daily", F.zeroifnull("count").alias("n_monthly"), "mean_price")

@@ -1,4 +1,4 @@
-"""Fetching ahead of a run all that it may need, so that loading does not wait for the network."""
+"""Deciding what to download, and fetching it ahead of a run so that loading does not wait for the network."""
 
 from datetime import date
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.plans.price_loads import download_plan
 from forecourt.plans.stations import page_plan
+from forecourt.sources.archives import OK, archive_outcomes
 from forecourt.sources.downloads import Downloader
 
 FEED, PAGE = "feed", "page"
@@ -36,3 +37,22 @@ def download_requests(requests: DataFrame, landing_dir: str, downloader: Downloa
         F.octet_length("body").cast("long").alias("body_bytes"),
         F.sha2("body", 256).alias("body_sha256"),
     )
+
+
+def retry_plan(archives: DataFrame) -> DataFrame:
+    """The feed URLs for which no attempt has given a usable archive, with how the last attempt ended.
+
+    Loads skip such archives without complaint, so these are the holes in the price table.
+    """
+    last = F.max(F.struct("fetched_at", "archive_id", "http_status", "outcome"))
+    return (
+        archive_outcomes(archives)
+        .groupBy("url", "feed_kind", "feed_date")
+        .agg(
+            F.count("*").alias("n_attempts"),
+            *(last[column].alias(f"last_{column}") for column in ("fetched_at", "http_status", "outcome")),
+            F.bool_or(F.col("outcome") == OK).alias("landed"),
+        )
+        .where(~F.col("landed"))
+        .drop("landed")
+    )

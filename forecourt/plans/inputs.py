@@ -7,6 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.operators.lookup import attach
 from forecourt.sources.downloads import Downloader
 from forecourt.sources.feeds import FeedSpan, feed_requests, select_feeds
 from forecourt.sources.pages import page_requests
@@ -32,7 +33,7 @@ class StoredDownloads:
         return select_feeds(read_table(self.spark, self.data_dir, "feed_archives"), spans)
 
     def pages(self, stations: DataFrame) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "station_pages").join(stations, "s_id", "left_semi")
+        return attach(read_table(self.spark, self.data_dir, "station_pages"), stations, ["s_id"], "left_semi")
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,6 @@ from forecourt import schemas
 from forecourt.operators import entries
 from forecourt.operators.grouping import greatest_row
 from forecourt.schemas import BOOLEAN, DATE, INT, LONG, TEXT, UPDATE_KEY, struct_of
-from forecourt.session import materialize
 from forecourt.storage.dated import DailyTable, DatedTable, MonthlyTable
 
 _ENTRY_KEY = struct_of(record_id=LONG, entry_no=INT)
@@ -37,7 +36,7 @@ class RecordStore:
     def ingest(self, records: DataFrame) -> DataFrame:
         """Store the entries not stored yet, and return every entry's outcome, with the values of the kept ones."""
         outcome = F.col("outcome")
-        judged = materialize(entries.explode_prices(records).withColumn("outcome", entries.outcome()))
+        judged = entries.explode_prices(records).withColumn("outcome", entries.outcome())
         is_kept, is_bad = outcome == entries.KEPT, outcome.isin(entries.BAD_TIME, entries.BAD_NUMBER)
         self.prices.append_missing(judged.where(is_kept), _ENTRY_KEY.names)
         self.quarantine.append_missing(judged.where(is_bad), _ENTRY_KEY.names)

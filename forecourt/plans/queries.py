@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from forecourt.analytics import dashboard
 from forecourt.defaults import FEED_BASE_URL, FIRST_YEAR, PAGE_BASE_URL, TODAY
-from forecourt.plans import compaction, live_records, price_loads, publishing, side_tables, stations
+from forecourt.plans import compaction, downloading, live_records, price_loads, publishing, side_tables, stations
 from forecourt.plans.derived_tables import DailyMeans, store_deduplicated
 from forecourt.plans.inputs import StoredDownloads
 from forecourt.plans.update import update_lake
@@ -80,6 +80,14 @@ def compact_monthly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.monthly_prices.read(rebuilt)
 
 
+def audit_compacted_months(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """Refresh the stored lake, then check each compacted month against the contents of its days."""
+    lake = _new_lake(spark, data_dir, "daily_prices")
+    lake.monthly_prices.copy_months(lake.daily_prices, _compacted_months(spark, data_dir))
+    price_loads.refresh_prices(lake, StoredDownloads(spark, data_dir), today)
+    return compaction.compaction_audit(lake)
+
+
 def load_market_quotes(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Store the last five years of crude quotes in long form, and return them."""
     lake = _new_lake(spark, data_dir)
@@ -97,7 +105,7 @@ def load_communes(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_daily_update(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Run the five routine jobs on the stored lake, and return the row counts of its tables."""
     lake = _new_lake(spark, data_dir, "daily_prices", "station_infos", "communes")
-    lake.monthly_prices.replace(lake.daily_prices.read(_compacted_months(spark, data_dir)))
+    lake.monthly_prices.copy_months(lake.daily_prices, _compacted_months(spark, data_dir))
     return _update(lake, data_dir, today)
 
 
@@ -137,6 +145,11 @@ def plan_station_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.page_plan(prices, infos, PAGE_BASE_URL)
 
 
+def plan_download_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed URLs that have never given a usable archive."""
+    return downloading.retry_plan(read_table(spark, data_dir, "feed_archives"))
+
+
 def plan_month_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which months of the storage listing need compacting, and why."""
     return compaction.compaction_plan(read_table(spark, data_dir, "lake_files"))

@@ -21,6 +21,8 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Recording the Python call site of every column expression doubles the time it takes to build a plan.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return SparkSession.builder.config(map=recommended | (settings or {})).getOrCreate()
 
@@ -90,7 +92,10 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
         return [action.result() for action in running]
 
 
-def spread(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Deal rows out over the cluster ahead of a step, such as parsing, that costs far more than a shuffle."""
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out over the cluster ahead of a step that costs far more than their size suggests.
+
+    Spark sizes tasks by bytes, so it would leave parsing, or a join that multiplies rows, to too few of them.
+    """
     files = 0 if rows.isStreaming else len(rows.inputFiles())
-    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, files), unique_key)
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, files), *keys)

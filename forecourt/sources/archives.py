@@ -68,10 +68,22 @@ def was_downloaded() -> Column:
     return F.col("http_status").isNotNull() & (F.col("http_status") < 400)
 
 
+def archive_outcomes(archives: DataFrame) -> DataFrame:
+    """The downloads without their payload, each with its outcome: `ok`, `failed`, `corrupt` or `empty`."""
+    outcome = F.when(was_downloaded(), F.arrow_udf(_outcomes, TEXT)("payload")).otherwise(FAILED)
+    return spread(archives, "archive_id").withColumn("outcome", outcome).drop("payload")
+
+
+def _outcomes(payloads: pa.Array) -> pa.Array:
+    return pa.array([FirstMember(payload.as_py()).outcome for payload in payloads], pa.string())
+
+
 def unzip_feeds(archives: DataFrame, out_dir: str) -> DataFrame:
     """Extract each first member to `out_dir/<archive_id>.xml` and return one manifest row per archive."""
+    folder = Folder(archives.sparkSession, out_dir)
+    folder.make()
     # Arrow names Amazon's file system `s3` where Hadoop says `s3a`.
-    target = re.sub("^s3a:", "s3:", Folder(archives.sparkSession, out_dir).uri())
+    target = re.sub("^s3a:", "s3:", folder.uri())
     downloaded = was_downloaded()
     payloads = archives.select("archive_id", downloaded, F.when(downloaded, F.col("payload")))
     payloads = spread(payloads.toDF("archive_id", "downloaded", "payload"), "archive_id")
@@ -80,7 +92,6 @@ def unzip_feeds(archives: DataFrame, out_dir: str) -> DataFrame:
 
 def _extract_members(target: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, folder = fs.FileSystem.from_uri(target)
-    files.create_dir(folder)
     for batch in batches:
         manifest = []
         for archive in batch.to_pylist():

@@ -34,6 +34,10 @@ def http_get(url: str) -> tuple[int, bytes]:
             return response.status or 200, response.read()
     except urllib.error.HTTPError as error:
         return error.code, b""
+    except urllib.error.URLError as error:
+        if isinstance(error.reason, FileNotFoundError):
+            return 404, b""
+        raise
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,6 @@
 """Reading the feed's XML into station records with a fixed, all-text schema.
 
-`scan_station_xml` reads extracted files with Spark's XML source. The load jobs use `scan_archives`, which
+`scan_xml_files` reads extracted files with Spark's XML source. The load jobs use `scan_archives`, which
 parses while it unzips: the XML, ten times the size of its archive, never reaches storage, a station with
 millions of entries never has to fit in one row, and a document that is cut off between two stations fails
 the job, where Spark's reader would accept it.
@@ -41,7 +41,7 @@ _XML_SCHEMA = """
 """
 
 
-def scan_station_xml(spark: SparkSession, path: str) -> DataFrame:
+def scan_xml_files(spark: SparkSession, path: str) -> DataFrame:
     """One record per station of the XML files at `path`, with the file_name that it came from."""
     reader = spark.read.schema(_XML_SCHEMA).options(rowTag="pdv", ignoreSurroundingSpaces=False, mode="FAILFAST")
     attributes = (F.col(f"_{name}").alias(name) for name in _ATTRIBUTES)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.html import page_fields
+from forecourt.functions.structs import unpack_once
 from forecourt.functions.text import clean_brand
 from forecourt.session import spread
 
@@ -23,16 +24,16 @@ def _served(pages: DataFrame) -> DataFrame:
 
 def station_details(pages: DataFrame) -> DataFrame:
     """nom_station, marque and ok for every page that was served. Both texts are null unless it is ok."""
-    ok = F.col("page.ok")
+    ok = F.col("ok")
     return (
         spread(_served(pages), "fetch_id")
-        .withColumn("page", page_fields(F.col("html")))
+        .select("*", unpack_once(page_fields(F.col("html"))))
         .select(
             "fetch_id",
             "s_id",
             "fetched_at",
-            F.when(ok, F.coalesce("page.name", F.lit(NO_NAME))).alias("nom_station"),
-            F.when(ok, F.coalesce(clean_brand(F.col("page.after_label")), F.lit(NO_BRAND))).alias("marque"),
+            F.when(ok, F.coalesce("name", F.lit(NO_NAME))).alias("nom_station"),
+            F.when(ok, F.coalesce(clean_brand(F.col("after_label")), F.lit(NO_BRAND))).alias("marque"),
             ok,
         )
     )

@@ -23,6 +23,13 @@ def scan_feed_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def scan_station_xml(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract every archive, then read its stations with their nested entries through Spark's XML source."""
+    folder = scratch_path(spark, "feeds")
+    archives.unzip_feeds(read_table(spark, data_dir, "feed_archives"), folder)
+    return feed_xml.scan_xml_files(spark, folder)
+
+
 def extract_station_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name and brand on every downloaded station page, flagging pages that cannot be read."""
     return pages.station_details(read_table(spark, data_dir, "station_pages")).drop("fetched_at")

@@ -4,16 +4,17 @@ import re
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import suppress
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forecourt.functions.calendar import partition_labels
+from forecourt.functions.calendar import month_start, partition_labels
 from forecourt.schemas import INT, PRICES
 from forecourt.session import cached
 from forecourt.storage.files import Folder
-from forecourt.storage.parquet import empty_table, partitioned_writer
+from forecourt.storage.parquet import BYTES_PER_FILE, empty_table, partitioned_writing
 
 
 class DatedTable:
@@ -21,7 +22,7 @@ class DatedTable:
 
     levels: tuple[str, ...]
     compression: str
-    bytes_per_task: str
+    bytes_per_file: int
 
     def __init__(
         self, spark: SparkSession, root: str, schema: T.StructType = PRICES, dated_by: str = "p_maj_date"
@@ -49,9 +50,12 @@ class DatedTable:
         rows = self._scan(paths, self._partition_date() >= self._period_of(first_day))
         return rows.where(F.to_date(self.dated_by) >= first_day)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` has and leave the others. If the job fails, nothing changes."""
-        self._write(rows, "overwrite")
+    def replace(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Replace the partitions that `rows` has and leave the others. If the job fails, nothing changes.
+
+        Rows that come from files of one partition each need no `rebalance`.
+        """
+        self._write(self._rebalanced(rows) if rebalance else rows, "overwrite")
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet, so that repeating or resuming the call doubles nothing.
@@ -66,13 +70,19 @@ class DatedTable:
             months = {period.replace(day=1) for period in periods}
             paths = [path for month, path in self._month_folders() if month in months]
             stored = self._scan(paths, self._partition_date().isin(periods)).select(*key).distinct()
-            self._write(offered.join(stored, list(key), "left_anti"), "append")
+            self._write(self._rebalanced(offered.join(stored, list(key), "left_anti")), "append")
+
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        day = F.to_date(self.dated_by)
+        period = day if "day" in self.levels else month_start(day)
+        return rows.select(*self.schema.names, period.alias("_period")).hint("rebalance", "_period")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         labels = partition_labels(self.dated_by)
         labelled = rows.select(*self.schema.names, *(labels[level].alias(level) for level in self.levels))
-        with partitioned_writer(labelled, self.levels, self.bytes_per_task) as writer:
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path, mode, compression=self.compression)
+        writer = labelled.write.options(partitionOverwriteMode="dynamic", compression=self.compression)
+        with partitioned_writing(rows.sparkSession, self.bytes_per_file):
+            writer.mode(mode).partitionBy(*self.levels).parquet(self.folder.path)
 
     def _scan(self, paths: list[str], partition_filter: Column | None = None) -> DataFrame:
         if not paths:
@@ -113,7 +123,7 @@ class DailyTable(DatedTable):
 
     levels = ("year", "month", "day")
     compression = "snappy"
-    bytes_per_task = "128m"
+    bytes_per_file = BYTES_PER_FILE
 
 
 class MonthlyTable(DatedTable):
@@ -121,4 +131,14 @@ class MonthlyTable(DatedTable):
 
     levels = ("year", "month")
     compression = "zstd"
-    bytes_per_task = "512m"
+    bytes_per_file = 2 * BYTES_PER_FILE
+
+    def copy_months(self, source: DatedTable, months: Collection[date]) -> None:
+        """Replace months by their rows in `source`, in one job and without a shuffle: each task merges some files."""
+        merged = [
+            source._scan([path]).coalesce(source.folder.size_in_bytes(path) // self.bytes_per_file + 1)
+            for month, path in source._month_folders()
+            if month in months
+        ]
+        if merged:
+            self.replace(reduce(DataFrame.union, merged), rebalance=False)

@@ -23,6 +23,9 @@ class Folder:
         """The folder's full address, naming its file system."""
         return self._files.makeQualified(self._at("")).toUri().toASCIIString()
 
+    def make(self) -> None:
+        self._files.mkdirs(self._at(""))
+
     def has(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
@@ -38,6 +41,9 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._at(subfolder)))
 
+    def size_in_bytes(self, subfolder: str) -> int:
+        return self._files.getContentSummary(self._at(subfolder)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:
@@ -55,3 +61,6 @@ class Folder:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._at(name)):
             raise FileExistsError(f"Another writer has created {self / name}.")
+
+    def remove(self, subfolder: str) -> None:
+        self._files.delete(self._at(subfolder), True)

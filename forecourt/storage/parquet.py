@@ -1,14 +1,16 @@
 """What both kinds of table need for reading and writing."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forecourt.session import setting
 
+BYTES_PER_FILE = 128 * 1024 * 1024
+
 
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty, so that joins with it fall away."""
@@ -16,13 +18,15 @@ def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 
 @contextmanager
-def partitioned_writer(rows: DataFrame, columns: Sequence[str], bytes_per_task: str = "128m") -> Iterator[DataFrameWriter]:
-    """A writer that gathers a small partition into one file and splits a large one over many tasks.
+def partitioned_writing(spark: SparkSession, bytes_per_file: int = BYTES_PER_FILE) -> Iterator[None]:
+    """Settings for writing partitions behind a `rebalance` hint, which gathers small ones and splits large ones.
 
-    Creating a file takes time however small it is, so many small partitions are not packed into one task either.
+    Creating a file takes time however small it is, so small partitions are not all packed into one task. A task
+    that sees only a few partitions keeps a file open for each instead of sorting its rows.
     """
     with (
-        setting(rows.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes", bytes_per_task),
-        setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", str(bytes_per_file)),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"),
+        setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "4"),
     ):
-        yield rows.hint("rebalance", *columns).write.partitionBy(*columns)
+        yield

@@ -2,7 +2,7 @@
 
 Overwriting a Parquet folder deletes it first, so a job that stops, or that reads the folder it writes, loses
 the table. Here a write goes to a new folder, and a small numbered file then names the folders that make up the
-table. Until that file appears, readers and restarted jobs see the earlier version. Nothing is ever deleted.
+table. Until that file appears, readers and restarted jobs see the earlier version.
 """
 
 import json
@@ -14,10 +14,13 @@ from pyspark.sql import types as T
 
 from forecourt.session import cached
 from forecourt.storage.files import Folder
-from forecourt.storage.parquet import empty_table, partitioned_writer
+from forecourt.storage.parquet import empty_table, partitioned_writing
 
 _WHOLE = "all"
 
+# A version stays readable until this many newer ones have been written.
+KEPT_VERSIONS = 10
+
 
 class VersionedTable:
     """A table with one writer at a time.
@@ -36,6 +39,8 @@ class VersionedTable:
         self._versions = Folder(spark, self.folder / "_versions")
         self._number = 0
         self._version = {"parts": {}, "schema": None, "batch_id": -1}
+        # The folders that this object wrote, each with the last version that uses it.
+        self._own_folders: dict[str, int] = {}
 
     def exists(self) -> bool:
         """Whether a write has ever finished."""
@@ -64,12 +69,15 @@ class VersionedTable:
         before, number = self._current(), self._number + 1
         rows = rows if self.schema is None else rows.select(*self.schema.names)
         kept = {part: path for part, path in before["parts"].items() if parts is not None and part not in parts}
+        name = f"v{number}-{uuid.uuid4().hex}"
         version = {
-            "parts": kept | self._write(rows, f"v{number}-{uuid.uuid4().hex}"),
+            "parts": kept | self._write(rows, name),
             "schema": rows.schema.jsonValue(),
             "batch_id": before["batch_id"] if batch_id is None else batch_id,
         }
         self._versions.create(str(number), json.dumps(version))
+        self._own_folders[name] = number
+        self._tidy_up(number, in_use={path.partition("/")[0] for path in version["parts"].values()})
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int | None = None
@@ -87,11 +95,21 @@ class VersionedTable:
         if self._part is None:
             rows.write.parquet(self.folder / name)
             return {_WHOLE: name}
-        with partitioned_writer(rows.withColumn("part", self._part), ["part"]) as writer:
-            writer.parquet(self.folder / name)
+        with partitioned_writing(rows.sparkSession):
+            labelled = rows.withColumn("part", self._part).hint("rebalance", "part")
+            labelled.write.partitionBy("part").parquet(self.folder / name)
         written = (child for child in self.folder.names(name) if child.startswith("part="))
         return {child.removeprefix("part="): f"{name}/{child}" for child in written}
 
+    def _tidy_up(self, number: int, in_use: Collection[str]) -> None:
+        """Keep a long-running stream from filling the store. Folders of earlier runs are never removed."""
+        for name, last_used in list(self._own_folders.items()):
+            if name in in_use:
+                self._own_folders[name] = number
+            elif number - last_used >= KEPT_VERSIONS:
+                self.folder.remove(name)
+                del self._own_folders[name]
+
     def _current(self) -> dict:
         number = self._number or max((int(name) for name in self._versions.names() if name.isdigit()), default=0)
         while self._versions.has(str(number + 1)):

@@ -59,7 +59,7 @@ class JumpAlerts(StreamJob):
         reopened = _parts_from(self._steps, week)
         stored = self._steps.read(reopened).select(*SERIES_KEY, "previous_maj", "previous_prix")
         known = updates.union(stored.where(F.col("previous_maj").isNotNull()))
-        open_ends = known.select(*SERIES_KEY, midnight(F.lit(date.max)), F.lit(None))
+        open_ends = known.select(*SERIES_KEY).distinct().select("*", midnight(F.lit(date.max)), F.lit(None))
         self._steps.replace(price_steps(known.union(open_ends)).where(F.to_date("p_maj") >= week), reopened)
 
         price, before = (mills(column).cast("double") for column in ("p_prix", "previous_prix"))

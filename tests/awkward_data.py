@@ -4,7 +4,7 @@ Values come from short lists, so that collisions and boundary cases are common i
 """
 
 import random
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from forecourt.schemas import COMMUNES, WIDE_QUOTES
 from tests.builders import archive, at, entry, feed, info, page, pdv, price, record, station_html, zipped
@@ -79,33 +79,39 @@ def _prices(rng: random.Random) -> list[dict]:
 
 
 def _pages(rng: random.Random) -> list[dict]:
-    bodies = [station_html("Relais", "ACME"), station_html("Halte", "Bolt"), "<strong>Marque</strong><i>x</i>", "", None]
+    unreadable = "<strong>Marque</strong><i>x</i>"
+    bodies = [station_html("Relais", "ACME"), station_html("Halte", "Bolt"), unreadable, "", None]
     times = ["2024-01-01 08:00", "2024-03-03 08:00", "2024-03-03 09:00"]
     statuses = [200, 200, 200, 203, 404, None]
     return [page(rng.randint(1, 20), rng.choice(bodies), rng.choice(times), rng.choice(statuses)) for _ in range(90)]
 
 
 def _archives(rng: random.Random, prices: list[dict]) -> list[dict]:
+    def written(time: datetime) -> str:
+        return time.isoformat(rng.choice("T "), "seconds")
+
     def station(s_id: int, day: str) -> str:
         known = [row for row in prices if row["s_id"] == s_id]
         times = [row["p_maj"] for row in rng.choices(known, k=6)] if day.endswith("01-01") else []
         times += [at(day) + timedelta(hours=rng.choice([-1, 0, 8, 23, 25])) for _ in range(rng.randint(0, 3))]
         children = [
-            *(entry(time.isoformat(rng.choice("T "), "seconds"), str(rng.choice(PRICES)), rng.choice(FUELS)) for time in times),
+            *(entry(written(time), str(rng.choice(PRICES)), rng.choice(FUELS)) for time in times),
             *rng.sample(["<adresse> 1 rue &amp; Œuf\n</adresse>", "<adresse/>", "<ville>Été</ville>", "<prix/>"], 2),
             entry("2020-01-01T00:00:00", "n/d"),
             entry("never", ""),
             '<!-- <prix nom="x"/> --><services><prix nom="nested"/></services>',
         ]
         rng.shuffle(children)
-        return pdv(rng.choice([f"{s_id}", f"{s_id:08}"]), *children, latitude=rng.choice(["4500000.5", None]), cp="01000")
+        pdv_id = rng.choice([f"{s_id}", f"{s_id:08}"])
+        return pdv(pdv_id, *children, latitude=rng.choice(["4500000.5", None]), cp="01000")
 
     feeds = [("annee", f"{year}-01-01") for year in (2022, 2023, 2024)]
     feeds += [("jour", day) for day in ("2024-03-01", "2024-03-02", "2024-03-03")]
     feeds += [("instantane", day) for day in ("2024-03-02", "2024-03-03")]
     rows = [archive("jour", "2024-02-28", None, None)]
     for kind, day in feeds:
-        body = feed(*(station(s_id, day) for s_id in rng.sample(range(1, 15), 6)), encoding=rng.choice(["UTF-8", "ISO-8859-1"]))
+        stations = [station(s_id, day) for s_id in rng.sample(range(1, 15), 6)]
+        body = feed(*stations, encoding=rng.choice(["UTF-8", "ISO-8859-1"]))
         payloads = [zipped(body), zipped(body, b"not xml"), zipped(feed()), zipped(), zipped(body)[:-30], b"", None]
         rows += [archive(kind, day, payload) for payload in payloads]
         rows += [archive(kind, day, zipped(body), status) for status in (399, 400, None)]

@@ -17,7 +17,8 @@ from tests.comparing import connect
 
 _TEXT_COLUMNS = ["pdv_id", "latitude", "longitude", "cp", "pop", "adresse", "ville"]
 _ENTRY = pa.struct([(name, pa.string()) for name in ("nom", "id", "maj", "valeur")])
-_STATIONS = pa.schema([("archive_id", pa.int64()), *((name, pa.string()) for name in _TEXT_COLUMNS), ("prix", pa.list_(_ENTRY))])
+_STATIONS = pa.schema({"archive_id": pa.int64(), **dict.fromkeys(_TEXT_COLUMNS, pa.string()), "prix": pa.list_(_ENTRY)})
+_OUTCOMES = pa.schema([("archive_id", pa.int64()), ("outcome", pa.string())])
 _DETAILS = pa.schema([("fetch_id", pa.int64()), ("nom_station", pa.string()), ("marque", pa.string())])
 
 _ARCHIVE_VIEWS = """
@@ -95,15 +96,16 @@ def details_of(page: str) -> dict:
 def connect_with_contents(data_dir: str) -> duckdb.DuckDBPyConnection:
     """The data folder's views, and more for what its archives and pages hold and what loading them gives."""
     connection = connect(data_dir)
-    usable, stations = [], []
-    for archive_id, status, payload in connection.sql("SELECT archive_id, http_status, payload FROM feed_archives").fetchall():
+    outcomes, stations = [], []
+    downloads = connection.sql("SELECT archive_id, http_status, payload FROM feed_archives")
+    for archive_id, status, payload in downloads.fetchall():
         outcome, _, document = first_member(status, payload)
+        outcomes.append({"archive_id": archive_id, "outcome": outcome})
         if outcome == "ok":
-            usable.append(archive_id)
             stations += [station | {"archive_id": archive_id} for station in stations_of(document)]
     pages = connection.sql("SELECT fetch_id, html FROM station_pages WHERE http_status = 200 AND html IS NOT NULL")
     details = [{"fetch_id": fetch_id, **details_of(page)} for fetch_id, page in pages.fetchall()]
-    connection.register("usable", pa.table({"archive_id": pa.array(usable, pa.int64())}))
+    connection.register("outcomes", pa.Table.from_pylist(outcomes, _OUTCOMES))
     connection.register("xml_stations", pa.Table.from_pylist(stations, _STATIONS))
     connection.register("page_details", pa.Table.from_pylist(details, _DETAILS))
     connection.execute(_ARCHIVE_VIEWS)
@@ -112,8 +114,9 @@ def connect_with_contents(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def commune_rows(data_dir: str) -> list[tuple]:
     texts = connect(data_dir).sql("SELECT csv_text FROM commune_files").fetchall()
+    columns = COMMUNES.names
     return [
-        tuple((float(row[name]) if name in COMMUNE_NUMBERS else row[name]) if row[name] else None for name in COMMUNES.names)
+        tuple(float(row[name]) if row[name] and name in COMMUNE_NUMBERS else row[name] or None for name in columns)
         for (text,) in texts
         for row in csv.DictReader(io.StringIO(text, newline=""))
     ]

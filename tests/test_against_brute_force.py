@@ -6,6 +6,7 @@ from functools import cache
 import pytest
 
 from forecourt.cli import ready_made_queries
+from forecourt.functions.parsing import first_child_text
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_same_rows, connect, sql_of
 
@@ -17,6 +18,14 @@ EXPECTED = {
     "refresh_daily_prices": "FROM refreshed",
     "stream_feed_archives": "SELECT * EXCLUDE (feed_kind, feed_date) FROM xml_prices WHERE feed_kind <> 'annee'",
     "scan_feed_stations": "SELECT * EXCLUDE prix, len(prix) AS n_entries FROM xml_stations",
+    "plan_download_retries": """
+        SELECT url, feed_kind, feed_date, count(*) OVER attempts AS n_attempts, fetched_at AS last_fetched_at,
+               http_status AS last_http_status, outcome AS last_outcome
+        FROM feed_archives JOIN outcomes USING (archive_id)
+        WINDOW attempts AS (PARTITION BY url, feed_kind, feed_date)
+        QUALIFY NOT bool_or(outcome = 'ok') OVER attempts
+            AND row_number() OVER (attempts ORDER BY fetched_at DESC, archive_id DESC) = 1
+    """,
     "update_daily_averages": """
         SELECT p_maj_date, p_carburant, count(*) AS n_updates, avg(p_prix) AS prix,
                p_maj_date IN (SELECT p_maj_date FROM reloaded) AS replaced
@@ -25,7 +34,7 @@ EXPECTED = {
     "feed_quality_report": """
         WITH things AS (
             SELECT archive_id, 'attempt' AS kind FROM feed_archives
-            UNION ALL SELECT archive_id, 'usable' FROM usable
+            UNION ALL SELECT archive_id, 'usable' FROM outcomes WHERE outcome = 'ok'
             UNION ALL SELECT archive_id, 'station' FROM xml_stations
             UNION ALL SELECT archive_id, if(complete, if(p_maj < feed_date, 'stale', 'kept'), 'incomplete')
                       FROM xml_entries
@@ -87,6 +96,13 @@ def test_manifest_of_archives(spark, data_dir):
     assert_same_rows(QUERIES["unzip_feed_archives"](spark, data_dir), expected)
 
 
+def test_extracted_xml_files(spark, data_dir):
+    records = QUERIES["scan_station_xml"](spark, data_dir)
+    first_texts = {child: first_child_text(records[child]) for child in ("adresse", "ville")}
+    expected = "SELECT archive_id || '.xml' AS file_name, * EXCLUDE archive_id FROM xml_stations"
+    assert_matches_sql(records.withColumns(first_texts), contents_of(data_dir), expected)
+
+
 def test_communes_match_the_csv_module(spark, data_dir):
     assert_same_rows(QUERIES["load_communes"](spark, data_dir), brute_force.commune_rows(data_dir))
 
@@ -131,6 +147,25 @@ def test_daily_update_leaves_the_expected_lake(spark, data_dir):
     assert_same_rows(QUERIES["run_daily_update"](spark, data_dir), expected)
 
 
+def test_the_audit_finds_the_months_that_a_refresh_has_outdated(spark, data_dir):
+    expected = """
+        WITH compacted AS (
+            FROM daily_prices
+            WHERE strftime(p_maj, 'daily_prices/year=%Y/month=%m/data.parquet') IN (SELECT file_path FROM lake_files)
+        ), sides AS (
+            SELECT p_maj, 'daily' AS side FROM refreshed
+            UNION ALL SELECT p_maj, 'monthly' FROM compacted
+            UNION ALL SELECT p_maj, 'unmatched' FROM (FROM refreshed EXCEPT ALL FROM compacted)
+            UNION ALL SELECT p_maj, 'unmatched' FROM (FROM compacted EXCEPT ALL FROM refreshed)
+        )
+        SELECT date_trunc('month', p_maj)::DATE AS month_start,
+               count_if(side = 'daily') AS n_daily, count_if(side = 'monthly') AS n_monthly,
+               if(n_monthly = 0, 'missing', if(bool_or(side = 'unmatched'), 'different', 'identical')) AS verdict
+        FROM sides GROUP BY month_start
+    """
+    assert_matches_sql(QUERIES["audit_compacted_months"](spark, data_dir), contents_of(data_dir), expected)
+
+
 def test_history_load_leaves_the_expected_lake(spark, data_dir):
     months = _monthly_counts(data_dir, "backfilled")
     expected = _lake_counts(

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.analytics import queries
+from forecourt.cli import ready_made_queries
 from forecourt.functions.geo import point_in_space
-from forecourt.operators import components, lookup, neighbours
+from forecourt.operators import components, lookup, neighbours, series
 from forecourt.session import setting
 from tests import brute_force
 from tests.builders import price, write_tables
@@ -32,13 +33,14 @@ def crowded_dir(tmp_path_factory) -> str:
     rng = random.Random(3)
 
     def around(latitude, longitude, degrees, n):
-        return [(latitude + rng.uniform(-degrees, degrees), longitude + rng.uniform(-degrees, degrees)) for _ in range(n)]
+        return [tuple(centre + rng.uniform(-degrees, degrees) for centre in (latitude, longitude)) for _ in range(n)]
 
     positions = [(45.0, 0.0)] * 150 + around(45.0179, 0.0, 1e-7, 40) + around(45.0, 0.0, 0.015, 120)
     positions += around(45.0, 0.1, 0.08, 80) + around(46.0, 2.0, 0.001, 30) + around(46.0105, 2.0, 0.001, 30)
     rng.shuffle(positions)
+    fuels = ["E10", "Gazole"]
     rows = [
-        price(s_id, time, rng.choice([1.7, 1.75, 1.8, 1.9]), rng.choice(["E10", "Gazole"]), s_latitude=north, s_longitude=east)
+        price(s_id, time, rng.choice([1.7, 1.75, 1.8, 1.9]), rng.choice(fuels), s_latitude=north, s_longitude=east)
         for s_id, (north, east) in enumerate(positions)
         for time in (datetime(2024, 2, 5) + timedelta(hours=rng.randrange(24)) for _ in range(5))
     ]
@@ -58,6 +60,21 @@ def test_markets_in_a_crowd(spark, crowded_dir, monkeypatch, comparisons):
     assert_same_rows(queries.local_market_groups(spark, crowded_dir), brute_force.local_markets(crowded_dir))
 
 
+@pytest.mark.parametrize("flood_rows", [0, 60])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "price_validity_intervals",
+        "station_attribute_history",
+        "time_weighted_monthly_price",
+        "stream_price_jump_alerts",
+    ],
+)
+def test_flooding_stations_give_the_same_series_in_slices(spark, awkward_dir, monkeypatch, name, flood_rows):
+    monkeypatch.setattr(series, "FLOOD_ROWS", flood_rows)
+    assert_matches_sql(ready_made_queries()[name](spark, awkward_dir), connect(awkward_dir), sql_of(name))
+
+
 def test_a_crowd_is_not_expanded_into_its_pairs(spark):
     side = 300
     grid = spark.range(side * side).select(
@@ -72,7 +89,8 @@ def test_a_crowd_is_not_expanded_into_its_pairs(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, nothing_is_small, how):
-    rows = spark.range(900).select(F.when(F.col("id") % 3 > 0, F.nullif(F.col("id") % 50, F.lit(7))).otherwise(0).alias("key"))
+    key = F.when(F.col("id") % 3 > 0, F.nullif(F.col("id") % 50, F.lit(7))).otherwise(0)
+    rows = spark.range(900).select(key.alias("key"))
     table = spark.range(40).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
     assert_same_rows(lookup.attach(rows, table, ["key"], how), rows_of(rows.join(table, "key", how)))
 

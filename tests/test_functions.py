@@ -26,7 +26,7 @@ def applied(spark, function, values, data_type="string") -> list:
         (parsing.scale_coordinate, {"4839000.5": 48.390005, "-448600": -4.486}, ["n/d"]),
         (
             parsing.parse_update_time,
-            {"2024-02-29T23:59:59": datetime(2024, 2, 29, 23, 59, 59), "2024-03-31 02:30:00": datetime(2024, 3, 31, 2, 30)},
+            {time: datetime.fromisoformat(time) for time in ("2024-02-29T23:59:59", "2024-03-31 02:30:00")},
             ["2023-02-29 00:00:00", "2024-01-01 24:00:00", "2024-01-01 00:00:60", "0000-01-01 00:00:00", "2024"],
         ),
     ],
@@ -48,11 +48,11 @@ def test_mills_take_halves_away_from_zero(spark):
 
 
 def test_clean_brand(spark):
-    assert applied(spark, text.clean_brand, [" : A:B \n c \n", " : ", None]) == ["AB \n c", "", None]
+    assert applied(spark, text.clean_brand, ["\u00a0: A:B \n c\u2003\n", " : ", None]) == ["AB \n c", "", None]
 
 
 def test_address_key(spark):
-    assert applied(spark, text.address_key, ["\t1  RUE ÉTÉ\r\n", " \n"]) == ["1 rue été", ""]
+    assert applied(spark, text.address_key, ["\t1  RUE\u00a0ÉTÉ\r\n", " \n"]) == ["1 rue été", ""]
 
 
 def test_brand_key_equals_canonical_decomposition_for_every_character(spark):
@@ -77,7 +77,13 @@ def test_recent_months_reach_back_over_a_new_year(today, start):
 
 @pytest.mark.parametrize(
     ("ends", "degrees"),
-    [((45, 3, 46, 3), 1), ((0, 179.5, 0, -179.5), 1), ((89, 0, 89, 180), 2), ((45, 3, -45, -177), 180), ((45, 3, 45, 3), 0)],
+    [
+        ((45, 3, 46, 3), 1),
+        ((0, 179.5, 0, -179.5), 1),
+        ((89, 0, 89, 180), 2),
+        ((45, 3, -45, -177), 180),
+        ((45, 3, 45, 3), 0),
+    ],
 )
 def test_great_circle_distance(spark, ends, degrees):
     pair = spark.createDataFrame([tuple(map(float, ends))], "a double, b double, c double, d double")

@@ -235,7 +235,8 @@ def test_late_updates_merge_into_the_full_price_table_once(spark, stocked):
     for _ in range(2):
         live_records.merge_updates(stocked.daily_prices, records)
 
-    assert rows_of(stocked.daily_prices.read().where("p_prix < 9").select("s_cp", "p_prix", "p_day")) == [("01000", 1.1, 27)]
+    inserted = stocked.daily_prices.read().where("p_prix < 9")
+    assert rows_of(inserted.select("s_cp", "p_prix", "p_day")) == [("01000", 1.1, 27)]
     assert files_under(stocked.daily_prices.folder / "year=2024/month=02/day=26") == untouched
 
 
@@ -285,5 +286,6 @@ def test_the_command_line_builds_and_refreshes_a_lake_from_urls(spark, lake, awk
 
 
 def test_the_command_line_stores_a_query(spark, awkward_dir, tmp_path):
-    cli.main(["run", "price_trend_90_days", "--inputs", awkward_dir, "--today", "2024-06-29", "--output", f"{tmp_path}/out"])
+    options = ["--inputs", awkward_dir, "--today", "2024-06-29", "--output", f"{tmp_path}/out"]
+    cli.main(["run", "price_trend_90_days", *options])
     assert {row.p_maj_date for row in spark.read.parquet(f"{tmp_path}/out").collect()} == {date(2024, 3, 31)}

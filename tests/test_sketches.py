@@ -43,7 +43,8 @@ def test_sketches_combine_over_any_days(spark, tmp_path):
 
 def test_quantiles(spark, data_dir):
     groups = connect(data_dir).sql("""
-        SELECT date_trunc('month', p_maj)::DATE, p_carburant, list(p_prix ORDER BY p_prix) FROM daily_prices GROUP BY ALL
+        SELECT date_trunc('month', p_maj)::DATE, p_carburant, list(p_prix ORDER BY p_prix)
+        FROM daily_prices GROUP BY ALL
     """)
     found = {row[:3]: row[3:] for row in rows_of(queries.approx_price_quantiles(spark, data_dir))}
     assert len(found) == 5 * len(groups)
@@ -59,7 +60,8 @@ def test_quantiles(spark, data_dir):
 
 def test_heavy_posters(spark, data_dir):
     exact = connect(data_dir).sql("""
-        SELECT date_trunc('month', p_maj)::DATE AS month_start, s_id, sum(count(*)) OVER (PARTITION BY month_start), count(*)
+        SELECT date_trunc('month', p_maj)::DATE AS month_start, s_id,
+               sum(count(*)) OVER (PARTITION BY month_start), count(*)
         FROM daily_prices GROUP BY month_start, s_id
     """)
     counts = {row[:3]: row[3] for row in exact.fetchall()}

@@ -83,7 +83,8 @@ def test_a_member_with_a_wrong_checksum_contributes_nothing(spark):
 def test_no_damage_to_an_archive_escapes_as_an_error():
     payload = zipped(feed(pdv("1", entry(NOON))))
     for position in range(len(payload)):
-        for damaged in (payload[:position], *(payload[:position] + byte + payload[position + 1 :] for byte in (b"\x0e", b"\xff"))):
+        head, tail = payload[:position], payload[position + 1 :]
+        for damaged in (head, head + b"\x0e" + tail, head + b"\xff" + tail):
             assert archives.FirstMember(damaged).outcome in (archives.OK, archives.CORRUPT, archives.EMPTY)
 
 
@@ -108,7 +109,7 @@ def test_extracted_files_read_the_same_through_sparks_xml_source(spark, sample_d
     assert {file.name: file.stat().st_size for file in folder.iterdir()} == {
         f"{row.archive_id}.xml": row.member_bytes for row in manifest
     }
-    from_files = feed_xml.scan_station_xml(spark, str(folder)).select(*STATION_RECORD.names)
+    from_files = feed_xml.scan_xml_files(spark, str(folder)).select(*STATION_RECORD.names)
     assert_same_rows(from_files, rows_of(feed_xml.scan_archives(downloads).select(*STATION_RECORD.names)))
 
 
@@ -144,7 +145,7 @@ def test_csv_files_keep_every_other_column_as_text(spark, tmp_path):
 
 
 def test_csv_text_with_a_byte_order_mark_and_a_very_long_field(spark):
-    files = spark.createDataFrame([('﻿nom,population\r\n"' + 'x""' * 50_000 + '",1\r\n\r\n',)], "csv_text string")
+    files = spark.createDataFrame([('\ufeffnom,population\r\n"' + 'x""' * 50_000 + '",1\r\n\r\n',)], "csv_text string")
     assert rows_of(parse_csv_texts(files, ["population", "nom"], ["population"])) == [(1.0, 'x"' * 50_000)]
 
 
@@ -156,7 +157,7 @@ def test_an_unreadable_csv_number_fails(spark):
 
 def test_feed_urls(spark):
     today = date(2024, 3, 1)
-    spans = [*feeds.refresh_dates(feeds.resume_day(date(2024, 2, 29), today), today), *feeds.backfill_years(2023, today)]
+    spans = feeds.refresh_dates(feeds.resume_day(date(2024, 2, 29), today), today) + feeds.backfill_years(2023, today)
     urls = feeds.feed_requests(spark.range(1), spans + feeds.backfill_years(2025, today), "base").select("url")
     paths = ["jour/20240228", "jour/20240229", "instantane", "annee/2023", "annee/2024"]
     assert_same_rows(urls, [(f"base/{path}",) for path in paths])
@@ -171,7 +172,8 @@ def test_bodies_are_landed_once_and_failures_are_tried_again(spark, tmp_path):
         if url == "silent":
             raise TimeoutError
         recovered = log.read_text().split().count("flaky") > 2
-        return {"fine": (200, b"body"), "gone": (404, b"error page"), "flaky": (200 if recovered else 503, b"late")}[url]
+        answers = {"fine": (200, b"body"), "gone": (404, b"error page"), "flaky": (200 if recovered else 503, b"late")}
+        return answers[url]
 
     downloader = Downloader(fetch, connections=2, attempts=2, pause_seconds=0)
     requests = spark.createDataFrame([(url,) for url in ("fine", "fine", "gone", "flaky", "silent")], "url string")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.calendar import month_start
 from forecourt.schemas import PRICES, UPDATE_KEY
-from forecourt.session import setting
+from forecourt.storage import versioned
 from forecourt.storage.dated import DailyTable, MonthlyTable
 from forecourt.storage.files import Folder
 from forecourt.storage.versioned import VersionedTable
@@ -78,10 +78,10 @@ def test_a_month_is_one_zstd_file(spark, tmp_path):
     assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
 
 
-def test_a_huge_day_is_written_by_many_tasks(spark, tmp_path):
+def test_a_huge_day_is_written_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(DailyTable, "bytes_per_file", 100 * 1024)
     rows = spark.range(200_000, numPartitions=8).withColumn("day_of", F.lit(JANUARY))
-    with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k"):
-        DailyTable(spark, tmp_path, rows.schema, dated_by="day_of").replace(rows)
+    DailyTable(spark, tmp_path, rows.schema, dated_by="day_of").replace(rows)
     assert len(files_under(tmp_path)) > 4
 
 
@@ -115,6 +115,18 @@ def test_parts_are_replaced_separately(spark, tmp_path):
     assert (table.has_batch(4), table.has_batch(5)) == (True, False)
 
 
+def test_a_writer_removes_only_its_own_superseded_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "KEPT_VERSIONS", 2)
+    earlier_run, table = (VersionedTable(spark, tmp_path, PRICES, part=month_start("p_maj_date")) for _ in range(2))
+    earlier_run.replace(prices(spark, a="2024-02-01"))
+    table.upsert(prices(spark, b="2024-01-09"), ["p_maj_date"])
+    for name in "cdef":
+        table.upsert(prices(spark, **{name: "2024-02-01"}), ["p_maj_date"])
+
+    assert sorted(folder.name[:2] for folder in tmp_path.glob("v*")) == ["v1", "v2", "v5", "v6"]
+    assert fuels(table.read()) == ["b", "f"]
+
+
 def test_a_damaged_table_is_an_error_and_not_an_empty_table(spark, tmp_path):
     table = VersionedTable(spark, tmp_path, PRICES)
     table.replace(prices(spark, a="2024-01-09"))
