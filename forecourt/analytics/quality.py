@@ -33,8 +33,8 @@ def feed_quality(archives: DataFrame) -> DataFrame:
     )
     is_record, complete = F.col("entry_no") == 1, entries.is_complete()
     counted = {
-        "n_usable": is_record & F.col("opens_archive"),
-        "n_stations": is_record & F.col("n_entries").isNotNull(),
+        "n_usable": is_record & F.col("marks_archive"),
+        "n_stations": is_record & F.col("marks_station"),
         "n_entries": ~is_record,
         "n_incomplete": ~is_record & ~complete,
         "n_stale": complete & entries.is_stale(),

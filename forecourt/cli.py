@@ -75,9 +75,11 @@ def _publish(arguments: argparse.Namespace) -> DataFrame:
 
 
 def _migrate(arguments: argparse.Namespace) -> DataFrame:
-    """Copy a tree that mixes day and month files into a lake."""
+    """Copy a tree that mixes day and month files, and its side tables, into a lake."""
     lake = Lake(build_session(), arguments.lake)
     migrate_mixed_tree(arguments.tree, lake)
+    side_tables = {"station_infos": arguments.station_infos, "communes": arguments.communes}
+    lake.import_tables(**{name: lake.spark.read.parquet(path) for name, path in side_tables.items() if path})
     return lake.row_counts().orderBy("table_name", "period")
 
 
@@ -126,7 +128,10 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("--force", type=_month, nargs="+", default=(), metavar="YYYY-MM", help="more months")
     compact.add_argument("--verify", action="store_true", help="scan both tables and rebuild the months that differ")
     add("publish", _publish, lake, today)
-    add("migrate", _migrate, lake).add_argument("--tree", required=True, help="the root of the mixed tree")
+    migrate = add("migrate", _migrate, lake)
+    migrate.add_argument("--tree", required=True, help="the root of the mixed tree")
+    migrate.add_argument("--station-infos", help="a Parquet table of station names and brands to take over")
+    migrate.add_argument("--communes", help="a Parquet table of communes to take over")
     add("list", _list)
     run = add("run", _run, inputs, today)
     run.add_argument("query", choices=ready_made_queries(), metavar="QUERY")

@@ -51,15 +51,21 @@ def _market_context(closings: DataFrame, quotes: DataFrame) -> DataFrame:
     before = F.lag("market_price").over(Window.partitionBy("p_carburant").orderBy("p_maj_date"))
     days = market_prices(closings).withColumn("market_before", before)
     lagged = days.withColumn("lag", F.explode(F.lit(list(CRUDE_LAG_DAYS))))
-    finite_quotes = quotes.where(F.abs("close_price") < float("inf"))
     return (
-        with_crude_close(lagged, finite_quotes, F.date_sub("p_maj_date", "lag"))
+        with_crude_close(lagged, _without_spikes(quotes), F.date_sub("p_maj_date", "lag"))
         .groupBy(*days.columns)
         .pivot("lag", list(CRUDE_LAG_DAYS))
         .max("crude_close")
     )
 
 
+def _without_spikes(quotes: DataFrame) -> DataFrame:
+    """Drop closes far from the median of the last five. A zero or a misprint would pass into every prediction."""
+    last_five = Window.partitionBy("ticker").orderBy("quote_date").rowsBetween(-4, 0)
+    ratio = F.try_divide("close_price", F.percentile("close_price", 0.5).over(last_five))
+    return quotes.withColumn("ratio", ratio).where(F.abs(F.col("ratio") - 1) <= LARGEST_REAL_CHANGE).drop("ratio")
+
+
 def train(examples: DataFrame) -> PipelineModel | None:
     """Fit the change of price in one pass over the examples; None if there is nothing to learn from."""
     change = F.col("actual_price") - F.col("previous_price")

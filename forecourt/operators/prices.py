@@ -83,8 +83,9 @@ def has_believable_position() -> Column:
 
 def station_positions(prices: DataFrame) -> DataFrame:
     """The newest believable position of each station that ever posted one."""
-    believable = prices.where(has_believable_position())
-    return greatest_row(believable, ["s_id"], ["p_maj", "s_latitude", "s_longitude"]).drop("p_maj")
+    position = ["s_latitude", "s_longitude"]
+    last_seen = prices.where(has_believable_position()).groupBy("s_id", *position).agg(F.max("p_maj").alias("p_maj"))
+    return greatest_row(last_seen, ["s_id"], ["p_maj", *position]).drop("p_maj")
 
 
 def station_points(prices: DataFrame) -> DataFrame:

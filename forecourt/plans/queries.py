@@ -5,29 +5,31 @@ returns what it left there. The data folder is only read.
 """
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.analytics import dashboard
 from forecourt.defaults import FEED_BASE_URL, FIRST_YEAR, PAGE_BASE_URL, TODAY
+from forecourt.functions.calendar import month_start
 from forecourt.plans import compaction, downloading, live_records, price_loads, publishing, side_tables, stations
 from forecourt.plans.derived_tables import DailyMeans, store_deduplicated
 from forecourt.plans.inputs import StoredDownloads
 from forecourt.plans.update import update_lake
-from forecourt.session import run_together, scratch_path
+from forecourt.session import scratch_path
 from forecourt.sources import feeds, listing
 from forecourt.sources.csv_files import parse_communes
+from forecourt.sources.quotes import recent_crude_quotes
 from forecourt.sources.tables import read_table, read_tables
 from forecourt.storage.dated import DailyTable
 from forecourt.storage.lake import Lake
 from forecourt.storage.versioned import VersionedTable
 
 
-def _new_lake(spark: SparkSession, data_dir: str, *imported: str) -> Lake:
+def _new_lake(spark: SparkSession, data_dir: str, *stored: str, **others: DataFrame) -> Lake:
+    """A lake that starts with the `stored` tables of the data folder, and `others` under the given names."""
     lake = Lake(spark, scratch_path(spark, "lake"))
-    run_together(spark, *(partial(getattr(lake, name).replace, read_table(spark, data_dir, name)) for name in imported))
+    lake.import_tables(**{name: read_table(spark, data_dir, name) for name in stored}, **others)
     return lake
 
 
@@ -36,6 +38,12 @@ def _compacted_months(spark: SparkSession, data_dir: str) -> list[date]:
     return [row.period_start for row in partitions.where(F.col("grain") == listing.MONTH).collect()]
 
 
+def _compacted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored prices of the months that have a month file in the listing."""
+    prices = read_table(spark, data_dir, "daily_prices")
+    return prices.where(month_start("p_maj_date").isin(_compacted_months(spark, data_dir)))
+
+
 def _update(lake: Lake, data_dir: str, today: date, first_year: int | None = None) -> DataFrame:
     quotes, commune_files = read_tables(lake.spark, data_dir, "market_quotes", "commune_files")
     update_lake(lake, StoredDownloads(lake.spark, data_dir), quotes, parse_communes(commune_files), today, first_year)
@@ -82,8 +90,7 @@ def compact_monthly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_compacted_months(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Refresh the stored lake, then check each compacted month against the contents of its days."""
-    lake = _new_lake(spark, data_dir, "daily_prices")
-    lake.monthly_prices.copy_months(lake.daily_prices, _compacted_months(spark, data_dir))
+    lake = _new_lake(spark, data_dir, "daily_prices", monthly_prices=_compacted_prices(spark, data_dir))
     price_loads.refresh_prices(lake, StoredDownloads(spark, data_dir), today)
     return compaction.compaction_audit(lake)
 
@@ -104,8 +111,8 @@ def load_communes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_daily_update(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Run the five routine jobs on the stored lake, and return the row counts of its tables."""
-    lake = _new_lake(spark, data_dir, "daily_prices", "station_infos", "communes")
-    lake.monthly_prices.copy_months(lake.daily_prices, _compacted_months(spark, data_dir))
+    compacted = _compacted_prices(spark, data_dir)
+    lake = _new_lake(spark, data_dir, "daily_prices", "station_infos", "communes", monthly_prices=compacted)
     return _update(lake, data_dir, today)
 
 
@@ -118,9 +125,9 @@ def run_history_load(
 
 def publish_dashboard_extracts(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Store the dashboard's five extracts, and return the number of rows in each."""
-    lake = _new_lake(spark, data_dir, "station_infos", "communes")
-    lake.monthly_prices.replace(read_table(spark, data_dir, "daily_prices"))
-    side_tables.replace_quotes(lake, read_table(spark, data_dir, "market_quotes"), today)
+    prices, wide_quotes = read_tables(spark, data_dir, "daily_prices", "market_quotes")
+    quotes = recent_crude_quotes(wide_quotes, today)
+    lake = _new_lake(spark, data_dir, "station_infos", "communes", monthly_prices=prices, quotes=quotes)
     return publishing.publish_extracts(lake, today)
 
 

@@ -92,10 +92,15 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
         return [action.result() for action in running]
 
 
+def task_count(rows: DataFrame) -> int:
+    """Enough tasks to keep the cluster busy, and at least one for each file that `rows` come from."""
+    files = 0 if rows.isStreaming else len(rows.inputFiles())
+    return max(rows.sparkSession.sparkContext.defaultParallelism, files)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out over the cluster ahead of a step that costs far more than their size suggests.
 
     Spark sizes tasks by bytes, so it would leave parsing, or a join that multiplies rows, to too few of them.
     """
-    files = 0 if rows.isStreaming else len(rows.inputFiles())
-    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, files), *keys)
+    return rows.repartition(task_count(rows), *keys)

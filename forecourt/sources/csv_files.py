@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.schemas import COMMUNE_NUMBERS, COMMUNES
 
 # RFC 4180: a quoted field may hold commas, line breaks and doubled quotes. A backslash means nothing.
-_FIELD = r'(?>(?:"[^"]*+")++|[^,\r\n]*+)'
+_FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
@@ -42,7 +42,8 @@ def _fields(record: Column) -> Column:
 
     def unquote(field: Column) -> Column:
         inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+        is_quoted = field.startswith('"') & field.endswith('"')
+        return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
 
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1), unquote)
 

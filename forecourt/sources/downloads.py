@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from forecourt.schemas import BYTES, INT, TEXT, TIME, struct_of
 from forecourt.storage.files import Folder
-from forecourt.storage.parquet import empty_table
+from forecourt.storage.parquet import empty_table, isolated_writer
 
 # Takes a URL and gives the status and the body; raises if no answer comes.
 Fetch = Callable[[str], tuple[int, bytes]]
@@ -68,7 +68,8 @@ class Downloader:
 
         succeeded = F.coalesce(F.col("http_status") < 400, F.lit(False))
         missing = requests.select("url").distinct().join(landed().where(succeeded), "url", "left_anti")
-        self.fetch_urls(missing).withColumn("fetched_at", F.localtimestamp()).write.parquet(folder, mode="append")
+        responses = self.fetch_urls(missing).withColumn("fetched_at", F.localtimestamp())
+        isolated_writer(responses).parquet(landing.path, mode="append")
 
         attempts = landed()
         failures = (

@@ -1,13 +1,13 @@
 """Reading the feed's XML into station records with a fixed, all-text schema.
 
-`scan_xml_files` reads extracted files with Spark's XML source. The load jobs use `scan_archives`, which
-parses while it unzips: the XML, ten times the size of its archive, never reaches storage, a station with
-millions of entries never has to fit in one row, and a document that is cut off between two stations fails
-the job, where Spark's reader would accept it.
+`scan_xml_files` reads extracted files with Spark's XML source. The load jobs use `scan_archives`, which parses while
+it unzips. That way the XML, ten times the size of its archive, never reaches storage; a large document is shared by
+several tasks; a station with millions of entries need not fit in one row; and a document that is cut off between two
+stations fails the job, where Spark's reader would accept it.
 """
 
+import re
 from collections.abc import Iterator
-from functools import partial
 from xml.parsers import expat
 
 import pyarrow as pa
@@ -16,16 +16,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from forecourt.functions.parsing import first_child_text
 from forecourt.schemas import BOOLEAN, DATE, LONG, STATION_RECORD, TEXT, struct_of
-from forecourt.session import spread
+from forecourt.session import task_count
 from forecourt.sources.archives import OK, FirstMember, was_downloaded
 
 ENTRIES_PER_ROW = 2_000
 ENTRIES_PER_BATCH = 20_000
 
+# Every task that shares an archive has to inflate all of it, so neither tiny nor very many shares pay off.
+MIN_SHARE_BYTES = 256 * 1024
+MAX_SHARES = 16
+
 ARCHIVE_RECORDS = T.StructType(
     [
-        *struct_of(archive_id=LONG, feed_kind=TEXT, feed_date=DATE, opens_archive=BOOLEAN, n_entries=LONG),
+        *struct_of(archive_id=LONG, feed_kind=TEXT, feed_date=DATE, station_no=LONG),
+        *struct_of(marks_archive=BOOLEAN, marks_station=BOOLEAN),
         *STATION_RECORD,
     ]
 )
@@ -33,6 +39,9 @@ ARCHIVE_RECORDS = T.StructType(
 _ATTRIBUTES = ("latitude", "longitude", "cp", "pop")
 _TEXT_CHILDREN = ("adresse", "ville")
 
+# A run of entries in their usual form. Cutting it out changes nothing else in a document.
+_PLAIN_ENTRIES = re.compile(rb'(?:<prix(?: \w++="[^"<]*+")*+ ?/>\s*+)++')
+
 # Spark's XML source marks attributes with an underscore.
 _XML_SCHEMA = """
     _id string, _latitude string, _longitude string, _cp string, _pop string,
@@ -55,53 +64,82 @@ def scan_xml_files(spark: SparkSession, path: str) -> DataFrame:
 def scan_archives(archives: DataFrame) -> DataFrame:
     """The station records of the usable archives, in a batch or a stream. Malformed XML fails the job.
 
-    A station with many entries spans several rows. Only its last row has n_entries, the station's total. Each
-    usable archive has exactly one row with opens_archive set, which is blank if it holds no station.
+    A station's entries may be spread over several rows, which share its archive_id and station_no. Exactly one row of
+    each station has marks_station set, and exactly one of each archive marks_archive; that one holds no station.
     """
-    downloads = archives.where(was_downloaded()).select("archive_id", "feed_kind", "feed_date", "payload")
-    return spread(downloads, "archive_id").mapInArrow(partial(_read_archives, ENTRIES_PER_ROW), ARCHIVE_RECORDS)
+    size = F.octet_length("payload")
+    downloads, tasks = archives.where(was_downloaded() & (size > 0)), task_count(archives)
+    fair_share = F.lit(None) if downloads.isStreaming else downloads.select(F.sum(size) / (2 * tasks)).scalar()
+    n_shares = F.least(F.ceil(size / F.greatest(fair_share, F.lit(MIN_SHARE_BYTES))), F.lit(min(MAX_SHARES, tasks)))
+    return (
+        downloads.select("archive_id", "feed_kind", "feed_date", "payload", n_shares.cast("int").alias("n_shares"))
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)))
+        .repartitionById(tasks, F.pmod(F.hash("archive_id"), F.lit(tasks)) + F.col("share"))
+        .mapInArrow(_read_shares, ARCHIVE_RECORDS)
+    )
+
+
+def station_summaries(records: DataFrame) -> DataFrame:
+    """One row per station of `scan_archives`: its attributes, first address and town, and n_entries."""
+    texts = (first_child_text(F.col(child)).alias(child) for child in _TEXT_CHILDREN)
+    return (
+        records.where(F.col("station_no").isNotNull())
+        .groupBy("archive_id", "station_no", "pdv_id", *_ATTRIBUTES, *texts)
+        .agg(F.sum(F.size("prix")).alias("n_entries"))
+        .drop("station_no")
+    )
 
 
-def _read_archives(entries_per_row: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = to_arrow_schema(ARCHIVE_RECORDS)
     rows, entries = [], 0
     for archive in (archive for batch in batches for archive in batch.to_pylist()):
         member = FirstMember(archive.pop("payload"))
         if member.outcome != OK:
             continue
-        archive["opens_archive"] = True
+        if archive["share"] == 0:
+            rows.append(archive | {"marks_archive": True})
+        parser = _StationParser(archive["share"], archive["n_shares"])
         try:
-            for record in _StationParser(entries_per_row).records(member.blocks()):
+            for record in parser.records(member.blocks()):
                 rows.append(archive | record)
-                archive["opens_archive"] = False
                 entries += 1 + len(record["prix"])
                 if entries >= ENTRIES_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, entries = [], 0
         except expat.ExpatError as error:
             raise ValueError(f"Malformed XML in archive {archive['archive_id']}: {error}") from error
-        if archive["opens_archive"]:
-            rows.append(archive)
     if rows:
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 class _StationParser:
-    """Gathers the `pdv` elements of one document and their direct children, without building a tree."""
+    """Gathers the `pdv` elements of one document and their direct children, without building a tree.
+
+    The blocks of the document are dealt out to its shares in turn. Every share follows all the stations, but keeps
+    only the entries of its own blocks; from the others it cuts them out unread, which is many times faster.
+    """
 
-    def __init__(self, entries_per_row: int):
-        self._entries_per_row = entries_per_row
+    def __init__(self, share: int, n_shares: int):
+        self._share, self._n_shares = share, n_shares
         self._parser = expat.ParserCreate()
         self._parser.StartElementHandler, self._parser.EndElementHandler = self._start, self._end
+        if hasattr(self._parser, "SetReparseDeferralEnabled"):
+            # An entry must be reported with the block that completes it, or two shares could disagree on its owner.
+            self._parser.SetReparseDeferralEnabled(False)
+        self._owns_block = False
         self._ready: list[dict] = []
         self._station: dict | None = None
         self._entries: list[dict] = []
         self._text: list[str] = []
-        self._depth = self._released = 0
+        self._depth = self._n_stations = 0
 
     def records(self, blocks: Iterator[bytes]) -> Iterator[dict]:
-        for block in blocks:
-            self._parser.Parse(block, False)
+        for number, block in enumerate(blocks):
+            self._owns_block = number % self._n_shares == self._share
+            # In a CDATA section of an address, what looks like an entry is text.
+            read_whole = self._owns_block or self._parser.CharacterDataHandler or b"<![CDATA[" in block
+            self._parser.Parse(block if read_whole else _PLAIN_ENTRIES.sub(b" ", block), False)
             # Entries can leave early only when the address and town that go with them are known.
             if self._station and self._station["adresse"] and self._station["ville"]:
                 self._release_full_rows()
@@ -113,13 +151,14 @@ class _StationParser:
     def _start(self, tag: str, attributes: dict[str, str]) -> None:
         if self._station is None:
             if tag == "pdv":
+                self._n_stations += 1
                 self._station = {name: attributes.get(name) for name in _ATTRIBUTES}
-                self._station.update(pdv_id=attributes.get("id"), adresse=(), ville=())
+                self._station.update(station_no=self._n_stations, pdv_id=attributes.get("id"), adresse=(), ville=())
             return
         self._depth += 1
         if self._depth > 1:
             self._parser.CharacterDataHandler = None
-        elif tag == "prix":
+        elif tag == "prix" and self._owns_block:
             self._entries.append(attributes)
         elif tag in _TEXT_CHILDREN:
             self._text = []
@@ -133,12 +172,12 @@ class _StationParser:
                 self._station[tag] += ("".join(self._text),)
         elif self._station:
             self._release_full_rows()
-            total = self._released + len(self._entries)
-            self._ready.append(self._station | {"prix": self._entries, "n_entries": total})
-            self._station, self._entries, self._released = None, [], 0
+            if self._entries or self._owns_block:
+                self._ready.append(self._station | {"prix": self._entries, "marks_station": self._owns_block})
+            self._station, self._entries = None, []
 
     def _release_full_rows(self) -> None:
-        size = self._entries_per_row
+        size = ENTRIES_PER_ROW
         full = len(self._entries) // size * size
         self._ready += [self._station | {"prix": self._entries[at : at + size]} for at in range(0, full, size)]
-        self._entries, self._released = self._entries[full:], self._released + full
+        self._entries = self._entries[full:]

@@ -1,9 +1,7 @@
 """The readers, ready to run on a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from forecourt.functions.parsing import first_child_text
 from forecourt.session import scratch_path
 from forecourt.sources import archives, feed_xml, listing, pages, quotes
 from forecourt.sources.tables import read_table
@@ -16,11 +14,7 @@ def unzip_feed_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_feed_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw record of every station in every usable archive, with its number of price entries."""
-    records = feed_xml.scan_archives(read_table(spark, data_dir, "feed_archives"))
-    texts = (first_child_text(F.col(child)).alias(child) for child in ("adresse", "ville"))
-    return records.dropna(subset="n_entries").select(
-        "archive_id", "pdv_id", "latitude", "longitude", "cp", "pop", *texts, "n_entries"
-    )
+    return feed_xml.station_summaries(feed_xml.scan_archives(read_table(spark, data_dir, "feed_archives")))
 
 
 def scan_station_xml(spark: SparkSession, data_dir: str) -> DataFrame:

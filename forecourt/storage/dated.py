@@ -14,7 +14,7 @@ from forecourt.functions.calendar import month_start, partition_labels
 from forecourt.schemas import INT, PRICES
 from forecourt.session import cached
 from forecourt.storage.files import Folder
-from forecourt.storage.parquet import BYTES_PER_FILE, empty_table, partitioned_writing
+from forecourt.storage.parquet import BYTES_PER_FILE, empty_table, isolated_writer, partitioned_writing
 
 
 class DatedTable:
@@ -80,7 +80,7 @@ class DatedTable:
     def _write(self, rows: DataFrame, mode: str) -> None:
         labels = partition_labels(self.dated_by)
         labelled = rows.select(*self.schema.names, *(labels[level].alias(level) for level in self.levels))
-        writer = labelled.write.options(partitionOverwriteMode="dynamic", compression=self.compression)
+        writer = isolated_writer(labelled).options(partitionOverwriteMode="dynamic", compression=self.compression)
         with partitioned_writing(rows.sparkSession, self.bytes_per_file):
             writer.mode(mode).partitionBy(*self.levels).parquet(self.folder.path)
 

@@ -1,11 +1,12 @@
 """The tables of one lake."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt import schemas
+from forecourt.session import run_together
 from forecourt.storage.dated import DailyTable, MonthlyTable
 from forecourt.storage.versioned import VersionedTable
 
@@ -26,6 +27,10 @@ class Lake:
         self.communes = VersionedTable(spark, f"{self.root}/communes")
         self.quotes = VersionedTable(spark, f"{self.root}/quotes", schemas.QUOTES)
 
+    def import_tables(self, **tables: DataFrame) -> None:
+        """Fill the named tables from rows that were kept elsewhere until now."""
+        run_together(self.spark, *(partial(getattr(self, name).replace, rows) for name, rows in tables.items()))
+
     def row_counts(self) -> DataFrame:
         """table_name, period and n_rows: per `yyyy-MM` for the price tables, and `all` for the others."""
         month = F.format_string("%04d-%02d", "p_year", "p_month")

@@ -1,9 +1,10 @@
 """What both kinds of table need for reading and writing."""
 
+import secrets
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,6 +18,15 @@ def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
 
 
+def isolated_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer with a work folder of its own.
+
+    By default all jobs on a path share one, and a job commits whatever it finds there, including the files of a job
+    that was killed. An append would then double their rows.
+    """
+    return rows.write.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+
+
 @contextmanager
 def partitioned_writing(spark: SparkSession, bytes_per_file: int = BYTES_PER_FILE) -> Iterator[None]:
     """Settings for writing partitions behind a `rebalance` hint, which gathers small ones and splits large ones.

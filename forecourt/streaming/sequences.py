@@ -15,6 +15,7 @@ from forecourt.functions.calendar import midnight, time_slot, week_start
 from forecourt.functions.prices import mills
 from forecourt.operators.prices import price_steps
 from forecourt.schemas import DOUBLE, LONG, SERIES_KEY, TEXT, TIME, UPDATE_KEY, UPDATES, struct_of
+from forecourt.session import cached
 from forecourt.storage.versioned import VersionedTable
 from forecourt.streaming.job import StreamJob
 
@@ -59,8 +60,9 @@ class JumpAlerts(StreamJob):
         reopened = _parts_from(self._steps, week)
         stored = self._steps.read(reopened).select(*SERIES_KEY, "previous_maj", "previous_prix")
         known = updates.union(stored.where(F.col("previous_maj").isNotNull()))
-        open_ends = known.select(*SERIES_KEY).distinct().select("*", midnight(F.lit(date.max)), F.lit(None))
-        self._steps.replace(price_steps(known.union(open_ends)).where(F.to_date("p_maj") >= week), reopened)
+        with cached(known.select(*SERIES_KEY).distinct()) as series:
+            open_ends = series.select("*", midnight(F.lit(date.max)), F.lit(None))
+            self._steps.replace(price_steps(known.union(open_ends)).where(F.to_date("p_maj") >= week), reopened)
 
         price, before = (mills(column).cast("double") for column in ("p_prix", "previous_prix"))
         steps = self._steps.read(_parts_from(self._steps, week))

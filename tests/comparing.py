@@ -52,7 +52,7 @@ def files_under(folder: str | Path) -> dict[str, int]:
 
 def _same(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(found) and math.isnan(wanted))
     return found == wanted
 
 

@@ -13,7 +13,7 @@ from forecourt.plans.inputs import StoredDownloads
 from forecourt.plans.price_loads import backfill_prices, refresh_prices
 from forecourt.plans.update import update_lake
 from forecourt.sources.tables import read_tables
-from forecourt.storage.dated import DailyTable
+from forecourt.storage.dated import DailyTable, MonthlyTable
 from forecourt.storage.lake import Lake
 from tests import builders
 from tests.builders import entry, feed, feed_archive, frame, info, page, pdv, price, record, station_html, zipped
@@ -285,6 +285,21 @@ def test_the_command_line_builds_and_refreshes_a_lake_from_urls(spark, lake, awk
     assert "avg_prix" in capsys.readouterr().out
 
 
+def test_the_command_line_takes_over_an_old_lake_and_repairs_its_months(spark, lake, tmp_path):
+    tree, old_infos = tmp_path / "tree", str(tmp_path / "infos.parquet")
+    days = ["2023-10-01", "2023-11-01", "2023-12-01"]
+    MonthlyTable(spark, tree).replace(frame(spark, "daily_prices", [price(1, day, 1.0) for day in days]))
+    DailyTable(spark, tree).replace(frame(spark, "daily_prices", [price(1, day, 2.0) for day in days]))
+    infos = builders.arrow_table("station_infos", [info(1, "Acme")])
+    pq.write_table(infos.rename_columns([name.title() for name in infos.column_names]), old_infos)
+
+    cli.main(["migrate", "--lake", lake.root, "--tree", str(tree), "--station-infos", old_infos])
+    cli.main(["compact", "--lake", lake.root, "--verify"])
+
+    assert stored(lake.monthly_prices) == [(day, 2.0) for day in days]
+    assert [row.asDict() for row in lake.station_infos.read().collect()] == [info(1, "Acme")]
+
+
 def test_the_command_line_stores_a_query(spark, awkward_dir, tmp_path):
     options = ["--inputs", awkward_dir, "--today", "2024-06-29", "--output", f"{tmp_path}/out"]
     cli.main(["run", "price_trend_90_days", *options])

@@ -1,5 +1,6 @@
 """The readers. All feeds and pages here are made up for the tests, and the damaged ones are damaged on purpose."""
 
+import random
 import zipfile
 from datetime import date, datetime
 
@@ -13,8 +14,10 @@ from forecourt.sources import archives, feed_xml, feeds
 from forecourt.sources.csv_files import parse_csv_texts, scan_csv_typed
 from forecourt.sources.downloads import Downloader
 from forecourt.sources.pages import station_details
-from tests.builders import archive, entry, feed, feed_archive, frame, page, pdv, zipped
-from tests.comparing import assert_same_rows, rows_of
+from tests.brute_force import connect_with_contents
+from tests.builders import archive, entry, feed, feed_archive, frame, page, pdv, write_tables, zipped
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.test_against_brute_force import EXPECTED, QUERIES
 
 NOON = "2024-02-01T12:00:00"
 
@@ -96,11 +99,45 @@ def test_a_flooding_station_is_split_into_bounded_rows(spark, address_first):
     records = feed_xml.scan_archives(frame(spark, "feed_archives", [download]))
 
     assert records.select(F.max(F.size("prix"))).first()[0] == feed_xml.ENTRIES_PER_ROW
-    assert_same_rows(records.select("pdv_id", "n_entries").dropna(), [("1", n_entries), ("2", 0)])
+    assert_same_rows(feed_xml.station_summaries(records).select("pdv_id", "n_entries"), [("1", n_entries), ("2", 0)])
     per_address = prices_of(spark, download).groupBy("s_adresse", "s_ville")
     assert rows_of(per_address.agg(F.count("*"), F.count_distinct("p_prix"))) == [("A", "V", n_entries, n_entries)]
 
 
+def test_a_large_archive_is_shared_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(feed_xml, "MIN_SHARE_BYTES", 1)
+    n_entries = 100_000
+    download = feed_archive("jour", "2024-02-01", pdv("1", *(entry(NOON, str(n)) for n in range(n_entries))))
+    per_task = prices_of(spark, download).groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("p_prix")).collect()
+
+    assert len(per_task) == min(spark.sparkContext.defaultParallelism, feed_xml.MAX_SHARES)
+    assert [sum(task[column] for task in per_task) for column in (1, 2)] == [n_entries, sum(range(n_entries))]
+
+
+@pytest.mark.parametrize("block_bytes", [7, 97, 400])
+def test_shares_agree_wherever_the_blocks_end(spark, tmp_path, monkeypatch, block_bytes):
+    monkeypatch.setattr(feed_xml, "MIN_SHARE_BYTES", 1)
+    monkeypatch.setattr(archives, "BLOCK_BYTES", block_bytes)
+    rng = random.Random(2)
+    look_alike = f'<prix nom="no" maj="{NOON}" valeur="0"/>'
+    odd_children = [
+        f"<!-- -{look_alike}- {look_alike * 3} -->",
+        f"<services>{look_alike}</services>",
+        f'<prix nom="a/>b" maj="{NOON}" valeur="1"/><prix\nnom="long form" maj="{NOON}" valeur="2"></prix>',
+        "<ville>Été</ville>",
+    ]
+    stations = []
+    for s_id in range(40):
+        children = [*rng.sample(odd_children, 2), *(entry(NOON, str(n)) for n in range(rng.randrange(12)))]
+        children += [f"<adresse><![CDATA[{look_alike * 3}]]></adresse>"] if s_id % 4 == 0 else []
+        stations.append(pdv(str(s_id), *rng.sample(children, len(children))))
+    downloads = [archive("annee", "2024-01-01", zipped(feed(*stations, encoding=name))) for name in ("UTF-8", "UTF-16")]
+    data_dir = write_tables(tmp_path, feed_archives=downloads)
+
+    for name in ("backfill_price_history", "scan_feed_stations", "feed_quality_report"):
+        assert_matches_sql(QUERIES[name](spark, data_dir), connect_with_contents(data_dir), EXPECTED[name])
+
+
 def test_extracted_files_read_the_same_through_sparks_xml_source(spark, sample_dir, tmp_path):
     downloads = spark.read.parquet(f"{sample_dir}/feed_archives.parquet").where("feed_kind = 'jour'")
     folder = tmp_path / "with space"
@@ -110,7 +147,8 @@ def test_extracted_files_read_the_same_through_sparks_xml_source(spark, sample_d
         f"{row.archive_id}.xml": row.member_bytes for row in manifest
     }
     from_files = feed_xml.scan_xml_files(spark, str(folder)).select(*STATION_RECORD.names)
-    assert_same_rows(from_files, rows_of(feed_xml.scan_archives(downloads).select(*STATION_RECORD.names)))
+    from_archives = feed_xml.scan_archives(downloads).where("marks_station").select(*STATION_RECORD.names)
+    assert_same_rows(from_files, rows_of(from_archives))
 
 
 PAGES = {

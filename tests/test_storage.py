@@ -72,6 +72,15 @@ def test_appending_completes_a_partial_append_and_touches_no_other_day(spark, tm
     assert [name.split("/")[2] for name, _ in files_under(tmp_path).items() - before.items()] == ["day=10"]
 
 
+def test_an_append_does_not_adopt_the_files_of_a_killed_one(spark, tmp_path):
+    rows = prices(spark, a="2024-01-09")
+    # This is where a finished task leaves its files until the whole job commits.
+    DailyTable(spark, tmp_path / "_temporary/0/task_202401090000_0001_m_000000").replace(rows)
+    table = DailyTable(spark, tmp_path)
+    table.append_missing(rows, UPDATE_KEY)
+    assert fuels(table.read()) == ["a"]
+
+
 def test_a_month_is_one_zstd_file(spark, tmp_path):
     MonthlyTable(spark, tmp_path).replace(prices(spark, a="2024-01-09", b="2024-01-10").repartition(2))
     (file,) = tmp_path.glob("year=2024/month=01/*.parquet")
