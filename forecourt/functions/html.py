@@ -22,7 +22,7 @@ PAGE_FIELDS = struct_of(name=TEXT, after_label=TEXT, ok=BOOLEAN)
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CODE_TAGS = frozenset(["script", "style"])
 
-_TEXT, _COMMENT = "#text", "#comment"
+_TEXT, _COMMENT, _STRAY_END = "#text", "#comment", "#end"
 
 
 def page_fields(html: Column) -> Column:
@@ -63,6 +63,8 @@ class _Outline(HTMLParser):
             self._times_open[tag] += 1
 
     def handle_endtag(self, tag):
+        if not self._times_open[tag]:
+            self.nodes.append(_Node(len(self._open), _STRAY_END, ""))
         closed = None
         while self._times_open[tag] and closed != tag:
             closed = self._open.pop()
@@ -98,9 +100,9 @@ def _after_label(nodes: list[_Node]) -> tuple[str | None, bool]:
     depth, end = next(labels, (0, len(nodes)))
     text = ""
     for node in nodes[end:]:
-        if node.depth < depth:
+        if node.depth < depth or (node.tag == _STRAY_END and text):
             break
-        if node.tag not in (_TEXT, _COMMENT):
+        if node.tag not in (_TEXT, _COMMENT, _STRAY_END):
             return text or None, bool(text)
         text += node.content
     return text or None, True

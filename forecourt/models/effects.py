@@ -20,6 +20,9 @@ from forecourt.session import materialize
 
 PENALTY = 1.0
 
+# Keeps the dense stations-by-days matrix of a task small, even for decades of history.
+SERIES_PER_PRODUCT = 1_000
+
 
 def station_and_day_levels(prices: DataFrame) -> DataFrame:
     """The fitted price_level (mean plus effect) of every station and every day, per fuel."""
@@ -72,15 +75,21 @@ def _day_effects(series: DataFrame, observations: DataFrame) -> DataFrame:
 def _day_overlaps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """A batch's share of the system: for two days, the summed weights of the stations that posted on both."""
     for fuel, series in (group for batch in batches for group in batch.groupby("fuel")):
-        days, places = np.unique(np.concatenate(series["day"].to_list()), return_inverse=True)
-        posted = np.zeros((len(series), len(days)))
-        posted[np.repeat(np.arange(len(series)), series["day"].map(len)), places] = 1
-        overlaps = np.triu(posted.T @ (posted * series[["weight"]].to_numpy()))
+        days = np.unique(np.concatenate(series["day"].to_list()))
+        chunks = (series.iloc[at : at + SERIES_PER_PRODUCT] for at in range(0, len(series), SERIES_PER_PRODUCT))
+        overlaps = np.triu(sum(_weighted_overlaps(chunk, days) for chunk in chunks))
         rows, columns = overlaps.nonzero()
         cells = {"row": days[rows], "column": days[columns], "overlap": overlaps[rows, columns]}
         yield pd.DataFrame({"fuel": fuel, **cells})
 
 
+def _weighted_overlaps(series: pd.DataFrame, days: np.ndarray) -> np.ndarray:
+    posted = np.zeros((len(series), len(days)))
+    owners = np.repeat(np.arange(len(series)), series["day"].map(len))
+    posted[owners, days.searchsorted(np.concatenate(series["day"].to_list()))] = 1
+    return posted.T @ (posted * series[["weight"]].to_numpy())
+
+
 def _solve_days(days: pd.DataFrame, overlaps: pd.DataFrame) -> pd.DataFrame:
     rows, columns = (pd.Index(days["day"]).get_indexer(overlaps[side]) for side in ("row", "column"))
     overlap = np.zeros((len(days), len(days)))

@@ -1,6 +1,6 @@
 """From raw station records to typed price rows.
 
-Archives and live polls give records of the same shape, and one set of rules judges their entries. The jobs
+Archives and live polls give records of the same shape, and one set of rules applies to their entries. The jobs
 differ only in what they do with a bad entry: fail, quarantine it or ignore it.
 """
 

@@ -8,6 +8,7 @@ from forecourt import schemas
 from forecourt.operators import entries
 from forecourt.operators.grouping import greatest_row
 from forecourt.schemas import BOOLEAN, DATE, INT, LONG, TEXT, UPDATE_KEY, struct_of
+from forecourt.session import run_together
 from forecourt.storage.dated import DailyTable, DatedTable, MonthlyTable
 
 _ENTRY_KEY = struct_of(record_id=LONG, entry_no=INT)
@@ -36,12 +37,15 @@ class RecordStore:
     def ingest(self, records: DataFrame) -> DataFrame:
         """Store the entries not stored yet, and return every entry's outcome, with the values of the kept ones."""
         outcome = F.col("outcome")
-        judged = entries.explode_prices(records).withColumn("outcome", entries.outcome())
+        classified = entries.explode_prices(records).withColumn("outcome", entries.outcome())
         is_kept, is_bad = outcome == entries.KEPT, outcome.isin(entries.BAD_TIME, entries.BAD_NUMBER)
-        self.prices.append_missing(judged.where(is_kept), _ENTRY_KEY.names)
-        self.quarantine.append_missing(judged.where(is_bad), _ENTRY_KEY.names)
+        run_together(
+            records.sparkSession,
+            lambda: self.prices.append_missing(classified.where(is_kept), _ENTRY_KEY.names),
+            lambda: self.quarantine.append_missing(classified.where(is_bad), _ENTRY_KEY.names),
+        )
         values = (F.when(is_kept, F.col(column)).alias(column) for column in schemas.FEED_COLUMNS)
-        return judged.select(*_ENTRY_KEY.names, outcome, *values)
+        return classified.select(*_ENTRY_KEY.names, outcome, *values)
 
 
 def merge_updates(table: DatedTable, records: DataFrame) -> None:

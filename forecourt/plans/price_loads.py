@@ -16,7 +16,7 @@ from forecourt.storage.lake import Lake
 
 
 def archive_prices(archives: DataFrame) -> DataFrame:
-    """The price rows of all usable archives, repeats kept, each judged against its own archive's feed_date."""
+    """The price rows of all usable archives, repeats kept, less those dated before their own archive's feed."""
     return strict_prices(scan_archives(archives))
 
 

@@ -53,8 +53,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` cached for the actions inside the block."""
-    rows.persist()
+    """Keep `rows` cached for the actions inside the block, in no more partitions than their size calls for."""
+    with setting(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -31,4 +31,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     folder, entry = Folder(spark, data_dir), f"{name}.parquet"
     # A file stream takes a folder or a pattern, but not the plain path of one file.
     path = folder / (f"{{{entry}}}" if folder.has_file(entry) else entry)
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    # By default Spark would ignore a file that lands with a week-old modification time.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(TABLE_SCHEMAS[name]).parquet(path)

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from forecourt.functions.calendar import month_start, partition_labels
 from forecourt.schemas import INT, PRICES
-from forecourt.session import cached
+from forecourt.session import cached, setting
 from forecourt.storage.files import Folder
 from forecourt.storage.parquet import BYTES_PER_FILE, empty_table, isolated_writer, partitioned_writing
 
@@ -24,9 +24,7 @@ class DatedTable:
     compression: str
     bytes_per_file: int
 
-    def __init__(
-        self, spark: SparkSession, root: str, schema: T.StructType = PRICES, dated_by: str = "p_maj_date"
-    ):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType = PRICES, dated_by: str = "p_maj_date"):
         self.spark = spark
         self.folder = Folder(spark, root)
         self.schema = schema
@@ -46,9 +44,9 @@ class DatedTable:
         return self._scan([path for month, path in self._month_folders() if months is None or month in months])
 
     def read_since(self, first_day: date) -> DataFrame:
+        """The rows dated `first_day` or later."""
         paths = [path for month, path in self._month_folders() if month >= first_day.replace(day=1)]
-        rows = self._scan(paths, self._partition_date() >= self._period_of(first_day))
-        return rows.where(F.to_date(self.dated_by) >= first_day)
+        return self._scan(paths, (self._partition_date() >= self._period_of(first_day)) & self._is_from(first_day))
 
     def replace(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Replace the partitions that `rows` has and leave the others. If the job fails, nothing changes.
@@ -63,13 +61,13 @@ class DatedTable:
         The key must be unique in `rows` and determine the partition; only those partitions are read.
         """
         with cached(rows.select(*self.schema.names)) as offered:
-            days = offered.select(F.to_date(self.dated_by)).distinct().collect()
-            periods = {self._period_of(day) for (day,) in days}
-            if not periods:
+            days = [day for (day,) in offered.select(F.to_date(self.dated_by)).distinct().collect()]
+            if not days:
                 return
-            months = {period.replace(day=1) for period in periods}
+            months = {day.replace(day=1) for day in days}
             paths = [path for month, path in self._month_folders() if month in months]
-            stored = self._scan(paths, self._partition_date().isin(periods)).select(*key).distinct()
+            may_clash = self._partition_date().isin({*map(self._period_of, days)}) & self._is_from(min(days))
+            stored = self._scan(paths, may_clash).select(*key).distinct()
             self._write(self._rebalanced(offered.join(stored, list(key), "left_anti")), "append")
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
@@ -84,17 +82,21 @@ class DatedTable:
         with partitioned_writing(rows.sparkSession, self.bytes_per_file):
             writer.mode(mode).partitionBy(*self.levels).parquet(self.folder.path)
 
-    def _scan(self, paths: list[str], partition_filter: Column | None = None) -> DataFrame:
+    def _scan(self, paths: list[str], condition: Column | None = None) -> DataFrame:
         if not paths:
             return empty_table(self.spark, self.schema)
         schema = T.StructType([*self.schema, *(T.StructField(level, INT) for level in self.levels)])
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
         rows = reader.parquet(*(self.folder / path for path in paths), pathGlobFilter="*.parquet")
-        return (rows if partition_filter is None else rows.where(partition_filter)).drop(*self.levels)
+        return (rows if condition is None else rows.where(condition)).drop(*self.levels)
 
     def _partition_date(self) -> Column:
         return F.make_date("year", "month", "day" if "day" in self.levels else F.lit(1))
 
+    def _is_from(self, day: date) -> Column:
+        """Compares the bare column, so that Parquet can skip the files of a month's earlier days."""
+        return F.col(self.dated_by) >= F.lit(day).cast(self.schema[self.dated_by].dataType)
+
     def _period_of(self, day: date) -> date:
         return day if "day" in self.levels else day.replace(day=1)
 
@@ -141,4 +143,6 @@ class MonthlyTable(DatedTable):
             if month in months
         ]
         if merged:
-            self.replace(reduce(DataFrame.union, merged), rebalance=False)
+            # Spark would otherwise run all the months that need one task each in the same task.
+            with setting(self.spark, "spark.sql.unionOutputPartitioning", "false"):
+                self.replace(reduce(DataFrame.union, merged), rebalance=False)

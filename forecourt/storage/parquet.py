@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from forecourt.session import setting
 
-BYTES_PER_FILE = 128 * 1024 * 1024
+BYTES_PER_FILE = 64 * 1024 * 1024
 
 
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:

@@ -29,9 +29,7 @@ class VersionedTable:
     part is named by its ISO date.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, schema: T.StructType | None = None, part: Column | None = None
-    ):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None, part: Column | None = None):
         self.spark = spark
         self.folder = Folder(spark, root)
         self.schema = schema

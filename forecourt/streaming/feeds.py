@@ -12,6 +12,7 @@ from forecourt.operators.grouping import greatest_row
 from forecourt.operators.prices import NEWEST_PRICE
 from forecourt.plans.stations import without_infos
 from forecourt.schemas import LONG, PRICES, SERIES_KEY, TIME, UPDATES, struct_of
+from forecourt.session import cached
 from forecourt.sources.feed_xml import scan_archives
 from forecourt.sources.feeds import DAILY, LIVE
 from forecourt.storage.dated import MonthlyTable
@@ -35,11 +36,16 @@ class ArchiveLoader(StreamJob):
 
 
 class UpdateLog(StreamJob):
-    """Turns polls, which repeat each standing price, into a log that holds every distinct update once."""
+    """Turns polls into a log that holds every distinct update once.
+
+    Most of a poll repeats standing prices of any age. A small table of those filters them out first, so only the
+    recent end of the log has to be searched for the rest.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self._log = MonthlyTable(spark, f"{self.root}/updates", UPDATES, dated_by="p_maj")
+        self._standing = VersionedTable(spark, f"{self.root}/standing", UPDATES)
 
     def read(self) -> DataFrame:
         return self._log.read()
@@ -48,7 +54,11 @@ class UpdateLog(StreamJob):
         return valid_updates(stream).select(*UPDATES.names).writeStream.foreachBatch(self._append)
 
     def _append(self, updates: DataFrame, batch_id: int) -> None:
-        self._log.append_missing(updates.distinct(), UPDATES.names)
+        """The log is written first, so that after any stop a standing price is always a logged one."""
+        standing = self._standing.read()
+        with cached(updates.distinct()) as polled:
+            self._log.append_missing(polled.join(standing, UPDATES.names, "left_anti"), UPDATES.names)
+            self._standing.replace(greatest_row(polled.unionByName(standing), SERIES_KEY, NEWEST_PRICE))
 
 
 class CurrentPrices(StreamJob):

@@ -38,8 +38,8 @@ ADDRESSES = ["1 rue Été", "1 RUE\u00a0 ÉTÉ\n", "1 rue Ete", " ", "", None]
 BRANDS = ["Acmé", "Acme\u0301", "ACME", "Ac-mé", "Bolt 24", "Bolt 24", "Indépendant", "", "!!"]
 
 
-def tables() -> dict[str, list[dict]]:
-    rng = random.Random(7)
+def tables(seed: int) -> dict[str, list[dict]]:
+    rng = random.Random(seed)
     prices = _prices(rng)
     return {
         "daily_prices": prices,

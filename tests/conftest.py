@@ -9,13 +9,16 @@ from tests import awkward_data
 from tests.builders import write_tables
 
 
+def pytest_addoption(parser):
+    parser.addoption("--seed", type=int, default=7, help="make other awkward tables")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A zone with daylight saving time shows up any expression that depends on the session's zone."""
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/Paris",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -33,8 +36,8 @@ def sample_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_data.tables())
+def awkward_dir(tmp_path_factory, pytestconfig) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_data.tables(pytestconfig.getoption("seed", 7)))
 
 
 @pytest.fixture(scope="session")

@@ -162,6 +162,7 @@ PAGES = {
     "<p><strong>La <i>Marque</i></strong><!-- c -->A<!-- c -->B<br>C</p>": ("N/A", "AB"),
     "<strong>marque</strong> no <strong>Marque</strong> yes <strong>Marque</strong> no": ("N/A", "yes"),
     "<![odd]><![if IE]></span><strong>Marque</strong> last": ("N/A", "last"),
+    "<p class=fr-h2>A </b> B</p><strong>Marque</strong></i> C </i> D": ("AB", "C"),
     "<p><strong>Marque</strong> <span>Acme</span></p>": ("N/A", ""),
     "<p><strong>Marque</strong><span>Acme</span></p>": (None, None),
     "<p><strong>Marque</strong><br>Acme</p>": (None, None),

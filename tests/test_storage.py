@@ -87,6 +87,19 @@ def test_a_month_is_one_zstd_file(spark, tmp_path):
     assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
 
 
+def test_months_are_copied_side_by_side_in_one_stage(spark, lake):
+    lake.daily_prices.replace(prices(spark, a="2024-01-09", b="2024-01-10", c="2024-02-01", d="2024-03-01"))
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "copy")
+    lake.monthly_prices.copy_months(lake.daily_prices, lake.daily_prices.months())
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+    assert fuels(lake.monthly_prices.read()) == ["a", "b", "c", "d"]
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("copy") for stage in tracker.getJobInfo(job).stageIds]
+    assert [tracker.getStageInfo(stage).numTasks for stage in stages] == [3]
+
+
 def test_a_huge_day_is_written_by_many_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(DailyTable, "bytes_per_file", 100 * 1024)
     rows = spark.range(200_000, numPartitions=8).withColumn("day_of", F.lit(JANUARY))
