@@ -107,7 +107,7 @@ def _month(text: str) -> date:
 def _parser() -> argparse.ArgumentParser:
     lake, inputs, today = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     lake.add_argument("--lake", required=True, help="the lake's root folder")
-    inputs.add_argument("--inputs", required=True, help="the folder of input tables")
+    inputs.add_argument("--inputs", required=True, help="the folder of input tables, or for reports a lake's root")
     today.add_argument("--today", type=date.fromisoformat, default=date.today(), metavar="YYYY-MM-DD")
 
     parser = argparse.ArgumentParser(prog="forecourt", description="A data lake for retail fuel prices.")

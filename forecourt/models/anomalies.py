@@ -1,7 +1,7 @@
 """Ranking station-days by how far they depart from the station's own habits.
 
 Each day gets four signals. A station's normal is the median of each signal and its usual deviation from that;
-medians keep the odd days themselves from shifting it. A station with little history borrows most of its usual
+quantiles keep the odd days themselves from shifting either. A station with little history borrows most of its usual
 deviation from its brand.
 """
 
@@ -28,8 +28,8 @@ SIGNAL_FLOORS = {
 # The brand's usual deviation counts as this many days of a station's own evidence.
 BRAND_PRIOR_DAYS = 10
 
-# Turns a median absolute deviation into the standard deviation of a normal distribution.
-_MAD_TO_SIGMA = 1.4826
+# Nine days in ten stay within this many standard deviations of a normal distribution's centre.
+_NINE_IN_TEN = 1.645
 
 
 def anomaly_scores(prices: DataFrame, infos: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -89,9 +89,8 @@ def daily_signals(prices: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def _usual_deviations(deviations: DataFrame, infos: DataFrame) -> DataFrame:
-    own = deviations.groupBy("s_id").agg(
-        F.count("*").alias("n_days"), *((_MAD_TO_SIGMA * F.median(signal)).alias(signal) for signal in SIGNAL_FLOORS)
-    )
+    spreads = ((F.percentile(signal, 0.9) / _NINE_IN_TEN).alias(signal) for signal in SIGNAL_FLOORS)
+    own = deviations.groupBy("s_id").agg(F.count("*").alias("n_days"), *spreads)
     stations = materialize(attach_station_infos(own, infos).withColumn("brand", F.coalesce("marque", F.lit(""))))
     brands = stations.groupBy("brand").agg(
         *(F.percentile_approx(signal, 0.5).alias(f"brand_{signal}") for signal in SIGNAL_FLOORS)

@@ -23,6 +23,16 @@ def stack_quotes(wide: DataFrame, suffixes: Mapping[str, str] = TICKER_SUFFIXES)
     return wide.select("quote_date", F.inline(F.array(*per_ticker))).dropna("all", subset=[*QUOTE_FIELDS.values()])
 
 
+def unstack_quotes(quotes: DataFrame, suffixes: Mapping[str, str] = TICKER_SUFFIXES) -> DataFrame:
+    """Stored quotes back in the shape of the download."""
+    fields = (
+        F.max(F.when(F.col("ticker") == ticker, F.col(column))).alias(f"{prefix}_{suffix}")
+        for ticker, suffix in suffixes.items()
+        for prefix, column in QUOTE_FIELDS.items()
+    )
+    return quotes.groupBy("quote_date").agg(*fields)
+
+
 def crude_quotes(wide: DataFrame) -> DataFrame:
     return stack_quotes(wide, {CRUDE_TICKER: TICKER_SUFFIXES[CRUDE_TICKER]})
 

@@ -1,9 +1,14 @@
-"""The input tables of a data folder, where each is a Parquet file or folder called `NAME.parquet`."""
+"""The input tables of a data folder, where each is a Parquet file or folder called `NAME.parquet`.
+
+A lake's root also serves as a data folder, for the tables that a lake keeps.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt import schemas
+from forecourt.sources.quotes import unstack_quotes
 from forecourt.storage.files import Folder
+from forecourt.storage.lake import Lake
 
 TABLE_SCHEMAS = {
     "daily_prices": schemas.PRICES,
@@ -17,9 +22,19 @@ TABLE_SCHEMAS = {
     "lake_files": schemas.LAKE_FILES,
 }
 
+_IN_A_LAKE = {
+    "daily_prices": lambda lake: lake.daily_prices.read(),
+    "station_infos": lambda lake: lake.station_infos.read(),
+    "communes": lambda lake: lake.communes.read(),
+    "market_quotes": lambda lake: unstack_quotes(lake.quotes.read()),
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    folder, entry = Folder(spark, data_dir), f"{name}.parquet"
+    if name in _IN_A_LAKE and not folder.has(entry) and folder.has("daily_prices"):
+        return _IN_A_LAKE[name](Lake(spark, data_dir))
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(folder / entry)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 from forecourt.schemas import COMMUNE_NUMBERS, COMMUNES
-from tests.comparing import connect
+from tests.comparing import connect, sql_of
 
 _TEXT_COLUMNS = ["pdv_id", "latitude", "longitude", "cp", "pop", "adresse", "ville"]
 _ENTRY = pa.struct([(name, pa.string()) for name in ("nom", "id", "maj", "valeur")])
@@ -55,6 +55,72 @@ FROM station_pages JOIN page_details USING (fetch_id)
 QUALIFY row_number() OVER (PARTITION BY s_id ORDER BY fetched_at DESC, fetch_id DESC) = 1 AND marque IS NOT NULL;
 """
 
+# Statements over the views that `connect_with_contents` adds, by the name of the query that they state.
+EXPECTED = {
+    "backfill_price_history": "FROM backfilled",
+    "refresh_daily_prices": "FROM refreshed",
+    "stream_feed_archives": "SELECT * EXCLUDE (feed_kind, feed_date) FROM xml_prices WHERE feed_kind <> 'annee'",
+    "scan_feed_stations": "SELECT * EXCLUDE prix, len(prix) AS n_entries FROM xml_stations",
+    "plan_download_retries": """
+        SELECT url, feed_kind, feed_date, count(*) OVER attempts AS n_attempts, fetched_at AS last_fetched_at,
+               http_status AS last_http_status, outcome AS last_outcome
+        FROM feed_archives JOIN outcomes USING (archive_id)
+        WINDOW attempts AS (PARTITION BY url, feed_kind, feed_date)
+        QUALIFY NOT bool_or(outcome = 'ok') OVER attempts
+            AND row_number() OVER (attempts ORDER BY fetched_at DESC, archive_id DESC) = 1
+    """,
+    "update_daily_averages": """
+        SELECT p_maj_date, p_carburant, count(*) AS n_updates, avg(p_prix) AS prix,
+               p_maj_date IN (SELECT p_maj_date FROM reloaded) AS replaced
+        FROM refreshed GROUP BY p_maj_date, p_carburant
+    """,
+    "feed_quality_report": """
+        WITH things AS (
+            SELECT archive_id, 'attempt' AS kind FROM feed_archives
+            UNION ALL SELECT archive_id, 'usable' FROM outcomes WHERE outcome = 'ok'
+            UNION ALL SELECT archive_id, 'station' FROM xml_stations
+            UNION ALL SELECT archive_id, if(complete, if(p_maj < feed_date, 'stale', 'kept'), 'incomplete')
+                      FROM xml_entries
+        )
+        SELECT feed_kind, feed_date, count_if(kind = 'attempt') AS n_attempts,
+               count_if(kind = 'usable') AS n_usable, count_if(kind = 'station') AS n_stations,
+               count_if(kind IN ('incomplete', 'stale', 'kept')) AS n_entries,
+               count_if(kind = 'incomplete') AS n_incomplete, count_if(kind = 'stale') AS n_stale,
+               count_if(kind = 'kept') AS n_kept
+        FROM things JOIN feed_archives USING (archive_id) GROUP BY ALL
+    """,
+    "reconcile_yearly_archives": """
+        WITH archived AS (
+            SELECT s_id, p_carburant, p_maj, max(p_prix) AS a FROM xml_prices WHERE feed_kind = 'annee' GROUP BY ALL
+        ), in_lake AS (SELECT s_id, p_carburant, p_maj, max(p_prix) AS b FROM daily_prices GROUP BY ALL)
+        SELECT s_id, date_trunc('month', p_maj)::DATE AS month_start, count(a + b) AS n_both,
+               count_if(b IS NULL) AS n_archive_only, count_if(a IS NULL) AS n_lake_only,
+               count(*) FILTER (a <> b) AS n_price_conflicts
+        FROM archived FULL JOIN in_lake USING (s_id, p_carburant, p_maj)
+        WHERE p_maj::DATE >= (SELECT min(p_maj_date) FROM daily_prices)
+          AND p_maj::DATE <= (SELECT max(p_maj_date) FROM daily_prices)
+          AND [s_id, year(p_maj)] IN (SELECT [s_id, year(p_maj)] FROM archived)
+        GROUP BY ALL
+    """,
+    "extract_station_details": """
+        SELECT fetch_id, s_id, nom_station, marque, marque IS NOT NULL AS ok
+        FROM station_pages JOIN page_details USING (fetch_id)
+    """,
+    "update_station_infos": f"""
+        FROM station_infos UNION ALL
+        FROM scraped WHERE id_pdv IN (SELECT s_id FROM ({sql_of("plan_station_page_requests")}))
+    """,
+    "upsert_station_infos": """
+        WITH changed AS (
+            SELECT s.*, if(i.id_pdv IS NULL, 'inserted', 'updated') AS change_kind
+            FROM scraped AS s LEFT JOIN station_infos AS i ON i.id_pdv = s.id_pdv
+            WHERE i.id_pdv IS NULL
+               OR s.date_scraping > i.date_scraping AND (s.nom_station, s.marque) <> (i.nom_station, i.marque)
+        )
+        FROM changed UNION ALL SELECT *, 'unchanged' FROM station_infos ANTI JOIN changed USING (id_pdv)
+    """,
+}
+
 
 def first_member(status: int | None, payload: bytes | None) -> tuple[str, str | None, bytes | None]:
     if status is None or status >= 400:

@@ -12,6 +12,7 @@ from forecourt.plans.derived_tables import DailyMeans
 from forecourt.plans.inputs import StoredDownloads
 from forecourt.plans.price_loads import backfill_prices, refresh_prices
 from forecourt.plans.update import update_lake
+from forecourt.sources.quotes import stack_quotes
 from forecourt.sources.tables import read_tables
 from forecourt.storage.dated import DailyTable, MonthlyTable
 from forecourt.storage.lake import Lake
@@ -262,6 +263,14 @@ def test_the_page_reads_the_same_from_the_extracts_as_from_the_history(spark, la
         assert_matches_sql(tables[table], connect(awkward_dir), sql_of(query))
 
 
+def test_reports_run_on_a_lakes_root(spark, lake, awkward_dir):
+    names = ("daily_prices", "station_infos", "communes")
+    *stored_tables, wide_quotes = read_tables(spark, awkward_dir, *names, "market_quotes")
+    lake.import_tables(**dict(zip(names, stored_tables)), quotes=stack_quotes(wide_quotes))
+    for name in ("station_price_matrix", "regional_price_rollup", "crude_and_pump_prices", "stack_market_quotes"):
+        assert_matches_sql(cli.ready_made_queries()[name](spark, lake.root), connect(awkward_dir), sql_of(name))
+
+
 def test_the_command_line_builds_and_refreshes_a_lake_from_urls(spark, lake, awkward_dir, tmp_path, capsys):
     site = tmp_path / "site"
     published = {

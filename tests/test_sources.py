@@ -7,6 +7,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.cli import ready_made_queries
 from forecourt.plans.price_loads import archive_prices
 from forecourt.schemas import STATION_RECORD
 from forecourt.session import setting
@@ -14,10 +15,9 @@ from forecourt.sources import archives, feed_xml, feeds
 from forecourt.sources.csv_files import parse_csv_texts, scan_csv_typed
 from forecourt.sources.downloads import Downloader
 from forecourt.sources.pages import station_details
-from tests.brute_force import connect_with_contents
+from tests.brute_force import EXPECTED, connect_with_contents
 from tests.builders import archive, entry, feed, feed_archive, frame, page, pdv, write_tables, zipped
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
-from tests.test_against_brute_force import EXPECTED, QUERIES
 
 NOON = "2024-02-01T12:00:00"
 
@@ -135,7 +135,7 @@ def test_shares_agree_wherever_the_blocks_end(spark, tmp_path, monkeypatch, bloc
     data_dir = write_tables(tmp_path, feed_archives=downloads)
 
     for name in ("backfill_price_history", "scan_feed_stations", "feed_quality_report"):
-        assert_matches_sql(QUERIES[name](spark, data_dir), connect_with_contents(data_dir), EXPECTED[name])
+        assert_matches_sql(ready_made_queries()[name](spark, data_dir), connect_with_contents(data_dir), EXPECTED[name])
 
 
 def test_extracted_files_read_the_same_through_sparks_xml_source(spark, sample_dir, tmp_path):
