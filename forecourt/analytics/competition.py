@@ -23,7 +23,7 @@ def rival_prices(prices: DataFrame, today: date, km: float = 2) -> DataFrame:
     stations = materialize(current_prices(prices, today).join(station_points(prices), "s_id").drop("p_maj"))
     offers = materialize(stations.groupBy(*_OFFER).agg(F.count("*").alias("n")))
     around = neighbourhoods(offers, km, ["p_carburant"])
-    tallies = _tally_pairs(around.pairs)
+    tallies = _tally_pairs(around.pairs())
     if around.blocks is not None:
         tallies = tallies.unionByName(_tally_blocks(around))
     totals = tallies.groupBy(*_OFFER).agg(

@@ -21,7 +21,7 @@ from forecourt.operators.proximity import GRID, TIE_KM, as_other, in_grid, neare
 from forecourt.session import materialize, spread
 
 # Two cells are compared point by point only if that takes at most this many comparisons.
-DIRECT_COMPARISONS = 1024
+DIRECT_COMPARISONS = 65_536
 
 _LOW = tuple(f"low_{axis}" for axis in AXES)
 _HIGH = tuple(f"high_{axis}" for axis in AXES)
@@ -31,20 +31,40 @@ _HIGH = tuple(f"high_{axis}" for axis in AXES)
 class Neighbourhoods:
     """Every ordered pair of points within reach, a point and itself included, stated exactly once.
 
-    `pairs` lists some of them, as a point's columns and its neighbour's with the prefix `other_`. The rest are
-    in `blocks` (cell, other_cell): all `members` of the one cell are neighbours of all members of the other.
-    Both are None if nothing was crowded.
+    `members` are the points with their `cell`, once for each level that they reached. `small` and `blocks` pair a
+    cell with an other_cell. In a block all the points are neighbours; `blocks` is None if nothing was crowded.
     """
 
-    pairs: DataFrame
+    reach: float
+    members: DataFrame
+    small: DataFrame
     blocks: DataFrame | None
-    members: DataFrame | None
+
+    def pairs(self, *bounds: Column) -> DataFrame:
+        """The neighbours outside blocks: a point's columns, and its neighbour's with the prefix `other_`.
+
+        Each cell receives the points around it, so pairs exist only inside the last join and are never shuffled.
+        `bounds` are expressions over the members that shorten their reach.
+        """
+        around = self.small.select("cell", "other_cell").join(as_other(self.members), "other_cell")
+        asking = self.members.join(self.small.select("cell").distinct(), "cell", "left_semi")
+        return (
+            spread(asking, "cell")
+            .withColumn("reach", reduce(F.least, bounds, F.lit(self.reach)))
+            .join(spread(around, "cell"), "cell")
+            .where(chord_to_other() <= F.col("reach"))
+            .drop("cell", "other_cell", "reach")
+        )
 
 
 def neighbourhoods(points: DataFrame, km: float, keys: Sequence[str] = ()) -> Neighbourhoods:
     """Find the points with equal `keys` that are at most `km` apart. `points` is read several times."""
     reach = chord_of(km)
-    return _search(points, reach, keys, lambda cell_pairs: cell_pairs.where(F.col("farthest") > reach))
+
+    def partly_beyond_reach(cell_pairs: DataFrame) -> DataFrame:
+        return cell_pairs.where(F.col("farthest") > reach)
+
+    return _search(points, reach, keys, partly_beyond_reach)
 
 
 def nearest_neighbours(points: DataFrame, km: float, point_id: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -58,10 +78,14 @@ def nearest_neighbours(points: DataFrame, km: float, point_id: str, keys: Sequen
         assured = F.min(F.when(has_another, F.col("farthest"))).over(Window.partitionBy("cell"))
         return cell_pairs.withColumn("assured", assured).where(F.col("closest") <= F.col("assured") + TIE_KM)
 
+    # Any other point of the same cell limits how far away the nearest can be.
+    by_latitude = Window.partitionBy("cell").orderBy("z")
+    bounds = (length([F.col(axis) - step(axis).over(by_latitude) for axis in AXES]) for step in (F.lag, F.lead))
     other_id = f"other_{point_id}"
     return (
         _search(points, chord_of(km), keys, may_hold_nearest)
-        .pairs.where(F.col(point_id) != F.col(other_id))
+        .pairs(*(bound + TIE_KM for bound in bounds))
+        .where(F.col(point_id) != F.col(other_id))
         .groupBy(point_id, *keys)
         .agg(F.min(nearest_first(chord_to_other(), other_id))[other_id].alias("neighbour_id"))
     )
@@ -86,7 +110,7 @@ def linked_patches(points: DataFrame, km: float) -> DataFrame:
         return cell_pairs.join(linked, ends, "left_anti")
 
     found = _search(points.withColumn("patch", patch(km)), reach, (), still_unlinked, labels=["patch"])
-    edges = found.pairs.select(*ends)
+    edges = found.pairs().select(*ends)
     if found.blocks is not None:
         edges = edges.union(found.blocks.select(*ends))
     return edges.toDF("node", "other")
@@ -109,7 +133,7 @@ def _search(
     members = points.withColumn("cell", _cell(side, keys))
     cell_pairs = _within_reach(_adjacent_cells(_boxes(members, [*keys, *labels]), reach, keys), reach)
     if cell_pairs.where(is_crowded).isEmpty():
-        return Neighbourhoods(_compare_points(members, cell_pairs, reach), None, None)
+        return Neighbourhoods(reach, members, cell_pairs, None)
 
     levels, small, blocks = [], [], []
     while True:
@@ -131,8 +155,7 @@ def _search(
         )
         cell_pairs = _within_reach(_child_cells(crowded, _boxes(children, ["parent", *labels])), reach)
         members = children.drop("parent")
-    members, small, blocks = (reduce(DataFrame.unionByName, parts) for parts in (levels, small, blocks))
-    return Neighbourhoods(_compare_points(members, small, reach), blocks, members)
+    return Neighbourhoods(reach, *(reduce(DataFrame.unionByName, parts) for parts in (levels, small, blocks)))
 
 
 def _first_side(reach: float) -> float:
@@ -178,11 +201,3 @@ def _within_reach(cell_pairs: DataFrame, reach: float) -> DataFrame:
     corners = [prefix + corner for prefix in ("", "other_") for corner in (*_LOW, *_HIGH)]
     distances = {"closest": length(gaps), "farthest": length(spans), "width": F.greatest(*edges)}
     return materialize(cell_pairs.withColumns(distances).drop(*corners).where(F.col("closest") <= reach))
-
-
-def _compare_points(members: DataFrame, cell_pairs: DataFrame, reach: float) -> DataFrame:
-    """Each cell receives the points around it. Pairs exist only inside the last join and are never shuffled."""
-    around = cell_pairs.select("cell", "other_cell").join(as_other(members), "other_cell")
-    asking = members.join(cell_pairs.select("cell").distinct(), "cell", "left_semi")
-    pairs = spread(asking, "cell").join(spread(around, "cell"), "cell")
-    return pairs.where(chord_to_other() <= reach).drop("cell", "other_cell")

@@ -21,7 +21,7 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        # Recording the Python call site of every column expression doubles the time it takes to build a plan.
+        # Recording the Python call site of every column expression slows down the building of plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return SparkSession.builder.config(map=recommended | (settings or {})).getOrCreate()

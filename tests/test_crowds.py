@@ -82,7 +82,7 @@ def test_a_crowd_is_not_expanded_into_its_pairs(spark):
     )
     found = neighbours.neighbourhoods(grid.select(*point_in_space("north", "east")), km=2)
     in_blocks = found.blocks.select(F.sum(F.col("size") * F.col("other_size"))).first()[0]
-    listed = found.pairs.count()
+    listed = found.pairs().count()
     assert listed + in_blocks == side**4
     assert listed < side**2
 
