@@ -4,6 +4,8 @@ In each pass every task merges the nodes that its own share of the edges connect
 between the merged nodes. Leaders are chosen in a pseudo-random order that changes with the pass, so the graph
 shrinks by a constant factor even if it is one long chain (Bögeholz, Brand and Todor, "In-database connected
 component analysis", 2020). As it shrinks, Spark packs it into fewer tasks and it shrinks faster still.
+
+Both sides of every join are shuffled afresh, which is what adaptive execution needs to split the rows of a hub.
 """
 
 from collections.abc import Iterator
@@ -14,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.lookup import Lookup, attach
+from forecourt.operators.lookup import attach
 from forecourt.session import materialize
 
 # A task holds about this many edges in memory at a time, however many it receives.
@@ -26,18 +28,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes without an edge to another node are left out. The label is one of the component's nodes.
     """
-    passes: list[Lookup] = []
+    passes: list[DataFrame] = []
     remaining = _distinct_edges(edges)
     while not remaining.isEmpty():
-        leaders = Lookup(_choose_leaders(remaining, seed=len(passes)), ["node"])
+        leaders = materialize(_choose_leaders(remaining, seed=len(passes)))
         passes.append(leaders)
         remaining = _distinct_edges(_rename_and_flip(_rename_and_flip(remaining, leaders), leaders))
 
     if not passes:
         return remaining.toDF("node", "component")
-    labels = passes.pop().table.toDF("node", "component")
+    labels = passes.pop().toDF("node", "component")
     for leaders in reversed(passes):
-        labelled = attach(leaders.table, labels.toDF("leader", "component"), ["leader"], "left")
+        labelled = leaders.join(labels.toDF("leader", "component"), "leader", "left")
         labels = labelled.select("node", F.coalesce("component", "leader").alias("component"))
     return labels
 
@@ -56,8 +58,8 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return materialize(edges.where(F.col("node") != F.col("other")).select(*ends).distinct())
 
 
-def _rename_and_flip(edges: DataFrame, leaders: Lookup) -> DataFrame:
-    return leaders.attach_to(edges).select(F.col("other").alias("node"), F.col("leader").alias("other"))
+def _rename_and_flip(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    return edges.join(leaders, "node").select(F.col("other").alias("node"), F.col("leader").alias("other"))
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
