@@ -29,6 +29,14 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def unpack_row(rows: DataFrame, **columns: Column) -> DataFrame:
+    """The columns of `whole_row` again, with the named ones replaced or added."""
+    row = F.col("row")
+    for name, column in columns.items():
+        row = row.withField(name, column)
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint `rows` in the shared folder, and free the shuffle files behind them at once."""
     with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):

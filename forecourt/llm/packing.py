@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import binary_array, offsets_of, ranges
 from forecourt.llm.bpe import encodable, encode_batches
-from forecourt.llm.frames import settle, whole_row, with_totals_before
+from forecourt.llm.frames import settle, unpack_row, whole_row, with_totals_before
 from forecourt.llm.vocabulary import Vocabulary
 
 SEQUENCE_TOKENS = 2048
@@ -76,8 +76,7 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS) -> DataFra
 
     nth = F.col("rank") - F.col("first_rank")
     placed = ranked.join(placements, "length").where((nth >= 0) & (nth < F.col("n_pieces")))
-    row = F.col("row").withField("sequence_id", F.col("first_sequence") + nth).withField("offset", F.col("offset"))
-    return placed.select(row.alias("row")).select("row.*")
+    return unpack_row(placed, sequence_id=F.col("first_sequence") + nth, offset=F.col("offset"))
 
 
 def plan_packs(histogram: Mapping[int, int], max_tokens: int) -> list[Placement]:

@@ -3,13 +3,16 @@
 Texts and token ids are reported as digests, so that results can be compared without being stored twice.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm import bpe, packing, quality, sharding, urls
+from forecourt.llm import bpe, disclosure, embeddings, near_duplicates, packing, quality, repeats, sharding, urls
 from forecourt.llm.frames import read_corpus_table, settle, text_or_empty
+from forecourt.llm.identifiers import DETECTORS
 from forecourt.llm.vocabulary import Vocabulary, tokenizer_file
 
+VECTOR_COSINE = 0.95
+TEXT_SIMILARITY = 0.85
 URL_RULES = (
     urls.Rule("block", "net", "/"),
     urls.Rule("allow", "example.net", "/en/"),
@@ -21,6 +24,45 @@ SHARD_DIMENSIONS = ("lang", "source", "size")
 END_OF_DOCUMENT_ID = 1
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's identifiers counted by kind, and where they and the terms that reveal them lie."""
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)))
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    identifiers = F.filter("spans", lambda span: span.kind != disclosure.TERM_KIND)
+    return disclosure.mark_personal_data(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        *(count_of(detector.kind) for detector in DETECTORS),
+        F.sha2(listed(identifiers), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def similar_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of near duplicates, its group, and whether it is the one to keep."""
+    return embeddings.group_similar_vectors(read_corpus_table(spark, data_dir, "embeddings"), VECTOR_COSINE)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one to keep."""
+    return near_duplicates.group_near_duplicates(read_corpus_table(spark, data_dir, "documents"), TEXT_SIMILARITY)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document also occurs elsewhere, with a digest of what remains."""
+    return repeats.mark_repeats(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),
+        repeats.covered_bytes(F.col("repeats")).alias("n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2(repeats.remaining_bytes(text_or_empty(), F.col("repeats")), 256).alias("kept_sha256"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word, symbol and repetition counts, and whether the thresholds of its group keep it."""
     return quality.judge_documents(read_corpus_table(spark, data_dir, "documents"))

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.frames import settle, text_or_empty, whole_row, with_totals_before
+from forecourt.llm.frames import settle, text_or_empty, unpack_row, whole_row, with_totals_before
 
 # What a stored document takes besides its text.
 ROW_OVERHEAD_BYTES = 8
@@ -48,13 +48,12 @@ def assign_shards(
     twice_middle = (2 * F.col("weight_before") + F.col("weight")).cast("decimal(20)")
     cut = settle(ordered.withColumn("shard", F.call_function("div", twice_middle * n_shards, F.lit(2 * total))))
     first_ranks = cut.groupBy("shard").agg(F.min("rank").alias("first_rank"))
-    row = (
-        F.col("row")
-        .withField("curve_index", F.col("curve_index"))
-        .withField("shard", F.col("shard").cast("int"))
-        .withField("slot", F.col("rank") - F.col("first_rank"))
+    return unpack_row(
+        cut.join(F.broadcast(first_ranks), "shard"),
+        curve_index=F.col("curve_index"),
+        shard=F.col("shard").cast("int"),
+        slot=F.col("rank") - F.col("first_rank"),
     )
-    return cut.join(F.broadcast(first_ranks), "shard").select(row.alias("row")).select("row.*")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
