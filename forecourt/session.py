@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Unzipping and parsing this much takes a task about a minute.
+COSTLY_TASK_BYTES = 64 * 1024 * 1024
+MAX_TASKS = 200_000
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session suited to the jobs. Master, memory and partition counts come from the deployment."""
@@ -47,6 +51,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and cut their lineage; losing an executor loses none."""
+    plan = rows._jdf.logicalPlan()
+    if plan.nodeName() == "LogicalRDD" and plan.rdd().isCheckpointed():
+        return rows
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -94,9 +101,11 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
 
 def task_count(rows: DataFrame) -> int:
-    """Enough tasks to keep the cluster busy, and at least one for each file that `rows` come from."""
-    files = 0 if rows.isStreaming else len(rows.inputFiles())
-    return max(rows.sparkSession.sparkContext.defaultParallelism, files)
+    """Enough tasks to keep the cluster busy, and one for every `COSTLY_TASK_BYTES` of the files behind `rows`."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(number) for number in range(leaves.size()))
+    n_bytes = sum(int(str(leaf.stats().sizeInBytes())) for leaf in sources if leaf.nodeName() == "LogicalRelation")
+    return max(rows.sparkSession.sparkContext.defaultParallelism, min(n_bytes // COSTLY_TASK_BYTES, MAX_TASKS))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

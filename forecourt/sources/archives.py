@@ -8,8 +8,10 @@ import struct
 import uuid
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyarrow import fs
@@ -63,6 +65,15 @@ class FirstMember:
             yield from iter(partial(member.read, BLOCK_BYTES), b"")
 
 
+@contextmanager
+def naming_archive(archive_id: int) -> Iterator[None]:
+    """Make malformed XML inside the block fail with its archive's id."""
+    try:
+        yield
+    except expat.ExpatError as error:
+        raise ValueError(f"Malformed XML in archive {archive_id}: {error}") from error
+
+
 def was_downloaded() -> Column:
     """An answer came and it was no error. Error pages can have a body too."""
     return F.col("http_status").isNotNull() & (F.col("http_status") < 400)
@@ -78,37 +89,59 @@ def _outcomes(payloads: pa.Array) -> pa.Array:
     return pa.array([FirstMember(payload.as_py()).outcome for payload in payloads], pa.string())
 
 
-def unzip_feeds(archives: DataFrame, out_dir: str) -> DataFrame:
-    """Extract each first member to `out_dir/<archive_id>.xml` and return one manifest row per archive."""
+def unzip_feeds(
+    archives: DataFrame,
+    out_dir: str,
+    require_xml: bool = False,
+    file_system: Callable[[str], tuple[fs.FileSystem, str]] = fs.FileSystem.from_uri,
+) -> DataFrame:
+    """Extract each first member to `out_dir/<archive_id>.xml` and return one manifest row per archive.
+
+    With `require_xml`, a member that is not one well-formed document fails the job. Executors write through Arrow,
+    which does not see the session's Hadoop settings: where a store needs an endpoint or credentials, pass a
+    `file_system` that turns the folder's address into a file system and a path.
+    """
     folder = Folder(archives.sparkSession, out_dir)
     folder.make()
     # Arrow names Amazon's file system `s3` where Hadoop says `s3a`.
-    target = re.sub("^s3a:", "s3:", folder.uri())
+    open_target = partial(file_system, re.sub("^s3a:", "s3:", folder.uri()))
     downloaded = was_downloaded()
     payloads = archives.select("archive_id", downloaded, F.when(downloaded, F.col("payload")))
     payloads = spread(payloads.toDF("archive_id", "downloaded", "payload"), "archive_id")
-    return materialize(payloads.mapInArrow(partial(_extract_members, target), MANIFEST))
+    return materialize(payloads.mapInArrow(partial(_extract_members, open_target, require_xml), MANIFEST))
 
 
-def _extract_members(target: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, folder = fs.FileSystem.from_uri(target)
+def _extract_members(
+    open_target: Callable[[], tuple[fs.FileSystem, str]], require_xml: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    files, folder = open_target()
     for batch in batches:
         manifest = []
         for archive in batch.to_pylist():
             member = FirstMember(archive["payload"])
             row = {"archive_id": archive["archive_id"], "outcome": member.outcome if archive["downloaded"] else FAILED}
             if member.outcome == OK:
-                digest = _store(member, files, folder, f"{archive['archive_id']}.xml")
+                blocks = _well_formed(member.blocks()) if require_xml else member.blocks()
+                with naming_archive(archive["archive_id"]):
+                    digest = _store(blocks, files, folder, f"{archive['archive_id']}.xml")
                 row.update(member_name=member.name, member_bytes=member.size, member_sha256=digest)
             manifest.append(row)
         yield pa.RecordBatch.from_pylist(manifest, to_arrow_schema(MANIFEST))
 
 
-def _store(member: FirstMember, files: fs.FileSystem, folder: str, name: str) -> str:
+def _well_formed(blocks: Iterator[bytes]) -> Iterator[bytes]:
+    parser = expat.ParserCreate()
+    for block in blocks:
+        parser.Parse(block, False)
+        yield block
+    parser.Parse(b"", True)
+
+
+def _store(blocks: Iterator[bytes], files: fs.FileSystem, folder: str, name: str) -> str:
     """Write under a hidden name first, so that a lost or doubled task leaves no half-written file."""
     digest, draft = hashlib.sha256(), f"{folder}/.draft-{uuid.uuid4().hex}"
     with files.open_output_stream(draft) as stream:
-        for block in member.blocks():
+        for block in blocks:
             digest.update(block)
             stream.write(block)
     files.move(draft, f"{folder}/{name}")

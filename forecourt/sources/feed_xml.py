@@ -7,7 +7,7 @@ stations fails the job, where Spark's reader would accept it.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from xml.parsers import expat
 
 import pyarrow as pa
@@ -19,12 +19,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from forecourt.functions.parsing import first_child_text
 from forecourt.schemas import BOOLEAN, DATE, LONG, STATION_RECORD, TEXT, struct_of
 from forecourt.session import task_count
-from forecourt.sources.archives import OK, FirstMember, was_downloaded
+from forecourt.sources.archives import OK, FirstMember, naming_archive, was_downloaded
 
 ENTRIES_PER_ROW = 2_000
 ENTRIES_PER_BATCH = 20_000
 
-# Every task that shares an archive has to inflate all of it, so neither tiny nor very many shares pay off.
+# An archive's own length decides how many tasks share it. Each has to inflate all of it, so neither tiny nor very many
+# shares pay off.
 MIN_SHARE_BYTES = 256 * 1024
 MAX_SHARES = 16
 
@@ -39,8 +40,8 @@ ARCHIVE_RECORDS = T.StructType(
 _ATTRIBUTES = ("latitude", "longitude", "cp", "pop")
 _TEXT_CHILDREN = ("adresse", "ville")
 
-# A run of entries in their usual form. Cutting it out changes nothing else in a document.
-_PLAIN_ENTRIES = re.compile(rb'(?:<prix(?: \w++="[^"<]*+")*+ ?/>\s*+)++')
+# A run of entries in their usual form. It can neither open nor close an element, a comment or a CDATA section.
+_PLAIN_ENTRIES = re.compile(rb'(?:<prix(?: \w++="[^"<>]*+")*+ ?/>\s*+)++')
 
 # Spark's XML source marks attributes with an underscore.
 _XML_SCHEMA = """
@@ -51,7 +52,10 @@ _XML_SCHEMA = """
 
 
 def scan_xml_files(spark: SparkSession, path: str) -> DataFrame:
-    """One record per station of the XML files at `path`, with the file_name that it came from."""
+    """One record per station of the XML files at `path`, with the file_name that it came from.
+
+    Spark's reader accepts a file that is cut off between two stations, so extract the files with `require_xml`.
+    """
     reader = spark.read.schema(_XML_SCHEMA).options(rowTag="pdv", ignoreSurroundingSpaces=False, mode="FAILFAST")
     attributes = (F.col(f"_{name}").alias(name) for name in _ATTRIBUTES)
     children = (
@@ -66,11 +70,12 @@ def scan_archives(archives: DataFrame) -> DataFrame:
 
     A station's entries may be spread over several rows, which share its archive_id and station_no. Exactly one row of
     each station has marks_station set, and exactly one of each archive marks_archive; that one holds no station.
+
+    Payloads are scanned once and dealt out while still compressed, which costs little beside parsing them.
     """
     size = F.octet_length("payload")
     downloads, tasks = archives.where(was_downloaded() & (size > 0)), task_count(archives)
-    fair_share = F.lit(None) if downloads.isStreaming else downloads.select(F.sum(size) / (2 * tasks)).scalar()
-    n_shares = F.least(F.ceil(size / F.greatest(fair_share, F.lit(MIN_SHARE_BYTES))), F.lit(min(MAX_SHARES, tasks)))
+    n_shares = F.least(F.ceil(size / MIN_SHARE_BYTES), F.lit(MAX_SHARES))
     return (
         downloads.select("archive_id", "feed_kind", "feed_date", "payload", n_shares.cast("int").alias("n_shares"))
         .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)))
@@ -99,54 +104,52 @@ def _read_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         if archive["share"] == 0:
             rows.append(archive | {"marks_archive": True})
-        parser = _StationParser(archive["share"], archive["n_shares"])
-        try:
-            for record in parser.records(member.blocks()):
+        with naming_archive(archive["archive_id"]):
+            for record in _ShareParser(archive["share"], archive["n_shares"]).records(member.blocks):
                 rows.append(archive | record)
                 entries += 1 + len(record["prix"])
                 if entries >= ENTRIES_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, entries = [], 0
-        except expat.ExpatError as error:
-            raise ValueError(f"Malformed XML in archive {archive['archive_id']}: {error}") from error
     if rows:
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 class _StationParser:
-    """Gathers the `pdv` elements of one document and their direct children, without building a tree.
+    """Follows the `pdv` elements of one document and their direct children, without building a tree."""
 
-    The blocks of the document are dealt out to its shares in turn. Every share follows all the stations, but keeps
-    only the entries of its own blocks; from the others it cuts them out unread, which is many times faster.
-    """
-
-    def __init__(self, share: int, n_shares: int):
-        self._share, self._n_shares = share, n_shares
+    def __init__(self):
         self._parser = expat.ParserCreate()
         self._parser.StartElementHandler, self._parser.EndElementHandler = self._start, self._end
         if hasattr(self._parser, "SetReparseDeferralEnabled"):
             # An entry must be reported with the block that completes it, or two shares could disagree on its owner.
             self._parser.SetReparseDeferralEnabled(False)
-        self._owns_block = False
+        self._keeps_entries = False
         self._ready: list[dict] = []
         self._station: dict | None = None
         self._entries: list[dict] = []
         self._text: list[str] = []
         self._depth = self._n_stations = 0
 
-    def records(self, blocks: Iterator[bytes]) -> Iterator[dict]:
-        for number, block in enumerate(blocks):
-            self._owns_block = number % self._n_shares == self._share
-            # In a CDATA section of an address, what looks like an entry is text.
-            read_whole = self._owns_block or self._parser.CharacterDataHandler or b"<![CDATA[" in block
-            self._parser.Parse(block if read_whole else _PLAIN_ENTRIES.sub(b" ", block), False)
-            # Entries can leave early only when the address and town that go with them are known.
-            if self._station and self._station["adresse"] and self._station["ville"]:
-                self._release_full_rows()
-            yield from self._ready
-            self._ready = []
-        self._parser.Parse(b"", True)
-        yield from self._ready
+    def stations(self, blocks: Iterator[bytes]) -> Iterator[dict]:
+        """Every station with all its texts, but without its entries."""
+        for block in blocks:
+            self._skim(block)
+            yield from self._take_ready()
+
+    def _skim(self, block: bytes) -> None:
+        """Parse a block without the entries that stand directly under a station, which is many times faster."""
+        parsed = 0
+        # Zero bytes mean UTF-16, where a match would be an accident.
+        for run in () if b"\0" in block else _PLAIN_ENTRIES.finditer(block):
+            self._parser.Parse(block[parsed : run.start()], False)
+            self._parser.Parse(b" " if self._station and not self._depth else run[0], False)
+            parsed = run.end()
+        self._parser.Parse(block[parsed:], False)
+
+    def _take_ready(self) -> list[dict]:
+        ready, self._ready = self._ready, []
+        return ready
 
     def _start(self, tag: str, attributes: dict[str, str]) -> None:
         if self._station is None:
@@ -158,7 +161,7 @@ class _StationParser:
         self._depth += 1
         if self._depth > 1:
             self._parser.CharacterDataHandler = None
-        elif tag == "prix" and self._owns_block:
+        elif tag == "prix" and self._keeps_entries:
             self._entries.append(attributes)
         elif tag in _TEXT_CHILDREN:
             self._text = []
@@ -171,13 +174,49 @@ class _StationParser:
                 self._parser.CharacterDataHandler = None
                 self._station[tag] += ("".join(self._text),)
         elif self._station:
-            self._release_full_rows()
-            if self._entries or self._owns_block:
-                self._ready.append(self._station | {"prix": self._entries, "marks_station": self._owns_block})
+            self._finish_station()
             self._station, self._entries = None, []
 
-    def _release_full_rows(self) -> None:
+    def _finish_station(self) -> None:
+        self._ready.append(self._station)
+
+
+class _ShareParser(_StationParser):
+    """One of the tasks that share a document, whose blocks are dealt out to them in turn.
+
+    Every share follows all the stations, but keeps only the entries of its own blocks.
+    """
+
+    def __init__(self, share: int, n_shares: int):
+        super().__init__()
+        self._share, self._n_shares = share, n_shares
+
+    def records(self, blocks: Callable[[], Iterator[bytes]]) -> Iterator[dict]:
+        # Entries leave with their address and town. Where those have not come yet, a second parser looks ahead.
+        ahead = _StationParser().stations(blocks())
+        previewed = {"station_no": 0}
+        for number, block in enumerate(blocks()):
+            self._keeps_entries = number % self._n_shares == self._share
+            if self._keeps_entries:
+                self._parser.Parse(block, False)
+            else:
+                self._skim(block)
+            if len(self._entries) >= ENTRIES_PER_ROW:
+                has_texts = all(self._station[child] for child in _TEXT_CHILDREN)
+                while not has_texts and previewed["station_no"] < self._n_stations:
+                    previewed = next(ahead, self._station)
+                self._release_full_rows(self._station if has_texts else previewed)
+            yield from self._take_ready()
+        self._parser.Parse(b"", True)
+        yield from self._ready
+
+    def _finish_station(self) -> None:
+        self._release_full_rows(self._station)
+        if self._entries or self._keeps_entries:
+            self._ready.append(self._station | {"prix": self._entries, "marks_station": self._keeps_entries})
+
+    def _release_full_rows(self, station: dict) -> None:
         size = ENTRIES_PER_ROW
         full = len(self._entries) // size * size
-        self._ready += [self._station | {"prix": self._entries[at : at + size]} for at in range(0, full, size)]
+        self._ready += [station | {"prix": self._entries[at : at + size]} for at in range(0, full, size)]
         self._entries = self._entries[full:]

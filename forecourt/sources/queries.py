@@ -20,7 +20,7 @@ def scan_feed_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_station_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract every archive, then read its stations with their nested entries through Spark's XML source."""
     folder = scratch_path(spark, "feeds")
-    archives.unzip_feeds(read_table(spark, data_dir, "feed_archives"), folder)
+    archives.unzip_feeds(read_table(spark, data_dir, "feed_archives"), folder, require_xml=True)
     return feed_xml.scan_xml_files(spark, folder)
 
 
