@@ -18,7 +18,7 @@ BRAND_LABEL = "Marque"
 
 PAGE_FIELDS = struct_of(name=TEXT, after_label=TEXT, ok=BOOLEAN)
 
-# HTML elements that have no end tag, and elements whose content is code rather than text.
+# HTML elements that have no end tag, and elements that hold code and so count no more than comments do.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CODE_TAGS = frozenset(["script", "style"])
 
@@ -57,7 +57,10 @@ class _Outline(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag, attrs):
-        self.nodes.append(_Node(len(self._open), tag, dict(attrs).get("class") or ""))
+        if tag in _CODE_TAGS:
+            self.handle_comment("")
+        else:
+            self.nodes.append(_Node(len(self._open), tag, dict(attrs).get("class") or ""))
         if tag not in _VOID_TAGS:
             self._open.append(tag)
             self._times_open[tag] += 1

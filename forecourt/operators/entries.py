@@ -4,7 +4,7 @@ Archives and live polls give records of the same shape, and one set of rules app
 differ only in what they do with a bad entry: fail, quarantine it or ignore it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -78,8 +78,8 @@ def is_stale() -> Column:
     return F.col("p_maj_date") < F.col("feed_date")
 
 
-def _has_unreadable_number() -> Column:
-    return reduce(or_, (is_filled(F.col(raw)) & F.col(typed).isNull() for raw, typed in _NUMBERS.items()))
+def _has_unreadable_number(is_given: Callable[[Column], Column] = is_filled) -> Column:
+    return reduce(or_, (is_given(F.col(raw)) & F.col(typed).isNull() for raw, typed in _NUMBERS.items()))
 
 
 def outcome() -> Column:
@@ -105,12 +105,13 @@ def is_fresh() -> Column:
 
 
 def strict_prices(records: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
-    """The fresh entries of records as price rows. An unreadable number fails the job; an absent one is null.
+    """The fresh entries of records as price rows. An unreadable or empty number fails the job; an absent one is null.
 
     The rules form one condition because Spark may reorder separate filters, which could drop a bad entry unseen
     or fail on a stale one. Being a filter, the check holds whichever columns a later step reads.
     """
-    keep = F.when(~is_fresh(), False).when(_has_unreadable_number(), _failure("Unreadable number")).otherwise(True)
+    unreadable = _has_unreadable_number(is_given=F.isnotnull)
+    keep = F.when(~is_fresh(), False).when(unreadable, _failure("Unreadable number")).otherwise(True)
     return explode_prices(records).where(keep).select(*carried, *PRICES.names)
 
 

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from forecourt.schemas import COMMUNE_NUMBERS, COMMUNES
 
-# RFC 4180: a quoted field may hold commas, line breaks and doubled quotes. A backslash means nothing.
+# `from_csv` takes one record at a time. A record ends at the first line break that is not in a quoted field.
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
+# Spark's cast alone would also read `12f`, `0x1p3` and `NaN`.
+_NUMBER = r"\A *[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
+
 
 def scan_csv_typed(spark: SparkSession, path: str, numbers: Sequence[str]) -> DataFrame:
     """All columns of the CSV files at `path`. Files whose headers disagree fail the job."""
@@ -20,14 +23,22 @@ def scan_csv_typed(spark: SparkSession, path: str, numbers: Sequence[str]) -> Da
 
 
 def parse_csv_texts(files: DataFrame, columns: Sequence[str], numbers: Sequence[str]) -> DataFrame:
-    """The records of whole files held in csv_text. Each file has its own header, so its own column order."""
+    """The records of whole files held in csv_text. Each file has its own header, so its own column order.
+
+    A header that lacks one of the `columns` fails the job.
+    """
     text = F.regexp_replace("csv_text", _BYTE_ORDER_MARK, "")
+    width = 1 + (files.select(F.max(F.regexp_count(F.regexp_extract(text, _RECORD, 0), F.lit(",")))).first()[0] or 0)
     records = files.select(F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
-    headed = records.select(_fields(F.get("records", 0)).alias("header"), "records")
+
+    missing = F.array_except(F.lit(list(columns)), "header")
+    failure = F.raise_error(F.concat(F.lit("Missing CSV columns: "), F.array_join(missing, ", ")))
     rows = (
-        headed.select("header", F.posexplode("records"))
+        records.select(_fields(F.get("records", 0), width).alias("header"), "records")
+        .where(F.when((F.size("records") > 0) & (F.size(missing) > 0), failure).otherwise(True))
+        .select("header", F.posexplode("records"))
         .where(F.col("pos") > 0)
-        .select("header", _fields(F.col("col")).alias("fields"))
+        .select("header", _fields(F.col("col"), width).alias("fields"))
     )
     by_name = (F.get("fields", (F.array_position("header", name) - 1).cast("int")).alias(name) for name in columns)
     return _with_numbers(rows.select(*by_name), numbers)
@@ -37,15 +48,11 @@ def parse_communes(commune_files: DataFrame) -> DataFrame:
     return parse_csv_texts(commune_files, COMMUNES.names, COMMUNE_NUMBERS)
 
 
-def _fields(record: Column) -> Column:
-    """The fields of a record without their quotes; null where empty."""
-
-    def unquote(field: Column) -> Column:
-        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        is_quoted = field.startswith('"') & field.endswith('"')
-        return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
-
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1), unquote)
+def _fields(record: Column, width: int) -> Column:
+    """A record's fields as an array, null where empty. Coming out of a generator, they are parsed only once."""
+    names = [f"field_{number}" for number in range(width)]
+    parsed = F.from_csv(record, ", ".join(f"{name} string" for name in names), {"escape": '"'})
+    return F.explode(F.transform(F.array(parsed), lambda row: F.array(*(row[name] for name in names))))
 
 
 def _with_numbers(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
@@ -53,6 +60,7 @@ def _with_numbers(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
 
     def number(name: str) -> Column:
         failure = F.raise_error(F.concat(F.lit(f"Unreadable number in column {name}: "), F.col(name)))
-        return F.when(F.col(name).isNotNull(), F.coalesce(F.col(name).try_cast("double"), failure))
+        readable = F.when(F.col(name).rlike(_NUMBER), F.col(name).try_cast("double"))
+        return F.when(F.col(name).isNotNull(), readable.otherwise(failure))
 
     return rows.withColumns({name: number(name) for name in numbers})
