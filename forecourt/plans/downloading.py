@@ -5,33 +5,33 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.plans.inputs import WebDownloads
 from forecourt.plans.price_loads import download_plan
 from forecourt.plans.stations import page_plan
+from forecourt.session import materialize
 from forecourt.sources.archives import OK, archive_outcomes
-from forecourt.sources.downloads import Downloader
+from forecourt.sources.feeds import with_archive_urls
 
 FEED, PAGE = "feed", "page"
 
 
-def wanted_urls(
-    files: DataFrame,
-    prices: DataFrame,
-    infos: DataFrame,
-    first_year: int,
-    today: date,
-    feed_base_url: str,
-    page_base_url: str,
+def download_ahead(
+    web: WebDownloads, files: DataFrame, prices: DataFrame, infos: DataFrame, first_year: int, today: date
 ) -> DataFrame:
-    """url and kind of the feeds of a refresh and a backfill, and of the pages of newly seen stations."""
-    feeds = download_plan(files, first_year, today, feed_base_url).select("url", F.lit(FEED).alias("kind"))
-    return feeds.union(page_plan(prices, infos, page_base_url).select("url", F.lit(PAGE)))
+    """Land every archive of the feeds of a refresh and a backfill, and the pages of newly seen stations.
+
+    Returns each url with its kind, status and outcome, and the size and hash of its body.
+    """
+    feeds = with_archive_urls(download_plan(files, first_year, today, web.feed_base_url), web.catalogue)
+    pages = page_plan(prices, infos, web.page_base_url)
+    landed_feeds, landed_pages = web.land_feeds(materialize(feeds)), web.land_pages(materialize(pages))
+    return _receipts(landed_feeds, FEED).union(_receipts(landed_pages, PAGE))
 
 
-def download_requests(requests: DataFrame, landing_dir: str, downloader: Downloader) -> DataFrame:
-    """Land the bodies of `requests`, and return each one's status and outcome, with the size and hash of its body."""
-    landed = downloader.land(requests, landing_dir)
+def _receipts(landed: DataFrame, kind: str) -> DataFrame:
     return landed.select(
-        *requests.columns,
+        "url",
+        F.lit(kind).alias("kind"),
         "http_status",
         F.when(F.col("body").isNull(), "failed").otherwise("landed").alias("outcome"),
         F.octet_length("body").cast("long").alias("body_bytes"),

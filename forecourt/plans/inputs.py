@@ -1,5 +1,6 @@
 """Where the jobs get feed archives and station pages: from earlier downloads, or from the web."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -8,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.lookup import attach
-from forecourt.sources.downloads import Downloader
-from forecourt.sources.feeds import FeedSpan, feed_requests, select_feeds
-from forecourt.sources.pages import page_requests
+from forecourt.sources.downloads import Downloader, is_archive
+from forecourt.sources.feeds import LIVE, FeedSpan, feed_requests, select_feeds, with_archive_urls
+from forecourt.sources.pages import decode_pages, page_requests
 from forecourt.sources.tables import read_table
 
 
@@ -38,10 +39,10 @@ class StoredDownloads:
 
 @dataclass(frozen=True)
 class WebDownloads:
-    """Downloads what is asked for.
+    """Downloads what is asked for. `catalogue` lists the URLs of feeds that come as several archives.
 
-    A restarted run finds its bodies in `landing_dir`. The live feed keeps its URL from day to day, so each day
-    needs a folder of its own.
+    A restarted run finds its bodies in `landing_dir`, except for the live feed, which is always fetched anew. The
+    current year's feed changes daily under one URL, so each day needs a folder of its own.
     """
 
     spark: SparkSession
@@ -49,13 +50,30 @@ class WebDownloads:
     feed_base_url: str
     page_base_url: str
     downloader: Downloader = Downloader()
+    catalogue: DataFrame | None = None
 
     def archives(self, spans: Sequence[FeedSpan]) -> DataFrame:
-        requests = feed_requests(self.spark.range(1), spans, self.feed_base_url)
-        landed = self.downloader.land(requests, f"{self.landing_dir}/feeds")
+        requests = with_archive_urls(feed_requests(self.spark.range(1), spans, self.feed_base_url), self.catalogue)
+        landed = self.land_feeds(requests)
         return landed.withColumn("archive_id", F.xxhash64("url")).withColumnRenamed("body", "payload")
 
     def pages(self, stations: DataFrame) -> DataFrame:
-        landed = self.downloader.land(page_requests(stations, self.page_base_url), f"{self.landing_dir}/pages")
-        html = F.make_valid_utf8(F.col("body").cast("string"))
-        return landed.select(F.col("s_id").alias("fetch_id"), "s_id", "fetched_at", "http_status", html.alias("html"))
+        landed = self.land_pages(page_requests(stations, self.page_base_url))
+        return decode_pages(landed).withColumn("fetch_id", F.col("s_id"))
+
+    def csv_files(self, urls: DataFrame) -> DataFrame:
+        """The csv_text of the UTF-8 file at each url. If one cannot be had, this raises an error."""
+        landed = self.downloader.land(urls, f"{self.landing_dir}/files")
+        failed = landed.where(F.col("body").isNull()).select("url", "http_status").first()
+        if failed:
+            raise OSError(f"Downloading {failed.url} failed with status {failed.http_status}.")
+        return landed.select(F.make_valid_utf8(F.col("body").cast("string")).alias("csv_text"))
+
+    def land_feeds(self, requests: DataFrame) -> DataFrame:
+        live = F.col("feed_kind") == LIVE
+        closed = self.downloader.land(requests.where(~live), f"{self.landing_dir}/feeds", is_archive)
+        current = self.downloader.land(requests.where(live), f"{self.landing_dir}/live-{uuid.uuid4().hex}", is_archive)
+        return closed.union(current)
+
+    def land_pages(self, requests: DataFrame) -> DataFrame:
+        return self.downloader.land(requests, f"{self.landing_dir}/pages")

@@ -1,5 +1,6 @@
 """Loading the quote and commune tables."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ def replace_quotes(lake: Lake, wide_quotes: DataFrame, today: date) -> None:
         lake.quotes.replace(quotes)
 
 
-def store_communes_once(lake: Lake, communes: DataFrame) -> None:
-    """Store the municipality list, unless an earlier run has finished doing so."""
+def store_communes_once(lake: Lake, communes: DataFrame | Callable[[], DataFrame]) -> None:
+    """Store the municipality list, unless an earlier run has finished doing so. A function is called only if not."""
     if not lake.communes.exists():
-        lake.communes.replace(communes)
+        lake.communes.replace(communes() if callable(communes) else communes)

@@ -1,6 +1,7 @@
 """The routine run that keeps a whole lake current."""
 
 import logging
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ def update_lake(
     lake: Lake,
     publisher: Publisher,
     wide_quotes: DataFrame,
-    communes: DataFrame,
+    communes: DataFrame | Callable[[], DataFrame],
     today: date,
     first_year: int | None = None,
 ) -> None:

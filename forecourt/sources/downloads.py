@@ -6,6 +6,8 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,30 +15,57 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from forecourt.schemas import BYTES, INT, TEXT, TIME, struct_of
+from forecourt.schemas import BOOLEAN, BYTES, INT, TEXT, TIME, struct_of
+from forecourt.session import materialize
+from forecourt.sources.archives import OK, FirstMember
 from forecourt.storage.files import Folder
 from forecourt.storage.parquet import empty_table, isolated_writer
 
-# Takes a URL and gives the status and the body; raises if no answer comes.
-Fetch = Callable[[str], tuple[int, bytes]]
-
 TIMEOUT_SECONDS = 10
 
-_RESPONSES = struct_of(url=TEXT, http_status=INT, body=BYTES)
-_LANDED = T.StructType([*_RESPONSES, T.StructField("fetched_at", TIME)])
+_RESPONSES = struct_of(url=TEXT, http_status=INT, body=BYTES, content_type=TEXT)
+_LANDED = T.StructType([*_RESPONSES, *struct_of(fetched_at=TIME, succeeded=BOOLEAN)])
+
+
+class Response(NamedTuple):
+    status: int | None
+    body: bytes | None = None
+    content_type: str | None = None
+
+
+# Takes a URL and gives the fields of a `Response`; raises if no answer comes.
+Fetch = Callable[[str], tuple]
+
+# Whether a response is what was asked for.
+Accept = Callable[[Response], bool]
 
 
-def http_get(url: str) -> tuple[int, bytes]:
+def is_document(response: Response) -> bool:
+    """A page or a file needs status 200. An empty answer or a redirection that led nowhere is a failure."""
+    return response.status == http.HTTPStatus.OK and response.body is not None
+
+
+def is_archive(response: Response) -> bool:
+    """An archive needs a status that is no error, and an intact first member."""
+    return response.status < 400 and FirstMember(response.body).outcome == OK
+
+
+def http_get(url: str) -> Response:
     """The default `Fetch`. It also opens `file:` URLs, so a folder can serve as a mirror."""
     request = urllib.request.Request(url, headers={"User-Agent": "forecourt"})
     try:
         with urllib.request.urlopen(request, timeout=TIMEOUT_SECONDS) as response:
-            return response.status or 200, response.read()
+            body = response.read()
+            if request.type != "file":
+                return Response(response.status, body, response.headers["Content-Type"])
+            # A file has no header to name its charset.
+            is_utf8 = body.decode(errors="ignore").encode() == body
+            return Response(200, body, "text/plain; charset=UTF-8" if is_utf8 else None)
     except urllib.error.HTTPError as error:
-        return error.code, b""
+        return Response(error.code)
     except urllib.error.URLError as error:
         if isinstance(error.reason, FileNotFoundError):
-            return 404, b""
+            return Response(404)
         raise
 
 
@@ -48,16 +77,21 @@ class Downloader:
     connections: int = 8
     attempts: int = 3
     pause_seconds: float = 1.0
+    urls_per_commit: int = 2_000
+
+    def fetch_urls(self, urls: DataFrame, accept: Accept = is_document) -> DataFrame:
+        """url, http_status (null if no answer came), and body and content_type, which are null unless accepted.
 
-    def fetch_urls(self, urls: DataFrame) -> DataFrame:
-        """url, http_status (null if no answer came) and body (null on failure). Every action fetches anew."""
-        return urls.select("url").repartition(self.connections, "url").mapInArrow(self._fetch_all, _RESPONSES)
+        Every action fetches anew.
+        """
+        dealt = urls.select("url").repartition(self.connections, "url")
+        return dealt.mapInArrow(partial(self._fetch_all, accept), _RESPONSES)
 
-    def land(self, requests: DataFrame, folder: str) -> DataFrame:
+    def land(self, requests: DataFrame, folder: str, accept: Accept = is_document) -> DataFrame:
         """Download into `folder` the URLs whose body is not there yet, and join the responses to `requests`.
 
-        A body is landed once, however often it is requested. A failure is recorded and stops nothing; the next
-        call tries that URL again.
+        A body is landed once, however often it is requested, and a stop loses about `urls_per_commit` at most. A
+        failure is recorded and stops nothing; the next call tries that URL again.
         """
         landing = Folder(requests.sparkSession, folder)
 
@@ -66,39 +100,42 @@ class Downloader:
                 return empty_table(requests.sparkSession, _LANDED)
             return requests.sparkSession.read.schema(_LANDED).parquet(landing.path)
 
-        succeeded = F.coalesce(F.col("http_status") < 400, F.lit(False))
-        missing = requests.select("url").distinct().join(landed().where(succeeded), "url", "left_anti")
-        responses = self.fetch_urls(missing).withColumn("fetched_at", F.localtimestamp())
-        isolated_writer(responses).parquet(landing.path, mode="append")
+        missing = materialize(requests.select("url").distinct().join(landed().where("succeeded"), "url", "left_anti"))
+        n_commits = -(-missing.count() // self.urls_per_commit)
+        for commit in range(n_commits):
+            responses = self.fetch_urls(missing.where(F.pmod(F.xxhash64("url"), F.lit(n_commits)) == commit), accept)
+            stamped = responses.withColumns({"fetched_at": F.localtimestamp(), "succeeded": F.isnotnull("body")})
+            isolated_writer(stamped).parquet(landing.path, mode="append")
 
         attempts = landed()
         failures = (
             attempts.groupBy("url")
             .agg(
-                F.max(succeeded).alias("succeeded"),
+                F.max("succeeded").alias("succeeded"),
                 F.max_by("http_status", "fetched_at").alias("http_status"),
                 F.max("fetched_at").alias("fetched_at"),
             )
             .where(~F.col("succeeded"))
-            .drop("succeeded")
         )
-        return requests.join(attempts.where(succeeded).unionByName(failures, allowMissingColumns=True), "url")
+        outcomes = attempts.where("succeeded").unionByName(failures, allowMissingColumns=True)
+        return requests.join(outcomes.drop("succeeded"), "url")
 
-    def _fetch_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _fetch_all(self, accept: Accept, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = to_arrow_schema(_RESPONSES)
         for url in (url for batch in batches for url in batch["url"].to_pylist()):
-            status, body = self._fetch_patiently(url)
-            yield pa.record_batch([[url], [status], [body]], schema=schema)
+            response = self._fetch_patiently(url)
+            kept = response if response.status and accept(response) else Response(response.status)
+            yield pa.record_batch([[value] for value in (url, *kept)], schema=schema)
 
-    def _fetch_patiently(self, url: str) -> tuple[int | None, bytes | None]:
+    def _fetch_patiently(self, url: str) -> Response:
         """Try again, with growing pauses, after silence, a request to slow down or a server error."""
-        status = None
+        response = Response(None)
         for attempt in range(self.attempts):
             time.sleep(self.pause_seconds * attempt**2)
             try:
-                status, body = self.fetch(url)
+                response = Response(*self.fetch(url))
             except (OSError, ValueError, http.client.HTTPException):
                 continue
-            if status < 500 and status != http.HTTPStatus.TOO_MANY_REQUESTS:
-                return status, body if status < 400 else None
-        return status, None
+            if response.status < 500 and response.status != http.HTTPStatus.TOO_MANY_REQUESTS:
+                break
+        return response

@@ -60,3 +60,12 @@ def feed_requests(anchor: DataFrame, spans: Sequence[FeedSpan], base_url: str) -
     )
     feeds = reduce(DataFrame.union, dates).toDF("feed_date", "feed_kind")
     return feeds.withColumn("url", F.concat_ws("/", F.lit(base_url), kind, period))
+
+
+def with_archive_urls(requests: DataFrame, catalogue: DataFrame | None) -> DataFrame:
+    """Ask for every archive of the feeds that come as several, as listed in `catalogue` (feed_kind, feed_date, url)."""
+    if catalogue is None:
+        return requests
+    parts = catalogue.select("feed_kind", "feed_date", F.col("url").alias("part_url")).distinct()
+    listed = requests.join(parts, ["feed_kind", "feed_date"], "left")
+    return listed.withColumn("url", F.coalesce("part_url", "url")).select(*requests.columns)

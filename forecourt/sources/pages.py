@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.functions.charsets import decode_body
 from forecourt.functions.html import page_fields
 from forecourt.functions.structs import unpack_once
 from forecourt.functions.text import clean_brand
@@ -18,11 +19,18 @@ def page_requests(stations: DataFrame, base_url: str) -> DataFrame:
     return stations.withColumn("url", F.concat(F.lit(f"{base_url}/station/"), F.col("s_id").cast("string")))
 
 
+def decode_pages(responses: DataFrame) -> DataFrame:
+    """Replace each response's body and content_type by its html, charset and body_bytes."""
+    decoded = unpack_once(decode_body(F.col("body"), F.col("content_type")))
+    sized = responses.withColumn("body_bytes", F.octet_length("body").cast("long"))
+    return sized.select("*", decoded).withColumnRenamed("text", "html").drop("body", "content_type")
+
+
 def _served(pages: DataFrame) -> DataFrame:
     return pages.where((F.col("http_status") == 200) & F.col("html").isNotNull())
 
 
-def station_details(pages: DataFrame) -> DataFrame:
+def station_details(pages: DataFrame, *carried: str) -> DataFrame:
     """nom_station, marque and ok for every page that was served. Both texts are null unless it is ok."""
     ok = F.col("ok")
     return (
@@ -32,6 +40,7 @@ def station_details(pages: DataFrame) -> DataFrame:
             "fetch_id",
             "s_id",
             "fetched_at",
+            *carried,
             F.when(ok, F.coalesce("name", F.lit(NO_NAME))).alias("nom_station"),
             F.when(ok, F.coalesce(clean_brand(F.col("after_label")), F.lit(NO_BRAND))).alias("marque"),
             ok,

@@ -1,6 +1,7 @@
 """The readers. All feeds and pages here are made up for the tests, and the damaged ones are damaged on purpose."""
 
 import random
+import tracemalloc
 import zipfile
 from datetime import date, datetime
 
@@ -14,7 +15,7 @@ from forecourt.session import setting
 from forecourt.sources import archives, feed_xml, feeds
 from forecourt.sources.csv_files import parse_csv_texts, scan_csv_typed
 from forecourt.sources.downloads import Downloader
-from forecourt.sources.pages import station_details
+from forecourt.sources.pages import decode_pages, station_details
 from tests.brute_force import EXPECTED, connect_with_contents
 from tests.builders import archive, entry, feed, feed_archive, frame, page, pdv, write_tables, zipped
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
@@ -63,6 +64,9 @@ def test_the_declared_encoding_is_used(spark, encoding):
         (pdv("1", entry(NOON, id="x")), "Unreadable number"),
         (pdv("1", entry(NOON), longitude="east"), "Unreadable number"),
         (pdv("A1", entry(NOON)), "Unreadable number"),
+        (pdv("", entry(NOON)), "Unreadable number"),
+        (pdv("1", entry(NOON), latitude=""), "Unreadable number"),
+        (pdv("1", entry(NOON, id="")), "Unreadable number"),
     ],
 )
 def test_unreadable_values_fail_even_a_job_that_does_not_use_them(spark, ansi, station, message):
@@ -138,6 +142,42 @@ def test_shares_agree_wherever_the_blocks_end(spark, tmp_path, monkeypatch, bloc
         assert_matches_sql(ready_made_queries()[name](spark, data_dir), connect_with_contents(data_dir), EXPECTED[name])
 
 
+@pytest.mark.parametrize("n_shares", [1, 2, 16])
+def test_entries_nested_in_texts_give_the_same_rows_in_any_number_of_shares(spark, monkeypatch, n_shares):
+    monkeypatch.setattr(feed_xml, "MIN_SHARE_BYTES", 1)
+    monkeypatch.setattr(feed_xml, "MAX_SHARES", n_shares)
+    monkeypatch.setattr(feed_xml, "ENTRIES_PER_ROW", 7)
+    monkeypatch.setattr(archives, "BLOCK_BYTES", 500)
+    entries = [entry(NOON, str(number)) for number in range(30)]
+    children = ['<adresse>A<prix nom="x"/>B</adresse>', *entries, '<!-- <prix nom="-->"/>', '<ville><prix/>V</ville>']
+    download = feed_archive("jour", "2024-02-01", *(pdv(str(s_id), *children) for s_id in range(40)))
+
+    stations = feed_xml.station_summaries(feed_xml.scan_archives(frame(spark, "feed_archives", [download])))
+    assert_same_rows(stations.select("adresse", "ville", "n_entries"), [("A", None, 30)] * 40)
+    expected = [(s_id, "A", None, float(number)) for s_id in range(40) for number in range(30)]
+    assert_same_rows(prices_of(spark, download).select("s_id", "s_adresse", "s_ville", "p_prix"), expected)
+
+
+def test_a_flooding_station_without_a_town_does_not_pile_up_its_entries():
+    def peak_bytes(n_entries: int) -> int:
+        member = archives.FirstMember(zipped(feed(pdv("1", '<prix nom="E10" valeur="1.8"/>' * n_entries))))
+        tracemalloc.start()
+        assert sum(len(record["prix"]) for record in feed_xml._ShareParser(0, 1).records(member.blocks)) == n_entries
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return peak
+
+    assert peak_bytes(200_000) < 1.5 * peak_bytes(40_000)
+
+
+def test_an_extracted_file_that_is_cut_off_between_stations_fails(spark, tmp_path):
+    cut_off = archive("jour", "2024-02-01", zipped(feed(pdv("1"))[: -len("</feed>")]))
+    data_dir = write_tables(tmp_path, feed_archives=[cut_off])
+    assert ready_made_queries()["unzip_feed_archives"](spark, data_dir).first().outcome == "ok"
+    with pytest.raises(Exception, match="Malformed XML"):
+        ready_made_queries()["scan_station_xml"](spark, data_dir).collect()
+
+
 def test_extracted_files_read_the_same_through_sparks_xml_source(spark, sample_dir, tmp_path):
     downloads = spark.read.parquet(f"{sample_dir}/feed_archives.parquet").where("feed_kind = 'jour'")
     folder = tmp_path / "with space"
@@ -165,6 +205,7 @@ PAGES = {
     "<p class=fr-h2>A </b> B</p><strong>Marque</strong></i> C </i> D": ("AB", "C"),
     "<p><strong>Marque</strong> <span>Acme</span></p>": ("N/A", ""),
     "<p><strong>Marque</strong><span>Acme</span></p>": (None, None),
+    "<p><strong>Marque</strong><script>x</script> : Ac<script>y</script>me</p>": ("N/A", "Acme"),
     "<p><strong>Marque</strong><br>Acme</p>": (None, None),
     "<li>filler " * 20_000 + "<p class=fr-h2>deep</p><strong>Marque</strong>": ("deep", "Indépendant"),
     "": ("N/A", "Indépendant"),
@@ -188,12 +229,19 @@ def test_csv_text_with_a_byte_order_mark_and_a_very_long_field(spark):
     assert rows_of(parse_csv_texts(files, ["population", "nom"], ["population"])) == [(1.0, 'x"' * 50_000)]
 
 
-def test_an_unreadable_csv_number_fails(spark):
-    files = spark.createDataFrame([("population\nmany",)], "csv_text string")
-    with pytest.raises(Exception, match="Unreadable number in column population: many"):
+@pytest.mark.parametrize("text", ["many", "12f", "5d", "0x1p3", "NaN"])
+def test_an_unreadable_csv_number_fails(spark, text):
+    files = spark.createDataFrame([(f"population\n{text}",)], "csv_text string")
+    with pytest.raises(Exception, match=f"Unreadable number in column population: {text}"):
         parse_csv_texts(files, ["population"], ["population"]).collect()
 
 
+def test_a_csv_header_without_a_needed_column_fails(spark):
+    files = spark.createDataFrame([("nom,habitants\nA,1",)], "csv_text string")
+    with pytest.raises(Exception, match="Missing CSV columns: population"):
+        parse_csv_texts(files, ["nom", "population"], []).collect()
+
+
 def test_feed_urls(spark):
     today = date(2024, 3, 1)
     spans = feeds.refresh_dates(feeds.resume_day(date(2024, 2, 29), today), today) + feeds.backfill_years(2023, today)
@@ -218,5 +266,43 @@ def test_bodies_are_landed_once_and_failures_are_tried_again(spark, tmp_path):
     requests = spark.createDataFrame([(url,) for url in ("fine", "fine", "gone", "flaky", "silent")], "url string")
     steady = [("fine", 200, b"body"), ("fine", 200, b"body"), ("gone", 404, None), ("silent", None, None)]
     for flaky in [("flaky", 503, None), ("flaky", 200, b"late")]:
-        assert_same_rows(downloader.land(requests, str(tmp_path / "landing")).drop("fetched_at"), [*steady, flaky])
+        landed = downloader.land(requests, str(tmp_path / "landing"))
+        assert_same_rows(landed.select("url", "http_status", "body"), [*steady, flaky])
     assert sorted(log.read_text().split()) == ["fine"] + 3 * ["flaky"] + 2 * ["gone"] + 4 * ["silent"]
+
+
+def test_a_stop_keeps_the_bodies_of_earlier_commits(spark, tmp_path):
+    log = tmp_path / "requests.log"
+
+    def fetch(url):
+        with log.open("a") as requests:
+            print(url, file=requests)
+        if len(log.read_text().split()) == 20:
+            raise RuntimeError("stopped")
+        return 200, b"body"
+
+    downloader = Downloader(fetch, connections=1, urls_per_commit=5)
+    requests = spark.range(20).select(F.col("id").cast("string").alias("url"))
+    with pytest.raises(Exception, match="stopped"):
+        downloader.land(requests, str(tmp_path / "landing"))
+    assert downloader.land(requests, str(tmp_path / "landing")).where("body IS NOT NULL").count() == 20
+    assert len(log.read_text().split()) < 30
+
+
+def test_a_page_needs_status_200(spark):
+    urls = spark.createDataFrame([("200",), ("204",), ("302",)], "url string")
+    responses = Downloader(lambda url: (int(url), b"")).fetch_urls(urls)
+    assert_same_rows(responses.select("http_status", "body"), [(200, b""), (204, None), (302, None)])
+
+
+def test_pages_are_decoded_in_the_charset_of_their_response(spark):
+    cases = {
+        ("Été".encode(), "text/html; charset=utf-8"): ("Été", "UTF-8"),
+        ("Œuf €".encode("iso-8859-15"), 'text/html;Charset="ISO-8859-15"; x=y'): ("Œuf €", "ISO-8859-15"),
+        (b"<meta charset=utf-8>\xc9t\xe9", "text/html"): ("<meta charset=utf-8>Été", "ISO-8859-1"),
+        (b"\xc9", "text/html; charset=UTF-8"): ("\ufffd", "UTF-8"),
+        (b"\xc9", "text/html; charset=unheard-of"): ("É", "ISO-8859-1"),
+        (None, None): (None, None),
+    }
+    decoded = decode_pages(spark.createDataFrame(list(cases), "body binary, content_type string"))
+    assert_same_rows(decoded.select("html", "charset"), cases.values())
