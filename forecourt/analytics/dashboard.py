@@ -35,9 +35,9 @@ _DIMENSION_NAMES = {
 }
 
 
-def daily_average_price(prices: DataFrame) -> DataFrame:
+def daily_average_price(prices: DataFrame, *more_keys: str) -> DataFrame:
     """The plain mean of the posted prices per day and fuel, as prix. Every row counts once."""
-    return prices.groupBy("p_maj_date", "p_carburant").agg(F.avg("p_prix").alias("prix"))
+    return prices.groupBy("p_maj_date", "p_carburant", *more_keys).agg(F.avg("p_prix").alias("prix"))
 
 
 def price_trend(prices: DataFrame, today: date) -> DataFrame:

@@ -1,6 +1,6 @@
 """The reports, ready to run on a data folder."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,13 +12,19 @@ from forecourt.analytics import (
     history,
     market,
     quality,
+    shortages,
     sketches,
     stations,
 )
 from forecourt.defaults import TODAY
+from forecourt.operators.prices import recent_months_start
 from forecourt.session import scratch_path
 from forecourt.sources.quotes import crude_quotes
-from forecourt.sources.tables import read_table, read_tables
+from forecourt.sources.tables import read_prices_since, read_table, read_tables
+
+
+def _recent_prices(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
+    return read_prices_since(spark, data_dir, recent_months_start(today))
 
 
 def daily_average_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,12 +34,13 @@ def daily_average_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_trend_90_days(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The mean posted price per day and fuel over the last 90 days."""
-    return dashboard.price_trend(read_table(spark, data_dir, "daily_prices"), today)
+    prices = read_prices_since(spark, data_dir, today - timedelta(days=dashboard.TREND_DAYS))
+    return dashboard.price_trend(prices, today)
 
 
 def latest_station_prices(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The newest recent price of each fuel at each station."""
-    return dashboard.latest_prices(read_table(spark, data_dir, "daily_prices"), today)
+    return dashboard.latest_prices(_recent_prices(spark, data_dir, today), today)
 
 
 def station_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +117,27 @@ def same_site_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.sites(read_table(spark, data_dir, "daily_prices"))
 
 
+def site_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One continuous price series per physical site and fuel, across changes of station id."""
+    return stations.site_prices(read_table(spark, data_dir, "daily_prices"))
+
+
+def station_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The services that each station offers or has offered, such as a shop or a charger."""
+    return stations.services(read_table(spark, data_dir, "feed_archives"))
+
+
+def fuel_stock_outs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which a station had run out of a fuel."""
+    feeds, notices = read_tables(spark, data_dir, "feed_archives", "shortage_archives")
+    return shortages.stock_outs(feeds.union(notices))
+
+
+def fuel_shortage_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily share of each department's stations that have run out of each fuel."""
+    return shortages.daily_shares(read_table(spark, data_dir, "daily_prices"), fuel_stock_outs(spark, data_dir))
+
+
 def brand_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard spelling of each scraped brand."""
     return stations.brand_spellings(read_table(spark, data_dir, "station_infos"))
@@ -117,7 +145,7 @@ def brand_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_concentration(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """How far a few brands dominate each department."""
-    prices, infos = read_tables(spark, data_dir, "daily_prices", "station_infos")
+    prices, infos = _recent_prices(spark, data_dir, today), read_table(spark, data_dir, "station_infos")
     return stations.concentration(prices, infos, today)
 
 
@@ -192,7 +220,7 @@ def regional_price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cheapest_stations_by_department(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The five cheapest stations for each fuel in each department."""
-    prices, infos = read_tables(spark, data_dir, "daily_prices", "station_infos")
+    prices, infos = _recent_prices(spark, data_dir, today), read_table(spark, data_dir, "station_infos")
     return market.cheapest_by_department(prices, infos, today)
 
 
@@ -209,7 +237,7 @@ def motorway_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_by_population_density(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Current prices in rural, town and urban areas."""
-    prices, communes = read_tables(spark, data_dir, "daily_prices", "communes")
+    prices, communes = _recent_prices(spark, data_dir, today), read_table(spark, data_dir, "communes")
     return market.prices_by_density(prices, communes, today)
 
 

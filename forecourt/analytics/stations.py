@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.calendar import date_series, month_start, time_slot
+from forecourt.functions.parsing import is_filled
 from forecourt.functions.prices import department
 from forecourt.functions.text import address_key, brand_key
 from forecourt.operators.components import group_stations
@@ -13,8 +14,9 @@ from forecourt.operators.grouping import greatest_row
 from forecourt.operators.lookup import attach
 from forecourt.operators.prices import attach_station_infos, has_believable_position, recent_months_start
 from forecourt.operators.series import SLICE, Series
-from forecourt.schemas import STATION_ATTRIBUTES
+from forecourt.schemas import SERIES_KEY, STATION_ATTRIBUTES, UPDATES
 from forecourt.session import materialize
+from forecourt.sources.feed_elements import scan_station_elements
 from forecourt.sources.pages import NO_BRAND
 
 
@@ -82,6 +84,39 @@ def sites(prices: DataFrame) -> DataFrame:
     return group_stations(stations, edges).toDF("s_id", "site_id", "site_size")
 
 
+def site_prices(prices: DataFrame) -> DataFrame:
+    """Each site's updates of each fuel in one gapless series, with id_changed where another station took over.
+
+    Of updates at the same time, the highest price counts, then the smallest station id.
+    """
+    merged = sites(prices).where(F.col("s_id") != F.col("site_id")).select("s_id", "site_id")
+    # A site takes the station's place in the series. Inverting the poster's id makes the smallest the greatest.
+    as_sites = attach(prices.select(*UPDATES.names), merged, ["s_id"], "left").withColumns(
+        {"poster": F.bitwise_not("s_id"), "s_id": F.coalesce("site_id", "s_id")}
+    )
+    series = Series(as_sites, SERIES_KEY, ["p_prix", "poster"])
+    return series.with_neighbours(previous={"previous_poster": "poster"}, following={"valid_to": "p_maj"}).select(
+        F.col("s_id").alias("site_id"),
+        "p_carburant",
+        F.col("p_maj").alias("valid_from"),
+        "valid_to",
+        F.bitwise_not("poster").alias("s_id"),
+        "p_prix",
+        F.coalesce(F.col("poster") != F.col("previous_poster"), F.lit(False)).alias("id_changed"),
+    )
+
+
+def services(archives: DataFrame) -> DataFrame:
+    """The feeds that first and last listed each service of each station, and whether its latest feed still does."""
+    listings = (
+        scan_station_elements(archives, ["services", "service"])
+        .groupBy("s_id", F.col("text").alias("service"))
+        .agg(F.min("feed_date").alias("first_listed"), F.max("feed_date").alias("last_listed"))
+    )
+    last_seen = F.max("last_listed").over(Window.partitionBy("s_id"))
+    return listings.withColumn("is_current", F.col("last_listed") == last_seen).where(is_filled(F.col("service")))
+
+
 def brand_spellings(infos: DataFrame) -> DataFrame:
     """Each spelling of a brand with the commonest spelling of the same letters and digits."""
     spellings = (

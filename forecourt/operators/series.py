@@ -6,7 +6,7 @@ to one per time, cut into slices of time, and joined up through one or two rows
 the second, so a slice has at most 1.2 million rows, and the calendar bounds the number of slices.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -38,26 +38,32 @@ class Series:
         self._sliced = None
         if flooding:
             distinct = greatest_row(rows.where(floods), [*keys, "p_maj"], values)
-            self._sliced = distinct.withColumn("_slice", time_slot("p_maj", SLICE))
+            self._sliced = materialize(distinct.withColumn("_slice", time_slot("p_maj", SLICE)))
 
     def with_previous(self, **previous: str) -> DataFrame:
         """The rows with values of their predecessor, however old it is: `new_column="source_column"`."""
+        return self.with_neighbours(previous, {})
 
-        def lagged(rows: DataFrame, partition: list[str]) -> DataFrame:
+    def with_neighbours(self, previous: Mapping[str, str], following: Mapping[str, str]) -> DataFrame:
+        """The rows with values of their predecessor and of their successor, each by new and source column."""
+
+        def shifted(rows: DataFrame, partition: list[str]) -> DataFrame:
             in_order = Window.partitionBy(*partition).orderBy("p_maj")
-            return rows.withColumns({name: F.lag(source).over(in_order) for name, source in previous.items()})
+            earlier = {name: F.lag(source).over(in_order) for name, source in previous.items()}
+            later = {name: F.lead(source).over(in_order) for name, source in following.items()}
+            return rows.withColumns(earlier | later)
 
-        whole = lagged(self._whole, self._keys)
+        whole = shifted(self._whole, self._keys)
         if self._sliced is None:
             return whole
-        next_slice = F.lead("_slice").over(Window.partitionBy(*self._keys).orderBy("_slice"))
-        carried_over = (
-            _last_of_slices(self._sliced, self._keys, self._values)
-            .withColumns({"_slice": next_slice, "_carried": F.lit(True)})
-            .where(F.col("_slice").isNotNull())
-        )
-        sliced = lagged(self._sliced.unionByName(carried_over, allowMissingColumns=True), self._slice_keys)
-        return whole.union(sliced.where(F.col("_carried").isNull()).select(*whole.columns))
+        by_slice, rows = Window.partitionBy(*self._keys).orderBy("_slice"), self._sliced
+        for wanted, edge_rows, neighbour in ((previous, _last_of_slices, F.lead), (following, _first_of_slices, F.lag)):
+            if wanted:
+                carried_over = edge_rows(self._sliced, self._keys, self._values).withColumns(
+                    {"_slice": neighbour("_slice").over(by_slice), "_carried": F.lit(True)}
+                )
+                rows = rows.unionByName(carried_over.where(F.col("_slice").isNotNull()), allowMissingColumns=True)
+        return whole.union(shifted(rows, self._slice_keys).where(F.col("_carried").isNull()).select(*whole.columns))
 
     def runs(self, number: str | None = None) -> DataFrame:
         """One row per longest run of equal values, nulls being equal, with valid_from, valid_to and n_updates.
@@ -122,6 +128,11 @@ class Series:
         return sliced.join(offsets, self._slice_keys).withColumn(name, F.col("_offset") + position)
 
 
+def _first_of_slices(sliced: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    first_values = (F.min_by(value, "p_maj").alias(value) for value in values)
+    return sliced.groupBy(*keys, "_slice").agg(F.min("p_maj").alias("p_maj"), *first_values)
+
+
 def _last_of_slices(sliced: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     last_values = (F.max_by(value, "p_maj").alias(value) for value in values)
     return sliced.groupBy(*keys, "_slice").agg(F.max("p_maj").alias("p_maj"), *last_values)

@@ -20,7 +20,7 @@ from forecourt.session import scratch_path
 from forecourt.sources import feeds, listing
 from forecourt.sources.csv_files import parse_communes
 from forecourt.sources.quotes import recent_crude_quotes
-from forecourt.sources.tables import read_table, read_tables
+from forecourt.sources.tables import read_prices_since, read_table, read_tables
 from forecourt.storage.dated import DailyTable
 from forecourt.storage.lake import Lake
 from forecourt.storage.versioned import VersionedTable
@@ -70,7 +70,7 @@ def update_station_infos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the names and brands of newly seen stations, and return the station table."""
     table = _new_lake(spark, data_dir, "station_infos").station_infos
     infos = table.read()
-    recent = stations.filter_since_scrape(read_table(spark, data_dir, "daily_prices"), infos)
+    recent = read_prices_since(spark, data_dir, stations.last_scrape_date(infos))
     stations.append_station_infos(table, stations.new_station_ids(recent, infos), StoredDownloads(spark, data_dir))
     return table.read()
 

@@ -3,7 +3,10 @@
 A lake's root also serves as a data folder, for the tables that a lake keeps.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt import schemas
 from forecourt.sources.quotes import unstack_quotes
@@ -13,6 +16,7 @@ from forecourt.storage.lake import Lake
 TABLE_SCHEMAS = {
     "daily_prices": schemas.PRICES,
     "feed_archives": schemas.FEED_ARCHIVES,
+    "shortage_archives": schemas.FEED_ARCHIVES,
     "feed_records": schemas.FEED_RECORDS,
     "station_infos": schemas.STATION_INFOS,
     "station_pages": schemas.STATION_PAGES,
@@ -31,10 +35,19 @@ _IN_A_LAKE = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    folder, entry = Folder(spark, data_dir), f"{name}.parquet"
-    if name in _IN_A_LAKE and not folder.has(entry) and folder.has("daily_prices"):
+    folder = Folder(spark, data_dir)
+    if _is_in_lake(folder, name):
         return _IN_A_LAKE[name](Lake(spark, data_dir))
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(folder / entry)
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(folder / f"{name}.parquet")
+
+
+def read_prices_since(spark: SparkSession, data_dir: str, first_day: date | None) -> DataFrame:
+    """The prices dated `first_day` or later, or all without one. In a lake, older months are not even listed."""
+    if first_day is None:
+        return read_table(spark, data_dir, "daily_prices")
+    if _is_in_lake(Folder(spark, data_dir), "daily_prices"):
+        return Lake(spark, data_dir).daily_prices.read_since(first_day)
+    return read_table(spark, data_dir, "daily_prices").where(F.col("p_maj_date") >= first_day)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -49,3 +62,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     # By default Spark would ignore a file that lands with a week-old modification time.
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     return reader.schema(TABLE_SCHEMAS[name]).parquet(path)
+
+
+def _is_in_lake(folder: Folder, name: str) -> bool:
+    return name in _IN_A_LAKE and not folder.has(f"{name}.parquet") and folder.has("daily_prices")

@@ -1,5 +1,6 @@
 """Plain Parquet tables in `year=YYYY/month=MM[/day=DD]` folders, which any engine can read."""
 
+import hashlib
 import re
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import suppress
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forecourt.functions.calendar import month_start, partition_labels
-from forecourt.schemas import INT, PRICES
+from forecourt.schemas import DATE, INT, PRICES
 from forecourt.session import cached, setting
 from forecourt.storage.files import Folder
 from forecourt.storage.parquet import BYTES_PER_FILE, empty_table, isolated_writer, partitioned_writing
@@ -22,7 +23,8 @@ class DatedTable:
 
     levels: tuple[str, ...]
     compression: str
-    bytes_per_file: int
+    # This becomes a session-wide setting during a write, so tables that are written at the same time must agree on it.
+    bytes_per_file = BYTES_PER_FILE
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType = PRICES, dated_by: str = "p_maj_date"):
         self.spark = spark
@@ -88,6 +90,9 @@ class DatedTable:
         schema = T.StructType([*self.schema, *(T.StructField(level, INT) for level in self.levels)])
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
         rows = reader.parquet(*(self.folder / path for path in paths), pathGlobFilter="*.parquet")
+        if "day" in self.levels and self.schema[self.dated_by].dataType == DATE:
+            # Taken from the folder names, the date turns any filter on it into a partition filter.
+            rows = rows.withColumn(self.dated_by, self._partition_date())
         return (rows if condition is None else rows.where(condition)).drop(*self.levels)
 
     def _partition_date(self) -> Column:
@@ -125,7 +130,6 @@ class DailyTable(DatedTable):
 
     levels = ("year", "month", "day")
     compression = "snappy"
-    bytes_per_file = BYTES_PER_FILE
 
 
 class MonthlyTable(DatedTable):
@@ -133,12 +137,19 @@ class MonthlyTable(DatedTable):
 
     levels = ("year", "month")
     compression = "zstd"
-    bytes_per_file = 2 * BYTES_PER_FILE
+    bytes_per_merge = 2 * BYTES_PER_FILE
+
+    def month_stamps(self) -> dict[date, str]:
+        """A short text for each month that changes whenever its files do."""
+        return {
+            month: hashlib.sha256(repr(self.folder.listing(path)).encode()).hexdigest()[:16]
+            for month, path in self._month_folders()
+        }
 
     def copy_months(self, source: DatedTable, months: Collection[date]) -> None:
         """Replace months by their rows in `source`, in one job and without a shuffle: each task merges some files."""
         merged = [
-            source._scan([path]).coalesce(source.folder.size_in_bytes(path) // self.bytes_per_file + 1)
+            source._scan([path]).coalesce(source.folder.size_in_bytes(path) // self.bytes_per_merge + 1)
             for month, path in source._month_folders()
             if month in months
         ]

@@ -41,6 +41,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._at(subfolder)))
 
+    def listing(self, subfolder: str) -> list[tuple[str, int, int]]:
+        """The name, size and modification time of everything in a subfolder."""
+        files = self._files.listStatus(self._at(subfolder))
+        return sorted((file.getPath().getName(), file.getLen(), file.getModificationTime()) for file in files)
+
     def size_in_bytes(self, subfolder: str) -> int:
         return self._files.getContentSummary(self._at(subfolder)).getLength()
 

@@ -7,7 +7,7 @@ import random
 from datetime import date, datetime, timedelta
 
 from forecourt.schemas import COMMUNES, WIDE_QUOTES
-from tests.builders import archive, at, entry, feed, info, page, pdv, price, record, station_html, zipped
+from tests.builders import archive, at, entry, feed, info, page, pdv, price, record, station_html, stock_out, zipped
 
 FUELS = ["Gazole", "Gazole", "E10", "E10", "SP98", "E85", "gazole", "H2 `vert`.x"]
 PRICES = [1.7, 1.7, 1.75, 1.87, 1.871, 1.8004, 1.8005, 0.5, 3.0, 0.0, -1.25, 9.999, 1800.0]
@@ -36,6 +36,12 @@ POSITIONS = [
 POSTAL_CODES = ["01000", "01000", "01100", "2A004", "99999", "7", "", None]
 ADDRESSES = ["1 rue Été", "1 RUE\u00a0 ÉTÉ\n", "1 rue Ete", " ", "", None]
 BRANDS = ["Acmé", "Acme\u0301", "ACME", "Ac-mé", "Bolt 24", "Bolt 24", "Indépendant", "", "!!"]
+SERVICES = [
+    "<services><service>Bar &amp; <!-- c -->café </service><service/></services>"
+    "<services><service>Air</service></services>",
+    "<services><service>air</service><service>air</service><other><service>nested</service></other></services>",
+    "<service>misplaced</service>",
+]
 
 
 def tables(seed: int) -> dict[str, list[dict]]:
@@ -51,6 +57,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "commune_files": _commune_files(),
         "market_quotes": _quotes(rng),
         "lake_files": _listing(),
+        "shortage_archives": _shortage_archives(rng),
     }
 
 
@@ -100,6 +107,7 @@ def _archives(rng: random.Random, prices: list[dict]) -> list[dict]:
             entry("2020-01-01T00:00:00", "n/d"),
             entry("never", ""),
             '<!-- <prix nom="x"/> --><services><prix nom="nested"/></services>',
+            SERVICES[(s_id + at(day).toordinal()) % len(SERVICES)],
         ]
         rng.shuffle(children)
         pdv_id = rng.choice([f"{s_id}", f"{s_id:08}"])
@@ -118,6 +126,20 @@ def _archives(rng: random.Random, prices: list[dict]) -> list[dict]:
     return rows
 
 
+def _shortage_archives(rng: random.Random) -> list[dict]:
+    def notice() -> str:
+        start = at(rng.choice(DAYS)) + timedelta(hours=12, seconds=rng.choice([-1, 0, 0, 1]))
+        ends = [str(start + timedelta(days=days)) for days in (-1, 0, 0.25, 1, 1, 1, 7, 7, 40)]
+        debut = rng.choice([str(start), start.isoformat()] * 5 + [f"{start} ", "2024-02-30 08:00:00", "", None])
+        return stock_out(debut, rng.choice([*ends, *ends, "soon", "", None]), rng.choice([*FUELS[:5], "", None]))
+
+    ids = ["9", "009", "2", "3", "4", "5", "77", "9a", "", None]
+    stations = [pdv(pdv_id, *(notice() for _ in range(40)), f"<x>{notice()}</x><!-- {notice()} -->") for pdv_id in ids]
+    payloads = [zipped(feed(station)) for station in [*stations, stations[0]]] + [zipped(), b"junk", None]
+    failed = archive("jour", "2024-03-01", zipped(feed(pdv("6", stock_out("2024-01-01 00:00:00")))), 500)
+    return [*(archive("annee", "2024-01-01", payload) for payload in payloads), failed]
+
+
 def _records(rng: random.Random) -> list[dict]:
     def any_entry() -> dict | None:
         good = [f"{day}{gap}{time[:8]}" for day in DAYS[-4:] for time in TIMES[:3] for gap in "T "]

@@ -18,6 +18,9 @@ from tests.comparing import connect, sql_of
 _TEXT_COLUMNS = ["pdv_id", "latitude", "longitude", "cp", "pop", "adresse", "ville"]
 _ENTRY = pa.struct([(name, pa.string()) for name in ("nom", "id", "maj", "valeur")])
 _STATIONS = pa.schema({"archive_id": pa.int64(), **dict.fromkeys(_TEXT_COLUMNS, pa.string()), "prix": pa.list_(_ENTRY)})
+_CHILDREN = pa.schema(
+    {"archive_id": pa.int64(), **dict.fromkeys(["pdv_id", "tag", "text", "nom", "debut", "fin"], pa.string())}
+)
 _OUTCOMES = pa.schema([("archive_id", pa.int64()), ("outcome", pa.string())])
 _DETAILS = pa.schema([("fetch_id", pa.int64()), ("nom_station", pa.string()), ("marque", pa.string())])
 
@@ -53,6 +56,29 @@ CREATE VIEW scraped AS
 SELECT s_id AS id_pdv, nom_station, marque, fetched_at AS date_scraping
 FROM station_pages JOIN page_details USING (fetch_id)
 QUALIFY row_number() OVER (PARTITION BY s_id ORDER BY fetched_at DESC, fetch_id DESC) = 1 AND marque IS NOT NULL;
+
+CREATE MACRO strict_time(text) AS
+if(regexp_full_match(text, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ]([01][0-9]|2[0-3])(:[0-9]{2}){2}'),
+   try_cast(text AS TIMESTAMP), NULL);
+
+CREATE VIEW stock_outs AS
+WITH elements AS (
+    SELECT try_cast(pdv_id AS BIGINT) AS s_id, nom AS p_carburant, strict_time(debut) AS since, strict_time(fin) AS ends
+    FROM xml_children
+    WHERE tag = 'rupture' AND regexp_full_match(pdv_id, '[0-9]{1,18}') AND nom <> ''
+      AND (coalesce(fin, '') = '' OR strict_time(fin) IS NOT NULL)
+), notices AS (
+    SELECT s_id, p_carburant, since, coalesce(max(ends), 'infinity') AS until
+    FROM elements GROUP BY s_id, p_carburant, since HAVING until > since
+), marked AS (
+    SELECT *, since <= max(until) OVER (
+        PARTITION BY s_id, p_carburant ORDER BY since ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ) IS NOT TRUE AS opens
+    FROM notices
+)
+SELECT s_id, p_carburant, min(since) AS out_from, nullif(max(until), 'infinity') AS out_until, count(*) AS n_notices
+FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY s_id, p_carburant ORDER BY since) AS period FROM marked)
+GROUP BY s_id, p_carburant, period;
 """
 
 # Statements over the views that `connect_with_contents` adds, by the name of the query that they state.
@@ -61,6 +87,38 @@ EXPECTED = {
     "refresh_daily_prices": "FROM refreshed",
     "stream_feed_archives": "SELECT * EXCLUDE (feed_kind, feed_date) FROM xml_prices WHERE feed_kind <> 'annee'",
     "scan_feed_stations": "SELECT * EXCLUDE prix, len(prix) AS n_entries FROM xml_stations",
+    "fuel_stock_outs": "FROM stock_outs",
+    "fuel_shortage_by_department": """
+        WITH selling AS (
+            SELECT DISTINCT s_id, p_carburant, p_maj_date + age::INT AS stock_date
+            FROM daily_prices, range(31) AS r(age)
+        ), departments AS (
+            SELECT s_id, first(s_cp[:2] ORDER BY p_maj DESC, s_cp DESC) FILTER (s_cp IS NOT NULL) AS department
+            FROM daily_prices GROUP BY s_id
+        ), judged AS (
+            SELECT *, EXISTS (
+                FROM stock_outs AS o
+                WHERE o.s_id = s.s_id AND o.p_carburant = s.p_carburant AND out_from <= stock_date + TIME '12:00'
+                  AND coalesce(out_until, 'infinity') > stock_date + TIME '12:00'
+            ) AS is_out
+            FROM selling AS s
+        )
+        SELECT stock_date, department, p_carburant, count(*) AS n_stations, count_if(is_out) AS n_out,
+               n_out / n_stations AS out_share
+        FROM judged JOIN departments USING (s_id)
+        WHERE stock_date <= (SELECT max(p_maj_date) FROM daily_prices)
+        GROUP BY stock_date, department, p_carburant
+    """,
+    "station_services": """
+        WITH seen AS (
+            SELECT try_cast(pdv_id AS BIGINT) AS s_id, tag, text, feed_date,
+                   max(feed_date) OVER (PARTITION BY s_id) AS last_seen
+            FROM xml_children JOIN feed_archives USING (archive_id) WHERE regexp_full_match(pdv_id, '[0-9]{1,18}')
+        )
+        SELECT s_id, text AS service, min(feed_date) AS first_listed, max(feed_date) AS last_listed,
+               bool_or(feed_date = last_seen) AS is_current
+        FROM seen WHERE tag = 'service' AND text <> '' GROUP BY ALL
+    """,
     "plan_download_retries": """
         SELECT url, feed_kind, feed_date, count(*) OVER attempts AS n_attempts, fetched_at AS last_fetched_at,
                http_status AS last_http_status, outcome AS last_outcome
@@ -147,6 +205,22 @@ def stations_of(document: bytes) -> list[dict]:
     return stations
 
 
+def children_of(document: bytes) -> list[dict]:
+    """Every station, stock-out notice and service of a feed."""
+
+    def named(parent, name: str) -> list:
+        return [child for child in parent.childNodes if child.nodeName == name]
+
+    rows = []
+    for station in minidom.parseString(document).getElementsByTagName("pdv"):
+        services = [service for group in named(station, "services") for service in named(group, "service")]
+        for element in (station, *named(station, "rupture"), *services):
+            text = "".join(piece.data for piece in named(element, "#text"))
+            found = {"pdv_id": station.getAttribute("id"), "tag": element.tagName, "text": text}
+            rows.append(dict(element.attributes.items()) | found)
+    return rows
+
+
 def details_of(page: str) -> dict:
     """Regular expressions, which are good enough for the page layouts of the test tables."""
     page = re.sub(r"(?s)<!--.*?-->|<script>.*?</script>", "", page)
@@ -162,17 +236,22 @@ def details_of(page: str) -> dict:
 def connect_with_contents(data_dir: str) -> duckdb.DuckDBPyConnection:
     """The data folder's views, and more for what its archives and pages hold and what loading them gives."""
     connection = connect(data_dir)
-    outcomes, stations = [], []
+    outcomes, stations, children = [], [], []
+    for download in connection.sql("SELECT http_status, payload FROM shortage_archives").fetchall():
+        outcome, _, document = first_member(*download)
+        children += children_of(document) if outcome == "ok" else []
     downloads = connection.sql("SELECT archive_id, http_status, payload FROM feed_archives")
     for archive_id, status, payload in downloads.fetchall():
         outcome, _, document = first_member(status, payload)
         outcomes.append({"archive_id": archive_id, "outcome": outcome})
         if outcome == "ok":
             stations += [station | {"archive_id": archive_id} for station in stations_of(document)]
+            children += [child | {"archive_id": archive_id} for child in children_of(document)]
     pages = connection.sql("SELECT fetch_id, html FROM station_pages WHERE http_status = 200 AND html IS NOT NULL")
     details = [{"fetch_id": fetch_id, **details_of(page)} for fetch_id, page in pages.fetchall()]
     connection.register("outcomes", pa.Table.from_pylist(outcomes, _OUTCOMES))
     connection.register("xml_stations", pa.Table.from_pylist(stations, _STATIONS))
+    connection.register("xml_children", pa.Table.from_pylist(children, _CHILDREN))
     connection.register("page_details", pa.Table.from_pylist(details, _DETAILS))
     connection.execute(_ARCHIVE_VIEWS)
     return connection

@@ -59,6 +59,10 @@ def pdv(id: str | None, *children: str | dict, **attributes: str) -> str:
     return f"<pdv{_attributes({'id': id, **attributes})}>{inner}</pdv>"
 
 
+def stock_out(debut: str | None, fin: str | None = None, nom: str | None = "Gazole") -> str:
+    return f"<rupture{_attributes({'nom': nom, 'debut': debut, 'fin': fin})}/>"
+
+
 def feed(*stations: str, encoding: str = "ISO-8859-1") -> bytes:
     text = f'<?xml version="1.0" encoding="{encoding}"?><feed>{"".join(stations)}</feed>'
     return text.encode(encoding, "xmlcharrefreplace")

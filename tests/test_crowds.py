@@ -68,6 +68,7 @@ def test_markets_in_a_crowd(spark, crowded_dir, monkeypatch, comparisons):
         "station_attribute_history",
         "time_weighted_monthly_price",
         "stream_price_jump_alerts",
+        "site_price_history",
     ],
 )
 def test_flooding_stations_give_the_same_series_in_slices(spark, awkward_dir, monkeypatch, name, flood_rows):

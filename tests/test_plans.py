@@ -2,20 +2,31 @@
 
 import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from forecourt.analytics import queries
 from forecourt.cli import ready_made_queries
+from forecourt.operators import series
 from forecourt.plans.inputs import StoredDownloads
 from forecourt.session import setting
 from forecourt.sources import feeds
 from forecourt.sources.pages import scraped_infos
 from forecourt.sources.tables import read_table
-from tests.builders import frame, price
+from tests.builders import frame, info, price
 
 # These open archives or merge connected components, in Arrow batches.
-NEED_PYTHON = {"feed_quality_report", "reconcile_yearly_archives", "local_market_groups", "same_site_stations"}
+NEED_PYTHON = {
+    "feed_quality_report",
+    "reconcile_yearly_archives",
+    "fuel_stock_outs",
+    "fuel_shortage_by_department",
+    "station_services",
+    "local_market_groups",
+    "same_site_stations",
+    "site_price_history",
+}
 REPORTS = [name for name, query in ready_made_queries().items() if query.__module__ == queries.__name__]
 
 
@@ -82,3 +93,29 @@ def test_reading_recent_days_lists_no_older_month(spark, lake, plan_of):
     recent = lake.daily_prices.read_since(date(2024, 2, 2))
     assert all("month=02" in file for file in recent.inputFiles())
     assert re.search(r"PartitionFilters: \[[^]]*make_date", plan_of(recent))
+
+
+def test_reports_on_recent_prices_open_no_older_month_of_a_lake(spark, lake, plan_of):
+    place = {"s_cp": "01000", "s_latitude": 45.0, "s_longitude": 1.0}
+    prices = frame(spark, "daily_prices", [price(1, "2023-06-01", **place), price(2, "2024-02-02", **place)])
+    infos, communes = frame(spark, "station_infos", [info(1)]), frame(spark, "communes", [])
+    lake.import_tables(daily_prices=prices, station_infos=infos, communes=communes)
+    frame(spark, "station_pages", []).write.parquet(f"{lake.root}/station_pages.parquet")
+    for file in Path(lake.root).glob("daily_prices/year=2023/*/*/*.parquet"):
+        file.write_text("deliberately corrupted for the test")
+
+    only_recent = "price_trend_90_days latest_station_prices brand_concentration cheapest_stations_by_department"
+    for name in [*only_recent.split(), "plan_station_page_requests", "update_station_infos"]:
+        assert ready_made_queries()[name](spark, lake.root).collect()
+    # These also need station attributes from all history, in a scan of their own.
+    for report in (queries.latest_price_details, queries.station_price_matrix):
+        assert re.search(r"PartitionFilters: \[[^]]*make_date[^]]*2024-02-01", plan_of(report(spark, lake.root)))
+
+
+def test_the_rows_of_flooding_stations_are_read_once(spark, awkward_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(series, "FLOOD_ROWS", 300)
+    assert plan_of(queries.weekly_price_changes(spark, awkward_dir)).count("FileScan") == 1
+
+
+def test_payloads_are_scanned_once(spark, awkward_dir, plan_of):
+    assert plan_of(ready_made_queries()["scan_feed_stations"](spark, awkward_dir)).count("FileScan") == 1
