@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from forecourt import defaults
 from forecourt.plans.compaction import compact_prices, migrate_mixed_tree, outdated_months
 from forecourt.plans.inputs import StoredDownloads, WebDownloads
-from forecourt.plans.publishing import publish_extracts
+from forecourt.plans.publishing import export_lake, publish_extracts
 from forecourt.plans.update import update_lake
 from forecourt.schemas import COMMUNE_NUMBERS
 from forecourt.session import build_session
@@ -48,15 +48,16 @@ def _update(arguments: argparse.Namespace) -> DataFrame:
     """Load prices, quotes and communes into a lake, look up new stations, and compact."""
     lake = Lake(build_session(), arguments.lake)
     spark, inputs = lake.spark, arguments.inputs
-    if arguments.download:
-        landing_dir = f"{lake.root}/downloads/{arguments.today}"
-        publisher = WebDownloads(spark, landing_dir, arguments.feed_url, arguments.page_url)
-    else:
-        publisher = StoredDownloads(spark, inputs)
-    if arguments.communes_csv:
-        communes = scan_csv_typed(spark, arguments.communes_csv, COMMUNE_NUMBERS)
-    else:
-        communes = parse_communes(read_table(spark, inputs, "commune_files"))
+    web = WebDownloads(spark, f"{lake.root}/downloads/{arguments.today}", arguments.feed_url, arguments.page_url)
+    publisher = web if arguments.download else StoredDownloads(spark, inputs)
+
+    def communes() -> DataFrame:
+        if arguments.communes_csv:
+            return scan_csv_typed(spark, arguments.communes_csv, COMMUNE_NUMBERS)
+        if arguments.communes_url:
+            return parse_communes(web.csv_files(spark.createDataFrame(zip(arguments.communes_url), "url string")))
+        return parse_communes(read_table(spark, inputs, "commune_files"))
+
     quotes = read_table(spark, inputs, "market_quotes")
     update_lake(lake, publisher, quotes, communes, arguments.today, arguments.from_year)
     return lake.row_counts().orderBy("table_name", "period")
@@ -74,6 +75,17 @@ def _publish(arguments: argparse.Namespace) -> DataFrame:
     return publish_extracts(Lake(build_session(), arguments.lake), arguments.today)
 
 
+def _export(arguments: argparse.Namespace) -> None:
+    """Write a lake's tables and extracts as plain Parquet at fixed paths, for other engines."""
+    export_lake(Lake(build_session(), arguments.lake), arguments.to, arguments.today)
+
+
+def _unused(arguments: argparse.Namespace) -> None:
+    """List the folders of a lake that no kept version of a table needs any more."""
+    for folder in Lake(build_session(), arguments.lake).unused_folders():
+        print(folder)
+
+
 def _migrate(arguments: argparse.Namespace) -> DataFrame:
     """Copy a tree that mixes day and month files, and its side tables, into a lake."""
     lake = Lake(build_session(), arguments.lake)
@@ -124,10 +136,14 @@ def _parser() -> argparse.ArgumentParser:
     update.add_argument("--feed-url", default=defaults.FEED_BASE_URL, help="where the feeds are published")
     update.add_argument("--page-url", default=defaults.PAGE_BASE_URL, help="where the station pages are published")
     update.add_argument("--communes-csv", help="read the municipality list from CSV files, keeping every column")
+    update.add_argument("--communes-url", nargs="+", metavar="URL", help="download the municipality list, once")
     compact = add("compact", _compact, lake)
     compact.add_argument("--force", type=_month, nargs="+", default=(), metavar="YYYY-MM", help="more months")
     compact.add_argument("--verify", action="store_true", help="scan both tables and rebuild the months that differ")
     add("publish", _publish, lake, today)
+    export = add("export", _export, lake, today)
+    export.add_argument("--to", required=True, help="a new or empty folder, or that of an earlier export")
+    add("unused", _unused, lake)
     migrate = add("migrate", _migrate, lake)
     migrate.add_argument("--tree", required=True, help="the root of the mixed tree")
     migrate.add_argument("--station-infos", help="a Parquet table of station names and brands to take over")

@@ -1,5 +1,8 @@
 """Tables that are derived from the prices and stored beside them."""
 
+from collections.abc import Callable
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,6 +51,22 @@ class DailyMeans:
         return self.table.read().withColumn("replaced", replaced)
 
 
+def summary_by_month(prices: MonthlyTable, root: str, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`summarise` of each month, kept under `root` and computed again only for the months whose files have changed.
+
+    The prices that `summarise` gets have a column month_start, which its result must keep.
+    """
+    parts = {month: f"{month}_{stamp}" for month, stamp in prices.month_stamps().items()}
+    part = F.create_map(*map(F.lit, chain(*parts.items()))).cast("map<date, string>")[F.col("month_start")]
+    table = VersionedTable(prices.spark, root, part=part)
+    stored = set(table.parts())
+    if stored != set(parts.values()) or not table.exists():
+        changed = prices.read([month for month in parts if parts[month] not in stored])
+        summaries = summarise(changed.withColumn("month_start", month_start("p_maj_date")))
+        table.replace(summaries, stored - set(parts.values()))
+    return table.read().drop("month_start")
+
+
 def _daily_means(prices: DataFrame) -> DataFrame:
     return prices.groupBy("p_maj_date", "p_carburant").agg(
         F.count("*").alias("n_updates"), F.avg("p_prix").alias("prix")

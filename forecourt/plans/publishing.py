@@ -9,22 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.analytics import dashboard
+from forecourt.functions.calendar import partition_labels
 from forecourt.operators.prices import filter_trailing_days, recent_months_start
+from forecourt.plans.derived_tables import summary_by_month
+from forecourt.schemas import STATION_ATTRIBUTES
 from forecourt.session import materialize, run_together
+from forecourt.storage.files import Folder
 from forecourt.storage.lake import Lake
 from forecourt.storage.versioned import VersionedTable
 
+# Marks a folder as an export, and so as one whose tables the next export may replace.
+EXPORT_MARKER = "_forecourt_export"
+
 
 def publish_extracts(lake: Lake, today: date) -> DataFrame:
     """Replace the five extracts, register each as a view of its name, and return extract_name and n_rows."""
-    spark, history = lake.spark, lake.monthly_prices.read()
-    extracts = {
-        "avg_prix": dashboard.daily_average_price(history),
-        "prix_jour": dashboard.latest_prices(lake.monthly_prices.read_since(recent_months_start(today)), today),
-        "stations": dashboard.station_dimension(history, lake.station_infos.read()),
-        "communes": lake.communes.read(),
-        "stocks": lake.quotes.read(),
-    }
+    spark, extracts = lake.spark, _extracts(lake, today)
     tables = {name: VersionedTable(spark, f"{lake.root}/extracts/{name}") for name in extracts}
     run_together(spark, *(partial(tables[name].replace, rows) for name, rows in extracts.items()))
 
@@ -36,6 +36,31 @@ def publish_extracts(lake: Lake, today: date) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
+def export_lake(lake: Lake, root: str, today: date) -> None:
+    """Write the lake's tables and extracts as plain Parquet at fixed paths, for engines that read by path alone.
+
+    A later export replaces an earlier one, table by table and not in one step, so readers should wait for it to end. A
+    stopped export is repaired by the next. A `root` that holds anything but an export is refused.
+    """
+    folder = Folder(lake.spark, root)
+    if not folder.has(EXPORT_MARKER):
+        if any(not name.startswith(".") for name in folder.names()):
+            raise FileExistsError(f"{root} is neither empty nor an earlier export.")
+        folder.create(EXPORT_MARKER)
+
+    labels = partition_labels("p_maj_date")
+    prices = lake.monthly_prices.read().withColumns({level: labels[level] for level in ("year", "month")})
+    writers = {
+        "daily_prices": prices.write.option("partitionOverwriteMode", "static").partitionBy("year", "month"),
+        "infos_stations": lake.station_infos.read().write,
+        "communes_data": lake.communes.read().write,
+        "stocks_data": lake.quotes.read().write,
+        **{f"extracts/{name}": rows.write for name, rows in _extracts(lake, today).items()},
+    }
+    options = {"mode": "overwrite", "compression": "zstd"}
+    run_together(lake.spark, *(partial(writer.parquet, folder / path, **options) for path, writer in writers.items()))
+
+
 def page_tables(spark: SparkSession, today: date) -> dict[str, DataFrame]:
     """The dashboard's trend, details and matrix, from the views that `publish_extracts` registers."""
     details = dashboard.price_details(spark.table("extract_prix_jour"), spark.table("extract_stations"))
@@ -69,6 +94,30 @@ def matrix_cells(matrix: DataFrame) -> DataFrame:
     return matrix.select(*dashboard.STATION_LABEL, F.inline(listed)).where(F.col("prix").isNotNull())
 
 
+def _extracts(lake: Lake, today: date) -> dict[str, DataFrame]:
+    """The two extracts that cover all history come from monthly summaries, so unchanged months are not read."""
+    means, versions = run_together(
+        lake.spark,
+        partial(summary_by_month, lake.monthly_prices, f"{lake.root}/summaries/means", _daily_means),
+        partial(summary_by_month, lake.monthly_prices, f"{lake.root}/summaries/stations", _station_versions),
+    )
+    return {
+        "avg_prix": means,
+        "prix_jour": dashboard.latest_prices(lake.monthly_prices.read_since(recent_months_start(today)), today),
+        "stations": dashboard.station_dimension(versions, lake.station_infos.read()),
+        "communes": lake.communes.read(),
+        "stocks": lake.quotes.read(),
+    }
+
+
+def _daily_means(prices: DataFrame) -> DataFrame:
+    return dashboard.daily_average_price(prices, "month_start")
+
+
+def _station_versions(prices: DataFrame) -> DataFrame:
+    return prices.select("month_start", "s_id", *STATION_ATTRIBUTES).distinct()
+
+
 def _column_name(fuel: str) -> str:
     """A name that is the same in every run, and differs for `Gazole` and `gazole` although Spark ignores case."""
     return f"{re.sub('[^a-z0-9]+', '_', fuel.lower())}_{hashlib.sha256(fuel.encode()).hexdigest()[:8]}"

@@ -53,7 +53,7 @@ def append_station_infos(table: VersionedTable, worklist: DataFrame, publisher:
     """Add a row for each unknown station in `worklist` whose page can be read, all at once or not at all."""
     worklist = materialize(worklist)
     if not worklist.isEmpty():
-        table.merge(scraped_infos(publisher.pages(worklist)), DataFrame.unionByName)
+        table.append(scraped_infos(publisher.pages(worklist)))
 
 
 def upsert_infos(table: VersionedTable, pages: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forecourt import schemas
 from forecourt.session import run_together
 from forecourt.storage.dated import DailyTable, MonthlyTable
+from forecourt.storage.files import Folder
 from forecourt.storage.versioned import VersionedTable
 
 
@@ -31,6 +32,13 @@ class Lake:
         """Fill the named tables from rows that were kept elsewhere until now."""
         run_together(self.spark, *(partial(getattr(self, name).replace, rows) for name, rows in tables.items()))
 
+    def unused_folders(self) -> list[str]:
+        """The folders of superseded versions and stopped writes, which no reader needs and which may be deleted."""
+        groups = [Folder(self.spark, f"{self.root}/{group}") for group in ("extracts", "summaries")]
+        derived = [VersionedTable(self.spark, group / name) for group in groups for name in group.names()]
+        tables = [self.station_infos, self.communes, self.quotes, *derived]
+        return [folder for table in tables for folder in table.unused_folders()]
+
     def row_counts(self) -> DataFrame:
         """table_name, period and n_rows: per `yyyy-MM` for the price tables, and `all` for the others."""
         month = F.format_string("%04d-%02d", "p_year", "p_month")

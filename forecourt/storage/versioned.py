@@ -6,6 +6,7 @@ table. Until that file appears, readers and restarted jobs see the earlier versi
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Collection, Sequence
 
@@ -17,6 +18,7 @@ from forecourt.storage.files import Folder
 from forecourt.storage.parquet import empty_table, partitioned_writing
 
 _WHOLE = "all"
+_DATA_FOLDER = re.compile("v([0-9]+)-[0-9a-f]{32}")
 
 # A version stays readable until this many newer ones have been written.
 KEPT_VERSIONS = 10
@@ -25,8 +27,8 @@ KEPT_VERSIONS = 10
 class VersionedTable:
     """A table with one writer at a time.
 
-    With `part`, a date expression over its columns, the table is kept in parts that are replaced separately. A
-    part is named by its ISO date.
+    With `part`, an expression over its columns, the table is kept in parts that are replaced separately. A part is
+    named by that value as text, which must be fit for a folder name, as a date or a number is.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None, part: Column | None = None):
@@ -64,31 +66,51 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, parts: Collection[str] | None = None, batch_id: int | None = None) -> None:
         """Replace the whole table by `rows`, or only the given parts and those that `rows` has."""
-        before, number = self._current(), self._number + 1
-        rows = rows if self.schema is None else rows.select(*self.schema.names)
-        kept = {part: path for part, path in before["parts"].items() if parts is not None and part not in parts}
-        name = f"v{number}-{uuid.uuid4().hex}"
-        version = {
-            "parts": kept | self._write(rows, name),
-            "schema": rows.schema.jsonValue(),
-            "batch_id": before["batch_id"] if batch_id is None else batch_id,
-        }
-        self._versions.create(str(number), json.dumps(version))
-        self._own_folders[name] = number
-        self._tidy_up(number, in_use={path.partition("/")[0] for path in version["parts"].values()})
+        stored = self._current()["parts"]
+        kept = {part: path for part, path in stored.items() if parts is not None and part not in parts}
+        self._commit(rows, kept, batch_id)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows` to a table that has no `part`, all at once and without touching the stored files."""
+        self._commit(rows, {path: path for path in self._current()["parts"].values()}, None)
+
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        return {part for (part,) in rows.select(self._part).distinct().collect()}
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that none of the last `KEPT_VERSIONS` names, and no running write can still claim."""
+        self._current()
+        numbers = range(max(self._number - KEPT_VERSIONS, 0) + 1, self._number + 1)
+        kept = (json.loads(self._versions.read_text(str(number))) for number in numbers)
+        in_use = {path.partition("/")[0] for version in kept for path in version["parts"].values()}
+        written = (match for match in map(_DATA_FOLDER.fullmatch, self.folder.names()) if match)
+        return [self.folder / match[0] for match in written if int(match[1]) <= self._number and match[0] not in in_use]
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int | None = None
     ) -> None:
         """Replace the parts that `rows` falls in by `combine(stored, rows)`; the other parts are not read."""
         with cached(rows):
-            touched = None if self._part is None else {row[0] for row in rows.select(self._part).distinct().collect()}
+            touched = None if self._part is None else self.parts_of(rows)
             self.replace(combine(self.read(touched), rows), touched, batch_id)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Put `rows` in place of the stored rows with the same non-null key. Repeating it changes nothing."""
         self.merge(rows, lambda stored, new: stored.join(new, list(key), "left_anti").unionByName(new))
 
+    def _commit(self, rows: DataFrame, kept: dict[str, str], batch_id: int | None) -> None:
+        before, number = self._version, self._number + 1
+        rows = rows if self.schema is None else rows.select(*self.schema.names)
+        name = f"v{number}-{uuid.uuid4().hex}"
+        version = {
+            "parts": kept | self._write(rows, name),
+            "schema": rows.schema.jsonValue(),
+            "batch_id": before["batch_id"] if batch_id is None else batch_id,
+        }
+        self._versions.create(str(number), json.dumps(version))
+        self._own_folders[name] = number
+        self._tidy_up(number, in_use={path.partition("/")[0] for path in version["parts"].values()})
+
     def _write(self, rows: DataFrame, name: str) -> dict[str, str]:
         if self._part is None:
             rows.write.parquet(self.folder / name)

@@ -1,7 +1,9 @@
 """What the batch jobs do to a lake over several runs, including stopped ones. Feeds and pages are made up."""
 
 from datetime import date
+from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -9,9 +11,11 @@ from pyspark.sql import functions as F
 from forecourt import cli
 from forecourt.plans import compaction, live_records, publishing, side_tables, stations
 from forecourt.plans.derived_tables import DailyMeans
-from forecourt.plans.inputs import StoredDownloads
+from forecourt.plans.inputs import StoredDownloads, WebDownloads
 from forecourt.plans.price_loads import backfill_prices, refresh_prices
 from forecourt.plans.update import update_lake
+from forecourt.schemas import COMMUNES
+from forecourt.sources.csv_files import parse_communes
 from forecourt.sources.quotes import stack_quotes
 from forecourt.sources.tables import read_tables
 from forecourt.storage.dated import DailyTable, MonthlyTable
@@ -126,7 +130,9 @@ def test_a_backfill_can_be_repeated(lake, publisher):
 def test_new_stations_are_added_once_and_known_ones_never_change(spark, lake, publisher):
     lake.daily_prices.replace(frame(spark, "daily_prices", [price(1, "2024-02-01"), price(2, "2024-02-01")]))
     lake.station_infos.replace(frame(spark, "station_infos", [info(1, "Acme", scraped="2024-01-31 12:00")]))
+    known_files = set(lake.station_infos.read().inputFiles())
     stations.add_new_stations(lake, publisher)
+    assert known_files < set(lake.station_infos.read().inputFiles())
     written = files_under(lake.root)
     stations.add_new_stations(lake, publisher)
 
@@ -263,6 +269,77 @@ def test_the_page_reads_the_same_from_the_extracts_as_from_the_history(spark, la
         assert_matches_sql(tables[table], connect(awkward_dir), sql_of(query))
 
 
+def test_publishing_again_reads_only_the_months_that_changed(spark, lake):
+    def publish(**months: float) -> list[float]:
+        lake.monthly_prices.replace(frame(spark, "daily_prices", [price(1, days[m], p) for m, p in months.items()]))
+        publishing.publish_extracts(lake, TODAY)
+        return [row.prix for row in spark.table("extract_avg_prix").orderBy("p_maj_date").collect()]
+
+    days = {"june": "2023-06-01", "july": "2023-07-01"}
+    lake.communes.replace(frame(spark, "communes", []))
+    assert publish(june=1.0, july=2.0) == [1.0, 2.0]
+    before = files_under(f"{lake.root}/summaries")
+    assert publish(july=3.0) == [1.0, 3.0]
+    assert {name.split("part=")[1][:7] for name in files_under(f"{lake.root}/summaries").keys() - before} == {"2023-07"}
+
+
+def test_another_engine_reads_each_row_once_after_two_exports(spark, lake, tmp_path):
+    root = tmp_path / "export"
+    lake.communes.replace(frame(spark, "communes", [{"code_insee": "01001"}]))
+    for p_prix in (1.0, 2.0):
+        lake.monthly_prices.replace(frame(spark, "daily_prices", [price(1, "2024-02-01", p_prix)]))
+        lake.station_infos.replace(frame(spark, "station_infos", [info(1, f"Brand {p_prix}")]))
+        cli.main(["export", "--lake", lake.root, "--to", str(root), "--today", "2024-03-03"])
+
+    expected = {
+        "daily_prices/year=2024/month=02": ("p_prix", [2.0]),
+        "extracts/avg_prix": ("prix", [2.0]),
+        "extracts/prix_jour": ("p_prix", [2.0]),
+        **dict.fromkeys(["infos_stations", "extracts/stations"], ("marque", ["Brand 2.0"])),
+        **dict.fromkeys(["communes_data", "extracts/communes"], ("code_insee", ["01001"])),
+        **dict.fromkeys(["stocks_data", "extracts/stocks"], ("ticker", [])),
+    }
+    for folder, (column, values) in expected.items():
+        found = duckdb.connect().sql(f"SELECT {column} FROM '{root}/{folder}/**/*.parquet'").fetchall()
+        assert [value for (value,) in found] == values
+
+
+def test_an_export_never_replaces_anything_but_an_export(stocked):
+    with pytest.raises(FileExistsError, match="neither empty nor"):
+        publishing.export_lake(stocked, stocked.root, TODAY)
+    assert len(stored(stocked.daily_prices)) == 3
+
+
+def test_a_second_refresh_on_a_day_fetches_the_live_feed_and_unusable_archives_again(spark, lake, tmp_path):
+    def publish(path: str, day: str, valeur: str, length: int | None = None) -> None:
+        Path(tmp_path, path).write_bytes(zipped(feed(pdv("1", posted(day, valeur))))[:length])
+
+    (tmp_path / "jour").mkdir()
+    web = WebDownloads(spark, f"{lake.root}/downloads", tmp_path.as_uri(), tmp_path.as_uri())
+    lake.daily_prices.replace(frame(spark, "daily_prices", [price(1, "2024-03-02", 9.0)]))
+    for valeur, length, expected in (("1.5", 40, [1.5, 9.0, 1.5]), ("1.9", None, [1.5, 1.9, 1.9])):
+        publish("jour/20240301", "2024-03-01", valeur)
+        publish("jour/20240302", "2024-03-02", valeur, length)
+        publish("instantane", "2024-03-03", valeur)
+        refresh_prices(lake, web, TODAY)
+        assert [p_prix for _, p_prix in stored(lake.daily_prices)] == expected
+
+
+def test_communes_are_downloaded_until_that_succeeds_and_never_after(spark, lake, tmp_path):
+    def load(*names: str) -> None:
+        urls = spark.createDataFrame([((tmp_path / name).as_uri(),) for name in names], "url string")
+        side_tables.store_communes_once(lake, lambda: parse_communes(web.csv_files(urls)))
+
+    web = WebDownloads(spark, f"{lake.root}/downloads", "", "")
+    (tmp_path / "list.csv").write_text(",".join(COMMUNES.names) + "\n01001,Èze" + "," * 14, encoding="utf-8")
+    with pytest.raises(OSError, match="missing.csv failed with status 404"):
+        load("list.csv", "missing.csv")
+    assert not lake.communes.exists()
+    load("list.csv")
+    load("missing.csv")
+    assert rows_of(lake.communes.read().select("code_insee", "nom")) == [("01001", "Èze")]
+
+
 def test_reports_run_on_a_lakes_root(spark, lake, awkward_dir):
     names = ("daily_prices", "station_infos", "communes")
     *stored_tables, wide_quotes = read_tables(spark, awkward_dir, *names, "market_quotes")

@@ -146,6 +146,7 @@ def test_a_writer_removes_only_its_own_superseded_folders(spark, tmp_path, monke
         table.upsert(prices(spark, **{name: "2024-02-01"}), ["p_maj_date"])
 
     assert sorted(folder.name[:2] for folder in tmp_path.glob("v*")) == ["v1", "v2", "v5", "v6"]
+    assert table.unused_folders() == [str(folder) for folder in tmp_path.glob("v1-*")]
     assert fuels(table.read()) == ["b", "f"]
 
 
