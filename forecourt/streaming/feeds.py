@@ -17,7 +17,14 @@ from forecourt.sources.feed_xml import scan_archives
 from forecourt.sources.feeds import DAILY, LIVE
 from forecourt.storage.dated import MonthlyTable
 from forecourt.storage.versioned import VersionedTable
-from forecourt.streaming.job import StreamJob
+from forecourt.streaming.job import StreamJob, station_bucket
+
+# How many tasks, and so files, one day of one batch of archives is written by.
+WRITERS_PER_DAY = 2
+
+
+def _newest_prices(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    return greatest_row(updates.unionByName(stored), SERIES_KEY, NEWEST_PRICE)
 
 
 class ArchiveLoader(StreamJob):
@@ -31,7 +38,8 @@ class ArchiveLoader(StreamJob):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         labels = partition_labels("p_maj_date")
         prices = strict_prices(scan_archives(stream.where(F.col("feed_kind").isin(DAILY, LIVE))), ["archive_id"])
-        writer = prices.withColumns(labels).writeStream.format("parquet").partitionBy(*labels)
+        by_day = prices.repartition("p_maj_date", F.pmod(F.hash("s_id", "p_maj"), F.lit(WRITERS_PER_DAY)))
+        writer = by_day.withColumns(labels).writeStream.format("parquet").partitionBy(*labels)
         return writer.option("path", f"{self.root}/prices")
 
 
@@ -45,7 +53,7 @@ class UpdateLog(StreamJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self._log = MonthlyTable(spark, f"{self.root}/updates", UPDATES, dated_by="p_maj")
-        self._standing = VersionedTable(spark, f"{self.root}/standing", UPDATES)
+        self._standing = VersionedTable(spark, f"{self.root}/standing", UPDATES, part=station_bucket())
 
     def read(self) -> DataFrame:
         return self._log.read()
@@ -55,10 +63,9 @@ class UpdateLog(StreamJob):
 
     def _append(self, updates: DataFrame, batch_id: int) -> None:
         """The log is written first, so that after any stop a standing price is always a logged one."""
-        standing = self._standing.read()
-        with cached(updates.distinct()) as polled:
-            self._log.append_missing(polled.join(standing, UPDATES.names, "left_anti"), UPDATES.names)
-            self._standing.replace(greatest_row(polled.unionByName(standing), SERIES_KEY, NEWEST_PRICE))
+        with cached(updates.distinct().join(self._standing.read(), UPDATES.names, "left_anti")) as unseen:
+            self._log.append_missing(unseen, UPDATES.names)
+            self._standing.merge(greatest_row(unseen, SERIES_KEY, NEWEST_PRICE), _newest_prices)
 
 
 class CurrentPrices(StreamJob):
@@ -66,7 +73,7 @@ class CurrentPrices(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._table = VersionedTable(spark, f"{self.root}/current", UPDATES)
+        self._table = VersionedTable(spark, f"{self.root}/current", UPDATES, part=station_bucket())
 
     def start_from(self, prices: DataFrame) -> None:
         """Fill the table from the stored history, unless an earlier run has done so."""
@@ -80,7 +87,7 @@ class CurrentPrices(StreamJob):
         return posted_updates(stream).select(*UPDATES.names).writeStream.foreachBatch(self._upsert)
 
     def _upsert(self, updates: DataFrame, batch_id: int) -> None:
-        self._table.replace(greatest_row(updates.unionByName(self._table.read()), SERIES_KEY, NEWEST_PRICE))
+        self._table.merge(greatest_row(updates, SERIES_KEY, NEWEST_PRICE), _newest_prices)
 
 
 class ScrapeQueue(StreamJob):
@@ -89,7 +96,7 @@ class ScrapeQueue(StreamJob):
     def __init__(self, spark: SparkSession, root: str, infos: DataFrame):
         super().__init__(spark, root)
         schema = struct_of(s_id=LONG, first_seen=TIME, last_seen=TIME, n_records=LONG)
-        self._queue = VersionedTable(spark, f"{self.root}/queue", schema)
+        self._queue = VersionedTable(spark, f"{self.root}/queue", schema, part=station_bucket())
         self._infos = infos
 
     def read(self) -> DataFrame:

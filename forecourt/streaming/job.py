@@ -2,9 +2,18 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+# Tables with rows per station are kept in this many buckets, so that a batch rewrites only those of its stations. It
+# must not change while a job has stored tables.
+STATION_BUCKETS = 8
+
+
+def station_bucket() -> Column:
+    return F.pmod(F.xxhash64("s_id"), F.lit(STATION_BUCKETS))
+
 
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint under one root. Starting it on that root again resumes it."""

@@ -1,9 +1,10 @@
 """Jobs whose results depend on the order of updates in time, which a late row can change after the fact.
 
-Their tables are kept by week. A batch reopens the weeks from its oldest row on, normally just the current one,
-and the earlier history is neither read nor written.
+Their tables are kept by week and station bucket. A batch looks up the stored rows that its own reach into, and rewrites
+only the parts that hold those or receive new ones. One late row so changes a week or two of one bucket.
 """
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,36 +16,41 @@ from forecourt.functions.calendar import midnight, time_slot, week_start
 from forecourt.functions.prices import mills
 from forecourt.operators.prices import price_steps
 from forecourt.schemas import DOUBLE, LONG, SERIES_KEY, TEXT, TIME, UPDATE_KEY, UPDATES, struct_of
-from forecourt.session import cached
+from forecourt.session import cached, materialize
 from forecourt.storage.versioned import VersionedTable
-from forecourt.streaming.job import StreamJob
+from forecourt.streaming.job import StreamJob, station_bucket
 
 JUMP_PERCENT = 10
 SESSION_GAP = timedelta(minutes=30)
 
 
-def _first_week(rows: DataFrame, time: Column) -> date | None:
-    return rows.select(week_start(F.min(time))).first()[0]
+def _part(time: str) -> Column:
+    return F.concat_ws("_", week_start(time), station_bucket())
 
 
-def _parts_from(table: VersionedTable, week: date) -> list[str]:
-    return [part for part in table.parts() if part >= week.isoformat()]
+def _reached(table: VersionedTable, spans: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """The stored rows that overlap the span, `first` to `last`, of their key. A null start lies before all time."""
+    first_weeks = dict(spans.groupBy(station_bucket().cast("string")).agg(week_start(F.min("first"))).collect())
+    named = ((part, *part.split("_")) for part in table.parts())
+    later = {part for part, week, bucket in named if bucket in first_weeks and week >= str(first_weeks[bucket])}
+    overlaps = (F.col(end) >= F.col("first")) & (F.col(start).isNull() | (F.col(start) <= F.col("last")))
+    return table.read(later).join(spans, list(keys)).where(overlaps).drop("first", "last")
 
 
 class JumpAlerts(StreamJob):
     """One alert for each update that differs from the one before it by more than ten percent.
 
     Beside the alerts it stores every step from one update to the next, and for each series a last step that
-    ends at the end of time. The steps that end in a given week or later then start from all the updates since
-    that week and from the last one before it, however old: exactly what recomputing them needs.
+    ends at the end of time. Any new update then falls on a stored step, whose two ends are all that is needed to
+    split it, however old they are.
     """
 
     _SCHEMA = T.StructType([*UPDATES, *struct_of(previous_maj=TIME, previous_prix=DOUBLE)])
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._steps = VersionedTable(spark, f"{self.root}/steps", self._SCHEMA, part=week_start("p_maj"))
-        self._alerts = VersionedTable(spark, f"{self.root}/alerts", self._SCHEMA, part=week_start("p_maj"))
+        self._steps = VersionedTable(spark, f"{self.root}/steps", self._SCHEMA, part=_part("p_maj"))
+        self._alerts = VersionedTable(spark, f"{self.root}/alerts", self._SCHEMA, part=_part("p_maj"))
 
     def read(self) -> DataFrame:
         return self._alerts.read()
@@ -54,20 +60,24 @@ class JumpAlerts(StreamJob):
 
     def _correct(self, updates: DataFrame, batch_id: int) -> None:
         """Repeated updates change nothing, so a batch that was stopped between the two writes is simply redone."""
-        week = _first_week(updates, F.col("p_maj"))
-        if week is None:
-            return
-        reopened = _parts_from(self._steps, week)
-        stored = self._steps.read(reopened).select(*SERIES_KEY, "previous_maj", "previous_prix")
-        known = updates.union(stored.where(F.col("previous_maj").isNotNull()))
-        with cached(known.select(*SERIES_KEY).distinct()) as series:
-            open_ends = series.select("*", midnight(F.lit(date.max)), F.lit(None))
-            self._steps.replace(price_steps(known.union(open_ends)).where(F.to_date("p_maj") >= week), reopened)
+        bounds = F.min("p_maj").alias("first"), F.max("p_maj").alias("last")
+        with cached(updates.groupBy(*SERIES_KEY).agg(*bounds)) as spans:
+            if spans.isEmpty():
+                return
+            split = materialize(_reached(self._steps, spans, SERIES_KEY, "previous_maj", "p_maj"))
+            new_series = spans.join(split, list(SERIES_KEY), "left_anti")
+            ends = updates.union(split.select(*UPDATES.names))
+            ends = ends.union(new_series.select(*SERIES_KEY, midnight(F.lit(date.max)), F.lit(None)))
+            starts = split.select(*SERIES_KEY, "previous_maj", "previous_prix").dropna(subset="previous_maj")
+            steps = price_steps(ends.union(starts)).join(spans, list(SERIES_KEY)).where("p_maj >= first")
+
+            touched = self._steps.parts_of(ends)
+            unaffected = self._steps.read(touched).join(split, list(UPDATE_KEY), "left_anti")
+            self._steps.replace(unaffected.unionByName(steps.drop("first", "last")), touched)
 
         price, before = (mills(column).cast("double") for column in ("p_prix", "previous_prix"))
-        steps = self._steps.read(_parts_from(self._steps, week))
-        jumps = steps.where(100 * F.abs(price - before) > JUMP_PERCENT * F.abs(before))
-        self._alerts.replace(jumps, _parts_from(self._alerts, week))
+        jumps = self._steps.read(touched).where(100 * F.abs(price - before) > JUMP_PERCENT * F.abs(before))
+        self._alerts.replace(jumps, touched)
 
 
 class RepricingSessions(StreamJob):
@@ -83,7 +93,7 @@ class RepricingSessions(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._table = VersionedTable(spark, f"{self.root}/sessions", self._SCHEMA, part=week_start("last_update"))
+        self._table = VersionedTable(spark, f"{self.root}/sessions", self._SCHEMA, part=_part("last_update"))
 
     def read(self) -> DataFrame:
         return self._table.read().drop("fuels")
@@ -92,8 +102,7 @@ class RepricingSessions(StreamJob):
         return stream.select(*UPDATE_KEY).writeStream.foreachBatch(self._extend)
 
     def _extend(self, updates: DataFrame, batch_id: int) -> None:
-        week = None if self._table.has_batch(batch_id) else _first_week(updates, F.col("p_maj") - F.lit(SESSION_GAP))
-        if week is None:
+        if self._table.has_batch(batch_id):
             return
         bursts = updates.groupBy(*SERIES_KEY, time_slot("p_maj", SESSION_GAP).alias("slot")).agg(
             F.min("p_maj").alias("first_update"),
@@ -101,9 +110,13 @@ class RepricingSessions(StreamJob):
             F.count("*").alias("n_updates"),
             F.array("p_carburant").alias("fuels"),
         )
-        reopened = _parts_from(self._table, week)
-        spans = bursts.unionByName(self._table.read(reopened), allowMissingColumns=True)
-        self._table.replace(_merge_spans(spans), reopened, batch_id)
+        with cached(bursts):
+            gap = F.lit(SESSION_GAP)
+            bounds = (F.min("first_update") - gap).alias("first"), (F.max("last_update") + gap).alias("last")
+            joined = _reached(self._table, bursts.groupBy("s_id").agg(*bounds), ["s_id"], "first_update", "last_update")
+            touched = self._table.parts_of(bursts.unionByName(joined, allowMissingColumns=True))
+            spans = bursts.unionByName(self._table.read(touched), allowMissingColumns=True)
+            self._table.replace(_merge_spans(spans), touched, batch_id)
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
