@@ -2,14 +2,16 @@
 
 Per fuel, closing prices are fitted as mean + station effect + day effect, with a ridge penalty of 1. Given the
 day effects, a station's effect is a shrunken mean of its own residuals. Substituting that removes the stations
-from the normal equations and leaves one equation per day. So the exact minimum takes no iteration: the cluster
-sums up a days-by-days system, whose size does not depend on the stations, and one task per fuel solves it.
+from the normal equations and leaves one equation per day. Conjugate gradients solve those without forming their
+days-by-days matrix: each step is one pass over the series, in which a task contributes one number per day.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +22,11 @@ from forecourt.session import materialize
 
 PENALTY = 1.0
 
-# Keeps the dense stations-by-days matrix of a task small, even for decades of history.
-SERIES_PER_PRODUCT = 1_000
+# Fuels are solved side by side, in as many lots as keep each near this many unknowns.
+DAYS_PER_LOT = 1_000_000
+
+# The fit ends when no day's equation is off by more than this many euros per observation.
+TOLERANCE = 1e-12
 
 
 def station_and_day_levels(prices: DataFrame) -> DataFrame:
@@ -54,47 +59,70 @@ def station_and_day_levels(prices: DataFrame) -> DataFrame:
 
 
 def _day_effects(series: DataFrame, observations: DataFrame) -> DataFrame:
-    overlaps = (
-        series.select(F.col("p_carburant").alias("fuel"), "weight", "closings.day")
-        .mapInPandas(_day_overlaps, "fuel string, row int, column int, overlap double")
-        .groupBy("fuel", "row", "column")
-        .agg(F.sum("overlap").alias("overlap"))
-    )
-    days = observations.groupBy("p_carburant", "day").agg(
-        F.count("*").alias("n"),
-        F.sum("p_prix").alias("day_total"),
-        F.sum(F.col("total") * F.col("weight")).alias("station_part"),
-    )
-    return (
-        days.groupBy("p_carburant")
-        .cogroup(overlaps.groupBy("fuel"))
-        .applyInPandas(_solve_days, "p_carburant string, day int, n long, mean double, effect double")
+    days = materialize(
+        observations.groupBy("p_carburant", "day").agg(
+            F.count("*").alias("n"),
+            F.sum("p_prix").alias("day_total"),
+            F.sum(F.col("total") * F.col("weight")).alias("station_part"),
+            F.sum("weight").alias("day_weight"),
+        )
     )
-
-
-def _day_overlaps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A batch's share of the system: for two days, the summed weights of the stations that posted on both."""
-    for fuel, series in (group for batch in batches for group in batch.groupby("fuel")):
-        days = np.unique(np.concatenate(series["day"].to_list()))
-        chunks = (series.iloc[at : at + SERIES_PER_PRODUCT] for at in range(0, len(series), SERIES_PER_PRODUCT))
-        overlaps = np.triu(sum(_weighted_overlaps(chunk, days) for chunk in chunks))
-        rows, columns = overlaps.nonzero()
-        cells = {"row": days[rows], "column": days[columns], "overlap": overlaps[rows, columns]}
-        yield pd.DataFrame({"fuel": fuel, **cells})
-
-
-def _weighted_overlaps(series: pd.DataFrame, days: np.ndarray) -> np.ndarray:
-    posted = np.zeros((len(series), len(days)))
-    owners = np.repeat(np.arange(len(series)), series["day"].map(len))
-    posted[owners, days.searchsorted(np.concatenate(series["day"].to_list()))] = 1
-    return posted.T @ (posted * series[["weight"]].to_numpy())
-
-
-def _solve_days(days: pd.DataFrame, overlaps: pd.DataFrame) -> pd.DataFrame:
-    rows, columns = (pd.Index(days["day"]).get_indexer(overlaps[side]) for side in ("row", "column"))
-    overlap = np.zeros((len(days), len(days)))
-    overlap[rows, columns] = overlap[columns, rows] = overlaps["overlap"]
-    mean = days["day_total"].sum() / days["n"].sum()
-    unexplained = days["day_total"] - days["station_part"] - mean * overlap.diagonal()
-    effects = np.linalg.solve(np.diag(days["n"] + PENALTY) - overlap, unexplained)
-    return days[["p_carburant", "day", "n"]].assign(mean=mean, effect=effects)
+    n_lots = days.count() // DAYS_PER_LOT + 1
+    lots = (F.pmod(F.hash("p_carburant"), F.lit(n_lots)) == lot for lot in range(n_lots))
+    return reduce(DataFrame.union, (materialize(_solve_days(days.where(lot), series.where(lot))) for lot in lots))
+
+
+def _solve_days(days: DataFrame, series: DataFrame) -> DataFrame:
+    table = days.toArrow().sort_by([("p_carburant", "ascending"), ("day", "ascending")])
+    fuels = pc.unique(table["p_carburant"])
+    fuel = pc.index_in(table["p_carburant"], fuels).to_numpy()
+    sums = table.select(["n", "day_total", "station_part", "day_weight"])
+    n, total, station_part, weight = (column.to_numpy() for column in sums.columns)
+    mean = (np.bincount(fuel, total) / np.bincount(fuel, n))[fuel]
+    postings = series.select("p_carburant", "weight", "closings.day")
+    cells = _cell_keys(fuel, table["day"].to_numpy())
+
+    def times_system(effects: np.ndarray) -> np.ndarray:
+        shares = postings.mapInArrow(partial(_absorbed, fuels, cells, effects), "cell long, part double")
+        absorbed = shares.groupBy("cell").agg(F.sum("part").alias("part")).toArrow().sort_by("cell")
+        return (n + PENALTY) * effects - absorbed["part"].to_numpy()
+
+    effects = _conjugate_gradients(times_system, total - station_part - mean * weight, n + PENALTY - weight, fuel)
+    solved = table.select(["p_carburant", "day", "n"]).append_column("mean", [mean]).append_column("effect", [effects])
+    return days.sparkSession.createDataFrame(solved)
+
+
+def _conjugate_gradients(
+    times_system: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray, fuel: np.ndarray
+) -> np.ndarray:
+    """Solve every fuel's system at once, each with its own step lengths, preconditioned by the diagonal."""
+
+    def ratio(above: np.ndarray, below: np.ndarray) -> np.ndarray:
+        above, below = np.bincount(fuel, above), np.bincount(fuel, below)
+        return np.divide(above, below, out=np.zeros(len(above)), where=below > 0)[fuel]
+
+    solution, residual, direction = np.zeros(len(target)), target, target / diagonal
+    while np.abs(residual / diagonal).max(initial=0) > TOLERANCE:
+        pushed, energy = times_system(direction), residual**2 / diagonal
+        step = ratio(energy, direction * pushed)
+        solution, residual = solution + step * direction, residual - step * pushed
+        direction = residual / diagonal + ratio(residual**2 / diagonal, energy) * direction
+    return solution
+
+
+def _absorbed(
+    fuels: pa.Array, cells: np.ndarray, effects: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For each day, how much of the day `effects` the stations that posted on it would take as their own."""
+    parts = np.zeros(len(cells))
+    for batch in batches:
+        owner = pc.list_parent_indices(batch["day"]).to_numpy()
+        fuel = pc.index_in(batch["p_carburant"], fuels).to_numpy()
+        cell = np.searchsorted(cells, _cell_keys(fuel[owner], batch["day"].flatten().to_numpy()))
+        station_effects = batch["weight"].to_numpy() * np.bincount(owner, effects[cell])
+        parts += np.bincount(cell, station_effects[owner], len(cells))
+    yield pa.record_batch({"cell": np.arange(len(cells)), "part": parts})
+
+
+def _cell_keys(fuel: np.ndarray, day: np.ndarray) -> np.ndarray:
+    return (fuel.astype(np.int64) << 32) + day
