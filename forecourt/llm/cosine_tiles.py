@@ -1,7 +1,7 @@
 """Comparing two tiles of vectors along their principal axes, giving up on a pair as early as possible.
 
-After the leading dimensions, the rest of a dot product is at most the product of the two remaining norms. Principal axes
-put most of the length first, so that bound soon falls below the threshold for all but the real neighbours.
+After the leading dimensions, the rest of a dot product is at most the product of the two remaining norms. Principal
+axes put most of the length first, so that bound soon falls below the threshold for all but the real neighbours.
 """
 
 from collections.abc import Iterator

@@ -107,7 +107,7 @@ def _term_counts(scanned: DataFrame) -> DataFrame:
 
 def _revealing_terms(mentions: DataFrame, term_counts: DataFrame, n_docs: int, policy: Policy) -> DataFrame:
     """entity, term and replacement for each pair in which the term discloses too much."""
-    pairs = mentions.select("entity", "row_number", F.xxhash64("terms").alias("context"), F.explode("terms").alias("term"))
+    pairs = mentions.withColumn("context", F.xxhash64("terms")).withColumn("term", F.explode("terms"))
     together = pairs.groupBy("entity", "term").agg(
         F.count_distinct("row_number").alias("n_both"), F.count_distinct("context").alias("n_contexts")
     )
@@ -149,8 +149,10 @@ def _all_spans(term_priority: int) -> Column:
         return labelled_span(match, term_priority, TERM_KIND, F.col("replacements")[F.lower(match["value"])])
 
     def published(span: Column) -> Column:
-        return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")), span["value"].alias("replacement"))
+        place = (span[name].alias(name) for name in ("kind", "start", "end"))
+        return F.struct(*place, span["value"].alias("replacement"))
 
-    terms = F.filter(F.transform(find_matches(F.col("rest"), _TERM), generalised), lambda span: span["value"].isNotNull())
-    terms = F.when(F.col("replacements").isNotNull(), terms).otherwise(F.array())
+    all_terms = F.transform(find_matches(F.col("rest"), _TERM), generalised)
+    revealing = F.filter(all_terms, lambda span: span["value"].isNotNull())
+    terms = F.when(F.col("replacements").isNotNull(), revealing).otherwise(F.array())
     return F.transform(F.sort_array(F.concat(F.transform("found", masked), terms)), published)

@@ -38,14 +38,14 @@ def scan_licences(
 def match_licences(
     files: DataFrame, templates: Sequence[tuple[str, str]] | None = None, min_cosine: float = 0.75
 ) -> DataFrame:
-    """doc_id, path, and the licence and cosine of each file's own best passage. Texts are read once and not shuffled."""
+    """doc_id, path, and the licence and cosine of each file's own best passage. Texts are not shuffled."""
     match = partial(_match, TemplateIndex(templates or common_templates()), min_cosine)
     texts = files.select(F.col("doc_id").cast("long"), F.col("path").cast("string"), text_or_empty().alias("text"))
     return texts.mapInArrow(match, "doc_id long, path string, licence string, cosine double")
 
 
 def inherit_licences(matched: DataFrame) -> DataFrame:
-    """Complete `match_licences`. Ancestors are listed per distinct folder, so a huge folder costs no more than a file."""
+    """Complete `match_licences`. Ancestors are listed per distinct folder, not for each of its files."""
     placed = matched.withColumn("folder", _folder(F.col("path")))
     is_licence_file = F.col("path").rlike(LICENCE_FILE)
     own = F.struct(F.coalesce("licence", F.lit(UNRECOGNISED)).alias("licence"), "cosine", F.col("path").alias("source"))

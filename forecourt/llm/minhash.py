@@ -1,8 +1,8 @@
 """Circulant MinHash (Li and Li, "C-MinHash: improving minwise hashing with circulant permutation", 2022).
 
 Two permutations of the universe replace one per coordinate. The first scatters a set's elements. Coordinate k is then
-the least value that the second, shifted circularly by k, gives them. All shifts of one element are a contiguous slice of
-that second permutation, so a signature is a column-wise minimum over slices, with no further hashing.
+the least value that the second, shifted circularly by k, gives them. All shifts of one element are a contiguous slice
+of that second permutation, so a signature is a column-wise minimum over slices, with no further hashing.
 """
 
 import math
@@ -51,7 +51,8 @@ class CirculantMinHash:
             sets = shingle_sets(batch["text"], self.shingle_words)
             signatures = np.array([self.signature(shingles, *permutations) for shingles in sets], np.uint64)
             rows = signatures.reshape(len(sets), self.n_bands, self.band_rows).transpose(2, 0, 1)
-            buckets = reduce(chain_hashes, rows, np.tile(np.arange(1, self.n_bands + 1, dtype=np.uint64), (len(sets), 1)))
+            band_numbers = np.tile(np.arange(1, self.n_bands + 1, dtype=np.uint64), (len(sets), 1))
+            buckets = reduce(chain_hashes, rows, band_numbers)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],

@@ -31,7 +31,7 @@ def group_near_duplicates(
 
     Documents are linked if the Jaccard similarity of their whole shingle sets is at least `similarity`, exact ties
     included. Every link is confirmed on those sets. Banding overlooks a pair right at the threshold with probability
-    `miss_rate`, and closer pairs far more rarely. component_id is the smallest id that links reach, and that one is kept.
+    `miss_rate`, and closer pairs far more rarely. component_id is the smallest id that links reach; that one is kept.
 
     A null, empty or blank text links with nothing, and so does a row with a null id; both are kept. Rows that share an
     id are one document, with the links of all their texts. Other columns are ignored, and no rows give no rows.

@@ -37,8 +37,8 @@ class WordCutter:
 
     def word_offsets(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The byte offsets that bound the words of the UTF-8 texts that `offsets` bound."""
-        raw = data.tobytes()
-        found = [match.span() for bounds in pairwise(offsets.tolist()) for match in self._special.finditer(raw, *bounds)]
+        raw, texts = data.tobytes(), pairwise(offsets.tolist())
+        found = [match.span() for bounds in texts for match in self._special.finditer(raw, *bounds)]
         byte_of = np.flatnonzero(np.append((data & 0xC0) != 0x80, True))
         specials = np.searchsorted(byte_of, np.array(found, np.int64).reshape(-1, 2))
         edges = np.zeros(len(byte_of), bool)

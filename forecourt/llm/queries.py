@@ -34,7 +34,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
     identifiers = F.filter("spans", lambda span: span.kind != disclosure.TERM_KIND)
-    return disclosure.mark_personal_data(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return disclosure.mark_personal_data(docs).select(
         "doc_id",
         *(count_of(detector.kind) for detector in DETECTORS),
         F.sha2(listed(identifiers), 256).alias("base_sha256"),

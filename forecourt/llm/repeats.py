@@ -126,7 +126,7 @@ def _repeated_runs(texts: DataFrame, window: int, anchor_lengths: Sequence[int])
 
 
 def _shared_segments(texts: DataFrame, window: int, anchor_length: int) -> DataFrame:
-    """Where the segments lie whose anchor occurs twice. Cutting the texts twice is cheaper than storing all segments."""
+    """Where the segments lie whose anchor occurs twice. Cutting texts twice is cheaper than storing all segments."""
     anchors = texts.select("copies", "data").mapInArrow(
         partial(_list_anchors, window, anchor_length), "anchor long, copies long"
     )
@@ -142,11 +142,12 @@ def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
     request = F.struct(F.struct(*carried).alias("segment"), "at", "length")
     wanted = segments.select(*carried, "example.*").groupBy(*DOCUMENT_KEY).agg(F.collect_list(request).alias("wanted"))
 
-    def read(data: Column) -> Column:
-        return F.transform("wanted", lambda w: w["segment"].withField("data", F.substring(data, w["at"] + 1, w["length"])))
+    def read(data: Column, asked: Column) -> Column:
+        return asked["segment"].withField("data", F.substring(data, asked["at"] + 1, asked["length"]))
 
+    answers = bind(F.col("data"), lambda data: F.transform("wanted", lambda asked: read(data, asked)))
     sources = texts.drop("copies").dropDuplicates(DOCUMENT_KEY)
-    return sources.join(wanted, DOCUMENT_KEY).select(F.inline(bind(F.col("data"), read)))
+    return sources.join(wanted, DOCUMENT_KEY).select(F.inline(answers))
 
 
 def _list_anchors(window: int, anchor_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,6 @@
 """Locating and rewriting parts of a text with built-in expressions. Positions are code points, ends exclusive."""
 
+import codecs
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -7,8 +8,6 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.expressions import accumulate, bind
 
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
-
 
 def find_matches(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches of a pattern that never matches nothing, as (start, end, value)."""
@@ -32,13 +31,15 @@ def with_excerpts(text: Column, body: Callable[[Callable[[Column, Column], Colum
     """
 
     def excerpt(wide: Column, start: Column, end: Column) -> Column:
-        return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
+        # Decoding drops one leading byte order mark, which must not be one of the text's own.
+        marked = F.concat(F.lit(codecs.BOM_UTF32_BE), F.substring(wide, 4 * start + 1, 4 * (end - start)))
+        return F.decode(marked, "UTF-32")
 
     return bind(F.encode(text, "UTF-32"), lambda wide: body(lambda start, end: excerpt(wide, start, end)))
 
 
 def rewrite(text: Column, spans: Column, replacement: Callable[[Column, Column], Column]) -> Column:
-    """Put `replacement(span, n_covered)` in place of spans sorted by start. Where they overlap, the earlier one covers."""
+    """Put `replacement(span, n_covered)` in place of spans sorted by start. An overlap goes to the earlier one."""
 
     def splice(excerpt: Callable[[Column, Column], Column], covered_to: Column) -> Column:
         def piece(span: Column, i: Column) -> Column:

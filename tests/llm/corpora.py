@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 
-ODD_TEXTS = [None, "", " \t\n", "one", "é日本語😀  ", "\x00\x0b\x0c", "﻿starts with a mark", "a\r\nb\r\nb\r\n"]
+ODD_TEXTS = [None, "", " \t\n", "one", "é日本語😀  ", "\x00\x0b\x0c", "\ufeffstarts with a mark", "a\r\nb\r\nb\r\n"]
 
 # Names that the operators use for working columns, and one that needs quoting.
 CLASHING_NAMES = ["row", "owner", "variant", "count", "group", "rank", "weight", "kept", "found", "_range", "odd.name"]

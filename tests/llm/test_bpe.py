@@ -14,7 +14,7 @@ from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
 PARTS = ["'", "s", "t", "re", "ve", "ll", "d", "m", "S", "l", " ", " ", "\n", "\t", "1", "²", "!", "é", "日", "😀", "aaa"]
-PARTS += [" ", "\x85", "\x1c", "　", "́", "​", "<|endoftext|>", "<|endof", "text|>"]
+PARTS += [" ", "\x85", "\x1c", "\u3000", "\u0301", "\u200b", "<|endoftext|>", "<|endof", "text|>"]
 
 
 def encode(vocabulary: Vocabulary, texts: list[str]) -> list[list[int]]:
@@ -41,13 +41,16 @@ def test_any_text_equals_the_library(vocabulary, tokenizer, texts):
 def test_words_around_and_far_beyond_the_short_limit(vocabulary, tokenizer):
     rng = random.Random(2)
     lengths = [bpe.SHORT_WORD_BYTES + step for step in (-1, 0, 1, 20_000)]
-    texts = ["".join(rng.choices(letters, k=length)) for length in lengths for letters in ("a", "ethan", "=-", "01", " \n")]
+    alphabets = ["a", "ethan", "=-", "01", " \n"]
+    texts = ["".join(rng.choices(letters, k=length)) for length in lengths for letters in alphabets]
     assert encode(vocabulary, texts) == library_ids(tokenizer, texts)
 
 
 def test_odd_rows_round_trip(spark, vocabulary, tokenizer):
-    rows = [*enumerate([*ODD_TEXTS, prose(random.Random(3), 100_000), "a<|endoftext|>b"]), (None, "x"), (0, "y"), (0, "y")]
-    encoded = bpe.encode_texts(with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string")), vocabulary)
+    rows = [*enumerate([*ODD_TEXTS, prose(random.Random(3), 100_000), "a<|endoftext|>b"])]
+    rows += [(None, "x"), (0, "y"), (0, "y")]
+    docs = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string"))
+    encoded = bpe.encode_texts(docs, vocabulary)
     numbers, texts = zip(*rows)
     assert_same_rows(encoded, zip(numbers, library_ids(tokenizer, texts)))
     assert_same_rows(bpe.decode_ids(encoded, vocabulary), [(number, text or "") for number, text in rows])
@@ -55,11 +58,12 @@ def test_odd_rows_round_trip(spark, vocabulary, tokenizer):
 
 def test_broken_input(spark, vocabulary, tokenizer):
     half_a_character = tokenizer.encode("😀").ids[:1]
-    lists = spark.createDataFrame(enumerate([None, [], [64, None, -1, 10**6], half_a_character]), "doc_id long, ids array<int>")
+    odd_ids = [None, [], [64, None, -1, 10**6], half_a_character]
+    lists = spark.createDataFrame(enumerate(odd_ids), "doc_id long, ids array<int>")
     assert_same_rows(bpe.decode_ids(lists, vocabulary), enumerate(["", "", "a", tokenizer.decode(half_a_character)]))
     # These bytes are deliberately not UTF-8.
     broken = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a\xff").cast("string").alias("text"))
-    assert bpe.encode_and_decode(broken, vocabulary).first().decoded == "a�"
+    assert bpe.encode_and_decode(broken, vocabulary).first().decoded == "a\ufffd"
 
 
 def test_other_kinds_of_tokenizer_are_refused():

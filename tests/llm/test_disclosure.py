@@ -43,21 +43,23 @@ def plain_spans(text: str | None) -> list[tuple[str, int, int]]:
 def test_identifiers_equal_the_plain_patterns(spark):
     rng = random.Random(1)
     parts = ["a", "_", "@", ".", ".", "-", " ", "+", "(", ")", "1", "0", "255", "256", "😀", "\n", "b.c", "x@y.z", "1.2"]
-    parts += ["4111111111111111", "4111 1111 1111 1111", "+1 (555) 010-0000", "10.0.0.1", "000000000000001", "99999999999"]
-    texts = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(3000)] + ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8"]
+    parts += ["4111111111111111", "4111 1111 1111 1111", "+1 (555) 010-0000", "10.0.0.1", "0" * 14 + "1", "9" * 11]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(3000)]
+    texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8"]
     for text, found in documents(spark, texts).select("text", find_identifiers(F.col("text"))).collect():
         assert [(span.kind, span.start, span.end) for span in found] == plain_spans(text), text
 
 
 def test_odd_and_very_long_texts(spark, no_python_workers):
     changed = {
-        "😀 x@y.example ﻿é 10.0.0.1﻿!": "😀 [EMAIL] ﻿é [IP]﻿!",
+        "😀 x@y.example \ufeffé 10.0.0.1\ufeff!": "😀 [EMAIL] \ufeffé [IP]\ufeff!",
         "call +378282246310005 now": "call [PHONE] now",
         "10.0.0.1@y.example": "[EMAIL]",
         "é x@y.example " * 5000: "é [EMAIL] " * 5000,
     }
     unchanged = [*ODD_TEXTS, "7" * 300_000, "a" * 300_000 + "@", "1 " * 150_000]
-    rows = [*enumerate([*changed, *unchanged]), (None, "1.1.1.1"), (50, "a@b.example"), (50, "a@b.example"), (50, "none")]
+    rows = [*enumerate([*changed, *unchanged])]
+    rows += [(None, "1.1.1.1"), (50, "a@b.example"), (50, "a@b.example"), (50, "none")]
     changed |= {"1.1.1.1": "[IP]", "a@b.example": "[EMAIL]"}
     docs = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string"))
     untouched = ["untouched"] * len(CLASHING_NAMES)

@@ -56,7 +56,8 @@ def test_bands_that_would_miss_pairs_are_refused():
 
 
 def test_shingle_counts():
-    texts = [text or "" for text in ODD_TEXTS] + ["a b c d e a b c d e", " A b\x0bc\x0cd\te ", "a\x1cb\x85c d e f g h i"]
+    texts = [text or "" for text in ODD_TEXTS]
+    texts += ["a b c d e a b c d e", " A b\x0bc\x0cd\te ", "a\x1cb\x85c d e f g h i"]
     assert list(map(len, shingle_sets(pa.array(texts), 5))) == [len(shingles(text)) for text in texts]
 
 

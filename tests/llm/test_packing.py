@@ -43,7 +43,9 @@ def test_a_plan_by_hand():
 @given(st.dictionaries(st.integers(1, 32), st.integers(1, 40)))
 def test_every_rank_gets_one_place(histogram):
     plan = packing.plan_packs(histogram, 32)
-    pieces = sorted((p.first_rank + n, p.first_sequence + n, p.offset, p.length) for p in plan for n in range(p.n_pieces))
+    pieces = sorted(
+        (rank + nth, sequence + nth, offset, length) for length, rank, n, sequence, offset in plan for nth in range(n)
+    )
     assert [(rank, length) for rank, *_, length in pieces] == list(enumerate(sorted(Counter(histogram).elements())))
     sequence_lengths([piece[1:] for piece in pieces], 32)
 
@@ -75,8 +77,9 @@ def test_odd_rows_end_up_whole_in_sequences(spark, vocabulary, tokenizer, monkey
 
 
 def test_impossible_lengths_are_refused(spark):
+    pieces = spark.createDataFrame([(1, 0, n) for n in (0, 1, 9, None)], "doc_id int, start int, length int")
     with pytest.raises(ValueError, match="3 pieces"):
-        packing.pack_pieces(spark.createDataFrame([(1, 0, n) for n in (0, 1, 9, None)], "doc_id int, start int, length int"), 8)
+        packing.pack_pieces(pieces, 8)
 
 
 def test_no_documents(spark, vocabulary):

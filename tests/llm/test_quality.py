@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from itertools import cycle
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -56,7 +57,7 @@ def test_thresholds_follow_each_group_and_small_groups_borrow_them(spark, no_pyt
 
 def test_sketches_merge_exactly_and_keep_their_error_bound(spark):
     values = np.random.default_rng(3).lognormal(sigma=2, size=3000)
-    rows = spark.createDataFrame([(at % 7, value) for at, value in enumerate([*values.tolist(), None])], "part int, x double")
+    rows = spark.createDataFrame(zip(cycle(range(7)), [*values.tolist(), None]), "part int, x double")
     merged = quantiles.merge_sketches(quantiles.build_sketches(rows, ["part"], "x"), [])
     assert_same_rows(merged, quantiles.build_sketches(rows, [], "x").collect())
     total, *found = quantiles.read_quantiles(merged, [], low=0.01, middle=0.5, high=0.99).first()
@@ -71,7 +72,10 @@ def test_no_documents(spark):
 def test_query_counts_exactly_and_agrees_with_labels_it_never_saw(spark, sample_dir):
     judged = {row.doc_id: row for row in queries.quality_verdicts(spark, sample_dir).collect()}
     docs = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
-    assert_same_rows([row[:7] for row in judged.values()], [(doc["doc_id"], *plain_counts(doc["text"])) for doc in docs])
-    labels = [(judged[row["doc_id"]], row["quality"]) for row in pq.read_table(f"{sample_dir}/labels.parquet").to_pylist()]
+    expected = [(doc["doc_id"], *plain_counts(doc["text"])) for doc in docs]
+    assert_same_rows([row[:7] for row in judged.values()], expected)
+
+    labelled = pq.read_table(f"{sample_dir}/labels.parquet").to_pylist()
+    labels = [(judged[row["doc_id"]], row["quality"]) for row in labelled]
     assert np.mean([row.kept for row, good in labels if good and not row.base_failed]) >= 0.98
     assert np.mean([row.kept for row, good in labels if not good]) <= 0.05

@@ -63,7 +63,7 @@ def test_every_window_is_in_one_segment_and_equal_windows_share_an_anchor(monkey
     monkeypatch.setattr(anchors, "WINDOWS_PER_STEP", 37)
     rng = random.Random(1)
     passage = prose(rng, 60)
-    texts = [text.encode() for text in (passage, "", "short", "x" + passage, "a" * 90, edited(rng, passage, 3), "b" * 30)]
+    texts = list(map(str.encode, [passage, "", "short", "x" + passage, "a" * 90, edited(rng, passage, 3), "b" * 30]))
     data, offsets = flat_bytes(pa.array(texts))
     anchor_of, starts = {}, []
     for text, start, end, anchor in zip(*anchors.cut_segments(data, offsets, 30, 10)):
@@ -75,7 +75,8 @@ def test_every_window_is_in_one_segment_and_equal_windows_share_an_anchor(monkey
 
 def test_odd_rows_match_brute_force(spark):
     rng = random.Random(2)
-    exact, short, split, twice, long = "1" + "é" * 99 + "2", "3" * 100 + "4" * 99, prose(rng, 60), prose(rng, 50), prose(rng, 60_000)
+    exact, short = "1" + "é" * 99 + "2", "3" * 100 + "4" * 99
+    split, twice, long = prose(rng, 60), prose(rng, 50), prose(rng, 60_000)
     texts = [*ODD_TEXTS, f"a{exact}b", f"c{exact}d", f"e{short}f", f"g{short}h", split, split[:150], split[150:300]]
     texts += [f"{twice} and {twice}", "z" * 201, "y" * 200, "ab" * 3000, long, long[200_000:200_500]]
     same = prose(rng, 50)

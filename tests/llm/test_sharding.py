@@ -71,7 +71,8 @@ def test_query_balances_bytes(spark, sample_dir, no_python_workers):
     docs = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
     texts = {doc["doc_id"]: (doc["text"] or "").encode() for doc in docs}
     rows = queries.hilbert_shards(spark, sample_dir).collect()
-    assert_same_rows([row[:4] for row in rows], [(n, len(text) + 8, zlib.crc32(text), "bytes") for n, text in texts.items()])
+    expected = [(number, len(text) + 8, zlib.crc32(text), "bytes") for number, text in texts.items()]
+    assert_same_rows([row[:4] for row in rows], expected)
     sizes = [sum(row.size for row in shard) for shard in by_shard(rows)]
     assert {row.shard for row in rows} == set(range(24))
     assert all(abs(size - sum(sizes) / 24) <= max(row.size for row in rows) for size in sizes)

@@ -21,7 +21,8 @@ SCHEMA = "page_id long, url string"
 def plain_ruling(url: str | None) -> tuple:
     host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
     host = host.encode().lower().decode()
-    fitting = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+    on_host = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}")]
+    fitting = [rule for rule in on_host if path.startswith(rule.path)]
     best = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
     return host, path, best and best.host + best.path, best and best.verdict
 
@@ -34,13 +35,14 @@ def assert_follows_the_rules(judged, pages):
 
 
 def made_up_url(rng: random.Random, spam: bool, ending: str) -> str:
-    topics = ["casino", "xx", "win", "free", "pills", "777"] if spam else ["news", "school", "library", "garden", "wiki"]
+    topics = ("casino xx win free pills 777" if spam else "news school library garden wiki").split()
     return f"https://{'-'.join(rng.choices(topics, k=2))}.{ending}/{'/'.join(rng.choices(topics, k=3))}"
 
 
 def test_odd_urls(spark):
     urls = [None, "", "a.net/x", "://", "http://a.net", "http://net/", "http://anet/", "HTTP://A.Example.NET/en/x?y#z"]
-    urls += ["x://example.net/EN/", "x://É.org/fr/\n", "x://a.net:80/", "x://a.com?u=x://b.net/", "x://a.net/" + "é" * 700_000]
+    urls += ["x://example.net/EN/", "x://É.org/fr/\n", "x://a.net:80/", "x://a.com?u=x://b.net/"]
+    urls += ["x://a.net/" + "é" * 700_000]
     pages = [*enumerate(urls), (None, "x://example.com/de/"), (99, "x://b.org/fr/"), (99, "x://b.org/fr/")]
     judged = judge_urls(with_clashing_columns(spark.createDataFrame(pages, SCHEMA)), queries.URL_RULES)
     assert_follows_the_rules(judged, pages)
@@ -87,7 +89,8 @@ def test_scores_equal_plain_witten_bell(spark):
 def test_equally_long_rules_block_and_one_class_teaches_nothing(spark):
     pages = spark.createDataFrame(enumerate(["x://a.b/cd", "x://other/"]), SCHEMA)
     judged = judge_urls(pages, [Rule("allow", "a.b", "/"), Rule("block", "b", "/cd")])
-    assert_same_rows(judged.select("rule", "verdict", "block_probability"), [("b/cd", "block", 0.5), (None, "allow", 0.5)])
+    expected = [("b/cd", "block", 0.5), (None, "allow", 0.5)]
+    assert_same_rows(judged.select("rule", "verdict", "block_probability"), expected)
 
 
 def test_no_pages(spark):
