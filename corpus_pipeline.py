@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, sf_dir) and works on everything that the stage before it kept. All but the last return
-the columns of `documents`. Results pass from stage to stage as Parquet in the shared folder, so losing an executor never
-reaches back past the start of a stage.
+the columns of `documents`. Results pass from stage to stage as Parquet in the shared folder, so losing an executor
+never reaches back past the start of a stage.
 
 Null and empty texts fail the quality rules. Of rows that share an id, one outlives the second stage. Columns that a
 stage does not know pass through it, and no documents give no pieces.
