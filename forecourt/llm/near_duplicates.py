@@ -56,8 +56,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """The first document of each group, with all its columns. Of rows that share an id, one stays; null ids all do."""
     dropped = settle(group_near_duplicates(docs, similarity).where(~F.col("kept")).select("doc_id"))
     rows = docs.select(whole_row(), F.col("doc_id").cast("long"))
-    # The greatest text wins, so that a rerun picks the same one.
-    once = rows.dropna(subset="doc_id").groupBy("doc_id").agg(F.max_by("row", F.struct("row.text")).alias("row"))
+    # The text's hash decides, so that a rerun picks the same one.
+    once = rows.dropna(subset="doc_id").groupBy("doc_id").agg(F.max_by("row", F.xxhash64("row.text")).alias("row"))
     return once.join(dropped, "doc_id", "left_anti").unionByName(rows.where("doc_id IS NULL")).select("row.*")
 
 
