@@ -8,6 +8,8 @@ Null and empty texts fail the quality rules. Of rows that share an id, one outli
 stage does not know pass through it, and no documents give no pieces.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from forecourt.llm import disclosure, near_duplicates, packing, quality, repeats
 from forecourt.llm.frames import read_corpus_table
 from forecourt.llm.queries import END_OF_DOCUMENT_ID
 from forecourt.llm.vocabulary import Vocabulary, tokenizer_file
-from forecourt.session import scratch_path
+from forecourt.session import build_session, scratch_path
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,5 +67,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rows
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--inputs", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder, for one row per padded sequence")
+    arguments = parser.parse_args()
+    packing.assemble_sequences(run(build_session(), arguments.inputs)).write.parquet(arguments.output)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    main()
