@@ -62,23 +62,33 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     Other columns, and texts without an identifier, null ones included, are unchanged.
     """
-    rewritten = rewrite(F.col("text"), F.col("spans"), lambda span, _: span["replacement"])
+    rewritten = rewrite(_valid_text(), F.col("spans"), lambda span, _: span["replacement"])
     return unpack_row(_marked(docs, policy), text=F.when(F.size("spans") > 0, rewritten).otherwise(F.col("row.text")))
 
 
 def _marked(docs: DataFrame, policy: Policy) -> DataFrame:
-    text = F.make_valid_utf8(text_or_empty())
-    scanned = docs.select(whole_row(), *document_key(text_or_empty()), text.alias("text"))
-    scanned = scanned.withColumn("found", bind(F.col("text"), lambda valid: find_identifiers(valid, policy.detectors)))
-    # Identifiers are blanked out, keeping all positions, so that their own parts are not taken for terms.
-    scanned = scanned.withColumn("rest", rewrite(F.col("text"), F.col("found"), lambda _, n: F.repeat(F.lit(" "), n)))
-    exposed = scanned.where(F.size("found") > 0)
+    found = bind(_valid_text(), lambda text: find_identifiers(text, policy.detectors))
+    scanned = docs.select(whole_row(), *document_key(text_or_empty())).withColumn("found", found)
+    exposed = _with_rest(settle(scanned.where(F.size("found") > 0)))
 
     mentions = settle(_mentions(exposed, policy.context_chars))
-    revealing = settle(_revealing_terms(mentions, _term_counts(scanned), docs.count(), policy))
-    marked = exposed.join(_replacements(mentions, revealing), DOCUMENT_KEY, "left")
-    marked = marked.select("row", "text", _all_spans(len(policy.detectors)).alias("spans"))
-    return marked.union(scanned.where(F.size("found") == 0).select("row", "text", F.array()))
+    revealing = settle(_revealing_terms(mentions, _term_counts(_with_rest(scanned)), docs.count(), policy))
+    marked = exposed.join(_replacements(exposed, mentions, revealing), DOCUMENT_KEY, "left")
+    marked = marked.select("row", _all_spans(len(policy.detectors)).alias("spans"))
+    return marked.union(scanned.where(F.size("found") == 0).select("row", F.array()))
+
+
+def _valid_text() -> Column:
+    return F.make_valid_utf8(text_or_empty("row.text"))
+
+
+def _with_rest(scanned: DataFrame) -> DataFrame:
+    """Add the text with its identifiers blanked out in place, so that their own parts are not taken for terms."""
+    return scanned.withColumn("rest", rewrite(_valid_text(), F.col("found"), lambda _, n: F.repeat(F.lit(" "), n)))
+
+
+def _each_term() -> Column:
+    return F.explode(F.array_distinct(F.split(F.lower("rest"), _BETWEEN_TERMS))).alias("term")
 
 
 def _mentions(exposed: DataFrame, context_chars: int) -> DataFrame:
@@ -101,8 +111,8 @@ def _mentions(exposed: DataFrame, context_chars: int) -> DataFrame:
 
 
 def _term_counts(scanned: DataFrame) -> DataFrame:
-    terms = scanned.select(F.explode(F.array_distinct(F.split(F.lower("rest"), _BETWEEN_TERMS))).alias("term"))
-    return settle(terms.groupBy("term").agg(F.count("*").alias("n_term")).where(F.col("term") != ""))
+    counts = scanned.select(_each_term()).groupBy("term").agg(F.count("*").alias("n_term"))
+    return settle(counts.where(F.col("term") != ""))
 
 
 def _revealing_terms(mentions: DataFrame, term_counts: DataFrame, n_docs: int, policy: Policy) -> DataFrame:
@@ -128,12 +138,15 @@ def _revealing_terms(mentions: DataFrame, term_counts: DataFrame, n_docs: int, p
     return generalised.select("entity", "term", replacement.alias("replacement"))
 
 
-def _replacements(mentions: DataFrame, revealing: DataFrame) -> DataFrame:
-    """Per document, a map from term to replacement. If one entity needs a term removed, it is."""
+def _replacements(exposed: DataFrame, mentions: DataFrame, revealing: DataFrame) -> DataFrame:
+    """Per document, a map from term to replacement. If one entity needs a term removed, it is.
+
+    The join goes by term, since a term can reveal only a few entities, while any number may reveal a common entity.
+    """
     by_term = (
-        mentions.select(*DOCUMENT_KEY, "entity")
-        .distinct()
-        .join(revealing, "entity")
+        exposed.select(*DOCUMENT_KEY, _each_term())
+        .join(revealing, "term")
+        .join(mentions, [*DOCUMENT_KEY, "entity"], "left_semi")
         .groupBy(*DOCUMENT_KEY, "term")
         .agg(F.min("replacement").alias("replacement"))
     )

@@ -82,6 +82,14 @@ def test_revealing_terms_are_generalised_or_removed(spark, no_python_workers):
     assert [row.text for row in disclosure.sanitise(docs, policy).orderBy("doc_id").collect()] == expected
 
 
+def test_an_address_in_a_third_of_all_documents_hides_its_terms_wherever_they_stand(spark):
+    near = [f"Name{number // 5}x shared@y.example {number}th" for number in range(500)]
+    far = [f"Name0x {'and ' * 40}shared@y.example"]
+    sanitised = disclosure.sanitise(documents(spark, near + far + ["and so on"] * 1000)).orderBy("doc_id").collect()
+    expected = [re.sub(r"Name\d+x", "", text).replace("shared@y.example", "[EMAIL]") for text in near + far]
+    assert [row.text for row in sanitised] == expected + ["and so on"] * 1000
+
+
 def test_no_documents(spark):
     assert disclosure.mark_personal_data(documents(spark, [])).collect() == []
 
