@@ -92,8 +92,12 @@ def _marked(docs: DataFrame, window: int) -> DataFrame:
     anchor_lengths = sorted({max(1, round(share * window)) for share in ANCHOR_SHARES})
     runs = _repeated_runs(texts.where(F.length("data") >= window), window, anchor_lengths)
 
-    repeats = bind(F.sort_array(F.collect_set(F.struct("start", "end"))), _merge_runs)
-    found = settle(runs.groupBy(*DOCUMENT_KEY).agg(repeats.alias("repeats")))
+    # Runs that start within one window overlap. Merging those first bounds the list of even a text of one letter.
+    coarse = runs.groupBy(*DOCUMENT_KEY, F.floor(F.col("start") / window)).agg(
+        F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("run")
+    )
+    repeats = bind(F.sort_array(F.collect_list("run")), _merge_runs)
+    found = settle(coarse.groupBy(*DOCUMENT_KEY).agg(repeats.alias("repeats")))
     marked = docs.select(whole_row(), *key).join(found, DOCUMENT_KEY, "left")
     return marked.select("row", F.coalesce("repeats", F.array()).alias("repeats"))
 
