@@ -71,11 +71,13 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS) -> DataFra
 
     lot = ["length", "lot"]
     lots = with_totals_before(in_lots(draws).groupBy(*lot).count(), lot, lot_rank=F.col("count"))
-    in_lot = F.row_number().over(Window.partitionBy(*lot).orderBy("draw", "row.doc_id", "row.start")) - 1
-    ranked = in_lots(keyed).join(lots, lot).select("row", "length", (F.col("lot_rank") + in_lot).alias("rank"))
+    # Lots first pick the few placements that overlap their ranks, so that no piece has to search the whole plan.
+    lead = F.col("lot_rank") - F.col("first_rank")
+    offers = lots.join(placements, "length").where((lead > -F.col("count")) & (lead < F.col("n_pieces")))
 
-    nth = F.col("rank") - F.col("first_rank")
-    placed = ranked.join(placements, "length").where((nth >= 0) & (nth < F.col("n_pieces")))
+    in_lot = F.row_number().over(Window.partitionBy(*lot).orderBy("draw", "row.doc_id", "row.start")) - 1
+    nth = lead + F.col("in_lot")
+    placed = in_lots(keyed).withColumn("in_lot", in_lot).join(offers, lot).where((nth >= 0) & (nth < F.col("n_pieces")))
     return unpack_row(placed, sequence_id=F.col("first_sequence") + nth, offset=F.col("offset"))
 
 
