@@ -21,7 +21,7 @@ def text_or_empty(column: str = "text") -> Column:
 
 def document_key(*content: Column) -> list[Column]:
     """The `DOCUMENT_KEY` columns: the id, and a hash of the `content` that decides the document's result."""
-    return [F.zeroifnull(F.col("doc_id").cast("long")).alias("owner"), F.hash(*content).cast("long").alias("variant")]
+    return [F.zeroifnull(F.col("doc_id").cast("long")).alias("owner"), F.xxhash64(*content).alias("variant")]
 
 
 def whole_row() -> Column:
