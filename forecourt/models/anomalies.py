@@ -107,18 +107,16 @@ def _usual_deviations(deviations: DataFrame, infos: DataFrame) -> DataFrame:
 def _with_rank(scored: DataFrame) -> DataFrame:
     """Rank by score, highest first and equal scores alike, without sorting the rows in one task.
 
-    Distinct scores are ranked inside bands that double in width; each band then adds the rows of those above.
+    Distinct scores are ranked inside bands that double in width. Each band also gets one row without a score, which
+    stands for all the rows of the bands above.
     """
-    band = F.floor(F.log2(1 + F.least("anomaly_score", F.lit(1e9))))
-    scores = scored.groupBy("anomaly_score").count().withColumn("band", band)
-    bands = scores.groupBy("band").agg(F.sum("count").alias("count"))
-    from_band_up = (
-        bands.select(F.explode(F.sequence(F.lit(0), "band")).alias("band"), "count")
-        .groupBy("band")
-        .agg(F.sum("count").alias("n_from_band_up"))
-    )
-    n_up_to_score = F.sum("count").over(Window.partitionBy("band").orderBy("anomaly_score"))
-    ranks = scores.join(from_band_up, "band").select(
-        "anomaly_score", (F.col("n_from_band_up") - n_up_to_score + 1).alias("review_rank")
+    own_band = F.floor(F.log2(1 + F.least("anomaly_score", F.lit(1e9))))
+    highest_first = Window.partitionBy("band").orderBy(F.desc_nulls_first("anomaly_score"))
+    ranks = (
+        scored.withColumn("band", F.explode(F.sequence(F.lit(0), own_band)))
+        .groupBy("band", F.when(F.col("band") == own_band, F.col("anomaly_score")).alias("anomaly_score"))
+        .count()
+        .select("anomaly_score", (F.sum("count").over(highest_first) - F.col("count") + 1).alias("review_rank"))
+        .where(F.col("anomaly_score").isNotNull())
     )
     return attach(scored, ranks, ["anomaly_score"]).select(*scored.columns, "review_rank")
