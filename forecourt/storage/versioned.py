@@ -91,7 +91,8 @@ class VersionedTable:
     ) -> None:
         """Replace the parts that `rows` falls in by `combine(stored, rows)`; the other parts are not read."""
         with cached(rows):
-            touched = None if self._part is None else self.parts_of(rows)
+            # A table that was stored whole is cut into its parts by the first merge.
+            touched = None if self._part is None else {_WHOLE, *self.parts_of(rows)}
             self.replace(combine(self.read(touched), rows), touched, batch_id)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:

@@ -137,6 +137,13 @@ def test_parts_are_replaced_separately(spark, tmp_path):
     assert (table.has_batch(4), table.has_batch(5)) == (True, False)
 
 
+def test_a_table_that_was_stored_whole_can_go_on_in_parts(spark, tmp_path):
+    VersionedTable(spark, tmp_path, PRICES).replace(prices(spark, a="2024-01-09", b="2024-02-01"))
+    table = VersionedTable(spark, tmp_path, PRICES, part=month_start("p_maj_date"))
+    table.upsert(prices(spark, c="2024-02-01"), ["p_maj_date"])
+    assert (fuels(table.read()), table.parts()) == (["a", "c"], ["2024-01-01", "2024-02-01"])
+
+
 def test_a_writer_removes_only_its_own_superseded_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "KEPT_VERSIONS", 2)
     earlier_run, table = (VersionedTable(spark, tmp_path, PRICES, part=month_start("p_maj_date")) for _ in range(2))
