@@ -17,6 +17,7 @@ ROW_OVERHEAD_BYTES = 8
 
 
 def stored_size() -> Column:
+    """The UTF-8 bytes of the whole text, none if it is null or empty, plus the overhead of a row."""
     return F.octet_length(text_or_empty()).cast("long") + ROW_OVERHEAD_BYTES
 
 

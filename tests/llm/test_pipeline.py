@@ -1,9 +1,11 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, SCHEMA, documents, edited, prose, with_clashing_columns
 
 
@@ -32,6 +34,17 @@ def test_every_stage_takes_effect(spark, tmp_path, tokenizer):
     assert {number: tokenizer.decode(found[:-1]) for number, found in ids.items()} == expected
 
 
+@pytest.mark.parametrize("name", ["near_duplicates", "repeated_passages", "personal_data", "packing"])
+def test_later_stages_take_the_odd_rows_that_the_first_would_drop(spark, name):
+    rows = [*enumerate(ODD_TEXTS), (None, "no id"), (50, "twice"), (50, "twice")]
+    docs = with_clashing_columns(spark.createDataFrame([(*row, None, None) for row in rows], SCHEMA))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    if name == "packing":
+        assert_same_rows(result.select("doc_id"), [(number,) for number, _ in rows])
+    else:
+        assert_same_rows(result.select("doc_id", "text"), rows[:-1] if name == "near_duplicates" else rows)
+
+
 def test_no_documents(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
