@@ -4,8 +4,8 @@ Each stage takes (spark, docs, sf_dir) and works on everything that the stage be
 the columns of `documents`. Results pass from stage to stage as Parquet in the shared folder, so losing an executor
 never reaches back past the start of a stage.
 
-Null and empty texts fail the quality rules. Of rows that share an id, one outlives the second stage. Columns that a
-stage does not know pass through it, and no documents give no pieces.
+Every stage also works alone. Each takes texts whole however long, gives no rows for no rows, and, but for the last,
+passes on the columns that it does not know, whatever their names.
 """
 
 import argparse
@@ -21,27 +21,44 @@ from forecourt.session import build_session, scratch_path
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the base rules or the thresholds of their language and source."""
+    """Drop the documents that fail the base rules or the thresholds of their language and source.
+
+    Null and empty texts fail, and a value exactly on a threshold passes. A null language or source is a group of its
+    own, and rows with null or repeated ids are judged one by one.
+    """
     return quality.keep_good_documents(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles are at least 80 percent alike."""
+    """Keep the first document of each group whose five-word shingles are at least 80 percent alike.
+
+    Null and empty texts, and rows with a null id, are in no group and stay. Of rows that share an id, one stays.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage of 200 bytes that occurs twice, and drop the documents that held nothing else."""
+    """Cut every passage of 200 bytes that occurs twice, and drop the documents that held nothing else.
+
+    Null and empty texts stay as they are. Ids do not matter, so a repeated row repeats its own text.
+    """
     return _recounted(repeats.remove_repeats(docs))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask identifiers, and generalise or remove the terms that reveal them."""
+    """Mask identifiers, and generalise or remove the terms that reveal them.
+
+    Null and empty texts stay as they are, and so does the number of rows. Overlapping identifiers go to the first.
+    """
     return _recounted(disclosure.sanitise(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    A null or empty text is its closing token alone. Repeated rows and null ids get places of their own, and equally
+    long pieces are ordered by a hash of their id and start.
+    """
     pieces = packing.cut_pieces(docs, Vocabulary.load(tokenizer_file()), END_OF_DOCUMENT_ID)
     return packing.pack_pieces(pieces).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"
