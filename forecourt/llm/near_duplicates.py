@@ -95,8 +95,10 @@ def _confirmed_links(stars: DataFrame, link_block: partial) -> DataFrame:
     """
 
     def compare(members: DataFrame, tiles: Column) -> DataFrame:
-        tiled = members.select("pivot", F.explode(tiles).alias("tile"), "doc_id", "text").groupBy("pivot", "tile")
-        return tiled.applyInArrow(lambda block: link_block(block), "pivot long, doc_id long, root long")
+        tiled = members.select("pivot", F.explode(tiles).alias("tile"), "doc_id", "text")
+        # Left alone, Spark would reuse the partitioning by pivot, and so give a whole star to one task.
+        blocks = tiled.repartition("pivot", "tile").groupBy("pivot", "tile")
+        return blocks.applyInArrow(lambda block: link_block(block), "pivot long, doc_id long, root long")
 
     def block_among(n_blocks: Column) -> Column:
         return F.pmod(F.xxhash64("doc_id"), n_blocks)
