@@ -23,7 +23,7 @@ SEQUENCE_TOKENS = 2048
 ID_BYTES = 4
 
 # Pieces of one length are ranked in separate lots of about this many, however common the length is.
-PIECES_PER_LOT = 512
+PIECES_PER_LOT = 64
 
 
 class Placement(NamedTuple):
