@@ -5,6 +5,7 @@ star, which holds every pair of those buckets. A family of near copies mostly el
 so a text is sent to about one star rather than once per band or per partner. A star returns one link per member.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
@@ -87,7 +88,7 @@ def _stars(probes: DataFrame) -> DataFrame:
     return probes.join(pivots, "bucket").select("pivot", "doc_id", load).distinct()
 
 
-def _confirmed_links(stars: DataFrame, link_block: partial) -> DataFrame:
+def _confirmed_links(stars: DataFrame, link_block: Callable[[pa.Table], pa.Table]) -> DataFrame:
     """Links (doc_id, root) that connect whatever similar pairs connect within each star.
 
     Each block is first compared with the pivot in it. The members that this connects to the pivot are done with one
