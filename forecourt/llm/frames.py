@@ -10,6 +10,9 @@ from forecourt.session import materialize, setting
 # Together these tell documents apart even where an id is null or used twice. Neither is ever null.
 DOCUMENT_KEY = ["owner", "variant"]
 
+# Each batch that goes to Python is held several times outside the JVM's heap. Spark's default is sixteen times this.
+ARROW_BATCH_BYTES = 4 * 1024 * 1024
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -39,7 +42,10 @@ def unpack_row(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint `rows` in the shared folder, and free the shuffle files behind them at once."""
-    with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with (
+        setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
+        setting(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES)),
+    ):
         return materialize(rows.select("*"))
 
 
