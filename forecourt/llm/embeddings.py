@@ -3,11 +3,14 @@
 Distinct vectors are sorted by their leading principal coordinates and cut into tiles of equal size. Two tiles meet only
 if their bounding boxes are within reach of each other, and `cosine_tiles` then prunes their pairs. No pair is ever a
 row: a meeting returns a count and a root per vector. The less the leading axes spread the vectors, the more tiles meet;
-for directions spread evenly over a sphere, all do.
+for directions spread evenly over a sphere, all do. Meetings are therefore held in waves, each of which frees its
+shuffle files before the next starts, so the disk needed grows only as fast as the input.
+
+Sorting, counting and labelling move a digest in place of each vector. Vectors count as equal when those 128 bits are.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 from forecourt.llm.cosine_tiles import link_tiles, rotate, unit_rows
 from forecourt.llm.frames import settle, with_totals_before
 from forecourt.llm.graph import with_components
+from forecourt.operators.lookup import attach
 
 # A tile holds this many components in all, which bounds a task's memory whatever the vectors' length.
 COMPONENTS_PER_TILE = 2**20
@@ -24,6 +28,13 @@ COMPONENTS_PER_TILE = 2**20
 # Tiles are cut, and their boxes measured, along this many leading axes.
 BOX_AXES = 4
 
+# A wave shuffles about this many copies of the input, or this many tiles for each core if that is more.
+COPIES_PER_WAVE = 2
+TILES_PER_CORE = 8
+
+_DIGEST = ["first_hash", "second_hash"]
+_FOUND_SCHEMA = "number long, vec_id long, n_links long, root long"
+
 
 def group_similar_vectors(embeddings: DataFrame, threshold: float = 0.95) -> DataFrame:
     """For every row of `embeddings` (vec_id, embedding): vec_id, n_links, component_id and kept.
@@ -43,18 +54,15 @@ def group_similar_vectors(embeddings: DataFrame, threshold: float = 0.95) -> Dat
     axes = principal_axes(distinct)
     # Unit vectors with a cosine of `threshold` are this far apart.
     reach = math.sqrt(max(2 - 2 * threshold, 0)) + 1e-3
-    tiled = settle(_cut_tiles(distinct, axes, reach))
-    meetings = tiled.drop("position").join(_meetings(tiled, reach), ["length", "tile"]).groupBy("length", "a", "b")
-    found = settle(
-        meetings.applyInArrow(
-            lambda meeting: link_tiles(axes, threshold, meeting), "number long, vec_id long, n_links long, root long"
-        )
-    )
+    places = settle(_cut_tiles(_with_digest(distinct), axes, reach))
+    tiled = _with_digest(distinct.select("vector")).join(places.drop("position"), _DIGEST).drop(*_DIGEST)
+    found = _compare_in_waves(tiled, _meetings(places, reach), lambda meeting: link_tiles(axes, threshold, meeting))
 
-    counted = tiled.join(found.groupBy("number").agg(F.sum("n_links").alias("n_links")), "number", "left")
+    counted = places.join(found.select("number", "n_links"), "number", "left")
     n_links = (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links")
-    by_vector = counted.select("vector", n_links, F.col("vec_id").alias("root"))
-    judged = settle(rows.join(by_vector, "vector", "left").drop("vector").fillna({"n_links": 0}))
+    by_digest = counted.select(*_DIGEST, n_links, F.col("vec_id").alias("root"))
+    labelled = attach(_with_digest(rows).drop("vector"), by_digest, _DIGEST, "left")
+    judged = settle(labelled.drop(*_DIGEST).fillna({"n_links": 0}))
     links = found.select("vec_id", "root").union(judged.select("vec_id", "root")).toDF("node", "other")
     return with_components(judged.drop("root"), "vec_id", links)
 
@@ -75,6 +83,10 @@ def _has_direction(vector: Column) -> Column:
     return finite & F.exists(vector, lambda x: x != 0)
 
 
+def _with_digest(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.xxhash64(F.lit(seed), "vector") for seed, name in enumerate(_DIGEST)})
+
+
 def _cut_tiles(distinct: DataFrame, axes: np.ndarray, reach: float) -> DataFrame:
     """Number the vectors through the cells of a grid over the leading axes, and cut that order into tiles."""
 
@@ -83,15 +95,15 @@ def _cut_tiles(distinct: DataFrame, axes: np.ndarray, reach: float) -> DataFrame
         return _leading_coordinates(axes, vectors)
 
     placed = distinct.select("*", F.size("vector").alias("length"), position("vector").alias("position"))
-    in_cells = placed.withColumn("cell", F.transform("position", lambda x: F.floor(x / reach)))
+    in_cells = placed.drop("vector").withColumn("cell", F.transform("position", lambda x: F.floor(x / reach)))
     numbered = with_totals_before(in_cells, ["length", "cell", "position", "vec_id"], number=F.lit(1))
     return numbered.withColumn("tile", F.floor(F.col("number") * F.col("length") / COMPONENTS_PER_TILE)).drop("cell")
 
 
-def _meetings(tiled: DataFrame, reach: float) -> DataFrame:
+def _meetings(places: DataFrame, reach: float) -> DataFrame:
     """For each tile, the pairs of tiles (a, b) that it belongs to. Only neighbouring slabs of the grid are joined."""
     corners = [F.array(*(bound(F.col("position")[axis]) for axis in range(BOX_AXES))) for bound in (F.min, F.max)]
-    boxes = tiled.groupBy("length", "tile").agg(*corners)
+    boxes = places.groupBy("length", "tile").agg(*corners)
     first, second = (boxes.toDF("length", name, f"low_{name}", f"high_{name}") for name in "ab")
 
     def slab(corner: str) -> Column:
@@ -109,6 +121,34 @@ def _meetings(tiled: DataFrame, reach: float) -> DataFrame:
     return settle(near.select("length", "a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("tile")))
 
 
+def _compare_in_waves(tiled: DataFrame, meetings: DataFrame, compare: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Hold every meeting once, and return what they found, `_condensed`."""
+    n_visits, n_tiles = meetings.agg(F.count("*"), F.count_distinct("length", "tile")).first()
+    n_cores = tiled.sparkSession.sparkContext.defaultParallelism
+    n_waves = math.ceil(n_visits / max(COPIES_PER_WAVE * n_tiles, TILES_PER_CORE * n_cores))
+    if n_waves > 1:
+        tiled = settle(tiled)
+
+    found = tiled.sparkSession.createDataFrame([], _FOUND_SCHEMA).limit(0)
+    for wave in range(n_waves):
+        due = meetings.where(F.pmod(F.xxhash64("length", "a", "b"), F.lit(n_waves)) == wave)
+        by_tile = due.groupBy("length", "tile").agg(F.collect_list(F.struct("a", "b")).alias("pairs"))
+        visits = attach(tiled, by_tile, ["length", "tile"]).select(*tiled.columns, F.inline("pairs"))
+        found = _condensed(found.union(visits.groupBy("length", "a", "b").applyInArrow(compare, _FOUND_SCHEMA)))
+    return found
+
+
+def _condensed(found: DataFrame) -> DataFrame:
+    """The same link counts and components in one row per vector, which points at the smallest of its roots.
+
+    Rows without a number tie its other roots to that one. A huge family shares those, so they stay few.
+    """
+    totals = (F.sum("n_links").alias("n_links"), F.collect_set("root").alias("roots"))
+    by_vector = settle(found.groupBy("number", "vec_id").agg(*totals)).withColumn("root", F.array_min("roots"))
+    ties = by_vector.select(F.explode("roots").alias("vec_id"), "root").where("vec_id != root").distinct()
+    return by_vector.drop("roots").unionByName(ties, allowMissingColumns=True)
+
+
 def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     products = sum(units.T @ units for units in (unit_rows(batch["vector"]) for batch in batches))
     if np.ndim(products):

@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from forecourt.llm import cosine_tiles, embeddings, queries
+from forecourt.operators import lookup
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import smallest_reachable, with_clashing_columns
 
@@ -31,6 +32,33 @@ def test_many_tiles_match_all_pairs(spark, monkeypatch, length):
     assert_same_rows(grouped, all_pairs_groups(list(range(len(vectors))), vectors))
 
 
+def test_waves_keep_a_chain_and_a_crowd_whole_without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "COMPONENTS_PER_TILE", 40 * 8)
+    monkeypatch.setattr(embeddings, "TILES_PER_CORE", 0)
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 30)
+    condensed, waves = embeddings._condensed, []
+
+    def note_wave(found):
+        waves.append(condensed(found))
+        return waves[-1]
+
+    monkeypatch.setattr(embeddings, "_condensed", note_wave)
+    rng, angles = np.random.default_rng(2), np.arange(20) * 0.3
+    chain = np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), ((0, 0), (0, 6)))
+    crowd = chain[7] + rng.normal(scale=0.01, size=(200, 8))
+    vectors = rng.permutation(np.vstack([chain, crowd, np.tile(np.eye(8)[7], (110, 1))]))
+    grouped = embeddings.group_similar_vectors(spark.createDataFrame(enumerate(vectors.tolist()), SCHEMA))
+    assert_same_rows(grouped, all_pairs_groups(list(range(len(vectors))), vectors))
+    assert len(waves) > 1
+    assert waves[-1].count() < 1.2 * (len(chain) + len(crowd))
+
+
+def test_zeros_of_either_sign_are_equal_components(spark):
+    grouped = embeddings.group_similar_vectors(spark.createDataFrame([(1, [0.0, 1.0]), (2, [-0.0, 1.0])], SCHEMA))
+    assert_same_rows(grouped, [(1, 1, 1, True), (2, 1, 1, False)])
+
+
 def test_odd_vectors(spark):
     def at_cosine(cosine: float, side: int) -> list[float]:
         return [cosine, side * math.sqrt(1 - cosine**2)]
