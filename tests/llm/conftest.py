@@ -30,3 +30,30 @@ def no_python_workers(spark, monkeypatch):
 
     for name in ("checkpoint", "collect"):
         monkeypatch.setattr(frame, name, checked(getattr(frame, name)))
+
+
+@pytest.fixture
+def lost_shuffle_output(spark, monkeypatch):
+    """Before each checkpoint's last stage, forget the output of every other map task, as when an executor is lost."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker, executor = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
+    frame, lost = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def shuffles() -> set[int]:
+        return set(map(int, tracker.shuffleStatuses().keys().mkString(" ").split()))
+
+    def lose_and_checkpoint(rows):
+        earlier = shuffles()
+        # Adaptive execution has to run all the stages before the last to answer this.
+        rows._jdf.queryExecution().toRdd()
+        for shuffle in shuffles() - earlier:
+            n_outputs = tracker.getNumAvailableOutputs(shuffle)
+            for task in range(0, n_outputs, 2):
+                tracker.unregisterMapOutput(shuffle, task, executor)
+            lost.append(n_outputs - tracker.getNumAvailableOutputs(shuffle))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", lose_and_checkpoint)
+    yield
+    assert sum(lost) > 0

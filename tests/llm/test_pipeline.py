@@ -9,7 +9,10 @@ from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, SCHEMA, documents, edited, prose, with_clashing_columns
 
 
-def test_every_stage_takes_effect(spark, tmp_path, tokenizer):
+@pytest.mark.parametrize("with_losses", [False, True])
+def test_every_stage_takes_effect(spark, tmp_path, tokenizer, request, with_losses):
+    if with_losses:
+        request.getfixturevalue("lost_shuffle_output")
     rng = random.Random(1)
     clean = {number: prose(rng, 150) for number in range(60)} | {60: prose(rng, 30_000), None: prose(rng, 150)}
     passage, first, second, private = (prose(rng, count) for count in (60, 150, 150, 150))
