@@ -138,6 +138,12 @@ def fuel_shortage_by_department(spark: SparkSession, data_dir: str) -> DataFrame
     return shortages.daily_shares(read_table(spark, data_dir, "daily_prices"), fuel_stock_outs(spark, data_dir))
 
 
+def shortage_price_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much dearer than usual each department sells a fuel while some of its stations have run out."""
+    prices = read_table(spark, data_dir, "daily_prices")
+    return shortages.price_response(prices, fuel_shortage_by_department(spark, data_dir))
+
+
 def brand_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard spelling of each scraped brand."""
     return stations.brand_spellings(read_table(spark, data_dir, "station_infos"))

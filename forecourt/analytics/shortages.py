@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.calendar import date_series, time_slot
 from forecourt.functions.parsing import is_filled, parse_update_time
-from forecourt.functions.prices import department
+from forecourt.functions.prices import department, is_plausible_price
 from forecourt.operators.grouping import greatest_row
+from forecourt.operators.prices import closing_prices
 from forecourt.operators.series import SLICE
 from forecourt.schemas import DATE, SERIES_KEY
 from forecourt.sources.feed_elements import scan_station_elements
@@ -55,9 +56,8 @@ def daily_shares(prices: DataFrame, periods: DataFrame) -> DataFrame:
         .where(day <= F.col("sells_until"))
         .withColumn("until", F.least("sells_until", "before_next", last_day))
     )
-    postal_codes = prices.dropna(subset="s_cp").groupBy("s_id", "s_cp").agg(F.max("p_maj").alias("p_maj"))
     return (
-        stretches.join(greatest_row(postal_codes, ["s_id"], ["p_maj", "s_cp"]), "s_id", "left")
+        stretches.join(_latest_postal_codes(prices), "s_id", "left")
         .groupBy(department(), "p_carburant", day, "until")
         .agg(F.count("*").alias("n"), F.count_if("out").alias("n_out"))
         .withColumn("stock_date", F.explode(date_series(day, F.col("until"))))
@@ -70,6 +70,40 @@ def daily_shares(prices: DataFrame, periods: DataFrame) -> DataFrame:
     )
 
 
+def price_response(prices: DataFrame, shares: DataFrame) -> DataFrame:
+    """Per department and fuel, how much dearer than usual it sold on the days when some of its stations had run out.
+
+    A day's gap is the department's mean closing price minus that of all other stations, which takes out what moved the
+    whole market. `shortage_premium` is the mean gap on days with a stock-out in `daily_shares`, less that on the other
+    days, in euros; it is null without days of both kinds. It shows an association, not a cause. Implausible prices
+    are ignored, and so are days on which no other station posted the fuel.
+    """
+    key, gap, is_short = ["stock_date", "department", "p_carburant"], F.col("gap"), F.col("n_out") > 0
+    market = Window.partitionBy("stock_date", "p_carburant")
+    elsewhere = F.try_divide(F.sum("total").over(market) - F.col("total"), F.sum("n").over(market) - F.col("n"))
+    return (
+        closing_prices(prices.where(is_plausible_price()))
+        .join(_latest_postal_codes(prices), "s_id", "left")
+        .groupBy(F.col("p_maj_date").alias("stock_date"), department(), "p_carburant")
+        .agg(F.count("*").alias("n"), F.sum("p_prix").alias("total"))
+        .withColumn("gap", F.col("total") / F.col("n") - elsewhere)
+        .where(gap.isNotNull())
+        .join(shares, key)
+        .groupBy("department", "p_carburant")
+        .agg(
+            F.count("*").alias("n_days"),
+            F.count_if(is_short).alias("n_short_days"),
+            F.max("out_share").alias("peak_out_share"),
+            (F.avg(F.when(is_short, gap)) - F.avg(F.when(~is_short, gap))).alias("shortage_premium"),
+        )
+    )
+
+
+def _latest_postal_codes(prices: DataFrame) -> DataFrame:
+    postal_codes = prices.dropna(subset="s_cp").groupBy("s_id", "s_cp").agg(F.max("p_maj").alias("p_maj"))
+    return greatest_row(postal_codes, ["s_id"], ["p_maj", "s_cp"])
+
+
 def _never() -> Column:
     """Later than any end that a notice can state."""
     return F.expr("TIMESTAMP_NTZ '9999-12-31 23:59:59.5'")

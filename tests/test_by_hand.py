@@ -65,3 +65,20 @@ def test_a_sites_series_runs_on_under_a_new_id(spark):
             (3, "Gazole", at("2024-02-01"), None, 3, 1.1, True),
         ],
     )
+
+
+def test_a_shortage_premium_leaves_out_the_usual_gap_and_the_moves_of_the_market(spark):
+    posted = {(1, "01000"): [1.75, 1.9, 1.95, 2.5], (2, "01100"): [1.75], (3, "02000"): [1.7, 1.8, 1.9]}
+    rows = [
+        price(s_id, f"2024-02-0{day} 08:00", p_prix, s_cp=s_cp)
+        for (s_id, s_cp), series in posted.items()
+        for day, p_prix in enumerate(series, 1)
+    ]
+    superseded, mistyped = price(1, "2024-02-02 07:00", 1.0), price(1, "2024-02-02 09:00", 19.0)
+    prices = frame(spark, "daily_prices", [*rows, superseded, mistyped])
+    out_on_the_second = spark.createDataFrame(
+        [(2, "Gazole", at("2024-02-02 06:00"), at("2024-02-03 06:00"))],
+        "s_id long, p_carburant string, out_from timestamp_ntz, out_until timestamp_ntz",
+    )
+    response = shortages.price_response(prices, shortages.daily_shares(prices, out_on_the_second))
+    assert_same_rows(response, [("01", "Gazole", 3, 1, 0.5, 0.05), ("02", "Gazole", 3, 0, 0.0, None)])

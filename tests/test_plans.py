@@ -22,6 +22,7 @@ NEED_PYTHON = {
     "reconcile_yearly_archives",
     "fuel_stock_outs",
     "fuel_shortage_by_department",
+    "shortage_price_response",
     "station_services",
     "local_market_groups",
     "same_site_stations",
