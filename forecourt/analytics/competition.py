@@ -12,7 +12,7 @@ from forecourt.operators.lookup import attach
 from forecourt.operators.neighbours import Neighbourhoods, linked_patches, nearest_neighbours, neighbourhoods, patch
 from forecourt.operators.prices import current_prices, price_changes, station_points
 from forecourt.schemas import SERIES_KEY
-from forecourt.session import materialize
+from forecourt.session import materialize, run_together
 
 # Stations that ask the same price for a fuel on the same spot are searched for as one offer.
 _OFFER = (*AXES, "p_carburant", "p_prix")
@@ -108,8 +108,11 @@ def follower_counts(prices: DataFrame, km: float = 2, delay: timedelta = timedel
     Time is cut into slots as long as the delay. Only the rival's first change in the same slot and its last in
     the slot before can decide, so each change meets one row, however busy or popular the rival is.
     """
-    rivals = materialize(nearest_rivals(prices, km))
-    changes = materialize(price_changes(prices)).withColumn("slot", time_slot("p_maj", delay))
+    rivals, changes = run_together(
+        prices.sparkSession,
+        lambda: materialize(nearest_rivals(prices, km)),
+        lambda: materialize(price_changes(prices)).withColumn("slot", time_slot("p_maj", delay)),
+    )
     time, slot, slots_later = F.col("p_maj"), F.col("slot"), F.col("slots_later")
     key = ["rival_id", "p_carburant", "is_rise", "slot"]
     cues = (
