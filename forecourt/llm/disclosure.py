@@ -5,8 +5,8 @@ the protected entities. An entity c carries -log p(c) of information, of which a
 information, log p(c, t) / (p(c) p(t)). A term that reveals too large a share is generalised, or removed if its
 generalisation would still say too much (Sánchez and Batet, "C-sanitized", 2016).
 
-Probabilities are shares of all documents, and a term occurs with an entity when it stands near it. Only built-in Spark
-operations are used, and documents without an identifier are never shuffled.
+Probabilities are shares of all documents, and a term occurs with an entity when one document holds both, however far
+apart. Only built-in Spark operations are used, and documents without an identifier are never shuffled.
 """
 
 from collections.abc import Callable, Sequence
@@ -21,6 +21,8 @@ from forecourt.llm.identifiers import DETECTORS, TERM_CHARACTERS, Detector, find
 from forecourt.llm.spans import find_matches, rewrite, with_excerpts
 
 TERM_KIND = "term"
+# A term stands in a copied passage if so many terms that lead up to it, or on from it, are the same.
+PASSAGE_TERMS = 6
 
 _TERM, _BETWEEN_TERMS = f"[{TERM_CHARACTERS}]+", f"[^{TERM_CHARACTERS}]+"
 
@@ -34,9 +36,9 @@ def truncate_term(term: Column) -> Column:
 class Policy:
     """What to protect, and how strictly.
 
-    A term may reveal less than `max_disclosure` of an entity's information. It occurs with the entity when it stands
-    within `context_chars` of it. Any rare word would seem to reveal an entity that it met once, so this must be seen in
-    `min_evidence` documents and in as many different contexts; copies of one passage prove nothing.
+    A term may reveal less than `max_disclosure` of an entity's information. Any rare word would seem to reveal an
+    entity that it met once, so they must meet in `min_evidence` documents. Copies prove nothing: documents count as one
+    piece of evidence if they agree both within `context_chars` of the entity and in a passage that holds the term.
     """
 
     detectors: Sequence[Detector] = DETECTORS
@@ -69,10 +71,11 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 def _marked(docs: DataFrame, policy: Policy) -> DataFrame:
     found = bind(_valid_text(), lambda text: find_identifiers(text, policy.detectors))
     scanned = docs.select(whole_row(), *document_key(text_or_empty())).withColumn("found", found)
-    exposed = _with_rest(settle(scanned.where(F.size("found") > 0)))
+    numbered = scanned.where(F.size("found") > 0).withColumn("row_number", F.monotonically_increasing_id())
+    exposed = _with_rest(settle(numbered))
 
     mentions = settle(_mentions(exposed, policy.context_chars))
-    revealing = settle(_revealing_terms(mentions, _term_counts(_with_rest(scanned)), docs.count(), policy))
+    revealing = settle(_revealing_terms(exposed, mentions, _term_counts(_with_rest(scanned)), docs.count(), policy))
     marked = exposed.join(_replacements(exposed, mentions, revealing), DOCUMENT_KEY, "left")
     marked = marked.select("row", _all_spans(len(policy.detectors)).alias("spans"))
     return marked.union(scanned.where(F.size("found") == 0).select("row", F.array()))
@@ -87,12 +90,16 @@ def _with_rest(scanned: DataFrame) -> DataFrame:
     return scanned.withColumn("rest", rewrite(_valid_text(), F.col("found"), lambda _, n: F.repeat(F.lit(" "), n)))
 
 
+def _terms() -> Column:
+    return F.split(F.lower("rest"), _BETWEEN_TERMS)
+
+
 def _each_term() -> Column:
-    return F.explode(F.array_distinct(F.split(F.lower("rest"), _BETWEEN_TERMS))).alias("term")
+    return F.explode(F.array_distinct(_terms())).alias("term")
 
 
 def _mentions(exposed: DataFrame, context_chars: int) -> DataFrame:
-    """One row per identifier: its document, the `entity`, and the distinct whole `terms` around it."""
+    """One row per document and `entity`, with a hash of the terms around all its occurrences there as `context`."""
 
     def describe(excerpt: Callable[[Column, Column], Column], span: Column) -> Column:
         context = excerpt(F.greatest(span["start"] - context_chars, F.lit(0)), span["end"] + context_chars + 2)
@@ -100,14 +107,36 @@ def _mentions(exposed: DataFrame, context_chars: int) -> DataFrame:
         whole_terms = bind(F.split(F.lower(context), _BETWEEN_TERMS), lambda all_: F.slice(all_, 2, F.size(all_) - 2))
         spelling = F.regexp_replace(F.lower(span["value"]), r"(?<=[0-9])[ ()-]++(?=[0-9])", "")
         entity = F.concat_ws(":", span["kind"], spelling)
-        return F.struct(entity.alias("entity"), F.array_distinct(whole_terms).alias("terms"))
+        return F.struct(entity.alias("entity"), F.xxhash64(F.array_distinct(whole_terms)).alias("context"))
 
     def describe_all(found: Column) -> Column:
         padded = F.concat(F.lit(" "), F.col("rest"), F.lit(" "))
         return with_excerpts(padded, lambda excerpt: F.transform(found, lambda span: describe(excerpt, span)))
 
-    numbered = exposed.select(*DOCUMENT_KEY, "found", "rest", F.monotonically_increasing_id().alias("row_number"))
-    return numbered.select(*DOCUMENT_KEY, "row_number", F.inline(bind(F.col("found"), describe_all)))
+    each = exposed.select(*DOCUMENT_KEY, "row_number", F.inline(bind(F.col("found"), describe_all)))
+    return each.groupBy(*DOCUMENT_KEY, "row_number", "entity").agg(_hash_of_all("context"))
+
+
+def _document_terms(exposed: DataFrame) -> DataFrame:
+    """One row per document and `term`, with hashes of the passages `before` and `after` all its occurrences there."""
+
+    def describe_all(terms: Column) -> Column:
+        def passage(start: Column) -> Column:
+            inside = F.greatest(F.least(start, F.size(terms) - PASSAGE_TERMS), F.lit(0))
+            return F.xxhash64(F.slice(terms, inside + 1, PASSAGE_TERMS))
+
+        def describe(term: Column, at: Column) -> Column:
+            before, after = passage(at + 1 - PASSAGE_TERMS), passage(at)
+            return F.struct(term.alias("term"), before.alias("before"), after.alias("after"))
+
+        return F.transform(terms, describe)
+
+    each = exposed.select("row_number", F.inline(bind(F.array_remove(_terms(), ""), describe_all)))
+    return each.groupBy("row_number", "term").agg(_hash_of_all("before"), _hash_of_all("after"))
+
+
+def _hash_of_all(column: str) -> Column:
+    return F.xxhash64(F.sort_array(F.collect_set(column))).alias(column)
 
 
 def _term_counts(scanned: DataFrame) -> DataFrame:
@@ -115,20 +144,31 @@ def _term_counts(scanned: DataFrame) -> DataFrame:
     return settle(counts.where(F.col("term") != ""))
 
 
-def _revealing_terms(mentions: DataFrame, term_counts: DataFrame, n_docs: int, policy: Policy) -> DataFrame:
+def _revealing_terms(
+    exposed: DataFrame, mentions: DataFrame, term_counts: DataFrame, n_docs: int, policy: Policy
+) -> DataFrame:
     """entity, term and replacement for each pair in which the term discloses too much."""
-    pairs = mentions.withColumn("context", F.xxhash64("terms")).withColumn("term", F.explode("terms"))
-    together = pairs.groupBy("entity", "term").agg(
-        F.count_distinct("row_number").alias("n_both"), F.count_distinct("context").alias("n_contexts")
-    )
-    entity_counts = settle(mentions.groupBy("entity").agg(F.count_distinct("row_number").alias("n_entity")))
-    supported = together.where(F.least("n_both", "n_contexts") >= policy.min_evidence)
-
     information = F.log(n_docs / F.col("n_entity"))
     allowed = policy.max_disclosure * information
-    revealed = information + F.log(F.col("n_both") / F.col("n_term"))
-    risky = supported.join(entity_counts, "entity").join(term_counts, "term")
-    risky = risky.where((information > 0) & (revealed >= allowed))
+
+    def discloses(n_both: str) -> Column:
+        return information + F.log(F.col(n_both) / F.col("n_term")) >= allowed
+
+    # Only pairs that cannot qualify are never formed: those whose entity or term lacks the evidence by itself, and
+    # those whose term is too common to disclose the entity even if it stood in every one of the entity's documents.
+    by_entity = mentions.groupBy("entity")
+    entity_counts = by_entity.agg(F.count("*").alias("n_entity"), F.count_distinct("variant").alias("n_texts"))
+    entities = settle(entity_counts.where((F.col("n_texts") >= policy.min_evidence) & (information > 0)))
+    holders = settle(mentions.join(entities, "entity").select("row_number", "entity", "n_entity", "context"))
+    terms = _document_terms(exposed.join(holders, "row_number", "left_semi"))
+    terms = terms.join(term_counts.where(F.col("n_term") >= policy.min_evidence), "term")
+    pairs = terms.join(holders, "row_number").where(discloses("n_entity"))
+
+    n_contexts = F.least(F.count_distinct("context", "before"), F.count_distinct("context", "after"))
+    together = pairs.groupBy("entity", "term", "n_entity", "n_term").agg(
+        F.count("*").alias("n_both"), n_contexts.alias("n_contexts")
+    )
+    risky = together.where((F.col("n_contexts") >= policy.min_evidence) & discloses("n_both"))
 
     # A generalisation reveals at most its own information, and is at least as common as the commonest term under it.
     broader = policy.generalise(F.col("term")).alias("broader")

@@ -78,7 +78,7 @@ def test_revealing_terms_are_generalised_or_removed(spark, no_python_workers):
     docs = documents(spark, telling + illness + copies + far + clean)
     expected = [f"ko* at clinic [EMAIL]  {number}th" for number in range(4)]
     expected += [f"[ILLNESS] takes  {number}th" for number in range(3)]
-    expected += [re.sub(r"\S+@\S+", "[EMAIL]", text) for text in copies + far] + clean
+    expected += [re.sub(r"\S+@\S+", "[EMAIL]", text).replace("Distant", "") for text in copies + far] + clean
     assert [row.text for row in disclosure.sanitise(docs, policy).orderBy("doc_id").collect()] == expected
 
 
@@ -90,6 +90,21 @@ def test_an_address_in_a_third_of_all_documents_hides_its_terms_wherever_they_st
     assert [row.text for row in sanitised] == expected + ["and so on"] * 1000
 
 
+def test_a_name_far_above_an_unchanging_signature_is_hidden(spark):
+    letters = [f"Kowalczyk {f'{number}th ' * 100}{'and so on ' * 20}k@y.example" for number in range(3)]
+    sanitised = disclosure.sanitise(documents(spark, letters + ["and so on"] * 50)).orderBy("doc_id").collect()
+    expected = [text.replace("Kowalczyk", "").replace("k@y.example", "[EMAIL]") for text in letters]
+    assert [row.text for row in sanitised] == expected + ["and so on"] * 50
+
+
+def test_copies_prove_nothing_however_often_they_name_an_address(spark):
+    rng = random.Random(4)
+    text = " c@y.example ".join(prose(rng, 60) for _ in range(4))
+    copies = [text, text, f"{text} 1st", f"{text} 2nd"]
+    marked = disclosure.mark_personal_data(documents(spark, copies + ["and so on"] * 50)).collect()
+    assert [span.kind for row in marked for span in row.spans] == ["email"] * 12
+
+
 def test_no_documents(spark):
     assert disclosure.mark_personal_data(documents(spark, [])).collect() == []
 
