@@ -44,7 +44,7 @@ class Policy:
     detectors: Sequence[Detector] = DETECTORS
     max_disclosure: float = 0.8
     context_chars: int = 120
-    min_evidence: int = 3
+    min_evidence: int = 2
     generalise: Callable[[Column], Column] = truncate_term
 
 

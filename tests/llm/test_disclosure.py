@@ -51,11 +51,14 @@ def test_identifiers_equal_the_plain_patterns(spark):
 
 
 def test_odd_and_very_long_texts(spark, no_python_workers):
+    """The term `é` stands in just the two documents that hold x@y.example, and so reveals it."""
     changed = {
-        "😀 x@y.example \ufeffé 10.0.0.1\ufeff!": "😀 [EMAIL] \ufeffé [IP]\ufeff!",
+        "😀 x@y.example \ufeffé 10.0.0.1\ufeff!": "😀 [EMAIL] \ufeff [IP]\ufeff!",
+        "😀 z@y.example \ufeffü 10.0.0.2\ufeff!": "😀 [EMAIL] \ufeffü [IP]\ufeff!",
         "call +378282246310005 now": "call [PHONE] now",
         "10.0.0.1@y.example": "[EMAIL]",
-        "é x@y.example " * 5000: "é [EMAIL] " * 5000,
+        "é x@y.example " * 5000: " [EMAIL] " * 5000,
+        "ö w@y.example " * 5000: "ö [EMAIL] " * 5000,
     }
     unchanged = [*ODD_TEXTS, "7" * 300_000, "a" * 300_000 + "@", "1 " * 150_000]
     rows = [*enumerate([*changed, *unchanged])]
@@ -105,6 +108,12 @@ def test_copies_prove_nothing_however_often_they_name_an_address(spark):
     assert [span.kind for row in marked for span in row.spans] == ["email"] * 12
 
 
+def test_two_different_documents_are_evidence_and_one_is_not(spark):
+    texts = ["Kowalczyk wrote from k@y.example", "ask Kowalczyk at k@y.example", "Qqvist q@y.example"]
+    sanitised = disclosure.sanitise(documents(spark, texts + ["and so on"] * 50)).orderBy("doc_id").collect()
+    assert [row.text for row in sanitised[:3]] == [" wrote from [EMAIL]", "ask  at [EMAIL]", "Qqvist [EMAIL]"]
+
+
 def test_no_documents(spark):
     assert disclosure.mark_personal_data(documents(spark, [])).collect() == []
 
