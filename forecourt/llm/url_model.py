@@ -1,8 +1,8 @@
 """Two character language models, of accepted and of rejected URLs, and their calibrated likelihood ratio.
 
 Each is a variable-order Markov model with Witten-Bell smoothing: a byte is predicted from the longest context that the
-model keeps, blended with all the shorter ones. Counts cover every labelled URL. The model then keeps the most frequent
-contexts and hands the weight of the others to the next shorter one, which bounds its size.
+model has seen, blended with all the shorter ones. The counts stay Spark tables and URLs are scored by joining them, so
+the model keeps every gram, however many there are.
 """
 
 from collections.abc import Iterator
@@ -12,10 +12,12 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import bounded_batches, flat_bytes, ranges
+from forecourt.llm.frames import settle, text_or_empty, unpack_row, whole_row
+from forecourt.operators.lookup import Lookup, attach
 
 BATCH_BYTES = 1024 * 1024
 
@@ -32,41 +34,50 @@ _CLASSES = ("accepted", "rejected")
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Both tables have a column per class and a last row for whatever the model does not keep."""
+    """Per class, `grams` has each gram's count, and `contexts` each context's total and its distinct followers."""
 
     order: int
-    grams: pd.Index
-    gram_shares: np.ndarray
-    contexts: pd.Index
-    backoff_shares: np.ndarray
+    grams: Lookup
+    contexts: Lookup
     # The log-odds of rejection are slope * score + intercept.
     slope: float = 1.0
     intercept: float = 0.0
 
-    def score(self, url: Column) -> Column:
-        """Nats per symbol by which the rejected model likes a URL better than the accepted one. Null is empty."""
-
-        @F.arrow_udf("double")
-        def likelihood_ratio(urls: pa.Array) -> pa.Array:
-            batches = bounded_batches([pa.record_batch({"url": urls})], "url", BATCH_BYTES)
-            return pa.array(np.concatenate([np.empty(0), *(self._score(batch["url"]) for batch in batches)]))
-
-        return likelihood_ratio(F.coalesce(url, F.lit("")))
+    def with_scores(self, rows: DataFrame) -> DataFrame:
+        """Add `score`: nats per symbol by which the rejected model likes `url` better. A null URL is empty."""
+        numbered = settle(rows.select(whole_row(), F.monotonically_increasing_id().alias("number")))
+        urls = numbered.select("number", text_or_empty("row.url").alias("url"))
+        symbols = urls.mapInArrow(partial(_longest_grams, self.order), "number long, longest long")
+        weighed = attach(symbols, self._log_ratios(settle(symbols.select("longest").distinct())), ["longest"])
+        scores = settle(weighed.groupBy("number").agg(F.avg("log_ratio").alias("score")))
+        return unpack_row(numbered.join(scores, "number"), score=F.col("score"))
 
     def rejection_probability(self, score: Column) -> Column:
         return 1 / (1 + F.exp(-(self.slope * score + self.intercept)))
 
-    def _score(self, urls: pa.Array) -> np.ndarray:
-        owner, grams_by_order = _grams(urls, self.order)
-        chances = np.full((len(owner), 2), 1 / _N_OUTCOMES)
-        for grams in grams_by_order:
-            chances *= self.backoff_shares[self.contexts.get_indexer(grams >> _SYMBOL_BITS)]
-            chances += self.gram_shares[self.grams.get_indexer(grams)]
-        return np.bincount(owner, np.log(chances[:, 1] / chances[:, 0])) / np.bincount(owner)
+    def _log_ratios(self, wanted: DataFrame) -> DataFrame:
+        """The `log_ratio` of the two models' chances for the last symbol of each distinct `longest` gram."""
+        masks = [(1 << _SYMBOL_BITS * length) - 1 for length in range(1, self.order + 2)]
+        endings = F.array(*(F.col("longest").bitwiseAND(mask) for mask in masks))
+        steps = wanted.withColumn("gram", F.explode(endings)).withColumn("context", _context())
+        steps = self.contexts.attach_to(self.grams.attach_to(steps, "left"), "left")
+
+        def chance(name: str) -> Column:
+            def blend(shorter: Column, step: Column) -> Column:
+                total, followers = step[f"{name}_total"], step[f"{name}_followers"]
+                blended = F.try_divide(F.zeroifnull(step[name]) + followers * shorter, total + followers)
+                return F.coalesce(blended, shorter)
 
+            return F.aggregate("steps", F.lit(1 / _N_OUTCOMES), blend)
 
-def fit_url_model(labelled: DataFrame, order: int = 4, max_grams: int = 500_000) -> UrlModel:
-    """Fit both models on `labelled` (url, rejected), with contexts of up to `order` bytes and `max_grams` entries.
+        # A shorter gram is a smaller number.
+        step = F.struct("gram", *steps.drop("gram", "context", "longest").columns)
+        chains = steps.groupBy("longest").agg(F.sort_array(F.collect_list(step)).alias("steps"))
+        return chains.select("longest", F.log(chance("rejected") / chance("accepted")).alias("log_ratio"))
+
+
+def fit_url_model(labelled: DataFrame, order: int = 4) -> UrlModel:
+    """Fit both models on `labelled` (url, rejected), with contexts of up to `order` bytes.
 
     Rows with a null in either column are left out. Without examples of both classes every URL scores 0.
     """
@@ -74,37 +85,37 @@ def fit_url_model(labelled: DataFrame, order: int = 4, max_grams: int = 500_000)
         raise ValueError("The order must be 0 to 6.")
     labelled = labelled.select("url", "rejected").where(F.col("url").isNotNull() & F.col("rejected").isNotNull())
     held_out = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_FOLDS)) == 0
-    model = _smooth(_frequent_grams(labelled.where(~held_out), order, max_grams), order)
+    grams = _gram_counts(labelled.where(~held_out), order)
+    model = UrlModel(order, Lookup(grams, ["gram"]), Lookup(_context_counts(grams), ["context"]))
     return _calibrate(model, labelled.where(held_out))
 
 
-def _frequent_grams(labelled: DataFrame, order: int, max_grams: int) -> pa.Table:
-    """Each gram's share of its context per class. Witten-Bell adds a unit to the context for each distinct follower."""
-    counts = (
+def _gram_counts(labelled: DataFrame, order: int) -> DataFrame:
+    """Each gram's count per class, or no rows if a class has no examples."""
+    counts = settle(
         labelled.mapInArrow(partial(_count_grams, order), "gram long, accepted long, rejected long")
         .groupBy("gram")
         .agg(*(F.sum(name).alias(name) for name in _CLASSES))
     )
-    context = Window.partitionBy(F.shiftright("gram", _SYMBOL_BITS))
-    shares = [F.try_divide(name, F.sum(F.col(name) + F.signum(name)).over(context)) for name in _CLASSES]
-    weighed = counts.select("gram", F.col("accepted") + F.col("rejected"), *map(F.zeroifnull, shares))
-    return weighed.toDF("gram", "n", *_CLASSES).orderBy(F.desc("n"), "gram").limit(max_grams).toArrow()
+    has_both_classes = all(counts.agg(*map(F.max, _CLASSES)).first())
+    return counts if has_both_classes else counts.where(F.lit(False))
 
 
-def _smooth(kept: pa.Table, order: int) -> UrlModel:
-    grams, shares = kept["gram"].to_numpy(), np.column_stack([kept[name].to_numpy() for name in _CLASSES])
-    if not shares.any(axis=0).all():
-        grams, shares = grams[:0], shares[:0]
-    contexts, context_of = np.unique(grams >> _SYMBOL_BITS, return_inverse=True)
-    backoff = np.ones((len(contexts) + 1, 2))
-    np.subtract.at(backoff, context_of, shares)
-    return UrlModel(order, pd.Index(grams), np.vstack([shares, np.zeros(2)]), pd.Index(contexts), backoff)
+def _context_counts(grams: DataFrame) -> DataFrame:
+    return grams.groupBy(_context().alias("context")).agg(
+        *(F.sum(name).alias(f"{name}_total") for name in _CLASSES),
+        *(F.count_if(F.col(name) > 0).alias(f"{name}_followers") for name in _CLASSES),
+    )
+
+
+def _context() -> Column:
+    return F.shiftright("gram", _SYMBOL_BITS)
 
 
 def _calibrate(model: UrlModel, held_out: DataFrame) -> UrlModel:
     """Platt scaling on a histogram of held-out scores. The classes weigh alike, so one huge site sets no prior."""
-    score_bin = F.round(model.score(F.col("url")) / SCORE_BIN_NATS) * SCORE_BIN_NATS
-    histogram = held_out.select(score_bin.alias("score"), "rejected").groupBy("score", "rejected").count().collect()
+    score_bin = F.round(F.col("score") / SCORE_BIN_NATS) * SCORE_BIN_NATS
+    histogram = model.with_scores(held_out).groupBy(score_bin, "rejected").count().collect()
     scores, rejected, counts = np.array(sorted(histogram), float).reshape(-1, 3).T
     class_sizes = np.bincount(rejected.astype(int), counts, minlength=2)
     if not class_sizes.all() or not scores.any():
@@ -130,6 +141,12 @@ def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             yield pa.record_batch({"gram": distinct, "accepted": counts[::2], "rejected": counts[1::2]})
 
 
+def _longest_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in bounded_batches(batches, "url", BATCH_BYTES):
+        owner, grams_by_order = _grams(batch["url"], order)
+        yield pa.record_batch({"number": batch["number"].to_numpy()[owner], "longest": grams_by_order[-1]})
+
+
 def _grams(urls: pa.Array, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """For each byte and each URL's end: the URL's number, and the grams that end there with 0 to `order` of context."""
     data, offsets = flat_bytes(urls)

@@ -37,7 +37,7 @@ def judge_urls(
     model = model or fit_url_model(ruled.withColumn("rejected", F.col("verdict") == "block"))
     by_model = F.when(F.col("block_probability") > block_above, "block").otherwise("allow")
     return (
-        ruled.withColumn("score", model.score(F.col("url")))
+        model.with_scores(ruled)
         .withColumn("block_probability", model.rejection_probability(F.col("score")))
         .withColumn("verdict", F.coalesce("verdict", by_model))
         .drop("url")

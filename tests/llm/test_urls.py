@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm import queries, url_model
 from forecourt.llm.urls import Rule, judge_urls
+from forecourt.operators import lookup
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import with_clashing_columns
 
@@ -59,31 +61,42 @@ def test_rules_carry_over_to_sites_that_none_fits(spark):
     assert np.mean([(row.block_probability - spam[row.page_id]) ** 2 for row in unruled]) <= 0.01
 
 
-def test_scores_equal_plain_witten_bell(spark):
+def assert_scores_equal_plain_witten_bell(spark, labelled: list[tuple[str, bool]], urls: list[str], order: int):
     def events(url: str) -> list[tuple[tuple, object]]:
-        symbols = ["start", "start", *url.encode(), "end"]
-        return [(tuple(symbols[at - 2 : at]), symbols[at]) for at in range(2, len(symbols))]
+        symbols = [*["start"] * order, *url.encode(), "end"]
+        return [(tuple(symbols[at - order : at]), symbols[at]) for at in range(order, len(symbols))]
 
-    rng = random.Random(2)
-    labelled = [(made_up_url(rng, bad, "example"), bad) for bad in [True, False] * 30]
-    labelled = spark.createDataFrame(labelled, "url string, rejected boolean")
+    examples = spark.createDataFrame(labelled, "url string, rejected boolean")
     followers = defaultdict(Counter)
-    for url, rejected in labelled.where(F.pmod(F.xxhash64("url"), F.lit(url_model.CALIBRATION_FOLDS)) != 0).collect():
+    for url, rejected in examples.where(F.pmod(F.xxhash64("url"), F.lit(url_model.CALIBRATION_FOLDS)) != 0).collect():
         for context, symbol in events(url):
-            for skipped in range(3):
+            for skipped in range(order + 1):
                 followers[rejected, context[skipped:]][symbol] += 1
 
     def chance(rejected: bool, context: tuple, symbol: object) -> float:
         shorter, seen = chance(rejected, context[1:], symbol) if context else 1 / 257, followers[rejected, context]
         return (seen[symbol] + len(seen) * shorter) / (seen.total() + len(seen)) if seen else shorter
 
-    model = url_model.fit_url_model(labelled, order=2)
-    urls = spark.createDataFrame(enumerate(["", "https://win.example/é", "ftp://wiki"]), SCHEMA)
-    for url, score in urls.select("url", model.score(F.col("url"))).collect():
-        assert score == pytest.approx(np.mean([math.log(chance(True, *e) / chance(False, *e)) for e in events(url)]))
+    model = url_model.fit_url_model(examples, order)
+    judged = judge_urls(spark.createDataFrame(enumerate(urls), SCHEMA), [], model).orderBy("page_id").collect()
+    expected = [np.mean([math.log(chance(True, *e) / chance(False, *e)) for e in events(url)]) for url in urls]
+    assert [row.score for row in judged] == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [lookup.BROADCAST_BYTES, 0])
+def test_scores_equal_plain_witten_bell(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
+    rng = random.Random(2)
+    labelled = [(made_up_url(rng, bad, "example"), bad) for bad in [True, False] * 30]
+    assert_scores_equal_plain_witten_bell(spark, labelled, ["", "https://win.example/é", "ftp://wiki"], order=2)
+
 
-    pruned = url_model.fit_url_model(labelled, order=2, max_grams=40)
-    assert len(pruned.grams) == 40 and (pruned.backoff_shares > 0).all()
+def test_rare_grams_still_count_among_over_half_a_million(spark):
+    rng = random.Random(3)
+    varied = [f"x://good/{''.join(rng.choices(string.ascii_letters, k=1000))}" for _ in range(400)]
+    rare = [made_up_url(rng, True, "bad") for _ in range(5)]
+    labelled = [(url, url in rare) for url in varied + rare]
+    assert_scores_equal_plain_witten_bell(spark, labelled, varied[:3] + rare, order=4)
 
 
 def test_equally_long_rules_block_and_one_class_teaches_nothing(spark):
