@@ -23,6 +23,9 @@ from forecourt.storage.parquet import empty_table, isolated_writer
 
 TIMEOUT_SECONDS = 10
 
+RESPONSES_PER_BATCH = 1_000
+BYTES_PER_BATCH = 4 * 1024 * 1024
+
 _RESPONSES = struct_of(url=TEXT, http_status=INT, body=BYTES, content_type=TEXT)
 _LANDED = T.StructType([*_RESPONSES, *struct_of(fetched_at=TIME, succeeded=BOOLEAN)])
 
@@ -78,6 +81,7 @@ class Downloader:
     attempts: int = 3
     pause_seconds: float = 1.0
     urls_per_commit: int = 2_000
+    seconds_per_commit: float = 60.0
 
     def fetch_urls(self, urls: DataFrame, accept: Accept = is_document) -> DataFrame:
         """url, http_status (null if no answer came), and body and content_type, which are null unless accepted.
@@ -90,8 +94,11 @@ class Downloader:
     def land(self, requests: DataFrame, folder: str, accept: Accept = is_document) -> DataFrame:
         """Download into `folder` the URLs whose body is not there yet, and join the responses to `requests`.
 
-        A body is landed once, however often it is requested, and a stop loses about `urls_per_commit` at most. A
-        failure is recorded and stops nothing; the next call tries that URL again.
+        A body is landed once, however often it is requested. A failure is recorded and stops nothing; the next call
+        tries that URL again.
+
+        Every commit is a job that reads the whole list of URLs, so commits double in size while the site answers
+        quickly. A stop loses about `urls_per_commit` URLs or `seconds_per_commit` of work, whichever is more.
         """
         landing = Folder(requests.sparkSession, folder)
 
@@ -101,11 +108,16 @@ class Downloader:
             return requests.sparkSession.read.schema(_LANDED).parquet(landing.path)
 
         missing = materialize(requests.select("url").distinct().join(landed().where("succeeded"), "url", "left_anti"))
-        n_commits = -(-missing.count() // self.urls_per_commit)
-        for commit in range(n_commits):
-            responses = self.fetch_urls(missing.where(F.pmod(F.xxhash64("url"), F.lit(n_commits)) == commit), accept)
+        n_lots = -(-missing.count() // self.urls_per_commit)
+        lot = F.pmod(F.xxhash64("url"), F.lit(n_lots))
+        first, width = 0, 1
+        while first < n_lots:
+            started = time.monotonic()
+            responses = self.fetch_urls(missing.where(lot.between(first, first + width - 1)), accept)
             stamped = responses.withColumns({"fetched_at": F.localtimestamp(), "succeeded": F.isnotnull("body")})
             isolated_writer(stamped).parquet(landing.path, mode="append")
+            lots_in_time = int(width * self.seconds_per_commit / (time.monotonic() - started))
+            first, width = first + width, max(1, min(2 * width, lots_in_time))
 
         attempts = landed()
         failures = (
@@ -122,10 +134,17 @@ class Downloader:
 
     def _fetch_all(self, accept: Accept, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = to_arrow_schema(_RESPONSES)
+        rows, n_bytes = [], 0
         for url in (url for batch in batches for url in batch["url"].to_pylist()):
             response = self._fetch_patiently(url)
             kept = response if response.status and accept(response) else Response(response.status)
-            yield pa.record_batch([[value] for value in (url, *kept)], schema=schema)
+            rows.append((url, *kept))
+            n_bytes += len(kept.body or b"")
+            if len(rows) >= RESPONSES_PER_BATCH or n_bytes >= BYTES_PER_BATCH:
+                yield pa.record_batch(list(zip(*rows)), schema=schema)
+                rows, n_bytes = [], 0
+        if rows:
+            yield pa.record_batch(list(zip(*rows)), schema=schema)
 
     def _fetch_patiently(self, url: str) -> Response:
         """Try again, with growing pauses, after silence, a request to slow down or a server error."""

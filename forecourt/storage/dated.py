@@ -138,6 +138,7 @@ class MonthlyTable(DatedTable):
     levels = ("year", "month")
     compression = "zstd"
     bytes_per_merge = 2 * BYTES_PER_FILE
+    min_bytes_per_merge = BYTES_PER_FILE // 2
 
     def month_stamps(self) -> dict[date, str]:
         """A short text for each month that changes whenever its files do."""
@@ -148,12 +149,15 @@ class MonthlyTable(DatedTable):
 
     def copy_months(self, source: DatedTable, months: Collection[date]) -> None:
         """Replace months by their rows in `source`, in one job and without a shuffle: each task merges some files."""
-        merged = [
-            source._scan([path]).coalesce(source.folder.size_in_bytes(path) // self.bytes_per_merge + 1)
-            for month, path in source._month_folders()
-            if month in months
-        ]
+        sizes = {path: source.folder.size_in_bytes(path) for month, path in source._month_folders() if month in months}
+        total = sum(sizes.values())
+        merged = [source._scan([path]).coalesce(self._merge_tasks(size, total)) for path, size in sizes.items()]
         if merged:
             # Spark would otherwise run all the months that need one task each in the same task.
             with setting(self.spark, "spark.sql.unionOutputPartitioning", "false"):
                 self.replace(reduce(DataFrame.union, merged), rebalance=False)
+
+    def _merge_tasks(self, month_bytes: int, total_bytes: int) -> int:
+        """A month gets at least its share of the cluster's cores, as far as its files stay large."""
+        cores = round(self.spark.sparkContext.defaultParallelism * month_bytes / max(total_bytes, 1))
+        return max(month_bytes // self.bytes_per_merge + 1, min(cores, month_bytes // self.min_bytes_per_merge))

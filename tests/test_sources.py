@@ -289,6 +289,21 @@ def test_a_stop_keeps_the_bodies_of_earlier_commits(spark, tmp_path):
     assert len(log.read_text().split()) < 30
 
 
+def test_commits_grow_while_the_site_answers_quickly(spark, tmp_path):
+    downloader = Downloader(lambda url: (200, url.encode()), connections=1, urls_per_commit=200)
+    requests = spark.range(3_000).select(F.col("id").cast("string").alias("url"))
+    landed = downloader.land(requests, str(tmp_path / "landing"))
+    assert_same_rows(landed.select("url", "body"), [(str(n), str(n).encode()) for n in range(3_000)])
+    assert len(list(tmp_path.glob("landing/*.parquet"))) == 4
+
+
+def test_commits_stay_small_once_they_take_too_long(spark, tmp_path):
+    downloader = Downloader(lambda url: (200, b"body"), connections=1, urls_per_commit=20, seconds_per_commit=0.001)
+    requests = spark.range(60).select(F.col("id").cast("string").alias("url"))
+    assert downloader.land(requests, str(tmp_path / "landing")).count() == 60
+    assert len(list(tmp_path.glob("landing/*.parquet"))) == 3
+
+
 def test_a_page_needs_status_200(spark):
     urls = spark.createDataFrame([("200",), ("204",), ("302",)], "url string")
     responses = Downloader(lambda url: (int(url), b"")).fetch_urls(urls)

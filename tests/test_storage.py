@@ -100,6 +100,15 @@ def test_months_are_copied_side_by_side_in_one_stage(spark, lake):
     assert [tracker.getStageInfo(stage).numTasks for stage in stages] == [3]
 
 
+def test_a_large_month_is_shared_among_idle_cores(spark, lake):
+    lake.daily_prices.replace(prices(spark, a="2024-01-09", b="2024-01-10", c="2024-01-11", d="2024-01-12"))
+    lake.monthly_prices.min_bytes_per_merge = lake.daily_prices.folder.size_in_bytes("year=2024/month=01") // 2
+    lake.monthly_prices.copy_months(lake.daily_prices, [JANUARY])
+
+    assert fuels(lake.monthly_prices.read()) == ["a", "b", "c", "d"]
+    assert len(lake.monthly_prices.read().inputFiles()) == min(2, spark.sparkContext.defaultParallelism)
+
+
 def test_a_huge_day_is_written_by_many_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(DailyTable, "bytes_per_file", 100 * 1024)
     rows = spark.range(200_000, numPartitions=8).withColumn("day_of", F.lit(JANUARY))
