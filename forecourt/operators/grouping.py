@@ -1,16 +1,31 @@
-"""Per-group picks that aggregate before they shuffle, so that no task receives a whole group."""
+"""Grouping that keeps tasks small. Picks aggregate before they shuffle, so that no task receives a whole group."""
 
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from forecourt.session import MAX_TASKS
+
 MEDIAN = Fraction(1, 2)
 
 # A key that is not among this many largest holds less than a ten-thousandth of the rows, and needs no help.
 HOT_KEYS = 10_000
 
+# Bounds the hash tables of a task, whatever the size of the table.
+GROUPED_ROWS_PER_TASK = 500_000
+
+
+def small_groups(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group by a key that few rows share, in as many tasks as the number of rows calls for.
+
+    A plain `groupBy` would hash each input split whole, to no gain, and then a fixed share of all keys in each task.
+    The rows are counted first, which for Parquet files reads no column.
+    """
+    needed = min(rows.count() // GROUPED_ROWS_PER_TASK + 1, MAX_TASKS)
+    return rows.repartition(max(needed, rows.sparkSession.sparkContext.defaultParallelism), *keys).groupBy(*keys)
+
 
 def greatest_row(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[str]) -> DataFrame:
     """The greatest row of each group, comparing the `order` columns in turn with nulls lowest.

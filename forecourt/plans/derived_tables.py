@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forecourt.functions.calendar import month_start
+from forecourt.operators.grouping import small_groups
 from forecourt.schemas import DATE, DOUBLE, LONG, TEXT, UPDATE_KEY, UPDATES, struct_of
 from forecourt.session import materialize
 from forecourt.storage.dated import MonthlyTable
@@ -21,7 +22,7 @@ def store_deduplicated(prices: DataFrame, root: str) -> MonthlyTable:
     """Store one row per station, fuel and time at its highest price; n_prices above 1 marks a conflict."""
     table = MonthlyTable(prices.sparkSession, root, DEDUPLICATED, dated_by="p_maj")
     table.replace(
-        prices.groupBy(*UPDATE_KEY).agg(
+        small_groups(prices, UPDATE_KEY).agg(
             F.max("p_prix").alias("p_prix"),
             F.count("*").alias("n_rows"),
             F.count_distinct("p_prix").alias("n_prices"),

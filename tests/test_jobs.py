@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt import cli
+from forecourt.operators import grouping
 from forecourt.plans import compaction, live_records, publishing, side_tables, stations
-from forecourt.plans.derived_tables import DailyMeans
+from forecourt.plans.derived_tables import DailyMeans, store_deduplicated
 from forecourt.plans.inputs import StoredDownloads, WebDownloads
 from forecourt.plans.price_loads import backfill_prices, refresh_prices
 from forecourt.plans.update import update_lake
@@ -390,3 +391,18 @@ def test_the_command_line_stores_a_query(spark, awkward_dir, tmp_path):
     options = ["--inputs", awkward_dir, "--today", "2024-06-29", "--output", f"{tmp_path}/out"]
     cli.main(["run", "price_trend_90_days", *options])
     assert {row.p_maj_date for row in spark.read.parquet(f"{tmp_path}/out").collect()} == {date(2024, 3, 31)}
+
+
+def test_deduplication_takes_more_tasks_for_more_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(grouping, "GROUPED_ROWS_PER_TASK", 3)
+    context = spark.sparkContext
+    ids = range(3 * context.defaultParallelism)
+    prices = frame(spark, "daily_prices", [price(s_id, "2024-01-09", prix) for s_id in ids for prix in (1.5, 1.5, 1.7)])
+    context.setLocalProperty("spark.jobGroup.id", "deduplicate")
+    table = store_deduplicated(prices, str(tmp_path))
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+    assert_same_rows(table.read().drop("p_carburant", "p_maj"), [(s_id, 1.7, 3, 2) for s_id in ids])
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("deduplicate") for stage in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) >= len(ids)
