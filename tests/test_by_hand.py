@@ -52,7 +52,8 @@ def test_stock_outs_merge_across_months_and_count_at_noon(spark):
 
     prices = frame(spark, "daily_prices", [price(1, "2024-03-01", s_cp="01000"), price(2, "2024-03-03", s_cp="01100")])
     shares = shortages.daily_shares(prices, periods).withColumn("stock_date", F.day("stock_date"))
-    assert_same_rows(shares.drop("n_out"), [(1, "01", 1, 1.0), (2, "01", 1, 0.0), (3, "01", 2, 0.5)])
+    expected = [(1, "01", "Gazole", 1, 1.0), (2, "01", "Gazole", 1, 0.0), (3, "01", "Gazole", 2, 0.5)]
+    assert_same_rows(shares.drop("n_out"), expected)
 
 
 def test_a_sites_series_runs_on_under_a_new_id(spark):
