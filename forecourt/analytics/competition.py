@@ -2,13 +2,14 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.calendar import time_slot
 from forecourt.functions.geo import AXES
 from forecourt.operators.components import group_stations
-from forecourt.operators.lookup import attach
+from forecourt.operators.grouping import HOT_KEYS
+from forecourt.operators.lookup import Lookup, attach
 from forecourt.operators.neighbours import Neighbourhoods, linked_patches, nearest_neighbours, neighbourhoods, patch
 from forecourt.operators.prices import current_prices, price_changes, station_points
 from forecourt.schemas import SERIES_KEY
@@ -17,6 +18,10 @@ from forecourt.session import materialize, run_together
 # Stations that ask the same price for a fuel on the same spot are searched for as one offer.
 _OFFER = (*AXES, "p_carburant", "p_prix")
 
+# A timeline holds the changes of one fuel at a rival and at all the stations that it is nearest to.
+_TIMELINE = ("rival_id", "p_carburant")
+CHANGES_PER_SHARE = 100_000
+
 
 def rival_prices(prices: DataFrame, today: date, km: float = 2) -> DataFrame:
     """Each current price with the number, lowest and mean of the other stations' prices within `km`."""
@@ -105,35 +110,65 @@ def nearest_rivals(prices: DataFrame, km: float) -> DataFrame:
 def follower_counts(prices: DataFrame, km: float = 2, delay: timedelta = timedelta(hours=3)) -> DataFrame:
     """How many of each series' changes came at most `delay` after one of its nearest rival's, in the same direction.
 
-    Time is cut into slots as long as the delay. Only the rival's first change in the same slot and its last in
-    the slot before can decide, so each change meets one row, however busy or popular the rival is.
+    A rival's changes and those of its followers are merged in time order. Only the rival's last change before can
+    decide, so each change meets one row, however busy or popular the rival is.
     """
     rivals, changes = run_together(
         prices.sparkSession,
         lambda: materialize(nearest_rivals(prices, km)),
-        lambda: materialize(price_changes(prices)).withColumn("slot", time_slot("p_maj", delay)),
+        lambda: materialize(price_changes(prices)),
     )
-    time, slot, slots_later = F.col("p_maj"), F.col("slot"), F.col("slots_later")
-    key = ["rival_id", "p_carburant", "is_rise", "slot"]
-    cues = (
-        changes.withColumn("slots_later", F.explode(F.lit([0, 1])))
-        .withColumns({"rival_id": F.col("s_id"), "slot": slot + slots_later})
-        .groupBy(*key)
-        .agg(
-            F.min(F.when(slots_later == 0, time)).alias("first"),
-            F.max(F.when(slots_later == 1, time)).alias("before"),
-        )
+    time, by_rival = F.col("p_maj"), _is_rivals_own()
+    # At equal times the rival comes last, because only a strictly earlier change can be followed.
+    so_far = (
+        Window.partitionBy(*_TIMELINE, "is_rise", "share")
+        .orderBy(time, by_rival)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    follows = (F.col("first") < time) | (time - F.col("before") <= F.lit(delay))
     counts = (
-        attach(changes, rivals, SERIES_KEY)
-        .join(cues, key, "left")
+        _timelines(changes, rivals, delay)
+        .withColumn("follows", time - F.max(F.when(by_rival, time)).over(so_far) <= F.lit(delay))
+        .where(~by_rival)
         .groupBy(*SERIES_KEY)
-        .agg(F.count("*").alias("n_changes"), F.count_if(follows).alias("n_following"))
+        .agg(F.count("*").alias("n_changes"), F.count_if("follows").alias("n_following"))
     )
     return rivals.join(counts, list(SERIES_KEY), "left").fillna(0, ["n_changes", "n_following"])
 
 
+def _timelines(changes: DataFrame, rivals: DataFrame, delay: timedelta) -> DataFrame:
+    """Each change under the rival_id of its series, and those of a rival once more under its own id.
+
+    Nearly every timeline is a single `share`. One too long for a task is dealt out over several, in slots as long as
+    the delay, and the rival's changes then also go to the share of the next slot.
+    """
+    followed = rivals.select(F.col("rival_id").alias("s_id"), "p_carburant").distinct()
+    roles = Lookup(rivals.join(followed.withColumn("is_followed", F.lit(True)), list(SERIES_KEY), "left"), SERIES_KEY)
+
+    def listed(rows: DataFrame) -> DataFrame:
+        ids = F.when(F.col("is_followed"), F.array("rival_id", "s_id")).otherwise(F.array("rival_id"))
+        return roles.attach_to(rows).withColumn("rival_id", F.explode(ids))
+
+    too_long = (
+        listed(changes.groupBy(*SERIES_KEY).count())
+        .groupBy(*_TIMELINE)
+        .agg(F.ceil(F.sum("count") / CHANGES_PER_SHARE).alias("n_shares"))
+        .where(F.col("n_shares") > 1)
+        .orderBy(F.desc("n_shares"))
+        .limit(HOT_KEYS)
+    )
+    slot, n_shares = time_slot("p_maj", delay), F.col("n_shares")
+    shares = (
+        F.when(n_shares.isNull(), F.lit([0]))
+        .when(_is_rivals_own(), F.array(slot % n_shares, (slot + 1) % n_shares))
+        .otherwise(F.array(slot % n_shares))
+    )
+    return listed(changes).join(F.broadcast(too_long), list(_TIMELINE), "left").withColumn("share", F.explode(shares))
+
+
+def _is_rivals_own() -> Column:
+    return F.col("s_id") == F.col("rival_id")
+
+
 def local_markets(prices: DataFrame, km: float = 1) -> DataFrame:
     """Group the positioned stations into markets: chains in which each is at most `km` from the next."""
     stations = materialize(station_points(prices))

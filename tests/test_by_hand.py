@@ -33,6 +33,19 @@ def test_a_change_follows_for_exactly_three_hours_and_only_in_the_same_direction
     assert_same_rows(counts, [(1, "Gazole", 2, 4, 0), (2, "Gazole", 1, 4, 1)])
 
 
+def test_followers_among_repeated_rows_and_nulls(spark):
+    def posts(s_id: int | None, fuel: str | None, by_hour: dict[int, float | None]) -> list[dict]:
+        place = {"s_latitude": 45 + (s_id or 0) ** 2 / 1000, "s_longitude": 1.0}
+        return [price(s_id, f"2024-02-01 {hour:02}:00", p_prix, fuel, **place) for hour, p_prix in by_hour.items()]
+
+    rows = posts(1, "E10", {0: 1.5, 8: 1.6, 12: None, 13: 1.9}) + posts(2, "E10", {0: 1.5, 9: 1.6, 10: 1.7, 14: 1.8})
+    rows += posts(3, "E10", {11: 1.6}) + [row | {"p_maj": None} for row in posts(3, "E10", {0: 1.5})]
+    rows += posts(4, "E10", {0: 1.5}) + posts(None, "E10", {0: 1.5, 7: 1.6})
+    rows += posts(1, None, {0: 1.5, 8: 1.6}) + posts(2, None, {0: 1.5, 9: 1.6})
+    counts = competition.follower_counts(frame(spark, "daily_prices", rows * 2))
+    assert_same_rows(counts, [(1, "E10", 2, 1, 0), (2, "E10", 1, 3, 2), (3, "E10", 2, 1, 1), (4, "E10", 3, 0, 0)])
+
+
 def test_a_price_stands_through_its_thirtieth_day(spark):
     rows = [price(1, "2024-01-01", 1.0), price(2, "2024-01-30 08:00", 9.0), price(2, "2024-01-30 09:00", 2.0)]
     means = history.station_weighted_average(frame(spark, "daily_prices", [*rows, price(2, "2024-02-01", 3.0)]))

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.analytics import queries
+from forecourt.analytics import competition, queries
 from forecourt.cli import ready_made_queries
 from forecourt.functions.geo import point_in_space
 from forecourt.operators import components, lookup, neighbours, series
@@ -54,6 +54,23 @@ def test_rivals_in_a_crowd(spark, crowded_dir, monkeypatch, name, comparisons):
     assert_matches_sql(getattr(queries, name)(spark, crowded_dir), connect(crowded_dir), sql_of(name))
 
 
+@pytest.mark.parametrize("per_share", [1, 40])
+@pytest.mark.parametrize("folder", ["crowded_dir", "awkward_dir"])
+def test_followers_are_the_same_when_timelines_are_dealt_out(spark, request, monkeypatch, folder, per_share):
+    monkeypatch.setattr(competition, "CHANGES_PER_SHARE", per_share)
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(queries.price_follower_pairs(spark, data_dir), connect(data_dir), sql_of("price_follower_pairs"))
+
+
+def test_the_timeline_of_a_popular_rival_is_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(competition, "CHANGES_PER_SHARE", 500)
+    sellers = spark.range(50).select(F.col("id").alias("s_id"), F.lit("E10").alias("p_carburant"))
+    rivals = sellers.withColumn("rival_id", (F.col("s_id") == 0).cast("long"))
+    hourly = F.expr("sequence(TIMESTAMP_NTZ '2024-02-01 00:00', TIMESTAMP_NTZ '2024-02-05 23:00', INTERVAL 1 HOUR)")
+    timelines = competition._timelines(sellers.withColumn("p_maj", F.explode(hourly)), rivals, timedelta(hours=3))
+    assert max(row["count"] for row in timelines.groupBy("rival_id", "share").count().collect()) < 1000
+
+
 @pytest.mark.parametrize("comparisons", [4, 300])
 def test_markets_in_a_crowd(spark, crowded_dir, monkeypatch, comparisons):
     monkeypatch.setattr(neighbours, "DIRECT_COMPARISONS", comparisons)

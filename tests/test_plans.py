@@ -118,5 +118,11 @@ def test_the_rows_of_flooding_stations_are_read_once(spark, awkward_dir, plan_of
     assert plan_of(queries.weekly_price_changes(spark, awkward_dir)).count("FileScan") == 1
 
 
+def test_changes_meet_their_rivals_in_one_shuffle(spark, awkward_dir, plan_of):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = plan_of(queries.price_follower_pairs(spark, awkward_dir))
+    assert len(re.findall("Exchange hashpartitioning.*is_rise", plan)) == 1
+
+
 def test_payloads_are_scanned_once(spark, awkward_dir, plan_of):
     assert plan_of(ready_made_queries()["scan_feed_stations"](spark, awkward_dir)).count("FileScan") == 1
