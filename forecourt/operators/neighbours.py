@@ -47,10 +47,13 @@ class Neighbourhoods:
         `bounds` are expressions over the members that shorten their reach.
         """
         around = self.small.select("cell", "other_cell").join(as_other(self.members), "other_cell")
-        asking = self.members.join(self.small.select("cell").distinct(), "cell", "left_semi")
+        asking = self.members
+        if self.blocks is not None:
+            # Only in a crowd can a cell be in no small pair; elsewhere each is paired at least with itself.
+            asking = asking.join(self.small.select("cell"), "cell", "left_semi")
+        # With only its larger side spread, the join also gets at least the session's number of shuffle partitions.
         return (
-            spread(asking, "cell")
-            .withColumn("reach", reduce(F.least, bounds, F.lit(self.reach)))
+            asking.withColumn("reach", reduce(F.least, bounds, F.lit(self.reach)))
             .join(spread(around, "cell"), "cell")
             .where(chord_to_other() <= F.col("reach"))
             .drop("cell", "other_cell", "reach")
@@ -130,7 +133,7 @@ def _search(
     """
     is_crowded = F.col("size") > DIRECT_COMPARISONS / F.col("other_size")
     side = _first_side(reach)
-    members = points.withColumn("cell", _cell(side, keys))
+    members = points.withColumn("cell", _cell(0, side, keys))
     cell_pairs = _within_reach(_adjacent_cells(_boxes(members, [*keys, *labels]), reach, keys), reach)
     if cell_pairs.where(is_crowded).isEmpty():
         return Neighbourhoods(reach, members, cell_pairs, None)
@@ -151,7 +154,7 @@ def _search(
         children = materialize(
             attach(members, parents, ["cell"], "left_semi")
             .withColumnRenamed("cell", "parent")
-            .withColumn("cell", _cell(side, keys))
+            .withColumn("cell", _cell(len(levels), side, keys))
         )
         cell_pairs = _within_reach(_child_cells(crowded, _boxes(children, ["parent", *labels])), reach)
         members = children.drop("parent")
@@ -163,9 +166,10 @@ def _first_side(reach: float) -> float:
     return reach / 2
 
 
-def _cell(side: float, keys: Sequence[str]) -> Column:
+def _cell(level: int, side: float, keys: Sequence[str]) -> Column:
+    """A key without floats. Spark rewrites a join key that holds one, and then shuffles rows already in place."""
     corner = (F.floor(F.col(axis) / side).alias(axis) for axis in AXES)
-    return F.struct(*corner, F.lit(side).alias("side"), *keys)
+    return F.struct(*corner, F.lit(level).alias("level"), *keys)
 
 
 def _boxes(members: DataFrame, carried: Sequence[str]) -> DataFrame:

@@ -46,6 +46,19 @@ def test_followers_among_repeated_rows_and_nulls(spark):
     assert_same_rows(counts, [(1, "E10", 2, 1, 0), (2, "E10", 1, 3, 2), (3, "E10", 2, 1, 1), (4, "E10", 3, 0, 0)])
 
 
+def test_rival_prices_among_repeated_rows_and_nulls(spark):
+    offers = [(1, "E10", 1.5, 45.0), (2, "E10", 1.7, 45.001), (3, "E10", 1.6, 46.0), (4, "E10", 1.0, None)]
+    offers += [(None, "E10", 1.0, 45.0), (1, None, 1.0, 45.0), (2, None, 1.0, 45.001)]
+    rows = [
+        price(s_id, "2024-03-01", p_prix, fuel, s_latitude=north, s_longitude=1.0)
+        for s_id, fuel, p_prix, north in offers
+    ]
+    assert_same_rows(
+        competition.rival_prices(frame(spark, "daily_prices", rows * 2), date(2024, 3, 3)),
+        [(1, "E10", 1.5, 1, 0, 1.7, 1.7), (2, "E10", 1.7, 1, 1, 1.5, 1.5), (3, "E10", 1.6, 0, 0, None, None)],
+    )
+
+
 def test_a_price_stands_through_its_thirtieth_day(spark):
     rows = [price(1, "2024-01-01", 1.0), price(2, "2024-01-30 08:00", 9.0), price(2, "2024-01-30 09:00", 2.0)]
     means = history.station_weighted_average(frame(spark, "daily_prices", [*rows, price(2, "2024-02-01", 3.0)]))

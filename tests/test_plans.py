@@ -8,7 +8,7 @@ import pytest
 
 from forecourt.analytics import queries
 from forecourt.cli import ready_made_queries
-from forecourt.operators import series
+from forecourt.operators import neighbours, series
 from forecourt.plans.inputs import StoredDownloads
 from forecourt.session import setting
 from forecourt.sources import feeds
@@ -124,5 +124,17 @@ def test_changes_meet_their_rivals_in_one_shuffle(spark, awkward_dir, plan_of):
     assert len(re.findall("Exchange hashpartitioning.*is_rise", plan)) == 1
 
 
+def test_neighbours_reach_their_cell_in_one_shuffle_of_full_width(spark, plan_of):
+    points = spark.range(20).selectExpr("id / 2 AS x", "id / 3 AS y", "id / 4 AS z")
+    found, width = neighbours.neighbourhoods(points, km=2), str(spark.sparkContext.defaultParallelism + 1)
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.shuffle.partitions", width),
+    ):
+        plan = plan_of(found.pairs())
+    # Two joins, each with one shuffle per side.
+    assert re.findall(r"Exchange hashpartitioning.*, (\d+)\), [A-Z_]+,", plan) == [width] * 4
+
+
 def test_payloads_are_scanned_once(spark, awkward_dir, plan_of):
     assert plan_of(ready_made_queries()["scan_feed_stations"](spark, awkward_dir)).count("FileScan") == 1
