fuel_shortage_by_department: count steps instead of days

Symptom: The report shuffled nearly three times as many bytes as its tables hold.
Evidence: On 0.10 GB, one row per station, fuel and day went through a chain of five shuffles, which wrote 180 of 263 MB.
Fix: Reduce posts to selling spans before the first shuffle and keep stock-outs as spans. Add up only the dates on which a count changes, and list the dates between them after the last shuffle. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1170 -> 696 s, shuffle 2.84 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 437 -> 268 MB; at 6 GB of input CPU 5895 -> 2792 s, shuffle 16.91 -> 5.84 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 4.36 GB, longest task 49 -> 50 s, peak JVM execution memory of a task 1275 -> 705 MB; with hot keys, at 1 GB of input CPU 1249 -> 756 s, shuffle 2.65 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 437 -> 268 MB.

@@ -17,6 +17,8 @@ from forecourt.sources.feed_elements import scan_station_elements
 # A station sells a fuel for this many days after it last posted a price for it.
 SELLING_DAYS = 30
 
+_COUNTS = ("n_stations", "n_out")
+
 
 def stock_outs(archives: DataFrame) -> DataFrame:
     """Per station and fuel, the periods out_from to out_until (exclusive; null if open) that its notices cover.
@@ -37,39 +39,65 @@ def stock_outs(archives: DataFrame) -> DataFrame:
 def daily_shares(prices: DataFrame, periods: DataFrame) -> DataFrame:
     """For each date of the price table, department and fuel: the selling stations, and those that were out at noon.
 
-    A series is followed only through the dates on which it posted or was out. Equal stretches between those are
-    added up before their dates are listed.
+    A series counts only on the dates when it starts or stops selling or being out. Those steps are added up per
+    department, and the dates between them are listed last.
     """
     bounds = prices.select(F.min("p_maj_date"), F.max("p_maj_date")).first()
     first_day, last_day = (F.lit(bound).cast(DATE) for bound in bounds)
-    first_out = F.greatest(F.date_add(_last_noon_before("out_from"), 1), first_day)
-    days_out = date_series(first_out, F.least(_last_noon_before("out_until"), last_day))
-    outages = periods.where(last_day.isNotNull()).select(*SERIES_KEY, F.explode(days_out), F.lit(False))
-    events = prices.select(*SERIES_KEY, F.col("p_maj_date").alias("day"), F.lit(True).alias("posted")).union(outages)
-
-    day, by_day = F.col("day"), Window.partitionBy(*SERIES_KEY).orderBy("day")
-    sells_until = F.date_add(F.max(F.when(F.col("posted"), day)).over(by_day), SELLING_DAYS)
-    stretches = (
-        events.groupBy(*SERIES_KEY, day)
-        .agg(F.bool_or("posted").alias("posted"), F.bool_or(~F.col("posted")).alias("out"))
-        .withColumns({"sells_until": sells_until, "before_next": F.date_sub(F.lead(day).over(by_day), 1)})
-        .where(day <= F.col("sells_until"))
-        .withColumn("until", F.least("sells_until", "before_next", last_day))
+    outages = periods.select(
+        *SERIES_KEY,
+        F.greatest(F.date_add(_last_noon_before("out_from"), 1), first_day).alias("first"),
+        F.least(_last_noon_before("out_until"), last_day).alias("last"),
     )
+
+    by_day = Window.partitionBy("department", "p_carburant").orderBy("day")
+    stock_date = F.explode(date_series(F.col("day"), F.col("until"))).alias("stock_date")
     return (
-        stretches.join(_latest_postal_codes(prices), "s_id", "left")
-        .groupBy(department(), "p_carburant", day, "until")
-        .agg(F.count("*").alias("n"), F.count_if("out").alias("n_out"))
-        .withColumn("stock_date", F.explode(date_series(day, F.col("until"))))
-        .groupBy("stock_date", "department", "p_carburant")
-        .agg(
-            F.sum("n").alias("n_stations"),
-            F.sum(F.when(F.col("stock_date") == day, F.col("n_out")).otherwise(0)).alias("n_out"),
-        )
+        _count_steps(_selling_spans(prices), outages)
+        .join(_latest_postal_codes(prices), "s_id", "left")
+        .groupBy(department(), "p_carburant", "day")
+        .agg(*(F.sum(count).alias(count) for count in _COUNTS))
+        .withColumns({count: F.sum(count).over(by_day) for count in _COUNTS})
+        .withColumn("until", F.least(F.date_sub(F.lead("day").over(by_day), 1), last_day))
+        .where(F.col("n_stations") > 0)
+        .select(stock_date, "department", "p_carburant", *_COUNTS)
         .withColumn("out_share", F.col("n_out") / F.col("n_stations"))
     )
 
 
+def _selling_spans(prices: DataFrame) -> DataFrame:
+    """Spans of dates, `first` through `last`, in which a series is on sale. They may overlap.
+
+    Posts in a block of days no longer than the selling time leave no gap, so only its first and last matter.
+    """
+    block = F.floor(F.unix_date("p_maj_date") / (SELLING_DAYS + 1))
+    return (
+        prices.groupBy(*SERIES_KEY, block.alias("block"))
+        .agg(F.min("p_maj_date").alias("first"), F.date_add(F.max("p_maj_date"), SELLING_DAYS).alias("last"))
+        .drop("block")
+    )
+
+
+def _count_steps(selling: DataFrame, outages: DataFrame) -> DataFrame:
+    """Each `day` on which a series joins (1) or leaves (-1) n_stations or n_out, from spans that may overlap."""
+    sells, opens = F.col("sells"), F.col("opens")
+    spans = selling.withColumn("sells", F.lit(True)).union(outages.withColumn("sells", F.lit(False)))
+    edges = F.stack(F.lit(2), "first", F.lit(1), F.date_add("last", 1), F.lit(-1)).alias("day", "opens")
+
+    by_day = Window.partitionBy(*SERIES_KEY).orderBy("day")
+    is_selling, is_out = (F.sum(F.when(kind, opens).otherwise(0)).over(by_day) > 0 for kind in (sells, ~sells))
+    return (
+        spans.where(F.col("first") <= F.col("last"))
+        # The calendar bounds the spans of a series, so one shuffle by station can also serve the join that follows.
+        .repartition("s_id")
+        .select(*SERIES_KEY, sells, edges)
+        .withColumns({"n_stations": is_selling.cast("int"), "n_out": (is_selling & is_out).cast("int")})
+        .withColumns({count: F.col(count) - F.lag(count, default=0).over(by_day) for count in _COUNTS})
+        .where((F.col("n_stations") != 0) | (F.col("n_out") != 0))
+        .select(*SERIES_KEY, "day", *_COUNTS)
+    )
+
+
 def price_response(prices: DataFrame, shares: DataFrame) -> DataFrame:
     """Per department and fuel, how much dearer than usual it sold on the days when some of its stations had run out.
 

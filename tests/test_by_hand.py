@@ -1,6 +1,8 @@
 """The edges of reports, on made-up rows few enough to work out by hand."""
 
-from datetime import date
+from collections import Counter
+from datetime import date, timedelta
+from itertools import chain
 
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from forecourt.analytics import competition, history, shortages, stations
 from tests.builders import at, feed_archive, frame, pdv, price, stock_out
 from tests.comparing import assert_same_rows
 
+PERIODS = "s_id long, p_carburant string, out_from timestamp_ntz, out_until timestamp_ntz"
+
 
 def test_a_base_price_counts_for_exactly_seven_days(spark):
     rows = [price(1, "2024-02-01 08:00", 1.7, "E10")]
@@ -82,6 +86,43 @@ def test_stock_outs_merge_across_months_and_count_at_noon(spark):
     assert_same_rows(shares.drop("n_out"), expected)
 
 
+def test_a_station_sells_for_thirty_days_after_each_post_wherever_the_gap_falls(spark):
+    starts = [date(2023, 12, 20) + timedelta(days=shift) for shift in range(33)]
+    posts = [(start, start + timedelta(days=gap)) for start in starts for gap in (29, 30, 31, 32, 33, 150)]
+    rows = [price(s_id, str(day), s_cp="01000") for s_id, days in enumerate(posts) for day in days]
+    shares = shortages.daily_shares(frame(spark, "daily_prices", rows), spark.createDataFrame([], PERIODS))
+
+    on_sale = ({day + timedelta(days=later) for day in days for later in range(31)} for days in posts)
+    counts, last_day = Counter(chain(*on_sale)), max(chain(*posts))
+    assert_same_rows(shares, [(day, "01", "Gazole", n, 0, 0.0) for day, n in counts.items() if day <= last_day])
+
+
+def test_shortage_shares_among_repeated_rows_and_nulls(spark):
+    rows = [price(1, "2024-02-01", s_cp="01000"), price(1, "2024-02-03", fuel=None), price(2, "2024-02-02")]
+    rows += [price(None, "2024-02-03", s_cp="02000"), price(3, "2024-02-01", s_cp="01000") | {"p_maj_date": None}]
+    periods = [
+        (1, "Gazole", None, at("2024-02-01 12:00:01")),
+        (1, "Gazole", at("2024-01-01"), at("2024-02-03 12:00")),
+        (1, "Gazole", at("2024-02-03 12:00:01"), None),
+        (1, "E10", at("2024-01-01"), None),
+        (2, "Gazole", at("2024-01-01"), at("2024-02-02 13:00")),
+        (2, "Gazole", at("2024-02-04"), at("2024-02-01")),
+        (None, "Gazole", at("2024-01-01"), None),
+    ]
+    shares = shortages.daily_shares(frame(spark, "daily_prices", rows * 2), spark.createDataFrame(periods * 2, PERIODS))
+    assert_same_rows(
+        shares.withColumn("stock_date", F.day("stock_date")),
+        [
+            (1, "01", "Gazole", 1, 1, 1.0),
+            (2, "01", "Gazole", 1, 1, 1.0),
+            (3, "01", "Gazole", 1, 0, 0.0),
+            (3, "01", None, 1, 0, 0.0),
+            (2, None, "Gazole", 1, 1, 1.0),
+            (3, None, "Gazole", 2, 1, 0.5),
+        ],
+    )
+
+
 def test_a_sites_series_runs_on_under_a_new_id(spark):
     updates = [(7, "2024-01-01", 1.0), (7, "2024-02-01", 1.1), (3, "2024-02-01", 1.1)]
     rows = [price(*update, s_latitude=45.0, s_longitude=1.0) for update in updates]

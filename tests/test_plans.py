@@ -136,5 +136,11 @@ def test_neighbours_reach_their_cell_in_one_shuffle_of_full_width(spark, plan_of
     assert re.findall(r"Exchange hashpartitioning.*, (\d+)\), [A-Z_]+,", plan) == [width] * 4
 
 
+def test_shortage_dates_are_listed_only_after_the_last_shuffle(spark, awkward_dir, plan_of):
+    after, _, before = plan_of(queries.fuel_shortage_by_department(spark, awkward_dir)).partition("Exchange")
+    assert "sequence(" in after
+    assert "sequence(" not in before
+
+
 def test_payloads_are_scanned_once(spark, awkward_dir, plan_of):
     assert plan_of(ready_made_queries()["scan_feed_stations"](spark, awkward_dir)).count("FileScan") == 1
