fuel_shortage_by_department: parse the archives once

Symptom: Merging stock-out notices fetched and parsed every archive twice, here and in fuel_stock_outs.
Evidence: On 0.10 GB, two stages each read the same 38 MB of archives and wrote the same 359,557 rows. The sides of a self-join had different filters, so Spark shared nothing above the archives.
Fix: Shuffle the notices to their time slices once and let both sides of the join read that shuffle. Only an end that reaches a later slice's notices is joined back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1170 -> 696 s, shuffle 2.84 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 437 -> 268 MB; at 6 GB of input CPU 5895 -> 2792 s, shuffle 16.91 -> 5.84 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 4.36 GB, longest task 49 -> 50 s, peak JVM execution memory of a task 1275 -> 705 MB; with hot keys, at 1 GB of input CPU 1249 -> 756 s, shuffle 2.65 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 437 -> 268 MB.

@@ -143,14 +143,25 @@ def _last_noon_before(time: str) -> Column:
 
 def _merge_overlaps(notices: DataFrame) -> DataFrame:
     """Merge notices that overlap or touch, slice by slice, so that no task has to sort all of one station's."""
-    sliced, slice_key = notices.withColumn("slice", time_slot("start", SLICE)), [*SERIES_KEY, "slice"]
+    slice_key = [*SERIES_KEY, "slice"]
+    # Both sides of the join read this one shuffle. The join would otherwise add its own null filter to one side only,
+    # and Spark would then parse the archives again for it.
+    sliced = (
+        notices.where(F.col("s_id").isNotNull() & F.col("p_carburant").isNotNull())
+        .withColumn("slice", time_slot("start", SLICE))
+        .repartition(*slice_key)
+    )
     earlier_slices = Window.partitionBy(*SERIES_KEY).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = sliced.groupBy(*slice_key).agg(F.max(F.max("end")).over(earlier_slices).alias("carried"))
+    carried = (
+        sliced.groupBy(*slice_key)
+        .agg(F.min("start").alias("first_start"), F.max(F.max("end")).over(earlier_slices).alias("carried"))
+        .where(F.col("carried") >= F.col("first_start"))
+    )
 
     in_slice = Window.partitionBy(*slice_key).orderBy("start")
     reached = F.greatest("carried", F.max("end").over(in_slice.rowsBetween(Window.unboundedPreceding, -1)))
     pieces = (
-        sliced.join(carried, slice_key)
+        sliced.join(carried, slice_key, "left")
         .withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
         .withColumn("opened", F.max(F.when(F.col("opens"), F.col("start"))).over(in_slice))
         .groupBy(*slice_key, "opened")

@@ -86,6 +86,21 @@ def test_stock_outs_merge_across_months_and_count_at_noon(spark):
     assert_same_rows(shares.drop("n_out"), expected)
 
 
+def test_stock_outs_that_just_touch_among_repeated_and_unreadable_notices(spark):
+    first, unreadable = stock_out("2024-01-01 00:00:00", "2024-03-01 00:00:00"), stock_out(None)
+    touching = pdv("1", first, stock_out("2024-03-01 00:00:00"), stock_out("2023-01-01 00:00:00", nom=None))
+    apart = pdv("2", first, stock_out("2024-03-01 00:00:01"), unreadable)
+    archive = feed_archive("annee", "2024-01-01", touching, apart, pdv(None, first), pdv("x", first), pdv("3"))
+    assert_same_rows(
+        shortages.stock_outs(frame(spark, "feed_archives", [archive] * 2)),
+        [
+            (1, "Gazole", at("2024-01-01"), None, 2),
+            (2, "Gazole", at("2024-01-01"), at("2024-03-01"), 1),
+            (2, "Gazole", at("2024-03-01 00:00:01"), None, 1),
+        ],
+    )
+
+
 def test_a_station_sells_for_thirty_days_after_each_post_wherever_the_gap_falls(spark):
     starts = [date(2023, 12, 20) + timedelta(days=shift) for shift in range(33)]
     posts = [(start, start + timedelta(days=gap)) for start in starts for gap in (29, 30, 31, 32, 33, 150)]

@@ -142,5 +142,12 @@ def test_shortage_dates_are_listed_only_after_the_last_shuffle(spark, awkward_di
     assert "sequence(" not in before
 
 
+@pytest.mark.parametrize("report", [queries.fuel_stock_outs, queries.fuel_shortage_by_department])
+def test_stock_out_notices_are_parsed_once(spark, awkward_dir, plan_of, report):
+    rows = report(spark, awkward_dir)
+    assert rows.collect()
+    assert plan_of(rows).partition("== Initial Plan ==")[0].count("MapInArrow") == 1
+
+
 def test_payloads_are_scanned_once(spark, awkward_dir, plan_of):
     assert plan_of(ready_made_queries()["scan_feed_stations"](spark, awkward_dir)).count("FileScan") == 1
