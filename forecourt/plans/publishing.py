export_tables_by_path: write prices without sorting them

Symptom: An export task held all the price rows of its input split in a sort, which spills once splits are full.
Evidence: On 0.06 GB, the two stages that write the prices held up to 185 MB in a task and took 45 s of JVM CPU. They sorted by year and month, although each stored file holds one month.
Fix: Let a task keep a file open for each month that it meets, so rows go straight from the scan to Parquet. The limit follows the lake's months, so Spark never falls back to the sort.
Effect: at 1 GB of input CPU 1303 -> 1116 s, shuffle 2.15 -> 2.15 GB, spill 0.27 -> 0.00 GB, read 2.44 -> 2.45 GB, longest task 32 -> 20 s, peak JVM execution memory of a task 906 -> 201 MB; at 6 GB of input CPU 5226 -> 3869 s, shuffle 13.34 -> 13.35 GB, spill 15.81 -> 0.00 GB, read 14.87 -> 14.87 GB, longest task 53 -> 33 s, peak JVM execution memory of a task 940 -> 336 MB; with hot keys, at 1 GB of input CPU 1222 -> 1012 s, shuffle 2.98 -> 2.98 GB, spill 0.29 -> 0.00 GB, read 2.61 -> 2.61 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 906 -> 201 MB.

@@ -13,7 +13,7 @@ from forecourt.functions.calendar import partition_labels
 from forecourt.operators.prices import filter_trailing_days, recent_months_start
 from forecourt.plans.derived_tables import summary_by_month
 from forecourt.schemas import STATION_ATTRIBUTES
-from forecourt.session import materialize, run_together
+from forecourt.session import materialize, run_together, setting
 from forecourt.storage.files import Folder
 from forecourt.storage.lake import Lake
 from forecourt.storage.versioned import VersionedTable
@@ -58,7 +58,11 @@ def export_lake(lake: Lake, root: str, today: date) -> None:
         **{f"extracts/{name}": rows.write for name, rows in _extracts(lake, today).items()},
     }
     options = {"mode": "overwrite", "compression": "zstd"}
-    run_together(lake.spark, *(partial(writer.parquet, folder / path, **options) for path, writer in writers.items()))
+    writes = (partial(writer.parquet, folder / path, **options) for path, writer in writers.items())
+    # Each stored file holds one month, so a task can pass its rows straight on. Spark sorts them first unless it may
+    # open more files than the task meets months.
+    with setting(lake.spark, "spark.sql.maxConcurrentOutputFileWriters", str(len(lake.monthly_prices.months()) + 1)):
+        run_together(lake.spark, *writes)
 
 
 def page_tables(spark: SparkSession, today: date) -> dict[str, DataFrame]:

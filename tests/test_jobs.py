@@ -305,6 +305,45 @@ def test_another_engine_reads_each_row_once_after_two_exports(spark, lake, tmp_p
         assert [value for (value,) in found] == values
 
 
+@pytest.fixture
+def spills(spark):
+    """Counts the stages that spill, while small files share one task and no sort may hold more than 100 rows."""
+    core, threshold = spark._jvm.org.apache.spark, "spark.shuffle.spill.numElementsForceSpillThreshold"
+    listener = core.SpillListener()
+    spark._jsc.sc().addSparkListener(listener)
+    core.SparkEnv.get().conf().set(threshold, "100")
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+
+    def count() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return listener.numSpilledStages()
+
+    yield count
+    spark.conf.unset("spark.sql.files.minPartitionNum")
+    core.SparkEnv.get().conf().remove(threshold)
+    spark._jsc.sc().removeSparkListener(listener)
+
+
+def test_an_export_passes_on_repeated_rows_and_nulls_without_holding_them(spark, lake, tmp_path, spills):
+    rows = [price(1, f"2023-{month:02}-15", s_cp="01000") for month in range(1, 13)]
+    prices = frame(spark, "daily_prices", [*rows, price(None, "2023-06-01", None, None)] * 150)
+    lake.import_tables(monthly_prices=prices, communes=frame(spark, "communes", []))
+    before = spills()
+    publishing.export_lake(lake, f"{tmp_path}/export", TODAY)
+    assert spills() == before
+
+    exported = spark.read.parquet(f"{tmp_path}/export/daily_prices")
+    assert_same_rows(exported, rows_of(prices.withColumns({"year": F.col("p_year"), "month": F.col("p_month")})))
+
+
+def test_a_lake_without_prices_replaces_the_months_of_an_earlier_export(spark, tmp_path):
+    for name, rows in (("filled", [price(1, "2024-02-01")]), ("empty", [])):
+        lake = Lake(spark, tmp_path / name)
+        lake.import_tables(monthly_prices=frame(spark, "daily_prices", rows), communes=frame(spark, "communes", []))
+        publishing.export_lake(lake, f"{tmp_path}/export", TODAY)
+        assert len(list(tmp_path.glob("export/daily_prices/**/*.parquet"))) == len(rows)
+
+
 def test_an_export_never_replaces_anything_but_an_export(stocked):
     with pytest.raises(FileExistsError, match="neither empty nor"):
         publishing.export_lake(stocked, stocked.root, TODAY)
